@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.ordered import OrderedGroups
 
 ISSUE_ORDER = ("modified_at", "file_id")
-ISSUE = ("match_id", *ISSUE_ORDER)
+ISSUE = ("match_id", "file_id", "modified_at")
 
 
 def newest_issues(issues: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def newest_issues(issues: DataFrame) -> DataFrame:
         issues.groupBy("match_id")
         .agg(newest.alias("newest"), F.count("*").alias("issues"))
         .select("match_id", "newest.*", "issues")
+        .select(*issues.columns, "issues")
     )
 
 

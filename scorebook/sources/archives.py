@@ -27,6 +27,7 @@ UNPACKED = record(
     content=BYTES,
     error=TEXT,
 )
+INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
 
 # Several files per large archive, so that many tasks share the parsing of its members.
 MEMBER_FILE_OPTIONS = {"maxRecordsPerFile": 500}
@@ -83,7 +84,7 @@ def members(unpacked: DataFrame) -> DataFrame:
 
 def invalid_archives(unpacked: DataFrame) -> DataFrame:
     """The archives that could not be read, and why."""
-    return unpacked.where(F.col("error").isNotNull()).select("archive_id", "file_name", "error")
+    return unpacked.where(F.col("error").isNotNull()).select(*INVALID_ARCHIVES.names)
 
 
 def archive_totals(unpacked: DataFrame) -> DataFrame:
