@@ -29,16 +29,13 @@ def distinct_players(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     def sketch(*names: str) -> Column:
         return F.hll_sketch_agg(hashed(*names), SKETCH_BITS)
 
-    encounters = deliveries.select("match_id", "batter", "bowler", "non_striker").distinct()
+    # Sketches merge, so one small pair of them per match is all that has to be shuffled.
     players = F.hll_union(F.hll_union(sketch("batter"), sketch("bowler")), sketch("non_striker"))
-    return (
-        with_match_labels(encounters, matches, *STRATUM)
-        .groupBy(*STRATUM)
-        .agg(
-            F.hll_sketch_estimate(players).alias("players"),
-            F.hll_sketch_estimate(sketch("batter", "bowler")).alias("matchups"),
-        )
+    by_match = deliveries.groupBy("match_id").agg(
+        players.alias("players"), sketch("batter", "bowler").alias("matchups")
     )
+    counts = (F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("players", "matchups"))
+    return with_match_labels(by_match, matches, *STRATUM).groupBy(*STRATUM).agg(*counts)
 
 
 def score_quantiles(
@@ -62,7 +59,8 @@ def frequent_batters(deliveries: DataFrame, min_share: float) -> DataFrame:
     Counts are combined within each task before the shuffle, so exact ones cost no more than a
     sketch would.
     """
-    counts = count_by(deliveries.select(F.col("batter").alias("player")).dropna(), "player", "balls")
+    named = deliveries.select(F.col("batter").alias("player")).dropna()
+    counts = count_by(named, "player", "balls")
     return counts.withColumn("all_balls", counts.select(F.sum("balls")).scalar()).where(
         F.col("balls") / F.col("all_balls") >= min_share
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import has_two_sides
 from scorebook.functions.dates import first_day
-from scorebook.functions.nested import evaluated_once
 from scorebook.functions.text import folded_name
 from scorebook.operators.joins import join_lookup, with_group_figures
 from scorebook.sources.storage import checkpointed, staged
 
+_SIGHTING = ("spelling", "team", "gender", "year")
 _NAMESAKES = ("name_key", "team", "gender")
 
 # What an appearance lacks is taken from others that agree on these columns, tried in order.
@@ -48,15 +48,27 @@ def identify_appearances(deliveries: DataFrame, matches: DataFrame, max_break: i
     they are for the same team and gender, and no break of over ``max_break`` years separates
     them. The id is a digest of those facts and the first year, so it survives new seasons.
     """
-    seen = staged(_appearances(deliveries, matches), "appearances")
-    appearances = seen
+    appearances = staged(_appearances(deliveries, matches), "appearances")
+    # All the reasoning is done on one row per spelling, side and year, not one per match.
+    seen = checkpointed(
+        appearances.groupBy(F.struct(*_SIGHTING).alias("sighting"))
+        .agg(F.sum("uses").alias("uses"))
+        .select("*", "sighting.*", folded_name("sighting.spelling").alias("name_key"))
+    ).where(F.col("name_key") != "")
+
+    completed = seen
     for column, keys in _BORROWED_FROM:
-        appearances = _borrow(appearances, seen, column, keys)
-    appearances = checkpointed(appearances)
+        completed = _borrow(completed, seen, column, keys)
+    completed = checkpointed(completed)
 
     player_id = F.md5(F.to_json(F.struct(*_NAMESAKES, "debut")))
-    return join_lookup(appearances, _debuts(appearances, max_break), [*_NAMESAKES, "year"]).select(
-        player_id.alias("player_id"), "match_id", "spelling", "team", "gender", "year", "uses"
+    identities = join_lookup(completed, _debuts(completed, max_break), [*_NAMESAKES, "year"]).select(
+        "sighting", player_id.alias("player_id"), *_SIGHTING
+    )
+    return (
+        appearances.select(F.struct(*_SIGHTING).alias("sighting"), "match_id", "uses")
+        .join(identities, "sighting")
+        .select("player_id", "match_id", *_SIGHTING, "uses")
     )
 
 
@@ -104,8 +116,6 @@ def _appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         join_lookup(mentions, context, ["match_id"])
         .groupBy("match_id", "spelling", team.alias("team"), "gender", "year")
         .agg(F.sum("uses").alias("uses"))
-        .select("*", evaluated_once(name_key=folded_name("spelling")))
-        .where(F.col("name_key") != "")
     )
 
 

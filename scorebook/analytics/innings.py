@@ -17,15 +17,17 @@ _OVERS_PER_PHASE = 4
 _LAST_PHASE = 255
 
 
-def over_by_over(deliveries: DataFrame) -> DataFrame:
-    """Each over's balls, runs and wickets, with the ``score`` and ``wickets_down`` after it."""
+def over_totals(deliveries: DataFrame) -> DataFrame:
+    """The balls, runs and wickets of every over."""
+    balls = distinct_balls(_in_an_over(deliveries))
+    return balls.groupBy(*INNINGS, "over_number").agg(*ball_totals("balls", "runs"))
+
+
+def with_running_score(overs: DataFrame) -> DataFrame:
+    """Add the innings' ``score`` and ``wickets_down`` after each over."""
     so_far = Window.partitionBy(*INNINGS).orderBy("over_number")
-    return (
-        distinct_balls(_in_an_over(deliveries))
-        .groupBy(*INNINGS, "over_number")
-        .agg(*ball_totals("balls", "runs"))
-        .withColumn("score", F.sum("runs").over(so_far))
-        .withColumn("wickets_down", F.sum("wickets").over(so_far))
+    return overs.withColumns(
+        {"score": F.sum("runs").over(so_far), "wickets_down": F.sum("wickets").over(so_far)}
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import is_wicket, is_win
 from scorebook.functions.numbers import rounded_ratio
 from scorebook.operators.balls import sum_over_pairs
+from scorebook.operators.joins import join_lookup
 from scorebook.operators.statistics import (
     correlation_matrix,
     count_by,
@@ -39,17 +40,14 @@ def leading_batters_by_season(deliveries: DataFrame, matches: DataFrame, k: int)
     seasons = sum_over_pairs(
         deliveries, matches, ["season", "batter"], total_runs=F.col("runs_batter")
     ).withColumnRenamed("batter", "player")
-    # A player has one entry per season, however many balls they faced.
     careers = seasons.groupBy("player").agg(
-        F.sum("total_runs").alias("career_runs"),
-        F.collect_list(F.struct("season", "total_runs")).alias("seasons"),
+        F.sum("total_runs").alias("career_runs"), (F.count("player") > 0).alias("is_named")
     )
-    return (
-        top_k(careers, "career_runs", "player", k)
-        .where(F.col("player").isNotNull())
-        .select("player", F.inline("seasons"))
-        .select("season", "player", "total_runs")
-        .orderBy("season", "player")
+    # The nameless batter can take a place but gives no rows. A filter on the name itself would be
+    # pushed into one side's scan, and the two sides could no longer share their shuffles.
+    leaders = top_k(careers, "career_runs", "player", k).where("is_named")
+    return join_lookup(seasons, F.broadcast(leaders), ["player"], "left_semi").orderBy(
+        "season", "player"
     )
 
 

@@ -1,6 +1,6 @@
 """Elo ratings that move once per season."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import join_lookup
@@ -12,7 +12,7 @@ INITIAL_RATING = 1500.0
 # A lead of this many points makes a team ten times as likely to win as to lose.
 TENFOLD_LEAD = 400
 
-SEASONS_PER_CHECKPOINT = 6
+SEASONS_PER_CHECKPOINT = 4
 
 
 def season_ratings(games: DataFrame, k_factor: float) -> DataFrame:
@@ -66,12 +66,11 @@ def _pairings(games: DataFrame) -> DataFrame:
 
 def _play_season(ratings: DataFrame, pairings: DataFrame, k_factor: float) -> DataFrame:
     """Send every rating to that team's opponents, then update each team from what it received."""
-    from pyspark.sql import Window
-
     received = join_lookup(ratings.withColumnRenamed("team", "opponent"), pairings, ["opponent"])
+    # A team without games this season only hears from itself.
     received = received.withColumn("team", F.coalesce("team", "opponent"))
 
-    def own(column):
+    def own(column: str) -> Column:
         return F.max(F.when(F.col("team") == F.col("opponent"), F.col(column)))
 
     expected = 1 / (1 + F.pow(10, (F.col("rating") - F.col("before")) / TENFOLD_LEAD))
@@ -81,6 +80,6 @@ def _play_season(ratings: DataFrame, pairings: DataFrame, k_factor: float) -> Da
         .groupBy("team")
         .agg(
             (F.max("before") + k_factor * F.coalesce(surprise, F.lit(0))).alias("rating"),
-            *(own(name).alias(name) for name in ratings.columns[2:]),
+            *(own(name).alias(name) for name in ratings.columns if name.startswith("after_")),
         )
     )

@@ -1,12 +1,16 @@
 """Forecasts made after each over. Their features use only what is known by then."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.analytics.innings import over_by_over
+from scorebook.analytics.innings import over_totals, with_running_score
 from scorebook.operators.joins import join_lookup
 
 T20_OVERS = 20
@@ -43,14 +47,18 @@ def train_chase_model(states: DataFrame, path: str) -> bool:
     if states.select("chased").distinct().count() < 2:
         return False
     examples = states.select(_chase_features(), F.col("chased").cast("double").alias("label"))
-    LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples).write().overwrite().save(path)
+    # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=REGULARISATION, tol=1e-3, predictionCol="probability"
+    )
+    regression.fit(examples).write().overwrite().save(path)
     return True
 
 
 def with_chase_probability(states: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``probability`` that each chase succeeds."""
-    scored = LogisticRegressionModel.load(path).transform(states.select("*", _chase_features()))
-    return scored.select(*states.columns, vector_to_array("probability")[1].alias("probability"))
+    model = GeneralizedLinearRegressionModel.load(path)
+    return model.transform(states.select("*", _chase_features())).drop("features")
 
 
 def first_innings_states(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -81,16 +89,14 @@ def _overs(deliveries: DataFrame, matches: DataFrame, usual_overs: int) -> DataF
     """Scores by over, with the season and the overs and wickets that the side has left."""
     known = loaded_once(matches).where(F.col("season").isNotNull())
     bowled = F.greatest(F.col("over_number") + 1.0, F.lit(1.0))
-    return (
-        over_by_over(deliveries)
-        .join(known.select("match_id", "season", "overs"), "match_id")
-        .withColumns(
-            {
-                "overs_bowled": bowled,
-                "overs_left": F.greatest(F.coalesce("overs", F.lit(usual_overs)) - bowled, F.lit(0)),
-                "wickets_left": F.greatest(WICKETS - F.col("wickets_down"), F.lit(0)),
-            }
-        )
+    scheduled = F.coalesce("overs", F.lit(usual_overs))
+    overs = over_totals(deliveries).join(known.select("match_id", "season", "overs"), "match_id")
+    return with_running_score(overs).withColumns(
+        {
+            "overs_bowled": bowled,
+            "overs_left": F.greatest(scheduled - bowled, F.lit(0)),
+            "wickets_left": F.greatest(WICKETS - F.col("wickets_down"), F.lit(0)),
+        }
     )
 
 

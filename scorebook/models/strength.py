@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,10 @@ from scorebook.operators.ordered import OrderedGroups
 from scorebook.schemas import record
 from scorebook.sources.storage import checkpointed, checkpointed_with
 
-MAX_ITERATIONS = 2000
-LOSS_TOLERANCE = 1e-13
+# Newton's method needs a tenth of the passes that L-BFGS does, but a matrix of teams by teams.
+MAX_TEAMS_FOR_NEWTON = 1000
+NEWTON_STEPS = 50
+LBFGS_STEPS = 2000
 
 
 def team_strengths(games: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def team_strengths(games: DataFrame) -> DataFrame:
     """
     results = checkpointed(games.groupBy("team_a", "team_b", "a_won").count())
     teams, size = checkpointed_with(_numbered_teams(results), F.count("*"))
-    strengths = np.exp(_fit(_examples(results, teams, size))) if size else np.empty(0)
+    strengths = np.exp(_fit(_examples(results, teams, size), size)) if size else np.empty(0)
     fitted = pa.table({"index": np.arange(size, dtype="int32"), "strength": strengths})
     return teams.join(games.sparkSession.createDataFrame(fitted), "index").drop("index")
 
@@ -64,11 +67,15 @@ def _examples(results: DataFrame, teams: DataFrame, size: int) -> DataFrame:
     return checkpointed(played.unionByName(imagined))
 
 
-def _fit(examples: DataFrame) -> np.ndarray:
-    regression = LogisticRegression(
-        weightCol="weight", fitIntercept=False, maxIter=MAX_ITERATIONS, tol=LOSS_TOLERANCE
-    )
-    return regression.fit(examples).coefficients.toArray()
+def _fit(examples: DataFrame, size: int) -> np.ndarray:
+    shared = {"weightCol": "weight", "fitIntercept": False}
+    if size <= MAX_TEAMS_FOR_NEWTON:
+        newton = GeneralizedLinearRegression(family="binomial", maxIter=NEWTON_STEPS, **shared)
+        model = newton.fit(examples)
+        if model.summary.numIterations < NEWTON_STEPS:
+            return model.coefficients.toArray()
+    lbfgs = LogisticRegression(maxIter=LBFGS_STEPS, tol=1e-13, **shared)
+    return lbfgs.fit(examples).coefficients.toArray()
 
 
 def _with_both_sides(fixtures: DataFrame, teams: DataFrame, column: str) -> DataFrame:

@@ -13,7 +13,10 @@ from scorebook.concurrency import together
 PROFILE = {"dot_share": 0, "single_share": 1, "four_share": 4, "six_share": 6}
 
 # k-means only finds a local optimum, so the best of several starts is kept.
-STARTS = 4
+STARTS = 2
+
+# A centre that moves by less than a tenth of a percent has settled.
+TOLERANCE = 1e-3
 
 
 def batter_profiles(deliveries: DataFrame, more_balls_than: int) -> DataFrame:
@@ -34,7 +37,7 @@ def with_style(profiles: DataFrame, styles: int, seed: int) -> DataFrame:
         return profiles.withColumn("style", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     starts = (
-        KMeans(k=styles, seed=seed + start, maxIter=100, predictionCol="style")
+        KMeans(k=styles, seed=seed + start, maxIter=100, tol=TOLERANCE, predictionCol="style")
         for start in range(STARTS)
     )
     models = together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))

@@ -19,20 +19,28 @@ MAX_BROADCAST_INNINGS = 4_000_000
 _SLOTS_PER_OVER = 12
 
 
-def distinct_balls(deliveries: DataFrame, max_broadcast: int = MAX_BROADCAST_INNINGS) -> DataFrame:
-    """The deliveries with identical rows merged into one: the result of ``distinct()``.
+def distinct_balls(deliveries: DataFrame) -> DataFrame:
+    """The result of ``deliveries.distinct()``, without shuffling the balls that cannot repeat."""
+    unique, doubtful = split_off_doubtful(deliveries)
+    return unique.unionByName(doubtful.distinct())
+
+
+def split_off_doubtful(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the balls into those known to be alone at their position, and the rest.
 
-    Identical rows share their position, and few innings use any position twice. A narrow first
-    pass finds those innings, and only their balls are shuffled. If there are too many of them
-    to broadcast, all balls are.
+    Few innings use any position twice. A narrow first pass finds them, and they are broadcast to
+    filter the table. If there are too many for that, all balls count as doubtful.
     """
     suspects, count = checkpointed_with(_innings_with_shared_positions(deliveries), F.count("*"))
-    if count > max_broadcast:
-        return deliveries.distinct()
+    if count == 0:
+        return deliveries, deliveries.limit(0)
+    if count > MAX_BROADCAST_INNINGS:
+        return deliveries.limit(0), deliveries
     is_suspect = F.xxhash64(*INNINGS) == F.col("suspect")
-    unique = deliveries.join(F.broadcast(suspects), is_suspect, "left_anti")
-    doubtful = deliveries.join(F.broadcast(suspects), is_suspect, "left_semi")
-    return unique.unionByName(doubtful.distinct())
+    return (
+        deliveries.join(F.broadcast(suspects), is_suspect, "left_anti"),
+        deliveries.join(F.broadcast(suspects), is_suspect, "left_semi"),
+    )
 
 
 def _innings_with_shared_positions(deliveries: DataFrame) -> DataFrame:

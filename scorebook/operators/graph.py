@@ -4,9 +4,11 @@ Nodes and edges stay on the executors. Every step is a join followed by an aggre
 combined before its shuffle, so a node with very many edges is shared among tasks.
 """
 
-from itertools import count, pairwise
+from collections.abc import Iterator
+from itertools import count, islice, pairwise
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ STEPS_PER_CHECKPOINT = 8
 # Extrapolation nearly always helps, but only plain steps are certain to converge.
 EXTRAPOLATED_CYCLES = 12
 
+# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_PER_CHUNK = 100
+
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank ``score`` of every ``node``, each within ``tolerance`` of its true value.
@@ -99,9 +104,10 @@ def undirected(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has an edge with a ``component`` that its whole group shares.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each pass merges every
-    node into whichever of itself and its neighbours has the lowest hash. The graph shrinks by a
-    constant factor on average, so even a long chain takes a logarithmic number of passes.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each pass draws a lot for
+    every node, and merges the node into the one with the lowest lot among those it is seen to be
+    connected to: at least its neighbours. The graph shrinks by a constant factor on average, so
+    even a long chain takes a logarithmic number of passes.
     """
     merges = []
     remaining = edges
@@ -121,14 +127,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
     return (
-        edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.least(ticket("source"), ticket("target")).alias("ticket"),
-        )
+        edges.withColumns(lots)
+        .mapInPandas(_contract_chunks, "node string, lot long, merged string")
         .groupBy("node")
-        .agg(F.min("ticket")["node"].alias("merged"))
+        .agg(F.min(F.struct("lot", "merged"))["merged"].alias("merged"))
     )
+
+
+def _contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of a chunk of edges, the node with the lowest lot that those edges reach."""
+    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        edges = pd.concat(chunk)
+        ends, names = pd.factorize(pd.concat([edges["source"], edges["target"]]))
+        lots = np.empty(len(names), dtype="int64")
+        lots[ends] = pd.concat([edges["source_lot"], edges["target_lot"]])
+        nodes = pd.DataFrame({"lot": lots, "merged": names}).sort_values(["lot", "merged"])
+        roots = pd.Series(_roots(*ends.reshape(2, -1), len(names)))
+        yield nodes.groupby(roots).transform("first").assign(node=nodes["merged"])
+
+
+def _roots(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+    """Union-find on arrays: hook each root to a lesser one across an edge, then flatten."""
+    root = np.arange(nodes)
+    while (root[sources] != root[targets]).any():
+        ends = root[sources], root[targets]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -5,15 +5,24 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# By default Spark does not split a scan into parts smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions, by hash of ``columns``.
+    """Give every core a share of a scan that is too small to split, by hash of ``columns``.
 
-    These tables compress so well that one small file can hold minutes of parsing or writing.
-    A table with enough partitions of its own is returned as it is, without a shuffle.
+    These tables compress so well that one small file can hold a lot of parsing or writing. Any
+    larger table is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *columns)
+    is_small = scan_bytes(scan) < cores * SMALLEST_SPLIT_BYTES
+    return scan.repartition(cores, *columns) if is_small else scan
 
 
 def spread_balls(deliveries: DataFrame) -> DataFrame:

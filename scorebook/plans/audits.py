@@ -1,12 +1,15 @@
 """Audits of the data before and after a load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.analytics.quality import field_gaps, reconcile, with_faults
+from scorebook.concurrency import together
 from scorebook.operators.balls import POSITION
 from scorebook.schemas import DELIVERIES
-from scorebook.sources.storage import cached, scratch_folder
+from scorebook.sources.storage import scratch_folder
 from scorebook.sources.tables import read_table, read_warehouse, write_table
 
 
@@ -29,7 +32,11 @@ def quarantine_deliveries(
     """
     out_dir = out_dir or scratch_folder(spark, "audit")
     is_sound = F.size("faults") == 0
-    with cached(with_faults(read_table(spark, data_dir, "deliveries"))) as balls:
-        write_table(balls.where(is_sound).select(*DELIVERIES.names), out_dir, "clean_deliveries")
-        faulty = write_table(balls.where(~is_sound), out_dir, "faulty_deliveries")
+    balls = with_faults(read_table(spark, data_dir, "deliveries"))
+    clean = balls.where(is_sound).select(*DELIVERIES.names)
+    _, faulty = together(
+        spark,
+        partial(write_table, clean, out_dir, "clean_deliveries"),
+        partial(write_table, balls.where(~is_sound), out_dir, "faulty_deliveries"),
+    )
     return faulty.select(*POSITION, "batter", "bowler", "runs_total", "copies", "faults")

@@ -17,8 +17,9 @@ from scorebook.operators.columns import blank_to_null
 from scorebook.operators.flatten import ball_rows, match_rows
 from scorebook.operators.issues import ISSUE, unapplied_issues
 from scorebook.operators.joins import join_lookup
+from scorebook.operators.partitioning import scan_bytes
 from scorebook.operators.repair import fill_results, routed
-from scorebook.schemas import INSTANT, LONG, MATCH_TABLES, TEXT, record
+from scorebook.schemas import INSTANT, LONG, TEXT, record
 from scorebook.sources.documents import (
     REJECTED_FILES,
     accepted,
@@ -27,13 +28,16 @@ from scorebook.sources.documents import (
     rejected,
 )
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
-from scorebook.sources.storage import cached, checkpointed, scratch_folder, staged, stored_bytes
-from scorebook.sources.tables import read_matches, read_table, table_path
+from scorebook.sources.storage import cached, checkpointed, scratch_folder, staged
+from scorebook.sources.tables import read_matches, read_table
 
 APPLIED_ISSUES = record(match_id=TEXT, modified_at=INSTANT, file_id=LONG)
 BY_MATCH = ("match_id",)
 BY_SEASON_AND_PLAYER = ("season", "player")
 
+# Roughly how many balls of a match one row of ``match_totals`` stands for.
+BALLS_PER_BATTER = 30
+
 # Works out the changes to a target's tables from the changed match ids and their new documents.
 ChangeRule = Callable[[MergeTarget, DataFrame, DataFrame], Mapping[str, Change]]
 
@@ -49,14 +53,13 @@ def upsert_match_headers(
     Returns the merged rows, each marked 'inserted', 'updated' or 'kept'.
     """
     given = read_matches(spark, data_dir)
-    size = sum(stored_bytes(spark, table_path(data_dir, name)) for name in MATCH_TABLES.values())
 
     def changes(_: MergeTarget, ids: DataFrame, documents: DataFrame) -> dict[str, Change]:
         rows = blank_to_null(fill_results(routed(match_rows(documents))))
         number = truncated_numeral(F.col("event_match_number"))
         return {"matches": Change(ids, rows.withColumn("event_match_number", number))}
 
-    tables = {"matches": KeyedTable(given, BY_MATCH, size)}
+    tables = {"matches": KeyedTable(given, BY_MATCH, scan_bytes(given))}
     target = _apply_documents(spark, data_dir, out_dir, tables, changes)
     return _with_action(target.read("matches"), target, given, "updated").select(
         "format",
@@ -81,12 +84,11 @@ def replace_match_deliveries(
     Returns the totals of every match in the merged table, marked 'inserted', 'replaced' or 'kept'.
     """
     given = read_table(spark, data_dir, "deliveries")
-    size = stored_bytes(spark, table_path(data_dir, "deliveries"))
 
     def changes(_: MergeTarget, ids: DataFrame, documents: DataFrame) -> dict[str, Change]:
         return {"deliveries": Change(ids, blank_to_null(ball_rows(documents)))}
 
-    tables = {"deliveries": KeyedTable(given, BY_MATCH, size)}
+    tables = {"deliveries": KeyedTable(given, BY_MATCH, scan_bytes(given))}
     target = _apply_documents(spark, data_dir, out_dir, tables, changes)
     totals = target.read("deliveries").groupBy("match_id").agg(*ball_totals())
     return _with_action(totals, target, given, "replaced").select(
@@ -102,9 +104,8 @@ def refresh_season_totals(
     ``match_totals`` remembers what each match has contributed. A change subtracts that and adds
     its own figures, so after the first run the balls of other matches are never read again.
     """
-    given = _match_totals(
-        read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "odi_matches")
-    )
+    deliveries = read_table(spark, data_dir, "deliveries")
+    given = _match_totals(deliveries, read_table(spark, data_dir, "odi_matches"))
 
     def changes(target: MergeTarget, ids: DataFrame, documents: DataFrame) -> dict[str, Change]:
         odis = blank_to_null(routed(match_rows(documents))).where(F.col("format") == "odi")
@@ -120,7 +121,7 @@ def refresh_season_totals(
         }
 
     tables = {
-        "match_totals": KeyedTable(given, BY_MATCH),
+        "match_totals": KeyedTable(given, BY_MATCH, scan_bytes(deliveries) // BALLS_PER_BATTER),
         "season_totals": KeyedTable(_season_totals(given), BY_SEASON_AND_PLAYER),
     }
     with cached(given):

@@ -38,7 +38,8 @@ def season_leaders(spark: SparkSession, data_dir: str, places: int = 3) -> DataF
 
 def innings_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every innings, over by over."""
-    return innings.over_by_over(read_table(spark, data_dir, "deliveries"))
+    overs = innings.over_totals(read_table(spark, data_dir, "deliveries"))
+    return innings.with_running_score(overs)
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:

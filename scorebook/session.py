@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs repeat the same stages, whose generated code need only be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

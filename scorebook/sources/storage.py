@@ -100,12 +100,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the files under the path."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers ``n`` for which ``path`` has a folder ``label=n``, in rising order."""
     files, pattern = _locate(spark, f"{path}/{label}=*")

@@ -5,7 +5,7 @@ import pytest
 
 from scorebook.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import LIKE_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -44,13 +45,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Plan small tables as large ones: nothing is small enough to broadcast or to coalesce."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")
@@ -73,6 +68,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Both kinds of tables in turn; the awkward ones are planned as they would be on a cluster."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("like_a_cluster")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Write a folder of tables from lists of rows. Tables that are not given are empty."""

@@ -17,6 +17,13 @@ from scorebook.schemas import TABLES
 
 EPOCH = datetime(2025, 1, 1, tzinfo=UTC)
 
+# Plans small tables as large ones: nothing is small enough to broadcast or to coalesce.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 def hour(number):
     return EPOCH + timedelta(hours=number)
