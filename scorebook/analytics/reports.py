@@ -46,9 +46,8 @@ def leading_batters_by_season(deliveries: DataFrame, matches: DataFrame, k: int)
     # The nameless batter can take a place but gives no rows. A filter on the name itself would be
     # pushed into one side's scan, and the two sides could no longer share their shuffles.
     leaders = top_k(careers, "career_runs", "player", k).where("is_named")
-    return join_lookup(seasons, F.broadcast(leaders), ["player"], "left_semi").orderBy(
-        "season", "player"
-    )
+    followed = join_lookup(seasons, F.broadcast(leaders.select("player")), ["player"], "inner")
+    return followed.orderBy("season", "player")
 
 
 def most_economical_bowlers(

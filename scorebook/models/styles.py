@@ -36,10 +36,9 @@ def with_style(profiles: DataFrame, styles: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("style", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
-    starts = (
-        KMeans(k=styles, seed=seed + start, maxIter=100, tol=TOLERANCE, predictionCol="style")
-        for start in range(STARTS)
-    )
+    # The default solver fails when there are fewer distinct profiles than styles.
+    shared = {"solver": "row", "maxIter": 100, "tol": TOLERANCE, "predictionCol": "style"}
+    starts = (KMeans(k=styles, seed=seed + start, **shared) for start in range(STARTS))
     models = together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -1,35 +1,46 @@
 -- Every file with its match id, its JSON and its status.
-WITH decoded AS (
-    SELECT *, try(decode(content)) AS body FROM match_files
-), parsed AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body ELSE '[]' END::JSON AS doc FROM decoded
-), expected (pattern, kinds) AS (
-    VALUES
-        ('\$\.info(\.(toss|event|outcome|outcome\.by|officials))?', ['OBJECT']),
-        ('\$\.info\.(dates|teams|player_of_match|officials\.\w+)', ['ARRAY']),
-        ('\$\.info\.(balls_per_over|match_type_number|overs|outcome\.by\.\w+)', ['INT']),
-        ('\$\.innings(#\.overs(#\.deliveries(#\.wickets(#\.fielders)?)?)?)?', ['ARRAY']),
-        ('\$\.innings#(\.overs#(\.deliveries#(\.runs|\.wickets#(\.fielders#)?)?)?)?', ['OBJECT']),
-        ('\$\.innings#\.overs#\.(over|deliveries#\.runs\.(batter|extras|total))', ['INT'])
+WITH parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body ELSE '[]' END::JSON AS doc
+    FROM (SELECT *, try(decode(content)) AS body FROM match_files)
+), parts AS (
+    SELECT *, doc -> 'info' AS info, to_json(doc -> '$.innings[*].overs[*].deliveries[*]') AS balls
+    FROM parsed
 ), shapes AS (
-    SELECT DISTINCT
-        file_id,
-        regexp_replace(replace(node.fullkey, '"', ''), '\[\d+\]', '#', 'g') AS place,
-        CASE
-            WHEN node.type LIKE '%BIGINT' AND try_cast(node.atom AS INT) IS NOT NULL THEN 'INT'
-            ELSE node.type
-        END AS kind
-    FROM parsed, json_tree(doc) AS node
-), misfits AS (
-    SELECT file_id
-    FROM shapes JOIN expected ON regexp_full_match(place, pattern)
-    WHERE kind <> 'NULL' AND NOT list_contains(kinds, kind)
+    -- What stands where the schema has an object, a list and an integer.
+    SELECT *,
+        json_type(info, ['$', '$.toss', '$.event', '$.outcome', '$.outcome.by', '$.officials'])
+            || json_type(doc, '$.innings[*]')
+            || json_type(doc, '$.innings[*].overs[*]')
+            || json_type(balls, '$[*]')
+            || json_type(balls, '$[*].runs')
+            || json_type(balls, '$[*].wickets[*]')
+            || json_type(balls, '$[*].wickets[*].fielders[*]') AS objects,
+        json_type(doc, ['$.info.dates', '$.info.teams', '$.info.player_of_match', '$.innings'])
+            || json_type(doc, '$.info.officials.*')
+            || json_type(doc, '$.innings[*].overs')
+            || json_type(doc, '$.innings[*].overs[*].deliveries')
+            || json_type(balls, '$[*].wickets')
+            || json_type(balls, '$[*].wickets[*].fielders') AS lists,
+        (doc -> ['$.info.balls_per_over', '$.info.match_type_number', '$.info.overs'])
+            || (doc -> '$.info.outcome.by.*')
+            || (doc -> '$.innings[*].overs[*].over')
+            || (balls -> '$[*].runs.batter')
+            || (balls -> '$[*].runs.extras')
+            || (balls -> '$[*].runs.total') AS integers
+    FROM (SELECT * REPLACE (coalesce(info, '{}') AS info) FROM parts)
 )
 SELECT file_id, source_path, modified_at, content, doc,
     regexp_replace(regexp_extract(source_path, '[^/]*$'), '(.)\.[^.]*$', '\1') AS match_id,
     CASE
         WHEN NOT ends_with(source_path, '.json') THEN 'ignored'
-        WHEN json_type(doc) <> 'OBJECT' OR file_id IN (FROM misfits) THEN 'rejected'
-        ELSE 'accepted'
+        WHEN json_type(doc) = 'OBJECT'
+            AND list_has_all(['OBJECT', 'NULL'], objects)
+            AND list_has_all(['ARRAY', 'NULL'], lists)
+            AND [] = [
+                item FOR item IN list_distinct(integers)
+                IF item::VARCHAR <> coalesce(try_cast(item AS INT)::VARCHAR, 'null')
+            ]
+            THEN 'accepted'
+        ELSE 'rejected'
     END AS status
-FROM parsed
+FROM shapes
