@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import has_two_sides
 from scorebook.functions.dates import first_day
+from scorebook.functions.nested import or_empty
 from scorebook.functions.text import folded_name
 from scorebook.operators.joins import join_lookup, with_group_figures
 from scorebook.sources.storage import checkpointed, staged
@@ -62,9 +63,8 @@ def identify_appearances(deliveries: DataFrame, matches: DataFrame, max_break: i
     completed = checkpointed(completed)
 
     player_id = F.md5(F.to_json(F.struct(*_NAMESAKES, "debut")))
-    identities = join_lookup(completed, _debuts(completed, max_break), [*_NAMESAKES, "year"]).select(
-        "sighting", player_id.alias("player_id"), *_SIGHTING
-    )
+    careers = join_lookup(completed, _debuts(completed, max_break), [*_NAMESAKES, "year"])
+    identities = careers.select("sighting", player_id.alias("player_id"), *_SIGHTING)
     return (
         appearances.select(F.struct(*_SIGHTING).alias("sighting"), "match_id", "uses")
         .join(identities, "sighting")
@@ -95,7 +95,7 @@ def player_register(appearances: DataFrame) -> DataFrame:
 def _appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """How often each spelling is used for each side of each match, with what is known of both."""
     batting = F.array("batter", "non_striker", "wicket_player_out")
-    fielding = F.array_prepend(F.coalesce("wicket_fielders", F.array()), F.col("bowler"))
+    fielding = F.array_prepend(or_empty("wicket_fielders"), F.col("bowler"))
     named = deliveries.select(
         "match_id", "batting_team", F.posexplode(F.concat(batting, fielding)).alias("i", "spelling")
     )

@@ -119,7 +119,6 @@ def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> Data
         .groupBy(*over, "match_date", "at_start", "delivery_in_over")
         .agg(runs)
         .withColumn("running_total", F.col("at_start") + F.sum("runs").over(in_over))
-        .where(steps_after > steps_before)
         .select(
             F.col("batting_team").alias("team"),
             F.explode(F.when(steps_after > steps_before, milestones)).alias("milestone"),

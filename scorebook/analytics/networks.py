@@ -38,8 +38,11 @@ def partnership_groups(deliveries: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count_if(are_partners).alias("partners"))
     )
-    grouped = join_lookup(players, connected_components(pairs.where(are_partners)), ["node"]).select(
-        F.col("node").alias("player"), "partners", F.coalesce("component", "node").alias("component")
+    components = connected_components(pairs.where(are_partners))
+    grouped = (
+        join_lookup(players, components, ["node"])
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumnRenamed("node", "player")
     )
     return with_group_figures(
         checkpointed(grouped), ["component"], group_name=F.min("player"), group_size=F.count("*")

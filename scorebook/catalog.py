@@ -15,6 +15,7 @@ from scorebook.plans import (
     records,
     repair,
     reports,
+    stages,
     transform,
 )
 from scorebook.streaming import archives, balls, documents
@@ -30,14 +31,18 @@ JOBS = {
         transform.validate_match_files,
         transform.flatten_matches,
         transform.flatten_deliveries,
+        transform.flatten_wickets,
         transform.match_file_history,
         transform.transform_match_files,
         repair.route_formats,
         repair.impute_city,
         repair.impute_event_name,
+        repair.impute_result,
         repair.fill_match_numbers,
+        repair.dropped_matches,
         repair.repair_matches,
         rebuild.rebuild_from_archives,
+        stages.run_all_stages,
         load.load_csv_tables,
         load.scan_match_csv,
         load.export_csv_tables,

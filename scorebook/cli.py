@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 from scorebook.catalog import JOBS
 from scorebook.plans.load import load_csv_tables, publish_to_database
 from scorebook.plans.reports import run_all_reports
+from scorebook.plans.stages import run_all_stages
 from scorebook.session import build_session
-from scorebook.sources.csv_files import write_csv
-from scorebook.sources.storage import write_parquet
+from scorebook.sources.csv_files import csv_path, write_csv
+from scorebook.sources.tables import write_table
 
 # These carry on after a failed step, and give that step's row a null ``row_count``.
-_JOBS_WITH_STEPS = (load_csv_tables, publish_to_database, run_all_reports)
+_JOBS_WITH_STEPS = (load_csv_tables, publish_to_database, run_all_reports, run_all_stages)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line, and return 1 if a step of the job failed."""
     options = vars(build_parser().parse_args(argv))
-    job, config, save, show = (options.pop(name) for name in ("job", "config", "save", "show"))
+    job, config, save, as_csv, show = map(options.pop, ("job", "config", "save", "csv", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)
 
     result = job(build_session(read_settings(config) if config else None), **options)
-    if save:
-        (write_csv if save.endswith(".csv") else write_parquet)(result, save)
+    if save and as_csv:
+        write_csv(result, csv_path(save, f"{job.__name__}_result"))
+    elif save:
+        write_table(result, save, f"{job.__name__}_result")
     else:
         result.show(show, truncate=60)
     return int(job in _JOBS_WITH_STEPS and _has_failed_step(result))
@@ -53,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables or files, or a JDBC URL")
         _add_job_options(command, job)
         command.add_argument("--config", metavar="FILE", help="TOML file of Spark settings")
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet or *.csv")
+        command.add_argument("--save", metavar="FOLDER", help="write JOB_result.parquet there")
+        command.add_argument("--csv", action="store_true", help="save as CSV instead")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 

@@ -1,12 +1,29 @@
-"""Expressions over the columns of the match and deliveries tables."""
+"""Expressions over match documents and over the match and deliveries tables."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorebook.functions.nested import or_empty
 from scorebook.functions.numbers import total
 from scorebook.schemas import FORMATS
 
 
+def outcome_margin(by: Column) -> Column:
+    """The ``key`` and ``value`` of the unit listed first: an innings and 40 runs is 1 innings."""
+    return F.get(F.map_entries(by), 0)
+
+
+def last_wicket(wickets: Column) -> Column:
+    """The last of the wickets that fell on a ball, or null."""
+    return F.try_element_at(wickets, F.lit(-1))
+
+
+def fielder_names(wicket: Column) -> Column:
+    """The names of a wicket's fielders, without blank ones. Null only if there is no wicket."""
+    names = F.array_remove(F.array_compact(wicket["fielders"]["name"]), "")
+    return F.when(wicket.isNotNull(), or_empty(names))
+
+
 def format_of(match_type: Column | str) -> Column:
     """The first format whose name the match type contains (``IT20`` is t20), or null."""
     lowered = F.lower(match_type)

@@ -22,6 +22,11 @@ def is_nested(data_type: DataType) -> bool:
     return isinstance(data_type, ArrayType | MapType | StructType)
 
 
+def or_empty(items: Column | str) -> Column:
+    """The list, or an empty one where it is null."""
+    return F.coalesce(items, F.array())
+
+
 def parse_strictly(text: Column, schema: StructType) -> Column:
     """Parse a JSON object into ``schema``, plus a field that :func:`fits` inspects."""
     return F.from_json(text, StructType([*schema, StructField(MISFIT, TEXT)]), _STRICT_JSON)

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMERAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
+_WHOLE_NUMERAL = r"\A[+-]?\d++(?:\.0++)?\z"
 
 
 def or_zero(value: Column | str) -> Column:
@@ -29,5 +30,4 @@ def truncated_numeral(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The integer written as ``50`` or ``50.0``; null for anything else, ``50.5`` included."""
-    digits = F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
-    return digits.try_cast("int")
+    return F.when(text.rlike(_WHOLE_NUMERAL), F.substring_index(text, ".", 1).try_cast("int"))

@@ -49,7 +49,7 @@ def train_chase_model(states: DataFrame, path: str) -> bool:
     examples = states.select(_chase_features(), F.col("chased").cast("double").alias("label"))
     # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=REGULARISATION, tol=1e-3, predictionCol="probability"
+        family="binomial", regParam=REGULARISATION, maxIter=10, predictionCol="probability"
     )
     regression.fit(examples).write().overwrite().save(path)
     return True

@@ -43,13 +43,15 @@ def with_win_probability(fixtures: DataFrame, strengths: DataFrame) -> DataFrame
 
 
 def _numbered_teams(results: DataFrame) -> DataFrame:
+    """Indexed in order of name, so that ``team_a`` comes first in a sparse vector."""
     sides = results.unpivot(["a_won", "count"], ["team_a", "team_b"], "side", "team")
     is_winner = F.col("a_won") == (F.col("side") == "team_a")
     teams = sides.groupBy("team").agg(
         F.sum("count").alias("played"), F.sum(is_winner.cast("int") * F.col("count")).alias("won")
     )
-    by_name = OrderedGroups([], ["team"])
-    numbered = by_name.running_sums(by_name.split(teams), number=F.lit(1))
+    by_name = OrderedGroups(["everyone"], ["team"])
+    ranged = by_name.split(teams.withColumn("everyone", F.lit(True)))
+    numbered = by_name.running_sums(ranged, number=F.lit(1))
     return numbered.select(*teams.columns, (F.col("number") - 1).cast("int").alias("index"))
 
 

@@ -1,24 +1,24 @@
 """Turn accepted match documents into flat match and ball rows. Nothing here shuffles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.schemas import RAW_MATCHES, TEXTS
+from scorebook.functions.cricket import fielder_names, last_wicket, outcome_margin
+from scorebook.functions.nested import or_empty
+from scorebook.schemas import RAW_MATCHES
 
+_PLACE = ("file_id", "match_id", "innings", "batting_team", "over_number", "delivery_in_over")
 
-def match_rows(documents: DataFrame) -> DataFrame:
-    """One row per document: ``file_id`` and the match columns, before routing and repair.
 
-    The margin is the first unit that the document lists, so a win by an innings and 40 runs is
-    a win by 1 innings.
-    """
+def match_rows(documents: DataFrame) -> DataFrame:
+    """One row per document: ``file_id`` and the match columns, before routing and repair."""
     info = F.col("info")
-    margin = F.get(F.map_entries(info["outcome"]["by"]), 0)
+    margin = outcome_margin(info["outcome"]["by"])
     derived = {
         "match_id": F.col("match_id"),
         "match_type": F.lower(F.coalesce(info["match_type"], F.lit(""))),
-        "dates": _or_empty(info["dates"]),
-        "teams": _or_empty(info["teams"]),
+        "dates": or_empty(info["dates"]),
+        "teams": or_empty(info["teams"]),
         "toss_winner": info["toss"]["winner"],
         "toss_decision": info["toss"]["decision"],
         "outcome_result": info["outcome"]["result"],
@@ -33,10 +33,41 @@ def match_rows(documents: DataFrame) -> DataFrame:
 
 
 def ball_rows(documents: DataFrame) -> DataFrame:
-    """One row per ball: ``file_id`` and the deliveries columns.
+    """One row per ball: ``file_id`` and the deliveries columns, with the ball's last wicket."""
+    wicket = last_wicket(F.col("ball.wickets"))
+    return _balls(documents).select(
+        *_PLACE,
+        "ball.batter",
+        "ball.bowler",
+        "ball.non_striker",
+        F.col("ball.runs.batter").alias("runs_batter"),
+        F.col("ball.runs.extras").alias("runs_extras"),
+        F.col("ball.runs.total").alias("runs_total"),
+        wicket["kind"].alias("wicket_kind"),
+        wicket["player_out"].alias("wicket_player_out"),
+        fielder_names(wicket).alias("wicket_fielders"),
+    )
+
+
+def wicket_rows(documents: DataFrame) -> DataFrame:
+    """One row per wicket. ``is_last`` marks the one per ball that the deliveries table keeps."""
+    wickets = _balls(documents).select("*", F.posexplode("ball.wickets").alias("index", "wicket"))
+    return wickets.select(
+        *_PLACE,
+        (F.col("index") + 1).alias("wicket_number"),
+        "ball.bowler",
+        "wicket.kind",
+        "wicket.player_out",
+        fielder_names(F.col("wicket")).alias("fielders"),
+        (F.col("index") + 1 == F.size("ball.wickets")).alias("is_last"),
+    )
+
+
+def _balls(documents: DataFrame) -> DataFrame:
+    """Each nested ``ball`` with its place in the match.
 
     Innings and balls are numbered by position, from 1, so an innings without balls still uses
-    up its number. Of several wickets on one ball only the last is kept.
+    up its number. An over has the number that the document gives it.
     """
     ids = ("file_id", "match_id")
     innings = documents.select(*ids, F.posexplode("innings").alias("index", "side"))
@@ -46,31 +77,11 @@ def ball_rows(documents: DataFrame) -> DataFrame:
         F.col("side.team").alias("batting_team"),
         F.inline("side.overs").alias("over_number", "deliveries"),
     )
-    place = (*ids, "innings", "batting_team", "over_number")
-    balls = overs.select(*place, F.posexplode("deliveries").alias("index", "ball"))
-
-    wicket = F.try_element_at("ball.wickets", F.lit(-1))
-    fielders = F.array_remove(F.array_compact(wicket["fielders"]["name"]), "")
-    return balls.select(
-        *place,
-        (F.col("index") + 1).alias("delivery_in_over"),
-        "ball.batter",
-        "ball.bowler",
-        "ball.non_striker",
-        F.col("ball.runs.batter").alias("runs_batter"),
-        F.col("ball.runs.extras").alias("runs_extras"),
-        F.col("ball.runs.total").alias("runs_total"),
-        wicket["kind"].alias("wicket_kind"),
-        wicket["player_out"].alias("wicket_player_out"),
-        F.when(wicket.isNotNull(), _or_empty(fielders)).alias("wicket_fielders"),
-    )
+    balls = overs.select("*", F.posexplode("deliveries").alias("index", "ball"))
+    return balls.withColumn("delivery_in_over", F.col("index") + 1).select(*_PLACE, "ball")
 
 
 def with_officials_listed(matches: DataFrame) -> DataFrame:
     """Turn the ``officials`` map into a list sorted by role, which can be compared and grouped."""
     entries = F.map_entries("officials").cast("array<struct<role:string,names:array<string>>>")
     return matches.withColumn("officials", F.sort_array(entries))
-
-
-def _or_empty(names: Column) -> Column:
-    return F.coalesce(names, F.array().cast(TEXTS))

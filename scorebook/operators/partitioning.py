@@ -35,10 +35,10 @@ def even_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
 
     The ranges hold similar numbers of rows, and every row lies in exactly one.
     """
-    if parts <= 1:
-        return [F.lit(True)]
     quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)])
-    cuts = sorted(set(rows.agg(quantiles).first()[0] or [0]))
+    cuts = sorted(set(rows.agg(quantiles).first()[0] or [])) if parts > 1 else []
+    if not cuts:
+        return [F.lit(True)]
     value = F.col(column)
     inner = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
     return [value <= cuts[0], *inner, value > cuts[-1]]

@@ -68,10 +68,10 @@ def fill_event_names(matches: DataFrame, donors: DataFrame) -> DataFrame:
 
 
 def fill_results(matches: DataFrame) -> DataFrame:
-    """Record a match that has a margin but no result as a win."""
-    has_margin = is_blank("outcome_result") & F.col("outcome_type").isNotNull()
-    result = F.when(has_margin, "win").otherwise(F.col("outcome_result"))
-    return matches.withColumn("outcome_result", result)
+    """Record a match that has a margin but no result as a win, and add ``result_filled``."""
+    filled = is_blank("outcome_result") & F.col("outcome_type").isNotNull()
+    result = F.when(filled, "win").otherwise(F.col("outcome_result"))
+    return matches.withColumns({"result_filled": filled, "outcome_result": result})
 
 
 def number_matches(
@@ -124,6 +124,13 @@ def repair(
     )
 
 
+def lost_in_repair(raw_matches: DataFrame) -> DataFrame:
+    """The matches that :func:`repair` drops, each with the first ``reason`` that applies."""
+    named = fill_event_names(with_format(raw_matches), donors=routed(raw_matches))
+    reason = F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in EVENT))
+    return named.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def _donation(column: str) -> Column:
     """A donor's value, behind the fields that decide which donor is first."""
     return F.struct(format_rank().alias("rank"), "match_id", F.col(column).alias("value"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from scorebook.concurrency import together
 from scorebook.operators.links import download_offers, due_downloads, mark_wanted, page_links
 from scorebook.operators.partitioning import even_ranges, spread
+from scorebook.schemas import ARCHIVE_MEMBERS
 from scorebook.sources.archives import (
     MEMBER_FILE_OPTIONS,
-    UNPACKED,
     archive_totals,
     invalid_archives,
     latest_downloads,
@@ -96,13 +96,15 @@ def acquire_archives(
     out_dir = out_dir or scratch_folder(spark, "acquire")
     manifest = pending_downloads(spark, data_dir, out_dir)
     archives = read_archives(spark, data_dir)
-    store = BatchedTable(spark, table_path(out_dir, "archive_members"), UNPACKED)
+    store = BatchedTable(spark, table_path(out_dir, "archive_members"), ARCHIVE_MEMBERS)
 
     due = latest_downloads(archives).join(manifest, "file_name", "left_semi")
     to_do, count = checkpointed_with(_not_yet_tried(due, store.read()), F.count("*"))
     if count:
         for in_range in even_ranges(to_do, "archive_id", math.ceil(count / archives_per_commit)):
-            batch = archives.where(in_range).join(to_do.where(in_range), "archive_id", "left_semi")
+            # A range has about ``archives_per_commit`` ids, so no content has to be shuffled.
+            ids = F.broadcast(to_do.where(in_range).select("archive_id"))
+            batch = archives.where(in_range).join(ids, "archive_id", "left_semi")
             store.append(unpack(batch), **MEMBER_FILE_OPTIONS)
 
     outcomes = checkpointed(archive_totals(store.read()))

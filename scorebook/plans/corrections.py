@@ -28,7 +28,7 @@ from scorebook.sources.documents import (
     rejected,
 )
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
-from scorebook.sources.storage import cached, checkpointed, scratch_folder, staged
+from scorebook.sources.storage import cached, checkpointed, require_separate, scratch_folder, staged
 from scorebook.sources.tables import read_matches, read_table
 
 APPLIED_ISSUES = record(match_id=TEXT, modified_at=INSTANT, file_id=LONG)
@@ -140,6 +140,7 @@ def _apply_documents(
         "rejected_files": empty_table(spark, REJECTED_FILES, ["file_id", "source_path"]),
     }
     out_dir = out_dir or scratch_folder(spark, "merge")
+    require_separate(spark, data_dir, out_dir)
     target = MergeTarget(spark, out_dir, {**tables, **bookkeeping})
     with cached(parse_for_reuse(read_match_files(spark, data_dir))) as documents:
         good, bad = accepted(documents), rejected(documents)

@@ -9,7 +9,8 @@ from scorebook.analytics import estimates
 from scorebook.analytics.summaries import with_ball_totals
 from scorebook.concurrency import together
 from scorebook.operators.joins import join_lookup
-from scorebook.sources.storage import scratch_folder
+from scorebook.sources.database import is_database
+from scorebook.sources.storage import require_separate, scratch_folder
 from scorebook.sources.tables import read_table, read_warehouse, write_matches, write_table
 
 SCORE_PERCENTILES = (25, 50, 75, 90, 99)
@@ -45,6 +46,8 @@ def sample_matches(
     every other query runs. Returns the drawn matches.
     """
     out_dir = out_dir or scratch_folder(spark, "sample")
+    if not is_database(data_dir):
+        require_separate(spark, data_dir, out_dir)
     deliveries, matches = read_warehouse(spark, data_dir)
     drawn = write_table(estimates.stratified_sample(matches, one_in, seed), out_dir, "drawn")
     members = [*estimates.STRATUM, "match_id"]

@@ -23,7 +23,10 @@ def chase_win_probability(
     out_dir: str | None = None,
     first_scored_season: str = FIRST_SCORED_SEASON,
 ) -> DataFrame:
-    """The chance that a T20 chase succeeds, after each over; even, with nothing to learn from."""
+    """Estimate the chance that a T20 chase succeeds, after each over.
+
+    The odds are even unless the earlier seasons hold both a successful and a failed chase.
+    """
     model_path = f"{out_dir or scratch_folder(spark, 'forecast')}/chase_model"
     states = in_play.chase_states(
         read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "t20_matches")
@@ -44,7 +47,10 @@ def projected_innings_total(
     out_dir: str | None = None,
     first_scored_season: str = FIRST_SCORED_SEASON,
 ) -> DataFrame:
-    """An ODI first innings' likely total, after each over; the score, with nothing to learn from."""
+    """Project the total of an ODI's first innings after each over.
+
+    Without earlier seasons to learn from, the projection is the score so far.
+    """
     model_path = f"{out_dir or scratch_folder(spark, 'forecast')}/total_model"
     states = in_play.first_innings_states(
         read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "odi_matches")
@@ -65,7 +71,7 @@ def predict_match_winner(
     out_dir: str | None = None,
     first_scored_season: str = FIRST_SCORED_SEASON,
 ) -> DataFrame:
-    """The chance that the side with the lesser name wins, from the teams' earlier strengths."""
+    """Estimate the chance that the side with the lesser name wins, from earlier results."""
     out_dir = out_dir or scratch_folder(spark, "forecast")
     games = decided_games(in_play.loaded_once(read_matches(spark, data_dir)))
     earlier, later = _split(games, first_scored_season)

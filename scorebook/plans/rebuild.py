@@ -10,11 +10,10 @@ from scorebook.analytics.summaries import season_summary
 from scorebook.concurrency import together
 from scorebook.operators.columns import blank_to_null
 from scorebook.operators.flatten import ball_rows, match_rows
-from scorebook.operators.partitioning import spread
 from scorebook.operators.repair import repair
 from scorebook.plans.acquire import store_unpacked
-from scorebook.sources.archives import UNPACKED, latest_downloads, members, read_archives
-from scorebook.sources.documents import accepted, parse_for_reuse, rejected
+from scorebook.sources.archives import read_archives, without_superseded
+from scorebook.sources.documents import accepted, parse_for_reuse, read_members, rejected
 from scorebook.sources.storage import cached, checkpointed, read_note, scratch_folder, write_note
 from scorebook.sources.tables import (
     read_table,
@@ -69,15 +68,11 @@ def _fingerprint(archives: DataFrame) -> list[int | None]:
 
 
 def _unpack(archives: DataFrame, out_dir: str) -> None:
-    store_unpacked(archives.join(latest_downloads(archives), "archive_id", "left_semi"), out_dir)
+    store_unpacked(without_superseded(archives), out_dir)
 
 
 def _flatten(spark: SparkSession, out_dir: str) -> None:
-    unpacked = spark.read.schema(UNPACKED).parquet(table_path(out_dir, "archive_members"))
-    files = members(unpacked).select(
-        F.xxhash64("archive_id", "member_number").alias("file_id"), "source_path", "content"
-    )
-    with cached(parse_for_reuse(spread(files, "file_id"))) as documents:
+    with cached(parse_for_reuse(read_members(spark, out_dir))) as documents:
         write_table(rejected(documents), out_dir, "rejected_files")
         raw_matches = match_rows(accepted(documents)).drop("file_id")
         balls = blank_to_null(ball_rows(accepted(documents))).drop("file_id")

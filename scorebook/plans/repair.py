@@ -7,6 +7,8 @@ from scorebook.operators.repair import (
     EVENT,
     fill_cities,
     fill_event_names,
+    fill_results,
+    lost_in_repair,
     number_matches,
     repair,
     routed,
@@ -47,6 +49,13 @@ def impute_event_name(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impute_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record matches that have a margin but no result as wins. A winner alone is not enough."""
+    matches = fill_results(routed(read_table(spark, data_dir, "raw_matches")))
+    filled = F.col("result_filled").alias("filled")
+    return matches.select("format", "match_id", "outcome_type", "outcome_result", filled)
+
+
 def fill_match_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give matches without a number the next numbers of their event and season."""
     return number_matches(routed(read_table(spark, data_dir, "raw_matches"))).select(
@@ -54,6 +63,12 @@ def fill_match_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropped_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the matches that repair drops for want of a format, a season or an event name."""
+    lost = lost_in_repair(read_table(spark, data_dir, "raw_matches"))
+    return lost.select("match_id", "match_type", "season", "teams", "reason")
+
+
 def repair_matches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_unkeyed: bool = False
 ) -> DataFrame:

@@ -1,19 +1,5 @@
--- uses: checked_documents
-WITH sides AS (
-    SELECT file_id, match_id, unnest(items) AS side, generate_subscripts(items, 1) AS innings
-    FROM (SELECT *, doc -> '$.innings[*]' AS items FROM checked_documents WHERE status = 'accepted')
-), overs AS (
-    SELECT * EXCLUDE (side), side ->> 'team' AS batting_team, unnest(side -> '$.overs[*]') AS item
-    FROM sides
-), balls AS (
-    SELECT * EXCLUDE (item),
-        (item ->> 'over')::INT AS over_number,
-        generate_subscripts(item -> '$.deliveries[*]', 1) AS delivery_in_over,
-        unnest(item -> '$.deliveries[*]') AS ball
-    FROM overs
-)
-SELECT file_id, match_id, innings::INT AS innings, batting_team, over_number,
-    delivery_in_over::INT AS delivery_in_over,
+-- uses: document_balls
+SELECT * EXCLUDE (ball),
     ball ->> 'batter' AS batter,
     ball ->> 'bowler' AS bowler,
     ball ->> 'non_striker' AS non_striker,
@@ -25,4 +11,4 @@ SELECT file_id, match_id, innings::INT AS innings, batting_team, over_number,
     CASE WHEN json_array_length(ball, 'wickets') > 0 THEN
         [fielder FOR fielder IN (ball ->> '$.wickets[#-1].fielders[*].name') IF fielder <> '']
     END AS wicket_fielders
-FROM balls
+FROM document_balls

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.analytics.summaries import with_ball_totals
 from scorebook.concurrency import for_each, together
 from scorebook.operators.columns import blank_to_null
-from scorebook.operators.flatten import ball_rows, match_rows, with_officials_listed
+from scorebook.operators.flatten import ball_rows, match_rows, wicket_rows, with_officials_listed
 from scorebook.operators.issues import versions
 from scorebook.operators.repair import repair
 from scorebook.schemas import FORMATS, MATCH_TABLES
@@ -46,6 +46,11 @@ def flatten_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ball_rows(_accepted_documents(spark, data_dir))
 
 
+def flatten_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every wicket of the accepted documents, also where two fell on one ball."""
+    return wicket_rows(_accepted_documents(spark, data_dir))
+
+
 def match_file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``match_history``: each version of a match's document, and when it was current."""
     history = versions(_accepted_documents(spark, data_dir))

@@ -111,11 +111,25 @@ DELIVERIES = record(
     wicket_fielders=TEXTS,
 )
 
+# Member number 0 is an archive's receipt. It has no content, and an error if the archive is
+# invalid.
+ARCHIVE_MEMBERS = record(
+    archive_id=LONG,
+    file_name=TEXT,
+    fetched_at=INSTANT,
+    member_number=INT,
+    source_path=TEXT,
+    size_bytes=LONG,
+    content=BYTES,
+    error=TEXT,
+)
+
 TABLES = {
     "index_pages": record(page_id=LONG, url=TEXT, fetched_at=INSTANT, html=TEXT),
     "wanted_archives": record(file_name=TEXT),
     "fetch_ledger": record(file_name=TEXT, finished_at=INSTANT),
     "match_archives": record(archive_id=LONG, file_name=TEXT, fetched_at=INSTANT, content=BYTES),
+    "archive_members": ARCHIVE_MEMBERS,
     "match_files": record(file_id=LONG, source_path=TEXT, modified_at=INSTANT, content=BYTES),
     "csv_exports": record(export_id=LONG, table_name=TEXT, content=TEXT),
     "raw_matches": RAW_MATCHES,

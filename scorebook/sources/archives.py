@@ -12,30 +12,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from scorebook.functions.numbers import total
 from scorebook.functions.text import last_segment, without_extension
 from scorebook.operators.partitioning import spread
-from scorebook.schemas import BYTES, INT, LONG, TEXT, record
+from scorebook.schemas import ARCHIVE_MEMBERS, LONG, TEXT, record
 from scorebook.sources.documents import DOCUMENT_SUFFIX
+from scorebook.sources.storage import staged
 from scorebook.sources.tables import has_table, read_table
 
-# Member number 0 is an archive's receipt. It has no content, and an error if the archive is
-# invalid.
-UNPACKED = record(
-    archive_id=LONG,
-    file_name=TEXT,
-    member_number=INT,
-    source_path=TEXT,
-    size_bytes=LONG,
-    content=BYTES,
-    error=TEXT,
-)
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
 
 # Several files per large archive, so that many tasks share the parsing of its members.
-MEMBER_FILE_OPTIONS = {"maxRecordsPerFile": 500}
+MEMBER_FILE_OPTIONS = {"maxRecordsPerFile": 5000}
 
 # A task holds at most this many inflated bytes, beyond the member it is reading.
 BUFFER_BYTES = 32 * 1024 * 1024
 
-_ARROW_SCHEMA = to_arrow_schema(UNPACKED)
+# Spark cannot hold a much larger value. The limit also stops an archive built to exhaust memory.
+MAX_MEMBER_BYTES = 1 << 30
+
+_ORIGIN = ("archive_id", "file_name", "fetched_at")
+_ARROW_SCHEMA = to_arrow_schema(ARCHIVE_MEMBERS)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +51,14 @@ def latest_downloads(archives: DataFrame) -> DataFrame:
     return archives.groupBy("file_name").agg(newest.alias("archive_id"))
 
 
+def without_superseded(archives: DataFrame) -> DataFrame:
+    """The newest download of each file name, with its content."""
+    newest = latest_downloads(archives)
+    older = archives.select("archive_id").join(newest, "archive_id", "left_anti")
+    # Staged, so that Spark sees how few these are and need not shuffle any content.
+    return archives.join(staged(older, "superseded"), "archive_id", "left_anti")
+
+
 def unpack(archives: DataFrame, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
     """A receipt for every archive and, if all of it is readable, a row for each file member.
 
@@ -73,13 +75,8 @@ def unpack(archives: DataFrame, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
         return _in_batches(rows, buffer_bytes)
 
     stem = without_extension("file_name").alias("stem")
-    packed = archives.select("archive_id", "file_name", stem, "content")
-    return packed.mapInArrow(unpack_partition, UNPACKED)
-
-
-def members(unpacked: DataFrame) -> DataFrame:
-    """The unpacked files, without the receipts."""
-    return unpacked.where(F.col("member_number") > 0).drop("error")
+    packed = archives.select(*_ORIGIN, stem, "content")
+    return packed.mapInArrow(unpack_partition, ARCHIVE_MEMBERS)
 
 
 def invalid_archives(unpacked: DataFrame) -> DataFrame:
@@ -98,7 +95,7 @@ def archive_totals(unpacked: DataFrame) -> DataFrame:
 
 
 def _archive_rows(archive: dict, buffer_bytes: int) -> Iterator[dict]:
-    origin = {"archive_id": archive["archive_id"], "file_name": archive["file_name"]}
+    origin = {name: archive[name] for name in _ORIGIN}
     try:
         files = _verified_files(archive["content"], buffer_bytes)
     except MemoryError:
@@ -122,6 +119,8 @@ def _verified_files(content: bytes, buffer_bytes: int) -> Iterable[tuple[str, by
     """The names and contents of an archive's files. Raises at once if any of them is damaged."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     entries = [entry for entry in archive.infolist() if not entry.is_dir()]
+    if any(entry.file_size > MAX_MEMBER_BYTES for entry in entries):
+        raise zipfile.LargeZipFile(f"A member is larger than {MAX_MEMBER_BYTES} bytes")
     files = ((entry.filename, archive.read(entry)) for entry in entries)
     if sum(entry.file_size for entry in entries) <= buffer_bytes:
         return list(files)

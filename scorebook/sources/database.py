@@ -20,6 +20,11 @@ DEFAULT_CONNECTIONS = 16
 LOAD_ATTEMPTS = 3
 
 
+def is_database(location: str) -> bool:
+    """Whether a location names a database rather than a folder."""
+    return str(location).startswith("jdbc:")
+
+
 class IncompleteLoad(RuntimeError):
     """A database table does not hold as many rows as were sent to it."""
 

@@ -14,9 +14,15 @@ REJECTED_FILES = record(file_id=LONG, source_path=TEXT, content=BYTES, reason=TE
 
 
 def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``match_files`` table or, without one, its ``*.json`` files at any depth."""
+    """The files in the first that the folder has of three forms.
+
+    These are a ``match_files`` table, an ``archive_members`` table, and ``*.json`` files at any
+    depth.
+    """
     if has_table(spark, folder, "match_files"):
         return spread(read_table(spark, folder, "match_files"), "file_id")
+    if has_table(spark, folder, "archive_members"):
+        return read_members(spark, folder)
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{DOCUMENT_SUFFIX}"
     )
@@ -28,6 +34,17 @@ def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The unpacked files in ``archive_members``, each dated by its archive's download."""
+    members = read_table(spark, folder, "archive_members").where(F.col("member_number") > 0)
+    return spread(members, "archive_id", "member_number").select(
+        F.xxhash64("archive_id", "member_number").alias("file_id"),
+        "source_path",
+        F.col("fetched_at").alias("modified_at"),
+        "content",
+    )
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """Add ``match_id``, ``status``, ``reason`` and the parsed ``info`` and ``innings`` to files.
 

@@ -79,7 +79,7 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -89,6 +89,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def require_separate(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Stop a job whose output has the same table names as its input from writing over it."""
+    if qualified(spark, data_dir) == qualified(spark, out_dir):
+        raise ValueError(f"This job would overwrite its own input in {data_dir}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
     files, location = _locate(spark, path)

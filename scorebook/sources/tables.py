@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from scorebook.concurrency import for_each
 from scorebook.schemas import FORMATS, MATCH_TABLES, MATCHES, TABLES
-from scorebook.sources.database import Database
-from scorebook.sources.storage import exists, write_parquet
+from scorebook.sources.database import Database, is_database
+from scorebook.sources.storage import exists, qualified, write_parquet
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,9 +31,11 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read a table with its declared schema, from a folder or from a ``jdbc:`` URL."""
-    if str(location).startswith("jdbc:"):
+    if is_database(location):
         return Database.configured(spark, location).read(spark, name)
-    return spark.read.schema(TABLES[name]).parquet(table_path(location, name))
+    schema = TABLES[name]
+    # The selection leaves out the partition column of a table kept in buckets or batches.
+    return spark.read.schema(schema).parquet(table_path(location, name)).select(*schema.names)
 
 
 def read_matches(spark: SparkSession, location: str) -> DataFrame:
@@ -56,6 +58,16 @@ def write_table(
     return write_parquet(rows, table_path(folder, name), partition_by)
 
 
+def register_in_catalog(spark: SparkSession, folder: str, name: str, namespace: str) -> None:
+    """Make ``namespace.name`` in Spark's catalog an external table over the stored one."""
+    table, path = f"{namespace}.{name}", qualified(spark, table_path(folder, name))
+    if spark.catalog.tableExists(table):
+        move = "ALTER TABLE IDENTIFIER(:table) SET LOCATION :path"
+        spark.sql(move, args={"table": table, "path": path})
+    else:
+        spark.catalog.createTable(table, path, "parquet", TABLES[name])
+
+
 def of_format(matches: DataFrame, match_format: str) -> DataFrame:
     """One format's rows, with the columns of a match table."""
     return matches.where(F.col("format") == match_format).select(*MATCHES.names)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import together
-from scorebook.schemas import TABLES
+from scorebook.schemas import ARCHIVE_MEMBERS, TABLES
 from scorebook.sources.archives import (
     INVALID_ARCHIVES,
     MEMBER_FILE_OPTIONS,
-    UNPACKED,
     archive_totals,
     invalid_archives,
     unpack,
 )
 from scorebook.sources.batched_table import BatchedTable
-from scorebook.sources.storage import cached, scratch_folder
+from scorebook.sources.storage import cached, require_separate, scratch_folder
 from scorebook.sources.tables import read_table, table_path
 from scorebook.streaming.feeds import ordered_feed, table_feed
 from scorebook.streaming.sinks import run_stream
@@ -34,7 +33,8 @@ def stream_unpack_archives(
     Returns each unpacked name with the number and size of its members.
     """
     out_dir = out_dir or scratch_folder(spark, "unpack")
-    store = BatchedTable(spark, table_path(out_dir, "archive_members"), UNPACKED)
+    require_separate(spark, data_dir, out_dir)
+    store = BatchedTable(spark, table_path(out_dir, "archive_members"), ARCHIVE_MEMBERS)
     invalid = BatchedTable(spark, table_path(out_dir, "invalid_archives"), INVALID_ARCHIVES)
     # The given ledger is batch 0 of the copy, so the stream's batch n is its batch n + 1.
     ledger = BatchedTable(spark, table_path(out_dir, "fetch_ledger"), TABLES["fetch_ledger"])

@@ -62,7 +62,7 @@ def stream_ingest_match_files(
 def stream_latest_matches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """Keep ``latest_matches`` at each match's newest document. A late, older one is only counted."""
+    """Keep ``latest_matches`` at each match's newest document; older ones are only counted."""
     out_dir = out_dir or scratch_folder(spark, "latest")
     documents = accepted(parse_documents(table_feed(spark, data_dir, "match_files", out_dir)))
     winner = F.col("info.outcome.winner").alias("outcome_winner")

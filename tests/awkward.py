@@ -108,7 +108,7 @@ def _document(dice):
     def over():
         return {"over": dice.maybe([0, 1, 7]), "deliveries": several(delivery, 4)}
 
-    margin = dice.maybe([{"runs": 40, "innings": 1}, {"innings": 1, "runs": 40}, {"runs": None}, {}])
+    margin = dice.maybe([{"runs": 9, "innings": 1}, {"innings": 1, "runs": 9}, {"runs": None}, {}])
     outcome = {"result": dice.maybe(RESULTS, 0.6), "winner": dice.maybe(TEAMS), "by": margin}
     event = {"name": dice.maybe(["Cup", "Shield", ""]), "match_number": dice.maybe([*NUMBERS, 5])}
     info = {
@@ -153,7 +153,8 @@ def _files(dice):
 
 def _archives(dice):
     def content():
-        names = {f"{dice.choice(['', 'm/'])}{dice.pick(IDS)}.json" for _ in range(dice.randrange(9))}
+        count = dice.randrange(9)
+        names = {f"{dice.choice(['', 'm/'])}{dice.pick(IDS)}.json" for _ in range(count)}
         whole = zipped({"m/": b"", "README": b"x", **{n: _content(dice) for n in sorted(names)}})
         return dice.choice([whole] * 8 + [whole[:-30], b"", b"not a ZIP file", zipped({})])
 

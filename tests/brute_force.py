@@ -84,7 +84,7 @@ def _csv_value(text, data_type):
 def csv_records(export):
     """An export's records as dicts, with None for each one that does not fit its table."""
     schema = TABLES[export["table_name"]]
-    records = [fields for fields in csv.reader(io.StringIO(export["content"], newline="")) if fields]
+    records = list(filter(None, csv.reader(io.StringIO(export["content"], newline=""))))
     for fields in records[1:]:
         try:
             pairs = zip(schema, fields, strict=True)

@@ -17,6 +17,9 @@ from scorebook.schemas import TABLES
 
 EPOCH = datetime(2025, 1, 1, tzinfo=UTC)
 
+# The tables that are given, as opposed to made by a job.
+INPUT_TABLES = TABLES.keys() - {"archive_members"}
+
 # Plans small tables as large ones: nothing is small enough to broadcast or to coalesce.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,8 +39,8 @@ def write_rows(path, table, rows):
 
 
 def write_tables(folder, **rows):
-    assert rows.keys() <= TABLES.keys()
-    for table in TABLES:
+    assert rows.keys() <= INPUT_TABLES
+    for table in INPUT_TABLES:
         write_rows(f"{folder}/{table}.parquet", table, rows.get(table, []))
     return str(folder)
 
@@ -118,7 +121,7 @@ def page(page_id, html, url="https://example.org/m/"):
 def run_sql(folder, statement):
     """The result of a DuckDB statement over a folder of tables, as an Arrow table."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in INPUT_TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return pa.table(database.sql(statement))
 

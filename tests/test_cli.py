@@ -28,8 +28,8 @@ def test_options_reach_the_job(tables, capsys):
 
 def test_a_statement_with_parameters_can_be_saved(empty_dir, tmp_path):
     arguments = ["--statement", "SELECT :n + 1 AS n", "--parameters", '{"n": 2}']
-    cli.main(["sql_over_tables", empty_dir, *arguments, "--save", f"{tmp_path}/answer.parquet"])
-    assert stored_rows(tmp_path, "answer") == [{"n": 3}]
+    cli.main(["sql_over_tables", empty_dir, *arguments, "--save", str(tmp_path)])
+    assert stored_rows(tmp_path, "sql_over_tables_result") == [{"n": 3}]
 
 
 def test_a_failed_step_fails_the_command(tmp_path, out_dir):

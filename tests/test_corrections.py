@@ -60,8 +60,14 @@ def test_a_folder_serves_one_set_of_tables(spark, out_dir):
         open_target(spark, out_dir, "b")
 
 
+def test_a_job_refuses_to_write_over_its_own_input(spark, tables):
+    folder = tables(deliveries=[ball()])
+    with pytest.raises(ValueError, match="its own input"):
+        corrections.replace_match_deliveries(spark, folder, f"file://{folder}/")
+
+
 LOADED = {
-    "odi_matches": [match("1", season="2019"), match("2", season="2020"), match("2", season="2020")],
+    "odi_matches": [match("1", season="2019"), *[match("2", season="2020")] * 2],
     "deliveries": [ball("1", runs=1), ball("2", runs=2)],
 }
 FIRST_FILES = [

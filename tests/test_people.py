@@ -44,7 +44,7 @@ def test_neighbours_among_copies_a_tight_cluster_and_outliers(spark, crowd):
         *((dice.random(), dice.random() / 2) for _ in range(crowd)),
     ]
     points = dict(enumerate(locations))
-    rows = spark.createDataFrame([(n, *at) for n, at in points.items()], "n int, x double, y double")
+    rows = spark.createDataFrame([(n, *at) for n, at in points.items()], ["n", "x", "y"])
     assert_exact_neighbours(tuples(nearest_neighbours(rows, "n", ["x", "y"], 3)), points, k=3)
 
 
@@ -89,7 +89,7 @@ def test_spellings_are_joined_and_namesakes_split(spark, tables, out_dir):
     matches = [played("1", 2001), played("2", 2008), played("3", 2024), played("4", 2001, "male")]
     balls = [
         *[batted("1", "Zoë Kay")] * 3,
-        # She bowls and fields for Ayr while Bude bat.
+        # The same player bowls and fields for Ayr while Bude bat.
         batted("2", "", "Bude", bowler="ZOE  KAY", wicket_fielders=["Zoë Kay"]),
         # Nothing is known of this match, so the best known Zoë Kay is assumed.
         batted("lost", "zoë kay", None),
