@@ -13,8 +13,8 @@ from scorebook.operators.balls import INNINGS, distinct_balls, with_match_date,
 from scorebook.operators.ordered import OrderedGroups
 from scorebook.sources.storage import staged
 
-_OVERS_PER_PHASE = 4
-_LAST_PHASE = 255
+# A ball is only compared with the wickets that fell in the same phase of this many overs.
+OVERS_PER_PHASE = 10
 
 
 def over_totals(deliveries: DataFrame) -> DataFrame:
@@ -32,63 +32,57 @@ def with_running_score(overs: DataFrame) -> DataFrame:
 
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
-    """The stands between wickets. A wicket ball belongs to the stand that it ends."""
-    placed = _in_an_over(deliveries)
-    balls = _with_end_of_stand(distinct_balls(placed), placed.where(is_wicket()))
+    """The stands between wickets. A wicket ball belongs to the stand that it ends.
+
+    Balls are first summed into pieces, each running to the next wicket or to the end of its
+    phase. Only the pieces are put in order, to count the wickets before them.
+    """
+    sums = [F.sum(name).alias(name) for name in ("balls", "runs", "wickets")]
+    piece = (*INNINGS, "phase", "next_wicket")
     names = F.array_union(F.collect_set("batter"), F.collect_set("non_striker"))
-    stands = (
-        balls.groupBy(*INNINGS, "ends_at", "batter", "non_striker")
+    placed = _in_an_over(deliveries)
+    pieces = (
+        _with_next_wicket(distinct_balls(placed), placed.where(is_wicket()))
+        .groupBy(*piece, "batter", "non_striker")
         .agg(*ball_totals("balls", "runs"))
-        .groupBy(*INNINGS, "ends_at")
-        .agg(
-            F.sort_array(names).alias("batters"),
-            *(F.sum(name).alias(name) for name in ("balls", "runs", "wickets")),
-        )
+        .groupBy(*piece)
+        .agg(names.alias("batters"), *sums)
     )
+
     earlier = (
         Window.partitionBy(*INNINGS)
-        .orderBy(F.asc_nulls_last("ends_at"))
+        .orderBy("phase", F.asc_nulls_last("next_wicket"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return stands.select(
-        *INNINGS,
-        (1 + or_zero(F.sum("wickets").over(earlier))).cast("int").alias("stand"),
-        "batters",
-        "balls",
-        "runs",
-        (F.col("wickets") > 0).alias("broken"),
+    batters = F.sort_array(F.array_distinct(F.flatten(F.collect_list("batters"))))
+    return (
+        pieces.withColumn("stand", (1 + or_zero(F.sum("wickets").over(earlier))).cast("int"))
+        .groupBy(*INNINGS, "stand")
+        .agg(batters.alias("batters"), *sums)
+        .withColumn("broken", F.col("wickets") > 0)
+        .drop("wickets")
     )
 
 
-def _with_end_of_stand(balls: DataFrame, wickets: DataFrame) -> DataFrame:
-    """Add ``ends_at``, the position of the innings' next wicket; null after its last.
-
-    This is a range join. It is keyed on phases of a few overs as well as on the innings, so a
-    ball is only compared with the stands around it.
-    """
-
-    def phase(over: Column) -> Column:
-        bounded = F.least(F.floor(or_zero(over) / _OVERS_PER_PHASE), F.lit(_LAST_PHASE))
-        return F.greatest(bounded, F.lit(0))
-
+def _with_next_wicket(balls: DataFrame, wickets: DataFrame) -> DataFrame:
+    """Add each ball's ``phase``, and the position of the first wicket from it on in that phase."""
+    phase = F.floor(F.col("over_number") / OVERS_PER_PHASE).alias("phase")
     position = F.struct("over_number", "delivery_in_over")
-    previous = F.lag("ends_at").over(Window.partitionBy(*INNINGS).orderBy("ends_at"))
-    phases = F.sequence(phase(F.col("after.over_number")), phase(F.col("ends_at.over_number")))
-    stands = (
-        wickets.select(*INNINGS, position.alias("ends_at"))
+    keys = (*INNINGS, "phase")
+    gaps = (
+        wickets.select(*INNINGS, phase, position.alias("next_wicket"))
         .distinct()
-        .withColumn("after", previous)
-        .withColumn("phase", F.explode(phases))
-        .withColumnsRenamed({"match_id": "stand_match", "innings": "stand_innings"})
+        .withColumn(
+            "previous", F.lag("next_wicket").over(Window.partitionBy(*keys).orderBy("next_wicket"))
+        )
     )
-    within = [
-        F.col("match_id") == F.col("stand_match"),
-        F.col("innings") == F.col("stand_innings"),
-        phase(F.col("over_number")) == F.col("phase"),
-        F.col("after").isNull() | (position > F.col("after")),
-        position <= F.col("ends_at"),
+    in_gap = [
+        *(F.col(f"ball.{key}") == F.col(f"gap.{key}") for key in keys),
+        F.col("previous").isNull() | (position > F.col("previous")),
+        position <= F.col("next_wicket"),
     ]
-    return balls.join(staged(stands, "stands"), within, "left").select(*balls.columns, "ends_at")
+    phased = balls.select("*", phase).alias("ball")
+    return phased.join(gaps.alias("gap"), in_gap, "left").select("ball.*", "next_wicket")
 
 
 def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> DataFrame:

@@ -1,18 +1,37 @@
 """Elo ratings that move once per season."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import join_lookup
-from scorebook.sources.storage import checkpointed, staged
-from scorebook.sources.tables import stack
+from scorebook.operators.ordered import with_index
+from scorebook.sources.storage import checkpointed, checkpointed_with, staged
 
 INITIAL_RATING = 1500.0
-
-# A lead of this many points makes a team ten times as likely to win as to lose.
-TENFOLD_LEAD = 400
-
-SEASONS_PER_CHECKPOINT = 4
+SEASONS_PER_CHECKPOINT = 3
+
+# Every team sends its latest rating to its opponents of the coming season and to itself, and is
+# updated from what it receives. A team without games only hears from itself. A lead of 400 points
+# makes a win ten times as likely as a loss.
+_PLAY_SEASON = """
+SELECT team, array_append(
+    max(history),
+    max(own) + :k_factor * coalesce(
+        try_divide(sum(won - played / (1 + pow(10, (theirs - own) / 400))), sum(played)), 0)
+) AS ratings
+FROM (
+    SELECT *, max(element_at(history, -1)) OVER (PARTITION BY team) AS own
+    FROM (
+        SELECT coalesce(pairing.team, sender.team) AS team, played, won,
+            element_at(ratings, -1) AS theirs,
+            if(pairing.team <> sender.team, NULL, ratings) AS history
+        FROM ({before}) AS sender
+        LEFT JOIN {{pairings}} AS pairing
+            ON pairing.opponent = sender.team AND pairing.index = size(ratings) - 1
+    )
+)
+GROUP BY team
+"""
 
 
 def season_ratings(games: DataFrame, k_factor: float) -> DataFrame:
@@ -22,34 +41,34 @@ def season_ratings(games: DataFrame, k_factor: float) -> DataFrame:
     times the team's mean surprise. Seasons depend on each other and so run in order. Each takes
     one shuffle of one row per pairing, however many games were played.
     """
-    pairings = staged(_pairings(games.where(F.col("season").isNotNull())), "pairings")
-    seasons = pairings.agg(F.sort_array(F.collect_set("season"))).first()[0]
-
-    ratings = pairings.select("team").distinct().withColumn("rating", F.lit(INITIAL_RATING))
-    history = [ratings.withColumn("season", F.lit("")).limit(0)]
-    for start in range(0, len(seasons), SEASONS_PER_CHECKPOINT):
-        stretch = seasons[start : start + SEASONS_PER_CHECKPOINT]
-        for step, season in enumerate(stretch):
-            ratings = _play_season(ratings, pairings.where(F.col("season") == season), k_factor)
-            ratings = ratings.withColumn(f"after_{step}", F.col("rating"))
-        ratings = checkpointed(ratings)
-        after = F.array(*(f"after_{step}" for step in range(len(stretch))))
-        by_season = F.explode(F.map_from_arrays(F.lit(stretch), after)).alias("season", "rating")
-        history.append(ratings.select("team", by_season))
-        ratings = ratings.select("team", "rating")
+    by_season = checkpointed(_pairings(games.where(F.col("season").isNotNull())))
+    seasons = with_index(by_season.select("season").distinct(), "season")
+    seasons, count = checkpointed_with(seasons, F.count("*"))
+    pairings = staged(join_lookup(by_season, seasons, ["season"]), "pairings")
+
+    # ``ratings`` lists a team's initial rating and its rating after each season so far.
+    teams = pairings.select("team").distinct().withColumn("ratings", F.lit([INITIAL_RATING]))
+    for start in range(0, count, SEASONS_PER_CHECKPOINT):
+        stretch = range(start, min(start + SEASONS_PER_CHECKPOINT, count))
+        # One statement for several seasons is analysed once, not once per operator.
+        statement = "SELECT * FROM {teams}"
+        for _ in stretch:
+            statement = _PLAY_SEASON.format(before=statement)
+        tables = {"teams": teams, "pairings": pairings.where(F.col("index").isin(*stretch))}
+        teams = checkpointed(games.sparkSession.sql(statement, {"k_factor": k_factor}, **tables))
 
-    records = pairings.groupBy("team", "season").agg(
-        F.sum("played").alias("played"), F.sum("won").alias("won")
+    return (
+        pairings.groupBy("team", "season", "index")
+        .agg(F.sum("played").alias("played"), F.sum("won").alias("won"))
+        .join(teams, "team")
+        .withColumn("rating", F.get("ratings", F.col("index") + 1))
+        .drop("index", "ratings")
     )
-    return records.join(stack(history), ["team", "season"])
 
 
 def _pairings(games: DataFrame) -> DataFrame:
-    """Games ``played`` and ``won`` per season, team and opponent.
-
-    Every team also meets itself, in no games, which brings its own rating to the season's update.
-    """
-    views = F.expr(
+    """Games ``played`` and ``won`` per season, team and opponent. A team meets itself in none."""
+    sides = F.expr(
         """stack(4,
             team_a, team_b, 1, int(a_won),
             team_b, team_a, 1, int(NOT a_won),
@@ -58,28 +77,7 @@ def _pairings(games: DataFrame) -> DataFrame:
         ) AS (team, opponent, played, won)"""
     )
     return (
-        games.select("season", views)
+        games.select("season", sides)
         .groupBy("season", "team", "opponent")
         .agg(F.sum("played").alias("played"), F.sum("won").alias("won"))
     )
-
-
-def _play_season(ratings: DataFrame, pairings: DataFrame, k_factor: float) -> DataFrame:
-    """Send every rating to that team's opponents, then update each team from what it received."""
-    received = join_lookup(ratings.withColumnRenamed("team", "opponent"), pairings, ["opponent"])
-    # A team without games this season only hears from itself.
-    received = received.withColumn("team", F.coalesce("team", "opponent"))
-
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("team") == F.col("opponent"), F.col(column)))
-
-    expected = 1 / (1 + F.pow(10, (F.col("rating") - F.col("before")) / TENFOLD_LEAD))
-    surprise = F.try_divide(F.sum(F.col("won") - F.col("played") * expected), F.sum("played"))
-    return (
-        received.withColumn("before", own("rating").over(Window.partitionBy("team")))
-        .groupBy("team")
-        .agg(
-            (F.max("before") + k_factor * F.coalesce(surprise, F.lit(0))).alias("rating"),
-            *(own(name).alias(name) for name in ratings.columns if name.startswith("after_")),
-        )
-    )

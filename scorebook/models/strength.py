@@ -9,9 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import join_lookup
-from scorebook.operators.ordered import OrderedGroups
+from scorebook.operators.ordered import with_index
 from scorebook.schemas import record
-from scorebook.sources.storage import checkpointed, checkpointed_with
+from scorebook.sources.storage import checkpointed, checkpointed_with, staged
+
+# A regression broadcasts its coefficients, 8 bytes per team.
+MAX_TEAMS_FOR_REGRESSION = 5_000_000
+
+# The relative error at which iterative scaling stops.
+TOLERANCE = 5e-4
 
 # Newton's method needs a tenth of the passes that L-BFGS does, but a matrix of teams by teams.
 MAX_TEAMS_FOR_NEWTON = 1000
@@ -29,7 +35,10 @@ def team_strengths(games: DataFrame) -> DataFrame:
     It is fitted on one weighted row per pairing and winner, however many games were played.
     """
     results = checkpointed(games.groupBy("team_a", "team_b", "a_won").count())
-    teams, size = checkpointed_with(_numbered_teams(results), F.count("*"))
+    # Indexed in order of name, so that ``team_a`` comes first in a sparse vector.
+    teams, size = checkpointed_with(with_index(_records(results), "team"), F.count("*"))
+    if size > MAX_TEAMS_FOR_REGRESSION:
+        return _by_iterative_scaling(staged(results, "results"), teams.drop("index"))
     strengths = np.exp(_fit(_examples(results, teams, size), size)) if size else np.empty(0)
     fitted = pa.table({"index": np.arange(size, dtype="int32"), "strength": strengths})
     return teams.join(games.sparkSession.createDataFrame(fitted), "index").drop("index")
@@ -42,17 +51,12 @@ def with_win_probability(fixtures: DataFrame, strengths: DataFrame) -> DataFrame
     return rated.select(*fixtures.columns, probability.alias("probability"))
 
 
-def _numbered_teams(results: DataFrame) -> DataFrame:
-    """Indexed in order of name, so that ``team_a`` comes first in a sparse vector."""
+def _records(results: DataFrame) -> DataFrame:
     sides = results.unpivot(["a_won", "count"], ["team_a", "team_b"], "side", "team")
     is_winner = F.col("a_won") == (F.col("side") == "team_a")
-    teams = sides.groupBy("team").agg(
+    return sides.groupBy("team").agg(
         F.sum("count").alias("played"), F.sum(is_winner.cast("int") * F.col("count")).alias("won")
     )
-    by_name = OrderedGroups(["everyone"], ["team"])
-    ranged = by_name.split(teams.withColumn("everyone", F.lit(True)))
-    numbered = by_name.running_sums(ranged, number=F.lit(1))
-    return numbered.select(*teams.columns, (F.col("number") - 1).cast("int").alias("index"))
 
 
 def _examples(results: DataFrame, teams: DataFrame, size: int) -> DataFrame:
@@ -80,6 +84,30 @@ def _fit(examples: DataFrame, size: int) -> np.ndarray:
     return lbfgs.fit(examples).coefficients.toArray()
 
 
+def _by_iterative_scaling(results: DataFrame, teams: DataFrame) -> DataFrame:
+    """Zermelo's iteration: scale each strength by the team's wins over its expected wins.
+
+    This takes many more passes than a regression, but the strengths never leave the executors.
+    """
+    own, wins = F.col("strength"), F.col("won") + 1
+    expected = own * (F.col("exposure") + 2 / (own + 1))
+    # The two imagined games alone curve the likelihood this much, which bounds the error.
+    error = F.abs(wins - expected) * (own + 1) ** 2 / (2 * own)
+
+    teams = teams.withColumn("strength", F.lit(1.0))
+    while True:
+        exposures = (
+            _with_both_sides(results, teams, "strength")
+            .withColumn("team", F.explode(F.array("team_a", "team_b")))
+            .groupBy("team")
+            .agg(F.sum(F.col("count") / (F.col("of_a") + F.col("of_b"))).alias("exposure"))
+        )
+        state = staged(teams.join(exposures, "team"), "strengths")
+        teams = state.withColumn("strength", own * wins / expected).drop("exposure")
+        if state.where(error > TOLERANCE).isEmpty():
+            return teams
+
+
 def _with_both_sides(fixtures: DataFrame, teams: DataFrame, column: str) -> DataFrame:
     """Add the teams' ``column`` as ``of_a`` and ``of_b``."""
     for side in "ab":

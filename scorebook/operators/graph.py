@@ -23,6 +23,13 @@ EXTRAPOLATED_CYCLES = 12
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100
 
+# One step of the power method, which adds a column to those of the earlier steps.
+_POWER_STEP = """
+SELECT target AS node, {earlier}, 1 + sum(share * x{step}) AS x{next_step}
+FROM {{flows}} JOIN ({before}) ON source <=> node
+GROUP BY target
+"""
+
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank ``score`` of every ``node``, each within ``tolerance`` of its true value.
@@ -40,9 +47,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     products = F.array(*(F.sum(a * b) for a in changes for b in changes))
 
     for cycle in count():
-        for step in range(STEPS_PER_CHECKPOINT):
-            state = _power_step(state, flows, step)
-        state, gram = checkpointed_with(state, products)
+        state, gram = checkpointed_with(_power_steps(state, flows), products)
         weights = _extrapolation_weights(gram if cycle < EXTRAPOLATED_CYCLES else None)
         error = state.agg(F.max(F.abs(_blend(weights, changes)))).first()[0]
         state = state.select("node", _blend(weights, iterates[1:]).alias("x0"))
@@ -65,13 +70,15 @@ def _flows(edges: DataFrame, damping: float) -> DataFrame:
     return passed_on.unionByName(loops).withColumn("is_loop", F.col("source") == F.col("target"))
 
 
-def _power_step(state: DataFrame, flows: DataFrame, step: int) -> DataFrame:
-    earlier = (F.expr(f"max(if(is_loop, x{i}, NULL)) AS x{i}") for i in range(step + 1))
-    return (
-        join_lookup(flows, state.withColumnRenamed("node", "source"), ["source"], "inner")
-        .groupBy(F.col("target").alias("node"))
-        .agg(*earlier, F.expr(f"1 + sum(share * x{step}) AS x{step + 1}"))
-    )
+def _power_steps(state: DataFrame, flows: DataFrame) -> DataFrame:
+    """From each node's ``x0``, its values ``x1``, ``x2`` and so on after each step of a cycle."""
+    statement = "SELECT * FROM {state}"
+    for step in range(STEPS_PER_CHECKPOINT):
+        earlier = ", ".join(f"max(if(is_loop, x{i}, NULL)) AS x{i}" for i in range(step + 1))
+        statement = _POWER_STEP.format(
+            before=statement, earlier=earlier, step=step, next_step=step + 1
+        )
+    return state.sparkSession.sql(statement, state=state, flows=flows)
 
 
 def _extrapolation_weights(gram: list[float] | None) -> np.ndarray:

@@ -82,6 +82,13 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys, RANGE).orderBy(*self.order)
 
 
+def with_index(rows: DataFrame, *order: str) -> DataFrame:
+    """Add an ``index`` that numbers all rows from 0, in the given order."""
+    whole = OrderedGroups(["_all"], order)
+    numbered = whole.running_sums(whole.split(rows.withColumn("_all", F.lit(0))), index=F.lit(1))
+    return numbered.select(*rows.columns, (F.col("index") - 1).cast("int").alias("index"))
+
+
 def with_moving_mean(
     numbered: DataFrame, keys: Sequence[str], position: str, value: str, length: int, name: str
 ) -> DataFrame:

@@ -41,11 +41,22 @@ def test_strengths_maximise_the_likelihood(spark, data_dir, monkeypatch, max_tea
     assert_same_rows(ratings.team_strength(spark, data_dir), expected, tolerance=1e-3)
 
 
-def test_strengths_when_one_pairing_has_nearly_all_games(spark):
-    wins = Counter({("A", "B"): 300_000, ("B", "C"): 2, ("C", "B"): 1, ("D", "E"): 1})
+def games_from(spark, wins):
     results = [(min(pair), max(pair), pair[0] < pair[1], n) for pair, n in wins.items()]
     games = spark.createDataFrame(results, "team_a string, team_b string, a_won boolean, n int")
-    found = strength.team_strengths(games.select("*", F.explode(F.sequence(F.lit(1), "n"))))
+    return games.select("*", F.explode(F.sequence(F.lit(1), "n")))
+
+
+def test_strengths_when_one_pairing_has_nearly_all_games(spark):
+    wins = Counter({("A", "B"): 300_000, ("B", "C"): 2, ("C", "B"): 1, ("D", "E"): 1})
+    found = strength.team_strengths(games_from(spark, wins))
+    assert_same_rows(found, exact_strengths(wins), tolerance=1e-3)
+
+
+def test_strengths_of_too_many_teams_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(strength, "MAX_TEAMS_FOR_REGRESSION", 2)
+    wins = Counter({("A", "B"): 1, ("B", "C"): 1, ("C", "A"): 2})
+    found = strength.team_strengths(games_from(spark, wins))
     assert_same_rows(found, exact_strengths(wins), tolerance=1e-3)
 
 
