@@ -94,14 +94,13 @@ def player_register(appearances: DataFrame) -> DataFrame:
 
 def _appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """How often each spelling is used for each side of each match, with what is known of both."""
-    batting = F.array("batter", "non_striker", "wicket_player_out")
-    fielding = F.array_prepend(or_empty("wicket_fielders"), F.col("bowler"))
-    named = deliveries.select(
-        "match_id", "batting_team", F.posexplode(F.concat(batting, fielding)).alias("i", "spelling")
-    )
+    batting = ["batter", "non_striker", "wicket_player_out"]
+    names = F.concat(F.array(*batting, "bowler"), or_empty("wicket_fielders"))
+    named = deliveries.select("*", F.posexplode(names).alias("index", "spelling"))
+    bats = (F.col("index") < len(batting)).alias("bats")
     mentions = (
         named.where(F.col("spelling").isNotNull())
-        .groupBy("match_id", "batting_team", "spelling", (F.col("i") < 3).alias("bats"))
+        .groupBy("match_id", "batting_team", "spelling", bats)
         .agg(F.count("*").alias("uses"))
     )
     season_year = F.regexp_substr("season", F.lit(r"\A\d{4}")).cast("int")

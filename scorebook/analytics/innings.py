@@ -4,7 +4,7 @@ A ball that was loaded twice counts once. Windows only ever see one row per over
 position of an innings, however many rows share that innings' match id.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_wicket

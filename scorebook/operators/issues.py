@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.ordered import OrderedGroups
+from scorebook.sources.storage import checkpointed
 
 ISSUE_ORDER = ("modified_at", "file_id")
 ISSUE = ("match_id", "file_id", "modified_at")
@@ -45,7 +46,9 @@ def versions(documents: DataFrame) -> DataFrame:
         F.col("info.outcome.winner").alias("outcome_winner"),
     )
     history = OrderedGroups(["match_id"], ISSUE_ORDER)
-    compared = history.with_previous(history.split(issues), "digest", "previous_digest")
+    # Splitting samples its input first, which must not parse the documents a second time.
+    ranged = history.split(checkpointed(issues))
+    compared = history.with_previous(ranged, "digest", "previous_digest")
     changes = compared.where(~F.col("digest").eqNullSafe(F.col("previous_digest")))
     numbered = history.running_sums(changes, version=F.lit(1))
     return history.with_next(numbered, "modified_at", "valid_to").select(

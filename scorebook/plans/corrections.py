@@ -143,7 +143,7 @@ def _apply_documents(
     require_separate(spark, data_dir, out_dir)
     target = MergeTarget(spark, out_dir, {**tables, **bookkeeping})
     with cached(parse_for_reuse(read_match_files(spark, data_dir))) as documents:
-        good, bad = accepted(documents), rejected(documents)
+        good, bad = accepted(documents), checkpointed(rejected(documents))
         issues = staged(unapplied_issues(good, target.read("applied_issues")), "issues")
         target.merge(
             {

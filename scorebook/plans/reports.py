@@ -180,7 +180,9 @@ def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
         {"report": name, "report_number": number, "row_count": rows, "error": error}
         for number, (name, rows, error) in enumerate(attempt_each(spark, by_name, save), start=1)
     )
-    return write_table(status_table(spark, lines, REPORT_LOG), out_dir, "report_log")
+    log = status_table(spark, lines, REPORT_LOG)
+    write_table(log, out_dir, "report_log")
+    return log
 
 
 def _balls_and(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, DataFrame]:

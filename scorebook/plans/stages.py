@@ -40,4 +40,5 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         rows.select(F.lit(stage), "*").toDF("stage", "item", "row_count")
         for stage, rows in counts.items()
     )
-    return write_table(log, out_dir, "stage_log")
+    in_order = F.array_position(F.lit(list(counts)), F.col("stage"))
+    return write_table(log, out_dir, "stage_log").orderBy(in_order, "item")

@@ -100,8 +100,9 @@ def transform_match_files(
 def _write_matches(
     raw_matches: DataFrame, balls: DataFrame, out_dir: str, keep_unkeyed: bool
 ) -> DataFrame:
-    repaired = repair(raw_matches, ["file_id"], keep_unkeyed)
-    matches = checkpointed(with_ball_totals(repaired, balls, ["file_id", "match_id"]))
+    # Repair reads its input several times, and should not go back to the documents for that.
+    headers = checkpointed(with_ball_totals(raw_matches, balls, ["file_id", "match_id"]))
+    matches = checkpointed(repair(headers, ["file_id"], keep_unkeyed))
 
     def write(match_format: str) -> None:
         write_csv(of_format(matches, match_format), csv_path(out_dir, MATCH_TABLES[match_format]))

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.app.name": "scorebook",
     "spark.ui.enabled": "false",
@@ -14,21 +16,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A ball takes about four bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # A row may hold a whole document, and the default of 4,096 such rows can exceed a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs repeat the same stages, whose generated code need only be compiled once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Formatting each plan and recording each expression's call site slow down small steps.
     "spark.sql.ui.explainMode": "simple",
-    # Recording a Python call site for every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the default settings, overridden by ``settings``."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if runs_in_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

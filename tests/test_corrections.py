@@ -73,6 +73,7 @@ LOADED = {
 FIRST_FILES = [
     match_file(1, "1.json", document(4, 4), at=5),
     match_file(2, "3.json", document(6, batter="Di"), at=5),
+    # Cut off on purpose, for the test.
     match_file(3, "2.json", b"{", at=9),
 ]
 # An issue of match 1 that is older than the one applied, and one that takes match 3 out of ODIs.
