@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_win
-from scorebook.operators.joins import join_lookup
+from scorebook.operators.joins import join_all_partners, join_lookup
 
 DASHBOARD_FILTERS = ("format", "season", "gender", "team_type")
 
@@ -66,7 +66,7 @@ def filter_cube(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def labelled_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each ball with the format, season, venue and gender of each match row that has its id."""
     labels = ("format", "season", "venue", "gender")
-    return deliveries.join(matches.select("match_id", *labels), "match_id").select(
+    return join_all_partners(deliveries, matches.select("match_id", *labels), "match_id").select(
         *labels,
         "match_id",
         "innings",

@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +18,8 @@ MAX_TEAMS_FOR_REGRESSION = 5_000_000
 # The relative error at which iterative scaling stops.
 TOLERANCE = 5e-4
 
-# Newton's method needs a tenth of the passes that L-BFGS does, but a matrix of teams by teams.
-MAX_TEAMS_FOR_NEWTON = 1000
-NEWTON_STEPS = 50
-LBFGS_STEPS = 2000
 
-
-def team_strengths(games: DataFrame) -> DataFrame:
+def team_strengths(games: DataFrame, loss_tolerance: float = 1e-12) -> DataFrame:
     """Every team's games ``played`` and ``won``, and its maximum-likelihood ``strength``.
 
     Each team also gets one win and one loss against an opponent of strength 1, which keeps
@@ -33,14 +27,18 @@ def team_strengths(games: DataFrame) -> DataFrame:
 
     The model is a logistic regression with one coefficient per team, the log of its strength.
     It is fitted on one weighted row per pairing and winner, however many games were played.
+    The loss is very flat along the common scale of all strengths, hence the tight tolerance.
     """
     results = checkpointed(games.groupBy("team_a", "team_b", "a_won").count())
     # Indexed in order of name, so that ``team_a`` comes first in a sparse vector.
     teams, size = checkpointed_with(with_index(_records(results), "team"), F.count("*"))
     if size > MAX_TEAMS_FOR_REGRESSION:
         return _by_iterative_scaling(staged(results, "results"), teams.drop("index"))
-    strengths = np.exp(_fit(_examples(results, teams, size), size)) if size else np.empty(0)
-    fitted = pa.table({"index": np.arange(size, dtype="int32"), "strength": strengths})
+    regression = LogisticRegression(
+        weightCol="weight", fitIntercept=False, maxIter=5000, tol=loss_tolerance
+    )
+    logs = regression.fit(_examples(results, teams, size)).coefficients.toArray() if size else []
+    fitted = pa.table({"index": np.arange(size, dtype="int32"), "strength": np.exp(logs)})
     return teams.join(games.sparkSession.createDataFrame(fitted), "index").drop("index")
 
 
@@ -73,17 +71,6 @@ def _examples(results: DataFrame, teams: DataFrame, size: int) -> DataFrame:
     return checkpointed(played.unionByName(imagined))
 
 
-def _fit(examples: DataFrame, size: int) -> np.ndarray:
-    shared = {"weightCol": "weight", "fitIntercept": False}
-    if size <= MAX_TEAMS_FOR_NEWTON:
-        newton = GeneralizedLinearRegression(family="binomial", maxIter=NEWTON_STEPS, **shared)
-        model = newton.fit(examples)
-        if model.summary.numIterations < NEWTON_STEPS:
-            return model.coefficients.toArray()
-    lbfgs = LogisticRegression(maxIter=LBFGS_STEPS, tol=1e-13, **shared)
-    return lbfgs.fit(examples).coefficients.toArray()
-
-
 def _by_iterative_scaling(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Zermelo's iteration: scale each strength by the team's wins over its expected wins.
 

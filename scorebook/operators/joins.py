@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.sources.storage import checkpointed
+
+# A row meets about this many partners at most before its key is salted.
+PARTNERS_PER_SALT = 256
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -25,3 +30,29 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], **aggregates: Colum
     """Add aggregates of each row's group, without gathering the group as a window would."""
     figures = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return join_lookup(rows, figures, keys)
+
+
+def join_all_partners(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """An inner join in which one key may have any number of ``partners``.
+
+    Adaptive execution balances what a join reads, but not what it multiplies that into. So the
+    partners of a crowded key are dealt among salts, and its rows are repeated for each salt.
+    Without such a key this is a plain join.
+    """
+    needed = F.ceil(F.count("*") / PARTNERS_PER_SALT)
+    crowded = partners.groupBy(key).agg(needed.alias("_salts")).where(F.col("_salts") > 1)
+    if crowded.isEmpty():
+        return rows.join(partners, key)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # Dealt by row number, so that even copies are parted, and then fixed against retries.
+    dealt = checkpointed(
+        join_lookup(partners, crowded, [key]).select(
+            *partners.columns, F.pmod(F.monotonically_increasing_id(), salts).alias("_salt")
+        )
+    )
+    repeated = join_lookup(rows, crowded, [key]).select(
+        *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    # A broadcast would leave all salts of a row in the task that read it.
+    return repeated.join(dealt.hint("merge"), [key, "_salt"]).drop("_salt")

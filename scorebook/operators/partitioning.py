@@ -35,8 +35,9 @@ def even_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
 
     The ranges hold similar numbers of rows, and every row lies in exactly one.
     """
-    quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)])
-    cuts = sorted(set(rows.agg(quantiles).first()[0] or [])) if parts > 1 else []
+    shares = [part / parts for part in range(1, parts)]
+    quantiles = rows.agg(F.percentile_approx(column, shares)).first()[0] if shares else None
+    cuts = sorted(set(quantiles or []))
     if not cuts:
         return [F.lit(True)]
     value = F.col(column)

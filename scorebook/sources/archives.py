@@ -19,8 +19,8 @@ from scorebook.sources.tables import has_table, read_table
 
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
 
-# Several files per large archive, so that many tasks share the parsing of its members.
-MEMBER_FILE_OPTIONS = {"maxRecordsPerFile": 5000}
+# Small row groups, so that many tasks share the parsing of one large archive's members.
+MEMBER_FILE_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 # A task holds at most this many inflated bytes, beyond the member it is reading.
 BUFFER_BYTES = 32 * 1024 * 1024

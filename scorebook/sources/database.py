@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from scorebook.functions.nested import is_nested
 from scorebook.operators.columns import nested_as_json
 from scorebook.schemas import TABLES
 from scorebook.session import runs_in_one_process
-from scorebook.sources.storage import scratch_folder
+from scorebook.sources.storage import qualified, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,9 @@ class Database:
             return cls(url or configured_url, options, connections)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach")
-        return cls.embedded(scratch_folder(spark, "database").removeprefix("file:"))
+        folder = urlparse(qualified(spark, scratch_folder(spark, "database")))
+        # Derby can only keep its files on a local disk.
+        return cls.embedded(folder.path if folder.scheme == "file" else f"memory:{folder.path}")
 
     @classmethod
     def embedded(cls, folder: str) -> "Database":

@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from scorebook.definitions import sql_definitions
@@ -34,9 +33,7 @@ def exact_strengths(wins):
     return list(zip(teams, *counts, np.exp(logs).tolist()))
 
 
-@pytest.mark.parametrize("max_teams_for_newton", [1000, 0])
-def test_strengths_maximise_the_likelihood(spark, data_dir, monkeypatch, max_teams_for_newton):
-    monkeypatch.setattr(strength, "MAX_TEAMS_FOR_NEWTON", max_teams_for_newton)
+def test_strengths_maximise_the_likelihood(spark, data_dir):
     expected = exact_strengths(Counter(game[1:] for game in games_in(data_dir)))
     assert_same_rows(ratings.team_strength(spark, data_dir), expected, tolerance=1e-3)
 
