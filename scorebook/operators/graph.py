@@ -40,6 +40,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     solution, so it is enough to solve ``x = 1 + damping * (what flows in)`` and normalise. The
     greatest change that a step makes to any ``x`` then bounds the relative error of all of them.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The scores only converge for a damping from 0 to below 1")
     flows = staged(_flows(edges, damping), "page-rank")
     state = flows.where("is_loop").select(F.col("source").alias("node"), F.lit(1.0).alias("x0"))
     iterates = [F.col(f"x{step}") for step in range(STEPS_PER_CHECKPOINT + 1)]

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import zipfile
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -155,9 +156,10 @@ def assert_same_rows(found, wanted, tolerance=1e-9):
     def in_order(rows):
         return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
-    found = in_order(tuples(found) if isinstance(found, DataFrame) else found)
-    wanted = in_order(wanted)
-    for found_row, wanted_row in zip(found, wanted):
+    found, wanted = tuples(found) if isinstance(found, DataFrame) else found, list(wanted)
+    if Counter(map(repr, found)) == Counter(map(repr, wanted)):
+        return
+    for found_row, wanted_row in zip(in_order(found), in_order(wanted)):
         same = all(_agree(*pair, tolerance) for pair in zip(found_row, wanted_row, strict=True))
         assert same, f"found {found_row}, wanted {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
