@@ -1,41 +1,47 @@
 """ZIP archives, unpacked on the executors into one row per member."""
 
-import io
-import zipfile
-from collections.abc import Iterable, Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scorebook.functions.numbers import total
 from scorebook.functions.text import last_segment, without_extension
-from scorebook.operators.partitioning import spread
-from scorebook.schemas import ARCHIVE_MEMBERS, LONG, TEXT, record
+from scorebook.schemas import ARCHIVE_MEMBERS, BYTES, INSTANT, INT, LONG, TEXT, record
 from scorebook.sources.documents import DOCUMENT_SUFFIX
 from scorebook.sources.storage import staged
 from scorebook.sources.tables import has_table, read_table
+from scorebook.sources.zip_parts import ORIGIN, cut, flat_map, inflate
 
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
 
 # Small row groups, so that many tasks share the parsing of one large archive's members.
-MEMBER_FILE_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
-
-# A task holds at most this many inflated bytes, beyond the member it is reading.
-BUFFER_BYTES = 32 * 1024 * 1024
-
-# Spark cannot hold a much larger value. The limit also stops an archive built to exhaust memory.
-MAX_MEMBER_BYTES = 1 << 30
-
-_ORIGIN = ("archive_id", "file_name", "fetched_at")
-_ARROW_SCHEMA = to_arrow_schema(ARCHIVE_MEMBERS)
+MEMBER_FILE_OPTIONS = {
+    "parquet.block.size": 2 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 100,
+}
+
+# An archive is cut into parts that inflate to about this size.
+PART_BYTES = 8 * 1024 * 1024
+
+_PARTS = record(
+    archive_id=LONG,
+    file_name=TEXT,
+    fetched_at=INSTANT,
+    stem=TEXT,
+    first_number=INT,
+    entries=TEXT,
+    content=BYTES,
+    error=TEXT,
+)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``match_archives`` table or, without one, its ``*.zip`` files at any depth."""
     if has_table(spark, folder, "match_archives"):
-        return spread(read_table(spark, folder, "match_archives"), "archive_id")
+        return read_table(spark, folder, "match_archives")
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
@@ -59,24 +65,22 @@ def without_superseded(archives: DataFrame) -> DataFrame:
     return archives.join(staged(older, "superseded"), "archive_id", "left_anti")
 
 
-def unpack(archives: DataFrame, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
+def unpack(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """A receipt for every archive and, if all of it is readable, a row for each file member.
 
     A member's ``source_path`` is the archive's stem, a slash, and the member's own name.
-    """
-
-    def unpack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for archive in batch.to_pylist()
-            for row in _archive_rows(archive, buffer_bytes)
-        )
-        return _in_batches(rows, buffer_bytes)
 
-    stem = without_extension("file_name").alias("stem")
-    packed = archives.select(*_ORIGIN, stem, "content")
-    return packed.mapInArrow(unpack_partition, ARCHIVE_MEMBERS)
+    A few archives may hold most of the data. The task that reads one only checks it and cuts it
+    into parts. Those are shuffled while still compressed, and many tasks turn them into rows.
+    """
+    into_parts = partial(flat_map, partial(cut, part_bytes=part_bytes), to_arrow_schema(_PARTS))
+    into_members = partial(flat_map, inflate, to_arrow_schema(ARCHIVE_MEMBERS))
+    return (
+        archives.select(*ORIGIN, without_extension("file_name").alias("stem"), "content")
+        .mapInArrow(into_parts, _PARTS)
+        .repartition("archive_id", "first_number")
+        .mapInArrow(into_members, ARCHIVE_MEMBERS)
+    )
 
 
 def invalid_archives(unpacked: DataFrame) -> DataFrame:
@@ -92,51 +96,3 @@ def archive_totals(unpacked: DataFrame) -> DataFrame:
         F.count_if(F.col("source_path").endswith(DOCUMENT_SUFFIX)).alias("json_members"),
         total("size_bytes").alias("member_bytes"),
     )
-
-
-def _archive_rows(archive: dict, buffer_bytes: int) -> Iterator[dict]:
-    origin = {name: archive[name] for name in _ORIGIN}
-    try:
-        files = _verified_files(archive["content"], buffer_bytes)
-    except MemoryError:
-        raise
-    # Damage surfaces as many unrelated errors: each codec's own, and those of garbled headers.
-    except Exception as error:
-        yield {**origin, "member_number": 0, "error": f"{type(error).__name__}: {error}"}
-        return
-    yield {**origin, "member_number": 0}
-    for number, (name, content) in enumerate(files, start=1):
-        yield {
-            **origin,
-            "member_number": number,
-            "source_path": f"{archive['stem']}/{name}",
-            "size_bytes": len(content),
-            "content": content,
-        }
-
-
-def _verified_files(content: bytes, buffer_bytes: int) -> Iterable[tuple[str, bytes]]:
-    """The names and contents of an archive's files. Raises at once if any of them is damaged."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-    if any(entry.file_size > MAX_MEMBER_BYTES for entry in entries):
-        raise zipfile.LargeZipFile(f"A member is larger than {MAX_MEMBER_BYTES} bytes")
-    files = ((entry.filename, archive.read(entry)) for entry in entries)
-    if sum(entry.file_size for entry in entries) <= buffer_bytes:
-        return list(files)
-    # Too large to hold: check every member now, and inflate each again when it is asked for.
-    for entry in entries:
-        archive.read(entry)
-    return files
-
-
-def _in_batches(rows: Iterable[dict], buffer_bytes: int) -> Iterator[pa.RecordBatch]:
-    held, held_bytes = [], 0
-    for row in rows:
-        held.append(row)
-        held_bytes += len(row["file_name"]) + row.get("size_bytes", 0)
-        if held_bytes >= buffer_bytes:
-            yield pa.RecordBatch.from_pylist(held, _ARROW_SCHEMA)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held, _ARROW_SCHEMA)

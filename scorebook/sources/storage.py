@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scorebook.session import runs_in_one_process
 
@@ -45,10 +45,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint the rows, and compute one aggregate over them in the same pass."""
-    observation = Observation()
-    kept = checkpointed(rows.observe(observation, figure.alias("figure")))
-    return kept, observation.get["figure"]
+    """Checkpoint the rows, and return them with the value of one aggregate over them."""
+    kept = checkpointed(rows)
+    return kept, kept.agg(figure).first()[0]
 
 
 @contextmanager

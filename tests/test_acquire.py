@@ -1,7 +1,9 @@
 import hashlib
+import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.operators.links import page_links
 from scorebook.plans import acquire
@@ -76,12 +78,12 @@ def test_every_download_is_expanded(spark, data_dir, out_dir):
     assert reported == {row[0] for row in expected if not row[2]} != set()
 
 
-@pytest.mark.parametrize("buffer_bytes", [1, 1_000_000])
-def test_one_damaged_member_invalidates_only_its_own_archive(spark, buffer_bytes):
+@pytest.mark.parametrize("part_bytes", [1, 1_000_000])
+def test_one_damaged_member_invalidates_only_its_own_archive(spark, part_bytes):
     whole = zipped({"1.json": b"first", "2.json": b"second"}, zipfile.ZIP_STORED)
     # The damage is made up for the test.
     archives = [download(1, "a.zip", whole.replace(b"second", b"sec0nd")), download(2, "b", whole)]
-    unpacked = unpack(frame(spark, "match_archives", archives), buffer_bytes)
+    unpacked = unpack(frame(spark, "match_archives", archives), part_bytes)
     assert sorted(tuples(unpacked, "archive_id", "member_number", "source_path", "content")) == [
         (1, 0, None, None),
         (2, 0, None, None),
@@ -90,6 +92,27 @@ def test_one_damaged_member_invalidates_only_its_own_archive(spark, buffer_bytes
     ]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_one_large_archive_is_unpacked_by_many_tasks(spark):
+    methods = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    buffer = io.BytesIO(b"bytes before the first member")
+    with zipfile.ZipFile(buffer, "a") as archive:
+        for number in range(200):
+            archive.mkdir(f"é{number}")
+            archive.writestr(f"é{number}/m.json", b"%d" % number * number, methods[number % 4])
+        archive.writestr("inner.zip", zipped({"1.json": {}}))
+        # Members are numbered in the directory's order, which need not be that of their bytes.
+        archive.filelist.reverse()
+    large = download(1, "all.zip", buffer.getvalue())
+
+    members = unpack(frame(spark, "match_archives", [large]), part_bytes=1000).dropna(
+        subset="source_path"
+    )
+    expected = [(number, *file) for number, file in enumerate(brute_force.unzipped(large), start=1)]
+    assert sorted(tuples(members, "member_number", "source_path", "content")) == expected
+    assert max(size for _, size in tuples(members.groupBy(F.spark_partition_id()).count())) < 100
+
+
 def test_due_archives_are_unpacked_and_recorded(spark, data_dir, out_dir):
     due, downloads = brute_force.pending(data_dir), brute_force.newest_downloads(data_dir)
     expected, members = [], []
