@@ -13,14 +13,16 @@ from scorebook.operators.joins import join_lookup, with_group_figures
 from scorebook.sources.storage import checkpointed, staged
 
 _SIGHTING = ("spelling", "team", "gender", "year")
-_NAMESAKES = ("name_key", "team", "gender")
+_NAMESAKES = ("name_key", "team_key", "gender")
 
 # What an appearance lacks is taken from others that agree on these columns, tried in order.
 _BORROWED_FROM = (
-    ("team", ("name_key", "gender", "year")),
-    ("team", ("name_key",)),
-    ("gender", ("name_key", "team")),
+    ("team_key", ("name_key", "gender", "year")),
+    ("team_key", ("name_key",)),
+    ("gender", ("name_key", "team_key")),
+    ("gender", ("name_key",)),
     ("year", _NAMESAKES),
+    ("year", ("name_key",)),
 )
 
 
@@ -45,26 +47,25 @@ def name_variants(deliveries: DataFrame) -> DataFrame:
 def identify_appearances(deliveries: DataFrame, matches: DataFrame, max_break: int) -> DataFrame:
     """Give a ``player_id`` to every spelling on either side of every match.
 
-    Two appearances are one player if their names differ at most in case, accents and spacing,
-    they are for the same team and gender, and no break of over ``max_break`` years separates
-    them. The id is a digest of those facts and the first year, so it survives new seasons.
+    Two appearances are one player if their names and their teams differ at most in case, accents
+    and spacing, the gender is the same, and no break of over ``max_break`` years separates them.
+    The id is a digest of those facts and the first year, so it survives new seasons.
     """
     appearances = staged(_appearances(deliveries, matches), "appearances")
     # All the reasoning is done on one row per spelling, side and year, not one per match.
     seen = checkpointed(
         appearances.groupBy(F.struct(*_SIGHTING).alias("sighting"))
         .agg(F.sum("uses").alias("uses"))
-        .select("*", "sighting.*", folded_name("sighting.spelling").alias("name_key"))
+        .select("*", "sighting.*")
+        .withColumns({"name_key": folded_name("spelling"), "team_key": folded_name("team")})
     ).where(F.col("name_key") != "")
 
-    completed = seen
-    for column, keys in _BORROWED_FROM:
-        completed = _borrow(completed, seen, column, keys)
-    completed = checkpointed(completed)
+    completed = checkpointed(_with_gaps_filled(seen))
 
     player_id = F.md5(F.to_json(F.struct(*_NAMESAKES, "debut")))
     careers = join_lookup(completed, _debuts(completed, max_break), [*_NAMESAKES, "year"])
-    identities = careers.select("sighting", player_id.alias("player_id"), *_SIGHTING)
+    labelled = join_lookup(careers.drop("team"), _usual(seen, "team", ["team_key"]), ["team_key"])
+    identities = labelled.select("sighting", player_id.alias("player_id"), *_SIGHTING)
     return (
         appearances.select(F.struct(*_SIGHTING).alias("sighting"), "match_id", "uses")
         .join(identities, "sighting")
@@ -118,12 +119,29 @@ def _appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _borrow(rows: DataFrame, donors: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    usual = (
-        donors.where(F.col(column).isNotNull())
+def _with_gaps_filled(seen: DataFrame) -> DataFrame:
+    """Complete the few sightings that lack a team, gender or year from others of their name."""
+    is_complete = F.concat("team_key", "gender", F.col("year").cast("string")).isNotNull()
+    incomplete = seen.where(~is_complete)
+    donors = staged(seen.join(incomplete, "name_key", "left_semi"), "namesakes")
+    for column, keys in _BORROWED_FROM:
+        incomplete = _borrow(incomplete, donors, column, keys)
+    return seen.where(is_complete).unionByName(incomplete)
+
+
+def _usual(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Per group, the known value of ``column`` that has the most uses in all."""
+    return (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(*keys, column)
+        .agg(F.sum("uses").alias("uses"))
         .groupBy(*keys)
-        .agg(_most_used(column).alias("usual"))
+        .agg(_most_used(column).alias(column))
     )
+
+
+def _borrow(rows: DataFrame, donors: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    usual = _usual(donors, column, keys).withColumnRenamed(column, "usual")
     offered = join_lookup(rows, usual, keys)
     return offered.withColumn(column, F.coalesce(column, "usual")).drop("usual")
 

@@ -25,6 +25,7 @@ from scorebook.sources.batched_table import BatchedTable
 from scorebook.sources.storage import (
     checkpointed,
     checkpointed_with,
+    require_separate,
     scratch_folder,
     write_parquet,
 )
@@ -94,6 +95,7 @@ def acquire_archives(
     Returns each due name with its status: 'unpacked', 'invalid' or 'missing'.
     """
     out_dir = out_dir or scratch_folder(spark, "acquire")
+    require_separate(spark, data_dir, out_dir)
     manifest = pending_downloads(spark, data_dir, out_dir)
     archives = read_archives(spark, data_dir)
     store = BatchedTable(spark, table_path(out_dir, "archive_members"), ARCHIVE_MEMBERS)
@@ -102,7 +104,7 @@ def acquire_archives(
     to_do, count = checkpointed_with(_not_yet_tried(due, store.read()), F.count("*"))
     if count:
         for in_range in even_ranges(to_do, "archive_id", math.ceil(count / archives_per_commit)):
-            # A range has about ``archives_per_commit`` ids, so no content has to be shuffled.
+            # A range has about ``archives_per_commit`` ids, which bounds the broadcast.
             ids = F.broadcast(to_do.where(in_range).select("archive_id"))
             batch = archives.where(in_range).join(ids, "archive_id", "left_semi")
             store.append(unpack(batch), **MEMBER_FILE_OPTIONS)
@@ -127,8 +129,7 @@ def _not_yet_tried(downloads: DataFrame, unpacked: DataFrame) -> DataFrame:
 def _extended(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     finished = outcomes.where(F.col("error").isNull()).join(ledger, "file_name", "left_anti")
     entries = finished.select("file_name", F.current_timestamp().alias("finished_at"))
-    # Checkpointed, because the new ledger may be written over the one it extends.
-    return checkpointed(ledger.unionByName(entries))
+    return ledger.unionByName(entries)
 
 
 def _statuses(manifest: DataFrame, downloads: DataFrame, outcomes: DataFrame) -> DataFrame:

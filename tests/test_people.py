@@ -91,6 +91,7 @@ def test_spellings_are_joined_and_namesakes_split(spark, tables, out_dir):
         *[batted("1", "Zoë Kay")] * 3,
         # The same player bowls and fields for Ayr while Bude bat.
         batted("2", "", "Bude", bowler="ZOE  KAY", wicket_fielders=["Zoë Kay"]),
+        batted("2", "Zoë Kay", "AYR"),
         # Nothing is known of this match, so the best known Zoë Kay is assumed.
         batted("lost", "zoë kay", None),
         # A later era, another gender and another team.
@@ -110,6 +111,14 @@ def test_spellings_are_joined_and_namesakes_split(spark, tables, out_dir):
     assert {row["name"] for row in players} == {"Zoë Kay"}
 
 
+def test_two_incomplete_sightings_make_one_player(spark, tables):
+    balls = [ball("1", batting_team=None), ball("lost")]
+    folder = tables(odi_matches=[match("1", season="2019/20", gender="female")], deliveries=balls)
+    players = people.resolve_player_identities(spark, folder).where("name = 'Ann'")
+    career = ("team", "gender", "first_year", "matches")
+    assert tuples(players, *career) == [("Ayr", "female", 2019, 2)]
+
+
 def test_every_name_in_a_match_leads_to_a_player(spark, data_dir, out_dir):
     players = dicts(people.resolve_player_identities(spark, data_dir, out_dir))
     appearances = stored_rows(out_dir, "player_appearances")

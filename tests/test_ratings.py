@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scorebook.definitions import sql_definitions
@@ -44,8 +45,16 @@ def games_from(spark, wins):
     return games.select("*", F.explode(F.sequence(F.lit(1), "n")))
 
 
-def test_strengths_when_one_pairing_has_nearly_all_games(spark):
-    wins = Counter({("A", "B"): 300_000, ("B", "C"): 2, ("C", "B"): 1, ("D", "E"): 1})
+@pytest.mark.parametrize(
+    "wins",
+    [
+        Counter({("A", "B"): 300_000, ("B", "C"): 2, ("C", "B"): 1, ("D", "E"): 1}),
+        Counter({("A", "B"): 200_000, ("B", "A"): 100_000, ("B", "C"): 3, ("D", "C"): 1}),
+        Counter({("A", "B"): 1, ("B", "A"): 1}),
+    ],
+    ids=["one-sided hot pairing", "contested hot pairing", "all even"],
+)
+def test_strengths_from_extreme_results(spark, wins):
     found = strength.team_strengths(games_from(spark, wins))
     assert_same_rows(found, exact_strengths(wins), tolerance=1e-3)
 
