@@ -17,6 +17,8 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
+            # Any join that would become a cartesian product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
