@@ -137,9 +137,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    node_type = edges.schema["source"].dataType.simpleString()
     return (
         edges.withColumns(lots)
-        .mapInPandas(_contract_chunks, "node string, lot long, merged string")
+        .mapInPandas(_contract_chunks, f"node {node_type}, lot long, merged {node_type}")
         .groupBy("node")
         .agg(F.min(F.struct("lot", "merged"))["merged"].alias("merged"))
     )
