@@ -154,12 +154,12 @@ def _contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lots = np.empty(len(names), dtype="int64")
         lots[ends] = pd.concat([edges["source_lot"], edges["target_lot"]])
         nodes = pd.DataFrame({"lot": lots, "merged": names}).sort_values(["lot", "merged"])
-        roots = pd.Series(_roots(*ends.reshape(2, -1), len(names)))
+        roots = pd.Series(union_find(*ends.reshape(2, -1), len(names)))
         yield nodes.groupby(roots).transform("first").assign(node=nodes["merged"])
 
 
-def _roots(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
-    """Union-find on arrays: hook each root to a lesser one across an edge, then flatten."""
+def union_find(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+    """The least node that each node reaches: hook roots to lesser ones across edges, and flatten."""
     root = np.arange(nodes)
     while (root[sources] != root[targets]).any():
         ends = root[sources], root[targets]
