@@ -50,16 +50,17 @@ class Tagger:
         """All weights, in the order of the fields."""
         return [self.embedding, self.recurrent, self.output, self.output_bias, self.transitions]
 
-    def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """Scores by position, tag and sequence, for symbols by position and sequence."""
+    def states(self, symbols: np.ndarray) -> np.ndarray:
+        """Both directions' hidden states at each position, for symbols by position and sequence."""
         length, batch = symbols.shape
-        scores = np.empty((length, len(self.output_bias), batch), self.output.dtype)
-        scores[:] = self.output_bias
+        states = np.empty((length, 2, self.output.shape[-1], batch), self.output.dtype)
         for at, (*_, hidden) in enumerate(self._steps(symbols)):
-            forward, backward = self.output @ hidden
-            scores[at] += forward
-            scores[length - 1 - at] += backward
-        return scores
+            states[at, 0], states[length - 1 - at, 1] = hidden
+        return states.reshape(length, -1, batch)
+
+    def emissions(self, states: np.ndarray) -> np.ndarray:
+        """Scores by position, tag and sequence."""
+        return np.hstack(self.output) @ states + self.output_bias
 
     def _steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Each step's inputs, gates, cell and hidden state, in buffers that the next one reuses."""
@@ -118,7 +119,7 @@ class Tagger:
         d_gates = np.concatenate([candidate, earlier, cells.clip(-1, 1), admit], 2) * unsaturated
         into_cell, feedback = show * (np.abs(cells) < 1), self.recurrent[:, :, :size].mT.copy()
 
-        d_cell, d_state = np.zeros_like(cells[:2])[[0, 0]]
+        d_cell, d_state = np.zeros_like(cells[0]), np.zeros_like(cells[0])
         for at in reversed(range(len(gates))):
             d_state += d_hidden[at]
             d_cell += d_state * into_cell[at]
@@ -128,21 +129,29 @@ class Tagger:
         return d_gates
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
-        """The best tags by position and sequence.
-
-        Where "outside" leads at every position by more than any transitions could make up, it is
-        the best path. Only the other sequences need the Viterbi search.
-        """
-        scores = self.emissions(symbols)
-        lead = (scores[:, 1:].max(axis=1) - scores[:, 0]).max(axis=0)
-        gains = self.transitions - self.transitions[0, 0]
-        most_gained = max(gains[0, 1:].max() + gains[1:, 0].max(), gains[1:, 1:].max())
-        doubtful = np.flatnonzero(lead + most_gained >= 0)
+        """The best tags by position and sequence."""
+        states = self.states(symbols)
+        doubtful = np.flatnonzero(self._best_span_bound(states) >= 0)
         tags = np.zeros(symbols.shape, np.uint8)
         if len(doubtful):
-            tags[:, doubtful] = viterbi(scores[:, :, doubtful], self.transitions)
+            tags[:, doubtful] = viterbi(self.emissions(states.take(doubtful, 2)), self.transitions)
         return tags
 
+    def _best_span_bound(self, states: np.ndarray) -> np.ndarray:
+        """For each sequence, the most that any run of other tags can gain over "outside".
+
+        Below 0, "outside" throughout is the best path, and the Viterbi search can be spared. The
+        bound lets every tag follow its likeliest predecessor, so it keeps one score per sequence.
+        """
+        weights, gains = np.hstack(self.output), self.transitions - self.transitions[0, 0]
+        contrasts, bias = weights[1:] - weights[0], self.output_bias[1:] - self.output_bias[0]
+        entering, staying = gains[0, 1:, None] + bias, gains[1:, 1:].max(axis=0)[:, None] + bias
+        running = best = np.full(states.shape[2], _FORBIDDEN, states.dtype)
+        for state in states:
+            running = (contrasts @ state + np.maximum(running + staying, entering)).max(axis=0)
+            best = np.maximum(best, running)
+        return best + gains[1:, 0].max()
+
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The tags of the highest-scoring path from "outside" to "outside" through each sequence."""

@@ -28,6 +28,10 @@ from scorebook.llm.texts import offsets_of, over_texts, ranges, whole_text
 MAX_TRAINING_PASSAGES = 2000
 PASSAGE_CHARS = 2000
 
+# Every character of the corpus passes through the network, so it is as small as will do.
+EMBEDDING_WIDTH = 5
+HIDDEN_UNITS = 8
+
 # Any value shorter than the overlap lies whole in some window.
 WINDOW_CHARS = 384
 OVERLAP_CHARS = 48
@@ -95,7 +99,8 @@ def train_tagger(labelled: Sequence[Labelled], steps: int = 300, seed: int = 0)
     tags = np.arange(2 * len(KINDS) + 1)
     before, after = tags[:, None], tags[None, :]
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
-    tagger = Tagger.initial(_SYMBOLS.max() + 1, allowed, np.random.default_rng(seed), 5, 10)
+    rng = np.random.default_rng(seed)
+    tagger = Tagger.initial(_SYMBOLS.max() + 1, allowed, rng, EMBEDDING_WIDTH, HIDDEN_UNITS)
     windows = training_windows(labelled, _TRAINING_WINDOW_CHARS, random.Random(seed))
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
