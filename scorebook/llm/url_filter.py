@@ -5,7 +5,6 @@ judging are both plain DataFrame expressions, and judging needs neither a shuffl
 """
 
 import json
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -18,6 +17,10 @@ from scorebook.sources.storage import cached
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_MOMENTUM = 0.9
+
+# Added to each weight's curvature, so that n-grams of only a few URLs move slowly.
+_DAMPING = 40
 
 
 @dataclass(frozen=True)
@@ -99,8 +102,8 @@ def fit_url_model(
     with cached(examples):
         for _ in range(steps):
             for at, slope, curvature in _slopes(examples, model).collect():
-                step = (slope - ridge * values[at]) / (curvature + math.sqrt(steps))
-                velocity[at] = 0.7 * velocity[at] + step
+                step = 2 * (slope - ridge * values[at]) / (curvature + _DAMPING)
+                velocity[at] = _MOMENTUM * velocity[at] + step
                 values[at] += velocity[at]
             model = replace(start, weights=tuple(values[:size]), bias=values[size])
     return model
