@@ -87,6 +87,7 @@ class _Scores:
     def _pass_up(self, block: Element, text: str) -> None:
         commas = text.count(",") + text.count("，")
         points = min(len(text) / 25, 1) + len(text) / 100 + commas
+        points *= 1 - self.link_density(block)
         ancestor = block.parent if block.tag in _PARAGRAPHS else block
         for share in ANCESTOR_SHARES:
             self.points[ancestor] += share * points
@@ -137,12 +138,17 @@ def _remove_frame(root: Element) -> None:
     for inner in (next(headlines, None), next(mains, None)):
         wrappers.update(inner.lineage() if inner else ())
 
+    titled = {element for element in elements if element.tag in HEADINGS}
+    for element in reversed(elements):
+        if element in titled:
+            titled.add(element.parent)
     for element in filter(_is_frame, elements):
         is_header = element.tag == "header" or "header" in _name_words(element)
         if is_header and element.parent in in_article:
-            element.replace_children([part for part in element.subtree() if part.tag in HEADINGS])
+            if element.tag not in HEADINGS:
+                element.children = [child for child in element.children if child in titled]
         elif element not in wrappers:
-            element.replace_children([])
+            element.children = []
 
 
 def _container(scores: _Scores) -> Element:

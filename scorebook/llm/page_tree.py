@@ -60,13 +60,6 @@ class Element:
             yield element
             element = element.parent
 
-    def replace_children(self, children: list["Element"]) -> None:
-        """Keep only these descendants, directly below this element."""
-        if self not in children:
-            self.children = list(children)
-            for child in children:
-                child.parent = self
-
 
 def parse_page(markup: str) -> Element:
     """The page's body, without comments, scripts, styles, controls and hidden elements."""
