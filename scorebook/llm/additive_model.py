@@ -73,7 +73,7 @@ def fit_additive_model(
 
     slopes = _slopes(labels, logits)
     pairs = _blank_terms(values, 2, boosting.pair_bins)
-    pairs.sort(key=lambda term: -_quadrant_gain(*_histograms(term, term.cells(values), slopes)))
+    pairs.sort(key=lambda term: -_quadrant_tree(*_histograms(term, term.cells(values), slopes))[0])
     _boost(pairs[: boosting.pairs], values, labels, logits, boosting.pair_cycles, boosting)
     return AdditiveModel(intercept, (*mains, *pairs[: boosting.pairs]))
 
@@ -111,8 +111,10 @@ def _boost(
     cells = [term.cells(values) for term in terms]
     for _ in range(cycles):
         for term, cell in zip(terms, cells):
-            residual, curvature = _histograms(term, cell, _slopes(labels, logits))
-            step = boosting.learning_rate * _tree(residual, curvature, boosting.depth)
+            sums = _histograms(term, cell, _slopes(labels, logits))
+            is_pair = len(term.features) == 2
+            tree = _quadrant_tree(*sums)[1] if is_pair else _tree(*sums, boosting.depth)
+            step = boosting.learning_rate * tree
             term.table[...] += step
             logits += step.ravel()[cell]
 
@@ -132,23 +134,20 @@ def _gain(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
 
 
 def _tree(residual: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of each cell under a greedy tree that cuts along the table's axes."""
-    cuts = []
-    for axis in range(residual.ndim if depth else 0):
-        others = tuple(other for other in range(residual.ndim) if other != axis)
-        below, weight = residual.sum(others).cumsum(), curvature.sum(others).cumsum()
-        gains = (_gain(below, weight) + _gain(below[-1] - below, weight[-1] - weight))[:-1]
-        if len(gains):
-            cuts.append((gains.max(), axis, gains.argmax() + 1))
-    if not cuts:
-        return np.full(residual.shape, residual.sum() / (curvature.sum() + _RIDGE))
-    _, axis, at = max(cuts)
-    sides = zip(np.split(residual, [at], axis), np.split(curvature, [at], axis))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
-
-
-def _quadrant_gain(residual: np.ndarray, curvature: np.ndarray) -> float:
-    """How much the best cut of a pair's table into four quadrants would lower the loss."""
+    """The Newton step of each bin under a greedy tree over one feature."""
+    if not depth or len(residual) == 1:
+        return np.full(len(residual), residual.sum() / (curvature.sum() + _RIDGE))
+    below, weight = residual.cumsum(), curvature.cumsum()
+    gains = _gain(below, weight) + _gain(below[-1] - below, weight[-1] - weight)
+    sides = zip(*(np.split(part, [gains[:-1].argmax() + 1]) for part in (residual, curvature)))
+    return np.concatenate([_tree(*side, depth - 1) for side in sides])
+
+
+def _quadrant_tree(residual: np.ndarray, curvature: np.ndarray) -> tuple[float, np.ndarray]:
+    """The gain of the best cut of a pair's table into four quadrants, and each cell's Newton step.
+
+    Both cuts are chosen together, since a pure interaction gains nothing from either alone.
+    """
 
     def quadrants(cells: np.ndarray) -> np.ndarray:
         corner = cells.cumsum(0).cumsum(1)
@@ -156,4 +155,9 @@ def _quadrant_gain(residual: np.ndarray, curvature: np.ndarray) -> float:
         opposite = corner[-1, -1] - rows - columns + corner
         return np.stack([corner, rows - corner, columns - corner, opposite])
 
-    return float(_gain(quadrants(residual), quadrants(curvature)).sum(0).max())
+    sums, weights = quadrants(residual), quadrants(curvature)
+    gains = _gain(sums, weights).sum(axis=0)
+    row, column = np.unravel_index(gains.argmax(), gains.shape)
+    rows, columns = np.indices(gains.shape)
+    steps = (sums / (weights + _RIDGE))[:, row, column]
+    return gains[row, column], steps[2 * (rows > row) + (columns > column)]
