@@ -1,8 +1,9 @@
 """Group near-duplicate documents by MinHash banding, Bayesian pruning and exact comparison.
 
-1. One pass sketches every text. Documents with the same shingle set become one representative.
-2. Representatives that share a band share a bucket. All buckets with the same least member are one
-   *neighbourhood*, so a pair that collides in twenty bands still travels once.
+1. One pass sketches every text. Documents that share a band share a bucket.
+2. A bucket whose members all have the same shingle set links them at once, and only the least of
+   them goes on. The other buckets with the same least member are one *neighbourhood*, so a pair
+   that collides in twenty bands still travels once.
 3. A neighbourhood is cut into blocks of bounded size. A task compares the candidates of a block and
    returns only a spanning forest of the links that it confirms.
 4. Where there were several blocks, members outside the neighbourhood's largest component meet all
@@ -22,29 +23,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.llm.components import least_reachable
 from scorebook.llm.minhash import ShingleSets, Similarity, surviving
 from scorebook.llm.texts import offsets_of, ranges, text_slices, whole_text
-from scorebook.operators.graph import connected_components
-from scorebook.operators.joins import join_lookup, with_group_figures
+from scorebook.operators.joins import join_lookup
 from scorebook.session import SHUFFLE_PARTITIONS
 from scorebook.sources.storage import staged
 
-# A block holds about this many shingles. Each member counts some more, for its signature.
-BLOCK_SHINGLES = 500_000
-_SIGNATURE_WEIGHT = 500
+# A block holds about this much text. Each member counts some more, for its signature.
+BLOCK_BYTES = 3_000_000
+_SIGNATURE_BYTES = 3000
 
 # About this many members of a block also visit the next, which ties a flood's blocks together.
 _VISITORS = 8
 
-_SKETCHES = "doc_id long, n_shingles long, sum_a long, sum_b long, buckets array<long>"
-_SET = ["sum_a", "sum_b"]
+_SKETCHES = "doc_id long, n_shingles long, fingerprint long, buckets array<long>"
 _TILE = ["leader", "left", "right"]
 
 
 def near_duplicate_classes(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each row's ``n_shingles``, its ``component_id``, and whether it is the one ``kept``.
 
@@ -55,27 +55,17 @@ def near_duplicate_classes(
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     sketches = staged(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES), "sketches")
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = linkable.groupBy(*_SET).agg(
-        F.min("doc_id").alias("doc_id"),
-        F.first(F.col("n_shingles") + _SIGNATURE_WEIGHT).alias("weight"),
-        F.first("buckets").alias("buckets"),
-    )
-    members = staged(_neighbourhoods(originals), "neighbourhoods")
-    involved = members.select("doc_id").distinct()
-    texts = staged(join_lookup(texts, involved, ["doc_id"], "left_semi").distinct(), "candidates")
-
-    copies = with_group_figures(linkable.select("doc_id", *_SET), _SET, source=F.min("doc_id"))
-    copies = copies.where("source != doc_id").select("source", F.col("doc_id").alias("target"))
-    links = _confirmed_links(_own_blocks(members, block_shingles), texts, similarity)
-    labels = _least_reachable(copies.unionByName(links))
-
-    divided = members.where(F.col("total") > block_shingles)
+    colliding = staged(_colliding(sketches, texts), "colliding")
+    members = _members_of_neighbourhoods(colliding)
+    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
+    divided = staged(totals.where(F.col("total") > block_bytes), "neighbourhoods")
+
+    copies = colliding.select(F.explode("copy_of").alias("source"), F.col("doc_id").alias("target"))
+    blocks = _own_blocks(members.join(divided, "leader", "left"), block_bytes)
+    labels = least_reachable(copies.union(_confirmed_links(blocks, similarity)))
     if not divided.isEmpty():
-        labels = staged(labels, "components")
-        tiles = _block_pairs(_labelled(divided, labels), block_shingles)
-        known = labels.select(F.col("component_id").alias("source"), F.col("doc_id").alias("target"))
-        labels = _least_reachable(known.unionByName(_confirmed_links(tiles, texts, similarity)))
+        tiles = _block_pairs(_labelled(members.join(divided, "leader"), labels), block_bytes)
+        labels = least_reachable(_confirmed_links(tiles, similarity).union(labels))
 
     classes = _labelled(sketches.select("doc_id", "n_shingles"), labels)
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -102,39 +92,62 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
-        buckets = pa.array(list(similarity.band_keys(sets)), pa.list_(pa.int64()))
-        columns = [batch["doc_id"], sets.sizes, *sets.fingerprints(), buckets]
-        yield pa.record_batch(columns, ["doc_id", "n_shingles", *_SET, "buckets"])
+        fingerprints, whole_set_keys = sets.fingerprints()
+        # One more band stands for the whole set, so that copies always have a bucket of their own.
+        keys = np.column_stack([similarity.band_keys(sets), whole_set_keys])
+        columns = [batch["doc_id"], sets.sizes, fingerprints, pa.array(list(keys))]
+        yield pa.record_batch(columns, ["doc_id", "n_shingles", "fingerprint", "buckets"])
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """A row per ``leader`` and member, with the ``bands`` that bring it there.
+def _colliding(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document that shares a bucket, with the lesser ones that it is a ``copy_of``.
 
-    ``total`` is the ``weight`` of all members of the neighbourhood.
+    Unless it is just a copy, it has its ``text`` and its ``places``: the ``leader`` and ``band`` of
+    each bucket that it shares with a different set.
     """
-    entries = originals.select("doc_id", "weight", F.posexplode("buckets").alias("band", "bucket"))
+    entries = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").select(
+        "doc_id", "fingerprint", F.posexplode("buckets").alias("band", "bucket")
+    )
+    one_set = F.min("fingerprint") == F.max("fingerprint")
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+        .agg(F.min("doc_id").alias("leader"), one_set.alias("pure"), F.count("*").alias("size"))
         .where("size > 1")
-        .drop("size")
     )
-    members = (
+    leader, pure = F.col("leader"), F.col("pure")
+    per_document = (
         join_lookup(entries, shared, ["bucket"], "inner")
-        .groupBy("leader", "doc_id")
-        .agg(F.max("weight").alias("weight"), F.collect_set("band").alias("bands"))
+        .groupBy("doc_id")
+        .agg(
+            F.collect_set(F.when(pure & (leader < F.col("doc_id")), leader)).alias("copy_of"),
+            F.collect_set(F.when(~pure, F.struct("leader", "band"))).alias("places"),
+            one_set.alias("one_text"),
+        )
+    )
+    is_compared = (F.size("places") > 0) & ~(F.col("one_text") & (F.size("copy_of") > 0))
+    text = F.when(is_compared, F.col("text")).alias("text")
+    return per_document.join(texts, "doc_id").select("doc_id", "copy_of", "places", text).distinct()
+
+
+def _members_of_neighbourhoods(colliding: DataFrame) -> DataFrame:
+    """A row per ``leader`` and member, with its ``weight`` and the ``bands`` that bring it there."""
+    own_places = F.filter("places", lambda place: place["leader"] == F.col("leader"))
+    weight = F.octet_length("text").cast("long") + _SIGNATURE_BYTES
+    return (
+        colliding.where(F.col("text").isNotNull())
+        .withColumn("leader", F.explode(F.array_distinct("places.leader")))
+        .select("leader", "doc_id", "text", weight.alias("weight"), own_places.band.alias("bands"))
     )
-    return with_group_figures(members, ["leader"], total=F.sum("weight"))
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id"), blocks)
 
 
-def _own_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+def _own_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """Put each member in one block of its neighbourhood, and a few in the next block as well."""
-    blocks = F.ceil(F.col("total") / block_shingles)
-    lot = F.pmod(F.xxhash64("doc_id", "leader"), F.lit(block_shingles))
+    blocks = F.ceil(F.coalesce("total", F.lit(1)) / block_bytes)
+    lot = F.pmod(F.xxhash64("doc_id", "leader"), F.lit(block_bytes))
     visits = (blocks > 1) & (lot < _VISITORS * F.col("weight"))
     places = F.array(_block(blocks), F.when(visits, (_block(blocks) + 1) % blocks))
     placed = members.withColumn("left", F.explode(F.array_compact(places)))
@@ -143,7 +156,7 @@ def _own_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
+def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
     """Place members so that each one outside the largest component meets every other once.
 
     Outsiders fill the first blocks and insiders the rest. A tile pairs a block of outsiders with
@@ -151,8 +164,8 @@ def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
     """
     weights = members.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
     largest = weights.groupBy("leader").agg(F.max(F.struct("weight", "component_id")).alias("main"))
-    outer = F.ceil((F.col("total") - F.col("main.weight")) / block_shingles)
-    inner = F.ceil(F.col("main.weight") / block_shingles)
+    outer = F.ceil((F.col("total") - F.col("main.weight")) / block_bytes)
+    inner = F.ceil(F.col("main.weight") / block_bytes)
     is_inside = F.col("component_id") == F.col("main.component_id")
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
     return (
@@ -164,25 +177,17 @@ def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _confirmed_links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(placed: DataFrame, similarity: Similarity) -> DataFrame:
     # Close copies compress to almost nothing, so Spark would merge these partitions by mistake.
     partitions = int(placed.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
-        placed.select("doc_id", *_TILE, "home", "component_id", "bands")
-        .join(texts, "doc_id")
+        placed.select("doc_id", *_TILE, "home", "component_id", "bands", "text")
         .repartition(partitions, *_TILE)
         .sortWithinPartitions(*_TILE, "home", "doc_id")
         .mapInArrow(partial(_link_tiles, similarity), "source long, target long")
     )
 
 
-def _least_reachable(links: DataFrame) -> DataFrame:
-    """The ``component_id`` of every ``doc_id`` that has a link."""
-    nodes = connected_components(staged(links, "links"))
-    named = with_group_figures(nodes, ["component"], component_id=F.min("node"))
-    return named.select(F.col("node").alias("doc_id"), "component_id")
-
-
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     joined = join_lookup(rows, labels, ["doc_id"])
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
