@@ -1,6 +1,6 @@
 """Divide a table's rows among tasks, or among the commits of a long job."""
 
-from itertools import pairwise
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +30,12 @@ def spread_balls(deliveries: DataFrame) -> DataFrame:
     return spread(deliveries, "match_id", "innings", "over_number")
 
 
-def even_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
-    """Conditions that cut the rows into at most ``parts`` rising ranges of a non-null number.
+def range_number(rows: DataFrame, column: str, parts: int) -> Column:
+    """Which of ``parts`` rising ranges of an integer column a row is in, counted from 0.
 
-    The ranges hold similar numbers of rows, and every row lies in exactly one.
+    The ranges hold similar numbers of rows.
     """
     shares = [part / parts for part in range(1, parts)]
     quantiles = rows.agg(F.percentile_approx(column, shares)).first()[0] if shares else None
-    cuts = sorted(set(quantiles or []))
-    if not cuts:
-        return [F.lit(True)]
-    value = F.col(column)
-    inner = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
-    return [value <= cuts[0], *inner, value > cuts[-1]]
+    cuts = F.from_json(F.lit(json.dumps(sorted(set(quantiles or [])))), "array<long>")
+    return F.size(F.filter(cuts, lambda cut: cut < F.col(column)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebook.concurrency import together
 from scorebook.operators.links import download_offers, due_downloads, mark_wanted, page_links
-from scorebook.operators.partitioning import even_ranges, spread
+from scorebook.operators.partitioning import range_number, spread
 from scorebook.schemas import ARCHIVE_MEMBERS
 from scorebook.sources.archives import (
     MEMBER_FILE_OPTIONS,
@@ -24,9 +24,10 @@ from scorebook.sources.archives import (
 from scorebook.sources.batched_table import BatchedTable
 from scorebook.sources.storage import (
     checkpointed,
-    checkpointed_with,
+    numbered_folders,
     require_separate,
     scratch_folder,
+    staged,
     write_parquet,
 )
 from scorebook.sources.tables import read_table, table_path, write_table
@@ -61,13 +62,13 @@ def expand_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or scratch_folder(spark, "expand")
     unpacked = store_unpacked(read_archives(spark, data_dir), out_dir)
     valid = F.col("error").isNull()
-    return unpacked.where((F.col("member_number") > 0) | ~valid).select(
+    return unpacked.where(F.col("size_bytes").isNotNull() | ~valid).select(
         "archive_id",
         "member_number",
         valid.alias("valid"),
         "source_path",
         "size_bytes",
-        F.sha2("content", 256).alias("sha256"),
+        "sha256",
     )
 
 
@@ -101,13 +102,9 @@ def acquire_archives(
     store = BatchedTable(spark, table_path(out_dir, "archive_members"), ARCHIVE_MEMBERS)
 
     due = latest_downloads(archives).join(manifest, "file_name", "left_semi")
-    to_do, count = checkpointed_with(_not_yet_tried(due, store.read()), F.count("*"))
-    if count:
-        for in_range in even_ranges(to_do, "archive_id", math.ceil(count / archives_per_commit)):
-            # A range has about ``archives_per_commit`` ids, which bounds the broadcast.
-            ids = F.broadcast(to_do.where(in_range).select("archive_id"))
-            batch = archives.where(in_range).join(ids, "archive_id", "left_semi")
-            store.append(unpack(batch), **MEMBER_FILE_OPTIONS)
+    to_do = staged(_not_yet_tried(due, store.read()), "due")
+    for batch in _in_commits(archives, to_do, archives_per_commit):
+        store.append(unpack(batch), **MEMBER_FILE_OPTIONS)
 
     outcomes = checkpointed(archive_totals(store.read()))
     given_ledger = read_table(spark, data_dir, "fetch_ledger")
@@ -119,6 +116,17 @@ def acquire_archives(
     return _statuses(manifest, due, outcomes)
 
 
+def _in_commits(archives: DataFrame, to_do: DataFrame, size: int) -> list[DataFrame]:
+    """The archives of ``to_do`` in batches of about ``size``, at the cost of one scan in all."""
+    spark, commits = archives.sparkSession, math.ceil(to_do.count() / size)
+    chosen = archives.join(to_do, "archive_id", "left_semi")
+    if commits <= 1:
+        return [chosen] * commits
+    folder, number = scratch_folder(spark, "commits"), range_number(to_do, "archive_id", commits)
+    stored = write_parquet(chosen.withColumn("commit", number), folder, ["commit"])
+    return [stored.where(F.col("commit") == n) for n in numbered_folders(spark, folder, "commit")]
+
+
 def _not_yet_tried(downloads: DataFrame, unpacked: DataFrame) -> DataFrame:
     receipts = unpacked.where(F.col("member_number") == 0)
     return downloads.join(receipts, "archive_id", "left_anti").join(

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -17,6 +18,7 @@ TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
 BYTES = BinaryType()
+FLAG = BooleanType()
 INSTANT = TimestampType()
 TEXTS = ArrayType(TEXT)
 
@@ -112,14 +114,17 @@ DELIVERIES = record(
 )
 
 # Member number 0 is an archive's receipt. It has no content, and an error if the archive is
-# invalid.
+# invalid. A very large member is several rows with a ``chunk`` number, of which only the last has
+# the size and digest.
 ARCHIVE_MEMBERS = record(
     archive_id=LONG,
     file_name=TEXT,
     fetched_at=INSTANT,
     member_number=INT,
     source_path=TEXT,
+    chunk=INT,
     size_bytes=LONG,
+    sha256=TEXT,
     content=BYTES,
     error=TEXT,
 )

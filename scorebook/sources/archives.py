@@ -4,15 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from scorebook.functions.numbers import total
 from scorebook.functions.text import last_segment, without_extension
 from scorebook.schemas import ARCHIVE_MEMBERS, BYTES, INSTANT, INT, LONG, TEXT, record
 from scorebook.sources.documents import DOCUMENT_SUFFIX
+from scorebook.sources.folders import read_files
+from scorebook.sources.row_batches import flat_map
 from scorebook.sources.storage import staged
 from scorebook.sources.tables import has_table, read_table
-from scorebook.sources.zip_parts import ORIGIN, cut, flat_map, inflate
+from scorebook.sources.zip_parts import ORIGIN, cut, inflate
 
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
 
@@ -26,6 +27,9 @@ MEMBER_FILE_OPTIONS = {
 # An archive is cut into parts that inflate to about this size.
 PART_BYTES = 8 * 1024 * 1024
 
+# A member larger than this is stored in chunks of this size.
+CHUNK_BYTES = 64 * 1024 * 1024
+
 _PARTS = record(
     archive_id=LONG,
     file_name=TEXT,
@@ -42,11 +46,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``match_archives`` table or, without one, its ``*.zip`` files at any depth."""
     if has_table(spark, folder, "match_archives"):
         return read_table(spark, folder, "match_archives")
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("archive_id"),
+    return read_files(spark, folder, ".zip").select(
+        F.xxhash64("path", "modified_at").alias("archive_id"),
         last_segment("path").alias("file_name"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("modified_at").alias("fetched_at"),
         "content",
     )
 
@@ -65,7 +68,9 @@ def without_superseded(archives: DataFrame) -> DataFrame:
     return archives.join(staged(older, "superseded"), "archive_id", "left_anti")
 
 
-def unpack(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def unpack(
+    archives: DataFrame, part_bytes: int = PART_BYTES, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """A receipt for every archive and, if all of it is readable, a row for each file member.
 
     A member's ``source_path`` is the archive's stem, a slash, and the member's own name.
@@ -73,14 +78,19 @@ def unpack(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     A few archives may hold most of the data. The task that reads one only checks it and cuts it
     into parts. Those are shuffled while still compressed, and many tasks turn them into rows.
     """
-    into_parts = partial(flat_map, partial(cut, part_bytes=part_bytes), to_arrow_schema(_PARTS))
-    into_members = partial(flat_map, inflate, to_arrow_schema(ARCHIVE_MEMBERS))
-    return (
-        archives.select(*ORIGIN, without_extension("file_name").alias("stem"), "content")
-        .mapInArrow(into_parts, _PARTS)
-        .repartition("archive_id", "first_number")
-        .mapInArrow(into_members, ARCHIVE_MEMBERS)
-    )
+    return inflate_parts(cut_into_parts(archives, part_bytes), chunk_bytes)
+
+
+def cut_into_parts(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Each archive's receipt, which has ``first_number`` 0 and any error, and compressed parts."""
+    named = archives.select(*ORIGIN, without_extension("file_name").alias("stem"), "content")
+    return flat_map(named, partial(cut, part_bytes=part_bytes), _PARTS)
+
+
+def inflate_parts(parts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The receipts and members of the parts."""
+    dealt = parts.repartition("archive_id", "first_number")
+    return flat_map(dealt, partial(inflate, chunk_bytes=chunk_bytes), ARCHIVE_MEMBERS)
 
 
 def invalid_archives(unpacked: DataFrame) -> DataFrame:
@@ -90,9 +100,10 @@ def invalid_archives(unpacked: DataFrame) -> DataFrame:
 
 def archive_totals(unpacked: DataFrame) -> DataFrame:
     """One row per archive, with its error or with the number and size of its members."""
+    is_document = F.col("source_path").endswith(DOCUMENT_SUFFIX)
     return unpacked.groupBy("file_name", "archive_id").agg(
         F.max("error").alias("error"),
-        F.count("source_path").alias("members"),
-        F.count_if(F.col("source_path").endswith(DOCUMENT_SUFFIX)).alias("json_members"),
+        F.count("size_bytes").alias("members"),
+        F.count(F.when(is_document, F.col("size_bytes"))).alias("json_members"),
         total("size_bytes").alias("member_bytes"),
     )

@@ -7,11 +7,15 @@ from scorebook.functions.nested import evaluated_once, fits, parse_strictly
 from scorebook.functions.text import file_stem
 from scorebook.operators.partitioning import spread
 from scorebook.schemas import BYTES, DOCUMENT, LONG, TEXT, record
+from scorebook.sources.folders import read_files
 from scorebook.sources.tables import has_table, read_table
 
 DOCUMENT_SUFFIX = ".json"
 REJECTED_FILES = record(file_id=LONG, source_path=TEXT, content=BYTES, reason=TEXT)
 
+# The most that Spark holds in one value, less some room for the rest of its row.
+MAX_VALUE_BYTES = 2_000_000_000
+
 
 def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in the first that the folder has of three forms.
@@ -23,13 +27,15 @@ def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
         return spread(read_table(spark, folder, "match_files"), "file_id")
     if has_table(spark, folder, "archive_members"):
         return read_members(spark, folder)
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{DOCUMENT_SUFFIX}"
-    )
-    return files.select(
+    return read_folder(spark, folder)
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.json`` files at any depth, each with its path from the folder on."""
+    return read_files(spark, folder, DOCUMENT_SUFFIX).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("source_path"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
         "content",
     )
 
@@ -37,11 +43,34 @@ def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_members(spark: SparkSession, folder: str) -> DataFrame:
     """The unpacked files in ``archive_members``, each dated by its archive's download."""
     members = read_table(spark, folder, "archive_members").where(F.col("member_number") > 0)
-    return spread(members, "archive_id", "member_number").select(
+    files = members.select(
         F.xxhash64("archive_id", "member_number").alias("file_id"),
         "source_path",
         F.col("fetched_at").alias("modified_at"),
         "content",
+        "chunk",
+        "size_bytes",
+    )
+    whole = spread(files.where(F.col("chunk").isNull()).drop("chunk", "size_bytes"), "file_id")
+    chunks = files.where(F.col("chunk").isNotNull())
+    return whole if chunks.isEmpty() else whole.unionByName(_joined_up(chunks))
+
+
+def _joined_up(chunks: DataFrame) -> DataFrame:
+    """One row per member that is stored in chunks.
+
+    A member that is no document, or too large for one value, has only its first chunk. It is then
+    ignored or rejected like any other such file.
+    """
+    is_document = F.col("source_path").endswith(DOCUMENT_SUFFIX)
+    parsable = chunks.where(is_document & (F.col("size_bytes") <= MAX_VALUE_BYTES))
+    later = chunks.where("chunk > 0").join(parsable.select("file_id"), "file_id", "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "content")))["content"]
+    return (
+        chunks.where("chunk = 0")
+        .unionByName(later)
+        .groupBy("file_id", "source_path", "modified_at")
+        .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("content"))
     )
 
 
@@ -79,7 +108,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
 
 def parse_for_reuse(files: DataFrame) -> DataFrame:
-    """Parsed documents that are cheap to cache: only rejected files keep their raw content."""
+    """Parsed documents that are cheap to store: only rejected files keep their raw content."""
     kept = F.when(F.col("status") == "rejected", F.col("content"))
     return parse_documents(files).withColumn("content", kept)
 

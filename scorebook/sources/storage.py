@@ -69,12 +69,12 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
+def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
     This costs more than a checkpoint, but Spark then plans later joins by the table's real size.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession, label))
+    return write_parquet(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -94,6 +94,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path in full as a URI, with spaces and the like escaped."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def file_version(spark: SparkSession, path: str) -> dict:
+    """A file's length and modification time, which change when it is replaced."""
+    files, location = _locate(spark, path)
+    status = files.getFileStatus(location)
+    return {"length": status.getLen(), "modified": status.getModificationTime()}
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Publish a staging folder's Parquet files in another, replacing none. Safe to repeat."""
+    files, pattern = _locate(spark, f"{source}/*.parquet")
+    _, folder = _locate(spark, target)
+    files.mkdirs(folder)
+    for status in files.globStatus(pattern) or ():
+        if not files.rename(status.getPath(), folder.suffix(f"/{status.getPath().getName()}")):
+            raise OSError(f"Could not move {status.getPath()} to {target}")
+
+
 def require_separate(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Stop a job whose output has the same table names as its input from writing over it."""
     if qualified(spark, data_dir) == qualified(spark, out_dir):

@@ -3,19 +3,16 @@
 A part is a run of an archive's members, still compressed, together with their directory entries.
 """
 
+import hashlib
 import io
 import json
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
-import pyarrow as pa
+from scorebook.sources.row_batches import runs
 
-# Spark cannot hold a much larger value. The limit also stops an archive built to exhaust memory.
-MAX_MEMBER_BYTES = 1 << 30
-
-# A task sends its rows back to Spark whenever they hold this much.
-BATCH_BYTES = 16 * 1024 * 1024
-BATCH_ROWS = 10_000
+_READ_BYTES = 1 << 20
 
 ORIGIN = ("archive_id", "file_name", "fetched_at")
 
@@ -34,8 +31,23 @@ _ENTRY_FIELDS = (
 _EMPTY_DIRECTORY = b"PK\x05\x06" + bytes(18)
 
 
-def cut(archive: dict, part_bytes: int) -> Iterator[dict]:
-    """An archive's receipt and, if every member is sound, parts of about ``part_bytes`` each."""
+def cut(archives: Iterator[dict], part_bytes: int) -> Iterator[dict]:
+    """Each archive's receipt and, if every member is sound, parts of about ``part_bytes`` each."""
+    for archive in archives:
+        yield from _parts(archive, part_bytes)
+
+
+def inflate(parts: Iterator[dict], chunk_bytes: int) -> Iterator[dict]:
+    """The member rows of each part. A receipt is passed on as member number 0."""
+    for part in parts:
+        origin = {name: part[name] for name in ORIGIN}
+        if part["entries"] is None:
+            yield {**origin, "member_number": 0, "error": part["error"]}
+        else:
+            yield from ({**origin, **row} for row in _members(part, chunk_bytes))
+
+
+def _parts(archive: dict, part_bytes: int) -> Iterator[dict]:
     origin = {name: archive[name] for name in (*ORIGIN, "stem")}
     try:
         entries = _verified_entries(archive["content"])
@@ -51,7 +63,7 @@ def cut(archive: dict, part_bytes: int) -> Iterator[dict]:
     starts = sorted(entry.header_offset for entry in entries)
     ends = dict(zip(starts, starts[1:]))
     number = 1
-    for run in _runs(entries, lambda entry: entry.file_size, part_bytes):
+    for run in runs(entries, lambda entry: entry.file_size, part_bytes):
         packed, directory = bytearray(), []
         for entry in run:
             fields = {name: getattr(entry, name) for name in _ENTRY_FIELDS}
@@ -61,34 +73,28 @@ def cut(archive: dict, part_bytes: int) -> Iterator[dict]:
         number += len(run)
 
 
-def inflate(part: dict) -> Iterator[dict]:
-    """The member rows of a part. A receipt is passed on as member number 0."""
-    origin = {name: part[name] for name in ORIGIN}
-    if part["entries"] is None:
-        yield {**origin, "member_number": 0, "error": part["error"]}
-        return
+def _members(part: dict, chunk_bytes: int) -> Iterator[dict]:
     packed = zipfile.ZipFile(io.BytesIO(part["content"] + _EMPTY_DIRECTORY))
     for number, fields in enumerate(json.loads(part["entries"]), start=part["first_number"]):
         entry = zipfile.ZipInfo()
         for name, value in fields.items():
             setattr(entry, name, value)
-        content = packed.read(entry)
-        yield {
-            **origin,
-            "member_number": number,
-            "source_path": f"{part['stem']}/{entry.filename}",
-            "size_bytes": len(content),
-            "content": content,
-        }
+        member = {"member_number": number, "source_path": f"{part['stem']}/{entry.filename}"}
+        with packed.open(entry) as stream:
+            yield from ({**member, **chunk} for chunk in _chunks(stream, chunk_bytes))
 
 
-def flat_map(
-    rows_of: Callable[[dict], Iterator[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Turn each row into the rows that ``rows_of`` yields, in batches of bounded size."""
-    rows = (row for batch in batches for given in batch.to_pylist() for row in rows_of(given))
-    for run in _runs(rows, lambda row: len(row.get("content", b"")), BATCH_BYTES):
-        yield pa.RecordBatch.from_pylist(run, schema)
+def _chunks(stream: zipfile.ZipExtFile, chunk_bytes: int) -> Iterator[dict]:
+    size, digest = 0, hashlib.sha256()
+    for number in count():
+        content = stream.read(chunk_bytes)
+        size += len(content)
+        digest.update(content)
+        if not stream.peek(1):
+            whole = {"size_bytes": size, "sha256": digest.hexdigest()}
+            yield {"chunk": number or None, "content": content, **whole}
+            return
+        yield {"chunk": number, "content": content}
 
 
 def _verified_entries(content: bytes) -> list[zipfile.ZipInfo]:
@@ -96,20 +102,7 @@ def _verified_entries(content: bytes) -> list[zipfile.ZipInfo]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     entries = [entry for entry in archive.infolist() if not entry.is_dir()]
     for entry in entries:
-        if entry.file_size > MAX_MEMBER_BYTES:
-            raise zipfile.LargeZipFile(f"{entry.filename} has over {MAX_MEMBER_BYTES} bytes")
-        archive.read(entry)
+        with archive.open(entry) as stream:
+            while stream.read(_READ_BYTES):
+                pass
     return entries
-
-
-def _runs(items: Iterable, size_of: Callable, most_bytes: int) -> Iterator[list]:
-    """Consecutive items in lists that end as soon as they reach ``most_bytes``."""
-    run, size = [], 0
-    for item in items:
-        run.append(item)
-        size += size_of(item)
-        if size >= most_bytes or len(run) == BATCH_ROWS:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import together
+from scorebook.operators.joins import join_lookup
 from scorebook.schemas import ARCHIVE_MEMBERS, TABLES
 from scorebook.sources.archives import (
     INVALID_ARCHIVES,
     MEMBER_FILE_OPTIONS,
     archive_totals,
+    cut_into_parts,
+    inflate_parts,
     invalid_archives,
-    unpack,
 )
 from scorebook.sources.batched_table import BatchedTable
-from scorebook.sources.storage import cached, require_separate, scratch_folder
+from scorebook.sources.storage import require_separate, scratch_folder, staged
 from scorebook.sources.tables import read_table, table_path
 from scorebook.streaming.feeds import ordered_feed, table_feed
 from scorebook.streaming.sinks import run_stream
@@ -43,17 +45,21 @@ def stream_unpack_archives(
 
     def unpack_new(archives: DataFrame, batch: int) -> None:
         finished = ledger.read(before=batch + 1).select("file_name").distinct()
-        with cached(unpack(archives.join(finished, "file_name", "left_anti"))) as unpacked:
-            readable = unpacked.where(F.col("error").isNull())
-            first = readable.groupBy("file_name").agg(F.min("archive_id").alias("archive_id"))
-            kept = unpacked.join(first, "archive_id", "left_semi")
-            entries = first.withColumn("finished_at", F.current_timestamp())
-            together(
-                spark,
-                partial(store.write, batch, kept, **MEMBER_FILE_OPTIONS),
-                partial(invalid.write, batch, invalid_archives(unpacked)),
-                partial(ledger.write, batch + 1, entries),
-            )
+        parts = staged(cut_into_parts(archives.join(finished, "file_name", "left_anti")), "parts")
+        readable = parts.where("first_number = 0 AND error IS NULL")
+        first = readable.groupBy("file_name").agg(F.min("archive_id").alias("first_id"))
+        # A download after its name's first readable one is skipped, whichever batch it is in.
+        tried = join_lookup(parts, first, ["file_name"]).where(
+            F.col("archive_id") <= F.coalesce("first_id", "archive_id")
+        )
+        members = inflate_parts(tried.where(F.col("error").isNull()))
+        entries = first.withColumn("finished_at", F.current_timestamp())
+        together(
+            spark,
+            partial(store.write, batch, members, **MEMBER_FILE_OPTIONS),
+            partial(invalid.write, batch, invalid_archives(tried)),
+            partial(ledger.write, batch + 1, entries),
+        )
 
     if follow:
         feeds = [table_feed(spark, data_dir, "match_archives", out_dir)]

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.links import page_links
 from scorebook.plans import acquire
-from scorebook.sources.archives import unpack
+from scorebook.sources.archives import archive_totals, unpack
 from scorebook.sources.batched_table import BatchedTable
+from scorebook.sources.documents import read_members
+from scorebook.sources.tables import write_table
 from tests import brute_force
 from tests.support import (
     Stopped,
     assert_same_rows,
+    dicts,
     download,
     frame,
     hour,
@@ -113,6 +116,28 @@ def test_one_large_archive_is_unpacked_by_many_tasks(spark):
     assert max(size for _, size in tuples(members.groupBy(F.spark_partition_id()).count())) < 100
 
 
+def test_members_larger_than_a_chunk_are_stored_whole(spark, out_dir):
+    files = {"1.json": b"{}", "big.json": bytes(range(256)) * 4, "even.txt": b"x" * 200, "none": b""}
+    archives = frame(spark, "match_archives", [download(1, "a.zip", files)])
+    stored = write_table(unpack(archives, chunk_bytes=100), out_dir, "archive_members")
+    assert tuples(archive_totals(stored), "error", "members", "json_members", "member_bytes") == [(None, 4, 2, 1226)]
+    rows = sorted(dicts(stored), key=lambda row: row["chunk"] or 0)
+    for name, content in files.items():
+        chunks = [row for row in rows if row["source_path"] == f"a/{name}"]
+        assert b"".join(row["content"] for row in chunks) == content
+        assert all(len(row["content"]) <= 100 for row in chunks)
+        assert tuples(chunks[-1:], "size_bytes", "sha256") == [(len(content), hashlib.sha256(content).hexdigest())]
+    documents = dict(tuples(read_members(spark, out_dir), "source_path", "content"))
+    assert len(documents) == 4 and documents["a/big.json"] == files["big.json"]
+
+
+def test_empty_and_underscored_zip_files_are_accounted_for(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(b"")
+    (tmp_path / "_b.zip").write_bytes(zipped({"1.json": {}}))
+    expanded = acquire.expand_archives(spark, str(tmp_path))
+    assert sorted(tuples(expanded, "valid", "source_path")) == [(False, None), (True, "_b/1.json")]
+
+
 def test_due_archives_are_unpacked_and_recorded(spark, data_dir, out_dir):
     due, downloads = brute_force.pending(data_dir), brute_force.newest_downloads(data_dir)
     expected, members = [], []
