@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from scorebook.operators.joins import join_lookup
 from scorebook.operators.ordered import with_index
 from scorebook.schemas import record
-from scorebook.sources.storage import checkpointed, checkpointed_with, staged
+from scorebook.sources.storage import checkpointed, checkpointed_with
 
-# A regression broadcasts its coefficients, 8 bytes per team.
-MAX_TEAMS_FOR_REGRESSION = 5_000_000
+# The relative error that a strength may have.
+TOLERANCE = 1e-3
 
-# The relative error at which iterative scaling stops.
-TOLERANCE = 5e-4
+
+class NotConverged(RuntimeError):
+    """The fitted strengths do not explain the results as exactly as they must."""
 
 
 def team_strengths(games: DataFrame, loss_tolerance: float = 1e-12) -> DataFrame:
@@ -28,18 +29,20 @@ def team_strengths(games: DataFrame, loss_tolerance: float = 1e-12) -> DataFrame
     The model is a logistic regression with one coefficient per team, the log of its strength.
     It is fitted on one weighted row per pairing and winner, however many games were played.
     The loss is very flat along the common scale of all strengths, hence the tight tolerance.
+    The result is checked against the likelihood equations, and raises if it misses them.
     """
     results = checkpointed(games.groupBy("team_a", "team_b", "a_won").count())
     # Indexed in order of name, so that ``team_a`` comes first in a sparse vector.
     teams, size = checkpointed_with(with_index(_records(results), "team"), F.count("*"))
-    if size > MAX_TEAMS_FOR_REGRESSION:
-        return _by_iterative_scaling(staged(results, "results"), teams.drop("index"))
     regression = LogisticRegression(
         weightCol="weight", fitIntercept=False, maxIter=5000, tol=loss_tolerance
     )
     logs = regression.fit(_examples(results, teams, size)).coefficients.toArray() if size else []
     fitted = pa.table({"index": np.arange(size, dtype="int32"), "strength": np.exp(logs)})
-    return teams.join(games.sparkSession.createDataFrame(fitted), "index").drop("index")
+    strengths = teams.join(games.sparkSession.createDataFrame(fitted), "index").drop("index")
+    if size and (error := _remaining_error(results, strengths)) > TOLERANCE:
+        raise NotConverged(f"Strengths are off by about {error:.2%}; lower loss_tolerance")
+    return strengths
 
 
 def with_win_probability(fixtures: DataFrame, strengths: DataFrame) -> DataFrame:
@@ -71,28 +74,33 @@ def _examples(results: DataFrame, teams: DataFrame, size: int) -> DataFrame:
     return checkpointed(played.unionByName(imagined))
 
 
-def _by_iterative_scaling(results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Zermelo's iteration: scale each strength by the team's wins over its expected wins.
+def _remaining_error(results: DataFrame, strengths: DataFrame) -> float:
+    """The longest Newton step still due on the log scale, for one team or for all together.
 
-    This takes many more passes than a regression, but the strengths never leave the executors.
+    At the solution, each team's wins equal its expected wins.
     """
-    own, wins = F.col("strength"), F.col("won") + 1
-    expected = own * (F.col("exposure") + 2 / (own + 1))
-    # The two imagined games alone curve the likelihood this much, which bounds the error.
-    error = F.abs(wins - expected) * (own + 1) ** 2 / (2 * own)
-
-    teams = teams.withColumn("strength", F.lit(1.0))
-    while True:
-        exposures = (
-            _with_both_sides(results, teams, "strength")
-            .withColumn("team", F.explode(F.array("team_a", "team_b")))
-            .groupBy("team")
-            .agg(F.sum(F.col("count") / (F.col("of_a") + F.col("of_b"))).alias("exposure"))
+    a, b, own = F.col("of_a"), F.col("of_b"), F.col("strength")
+    sides = F.array(
+        F.struct(F.col("team_a").alias("team"), (a / (a + b)).alias("chance")),
+        F.struct(F.col("team_b").alias("team"), (b / (a + b)).alias("chance")),
+    )
+    played = _with_both_sides(results, strengths, "strength").select(F.inline(sides), "count")
+    imagined = strengths.select(
+        "team", (own / (own + 1)).alias("chance"), F.lit(2).alias("count"), "won"
+    )
+    expected = F.col("count") * F.col("chance")
+    variance = expected * (1 - F.col("chance"))
+    teams = (
+        played.unionByName(imagined, allowMissingColumns=True)
+        .groupBy("team")
+        .agg(
+            (F.sum("won") + 1 - F.sum(expected)).alias("surplus"),
+            F.sum(variance).alias("curvature"),
+            F.sum(F.when(F.col("won").isNotNull(), variance)).alias("anchoring"),
         )
-        state = staged(teams.join(exposures, "team"), "strengths")
-        teams = state.withColumn("strength", own * wins / expected).drop("exposure")
-        if state.where(error > TOLERANCE).isEmpty():
-            return teams
+    )
+    alone = F.max(F.abs(F.col("surplus") / F.col("curvature")))
+    return teams.agg(F.greatest(alone, F.abs(F.sum("surplus") / F.sum("anchoring")))).first()[0]
 
 
 def _with_both_sides(fixtures: DataFrame, teams: DataFrame, column: str) -> DataFrame:

@@ -59,11 +59,10 @@ def test_strengths_from_extreme_results(spark, wins):
     assert_same_rows(found, exact_strengths(wins), tolerance=1e-3)
 
 
-def test_strengths_of_too_many_teams_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(strength, "MAX_TEAMS_FOR_REGRESSION", 2)
-    wins = Counter({("A", "B"): 1, ("B", "C"): 1, ("C", "A"): 2})
-    found = strength.team_strengths(games_from(spark, wins))
-    assert_same_rows(found, exact_strengths(wins), tolerance=1e-3)
+def test_strengths_that_miss_the_equations_are_refused(spark):
+    wins = Counter({("A", "B"): 3000, ("B", "C"): 2, ("C", "B"): 1})
+    with pytest.raises(strength.NotConverged):
+        strength.team_strengths(games_from(spark, wins), loss_tolerance=0.01)
 
 
 def test_elo_follows_the_seasons_in_order(spark, data_dir):
