@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import or_zero, total
-from scorebook.operators.balls import INNINGS, distinct_balls, with_match_date, with_match_labels
+from scorebook.operators.balls import INNINGS, with_match_date, with_match_labels
+from scorebook.operators.joins import join_lookup
 from scorebook.operators.ordered import OrderedGroups
 from scorebook.sources.storage import staged
 
@@ -19,7 +20,7 @@ OVERS_PER_PHASE = 10
 
 def over_totals(deliveries: DataFrame) -> DataFrame:
     """The balls, runs and wickets of every over."""
-    balls = distinct_balls(_in_an_over(deliveries))
+    balls = _in_an_over(deliveries).distinct()
     return balls.groupBy(*INNINGS, "over_number").agg(*ball_totals("balls", "runs"))
 
 
@@ -42,7 +43,7 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     names = F.array_union(F.collect_set("batter"), F.collect_set("non_striker"))
     placed = _in_an_over(deliveries)
     pieces = (
-        _with_next_wicket(distinct_balls(placed), placed.where(is_wicket()))
+        _with_next_wicket(placed.distinct(), placed.where(is_wicket()))
         .groupBy(*piece, "batter", "non_striker")
         .agg(*ball_totals("balls", "runs"))
         .groupBy(*piece)
@@ -69,20 +70,10 @@ def _with_next_wicket(balls: DataFrame, wickets: DataFrame) -> DataFrame:
     phase = F.floor(F.col("over_number") / OVERS_PER_PHASE).alias("phase")
     position = F.struct("over_number", "delivery_in_over")
     keys = (*INNINGS, "phase")
-    gaps = (
-        wickets.select(*INNINGS, phase, position.alias("next_wicket"))
-        .distinct()
-        .withColumn(
-            "previous", F.lag("next_wicket").over(Window.partitionBy(*keys).orderBy("next_wicket"))
-        )
-    )
-    in_gap = [
-        *(F.col(f"ball.{key}") == F.col(f"gap.{key}") for key in keys),
-        F.col("previous").isNull() | (position > F.col("previous")),
-        position <= F.col("next_wicket"),
-    ]
-    phased = balls.select("*", phase).alias("ball")
-    return phased.join(gaps.alias("gap"), in_gap, "left").select("ball.*", "next_wicket")
+    falls = wickets.groupBy(*INNINGS, phase).agg(F.sort_array(F.collect_set(position)).alias("falls"))
+    next_wicket = F.get(F.filter("falls", lambda fall: fall >= position), 0)
+    placed = join_lookup(balls.select("*", phase), falls, keys)
+    return placed.withColumn("next_wicket", next_wicket).drop("falls")
 
 
 def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> DataFrame:
@@ -98,7 +89,7 @@ def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> Data
     counted = _in_an_over(deliveries).where(F.col("batting_team").isNotNull())
 
     history = OrderedGroups(["batting_team"], ["match_date", *INNINGS, "over_number"])
-    overs = with_match_date(distinct_balls(counted).groupBy(*over).agg(runs), matches)
+    overs = with_match_date(counted.distinct().groupBy(*over).agg(runs), matches)
     decisive_overs = (
         history.running_sums(history.split(overs), running_total=F.col("runs"))
         .where(steps_after > steps_before)
@@ -128,7 +119,8 @@ def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> Data
 def first_innings_by_venue(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The range, mean and exact median of first-innings totals per format and venue."""
     totals = (
-        distinct_balls(deliveries.where(F.col("innings") == 1))
+        deliveries.where(F.col("innings") == 1)
+        .distinct()
         .groupBy("match_id")
         .agg(total("runs_total").alias("total"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import total
 from scorebook.functions.text import is_blank
-from scorebook.operators.balls import INNINGS, distinct_balls, with_match_date, with_match_labels
+from scorebook.operators.balls import INNINGS, with_match_date, with_match_labels
 from scorebook.operators.joins import with_group_figures
 from scorebook.operators.ordered import OrderedGroups, with_moving_mean
 from scorebook.sources.storage import checkpointed
@@ -18,7 +18,7 @@ from scorebook.sources.storage import checkpointed
 def batting_scores(deliveries: DataFrame) -> DataFrame:
     """The ``runs`` of every named ``player`` in every innings in which they faced a ball."""
     return (
-        distinct_balls(deliveries)
+        deliveries.distinct()
         .where(F.col("batter").isNotNull())
         .groupBy(*INNINGS, F.col("batter").alias("player"))
         .agg(total("runs_batter").alias("runs"))
@@ -29,7 +29,7 @@ def batting_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Innings, runs, best score, hundreds, average and strike rate per format and batter."""
     # A ball concerns its batter and whoever is out, who may be the non-striker.
     by_ball = (
-        distinct_balls(deliveries)
+        deliveries.distinct()
         .groupBy(*INNINGS, "batter", "wicket_player_out")
         .agg(F.count("*").alias("balls"), total("runs_batter").alias("runs"))
     )
@@ -65,7 +65,7 @@ def bowling_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     The best innings is the one with the most wickets and, among those, the fewest runs.
     """
     sums = [F.sum(name).alias(name) for name in ("balls", "runs", "wickets")]
-    spells = distinct_balls(deliveries).where(F.col("bowler").isNotNull())
+    spells = deliveries.distinct().where(F.col("bowler").isNotNull())
     by_match = (
         spells.groupBy(*INNINGS, F.col("bowler").alias("player"))
         .agg(*ball_totals("balls", "runs"))
@@ -110,7 +110,7 @@ def fielding_dismissals(deliveries: DataFrame) -> DataFrame:
 def matchups(deliveries: DataFrame) -> DataFrame:
     """Each batter's record against each bowler they met, beside their rate against all."""
     pairs = (
-        distinct_balls(deliveries)
+        deliveries.distinct()
         .dropna(subset=["batter", "bowler"])
         .groupBy("batter", "bowler")
         .agg(
@@ -148,7 +148,7 @@ def season_leaders(deliveries: DataFrame, matches: DataFrame, places: int) -> Da
         credit("wickets", "bowler", is_wicket().cast("int")),
     )
     by_match = (
-        distinct_balls(deliveries)
+        deliveries.distinct()
         .select("match_id", F.inline(credits))
         .where(F.col("player").isNotNull() & (F.col("total") != 0))
         .groupBy("match_id", "measure", "player")

@@ -7,54 +7,10 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import first_day
 from scorebook.operators.joins import join_lookup
-from scorebook.sources.storage import checkpointed_with
 
 INNINGS = ("match_id", "innings")
 POSITION = (*INNINGS, "over_number", "delivery_in_over")
 
-# The most innings that are broadcast, as one 8-byte hash each.
-MAX_BROADCAST_INNINGS = 4_000_000
-
-# Few overs have more balls than this. One that does is merely checked for repeats in vain.
-_SLOTS_PER_OVER = 12
-
-
-def distinct_balls(deliveries: DataFrame) -> DataFrame:
-    """The result of ``deliveries.distinct()``, without shuffling the balls that cannot repeat."""
-    unique, doubtful = split_off_doubtful(deliveries)
-    return unique.unionByName(doubtful.distinct())
-
-
-def split_off_doubtful(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the balls into those known to be alone at their position, and the rest.
-
-    Few innings use any position twice. A narrow first pass finds them, and they are broadcast to
-    filter the table. If there are too many for that, all balls count as doubtful.
-    """
-    suspects, count = checkpointed_with(_innings_with_shared_positions(deliveries), F.count("*"))
-    if count == 0:
-        return deliveries, deliveries.limit(0)
-    if count > MAX_BROADCAST_INNINGS:
-        return deliveries.limit(0), deliveries
-    is_suspect = F.xxhash64(*INNINGS) == F.col("suspect")
-    return (
-        deliveries.join(F.broadcast(suspects), is_suspect, "left_anti"),
-        deliveries.join(F.broadcast(suspects), is_suspect, "left_semi"),
-    )
-
-
-def _innings_with_shared_positions(deliveries: DataFrame) -> DataFrame:
-    """Each ball sets one bit for its position, so a repeat leaves fewer bits than balls."""
-    over = F.coalesce("over_number", F.lit(-1)).cast("long")
-    word, bit = bitmap_place(over * _SLOTS_PER_OVER + F.col("delivery_in_over"))
-    return (
-        deliveries.groupBy(F.xxhash64(*INNINGS).alias("suspect"), word)
-        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("shared"))
-        .where("shared")
-        .select("suspect")
-        .distinct()
-    )
-
 
 def bitmap_place(number: Column) -> tuple[Column, Column]:
     """The 64-bit word of a bitmap that holds ``number``, and the mask of its bit in that word."""
