@@ -1,23 +1,26 @@
 """Merge new and corrected documents into loaded tables, without a full rebuild.
 
-The first run into an ``out_dir`` copies the loaded rows there. Every run then applies the newest
-accepted document of each match, unless ``applied_issues`` shows that it, or a newer one, is in
-already. Bad documents go to ``rejected_files``. A job can be stopped at any point and run again.
+The first run into an ``out_dir`` copies the loaded rows there. Every run then parses the files
+that are not yet in ``handled_files``. It applies the newest accepted document of each match, unless
+``applied_issues`` shows that a newer one is in already. Bad documents go to ``rejected_files``. A
+job can be stopped at any point and run again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.analytics import differences
+from scorebook.concurrency import together
 from scorebook.functions.cricket import ball_totals
 from scorebook.functions.numbers import or_zero, truncated_numeral
 from scorebook.operators.balls import sum_over_pairs
 from scorebook.operators.columns import blank_to_null
 from scorebook.operators.flatten import ball_rows, match_rows
-from scorebook.operators.issues import ISSUE, unapplied_issues
+from scorebook.operators.issues import ISSUE, newest_issues, unapplied_issues
 from scorebook.operators.joins import join_lookup
-from scorebook.operators.partitioning import scan_bytes
 from scorebook.operators.repair import fill_results, routed
 from scorebook.schemas import INSTANT, LONG, TEXT, record
 from scorebook.sources.documents import (
@@ -29,15 +32,13 @@ from scorebook.sources.documents import (
 )
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
 from scorebook.sources.storage import cached, checkpointed, require_separate, scratch_folder, staged
-from scorebook.sources.tables import read_matches, read_table
+from scorebook.sources.tables import read_matches, read_table, read_warehouse, write_table
 
 APPLIED_ISSUES = record(match_id=TEXT, modified_at=INSTANT, file_id=LONG)
+HANDLED_FILES = record(file_id=LONG, source_path=TEXT, modified_at=INSTANT)
 BY_MATCH = ("match_id",)
 BY_SEASON_AND_PLAYER = ("season", "player")
 
-# Roughly how many balls of a match one row of ``match_totals`` stands for.
-BALLS_PER_BATTER = 30
-
 # Works out the changes to a target's tables from the changed match ids and their new documents.
 ChangeRule = Callable[[MergeTarget, DataFrame, DataFrame], Mapping[str, Change]]
 
@@ -59,8 +60,8 @@ def upsert_match_headers(
         number = truncated_numeral(F.col("event_match_number"))
         return {"matches": Change(ids, rows.withColumn("event_match_number", number))}
 
-    tables = {"matches": KeyedTable(given, BY_MATCH, scan_bytes(given))}
-    target = _apply_documents(spark, data_dir, out_dir, tables, changes)
+    tables = {"matches": KeyedTable(given, BY_MATCH)}
+    target = _apply_documents(spark, data_dir, out_dir, tables, changes, unused=["innings"])
     return _with_action(target.read("matches"), target, given, "updated").select(
         "format",
         "match_id",
@@ -88,7 +89,7 @@ def replace_match_deliveries(
     def changes(_: MergeTarget, ids: DataFrame, documents: DataFrame) -> dict[str, Change]:
         return {"deliveries": Change(ids, blank_to_null(ball_rows(documents)))}
 
-    tables = {"deliveries": KeyedTable(given, BY_MATCH, scan_bytes(given))}
+    tables = {"deliveries": KeyedTable(given, BY_MATCH)}
     target = _apply_documents(spark, data_dir, out_dir, tables, changes)
     totals = target.read("deliveries").groupBy("match_id").agg(*ball_totals())
     return _with_action(totals, target, given, "replaced").select(
@@ -121,40 +122,84 @@ def refresh_season_totals(
         }
 
     tables = {
-        "match_totals": KeyedTable(given, BY_MATCH, scan_bytes(deliveries) // BALLS_PER_BATTER),
+        "match_totals": KeyedTable(given, BY_MATCH),
         "season_totals": KeyedTable(_season_totals(given), BY_SEASON_AND_PLAYER),
     }
     with cached(given):
         return _apply_documents(spark, data_dir, out_dir, tables, changes).read("season_totals")
 
 
+def preview_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show how each match's newest document differs from what is loaded, and merge nothing.
+
+    Writes ``changed_fields`` with old and new header values, and ``changed_balls`` with the old
+    and new balls of every position that is added, removed or altered.
+
+    Returns one row per match with its changed fields, counts of positions, and runs.
+    """
+    out_dir = out_dir or scratch_folder(spark, "preview")
+    documents = staged(accepted(parse_for_reuse(read_match_files(spark, data_dir))), "documents")
+    issues = staged(newest_issues(documents.select(*ISSUE)), "issues")
+    newest = documents.join(issues, list(ISSUE), "left_semi")
+    deliveries, matches = (
+        table.join(issues, "match_id", "left_semi") for table in read_warehouse(spark, data_dir)
+    )
+    fields = differences.changed_fields(matches, blank_to_null(match_rows(newest)))
+    counted = differences.counted_balls(deliveries, blank_to_null(ball_rows(newest)))
+    fields, counted = together(
+        spark,
+        partial(write_table, fields, out_dir, "changed_fields"),
+        partial(staged, counted, "balls"),
+    )
+    balls = write_table(differences.changed_balls(counted), out_dir, "changed_balls")
+    return differences.change_summary(issues, matches, fields, counted, balls)
+
+
 def _apply_documents(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
     tables: Mapping[str, KeyedTable],
     changes: ChangeRule,
+    unused: Sequence[str] = (),
 ) -> MergeTarget:
     bookkeeping = {
         "applied_issues": empty_table(spark, APPLIED_ISSUES, BY_MATCH),
+        "handled_files": empty_table(spark, HANDLED_FILES, HANDLED_FILES.names),
         "rejected_files": empty_table(spark, REJECTED_FILES, ["file_id", "source_path"]),
     }
     out_dir = out_dir or scratch_folder(spark, "merge")
     require_separate(spark, data_dir, out_dir)
     target = MergeTarget(spark, out_dir, {**tables, **bookkeeping})
-    with cached(parse_for_reuse(read_match_files(spark, data_dir))) as documents:
-        good, bad = accepted(documents), checkpointed(rejected(documents))
-        issues = staged(unapplied_issues(good, target.read("applied_issues")), "issues")
-        target.merge(
-            {
-                **changes(target, issues, good.join(issues, list(ISSUE), "left_semi")),
-                "applied_issues": Change(issues, issues),
-                "rejected_files": Change(bad, bad),
-            }
-        )
+
+    files = _not_yet_handled(read_match_files(spark, data_dir), target.read("handled_files"))
+    documents = staged(parse_for_reuse(files).drop(*unused), "documents")
+    good, bad = accepted(documents), rejected(documents)
+    issues = staged(unapplied_issues(good, target.read("applied_issues")), "issues")
+    target.merge(
+        {
+            **changes(target, issues, good.join(issues, list(ISSUE), "left_semi")),
+            "applied_issues": Change(issues, issues),
+            "handled_files": Change(documents, documents),
+            "rejected_files": Change(bad, bad),
+        }
+    )
     return target
 
 
+def _not_yet_handled(files: DataFrame, handled: DataFrame) -> DataFrame:
+    """The files that no earlier run has parsed. They are picked out without reading content."""
+    if handled.isEmpty():
+        return files
+    keys = HANDLED_FILES.names
+    new = staged(files.select(*keys).join(handled, keys, "left_anti"), "new-files")
+    # Ids mostly rise with arrival, so the scan can skip whole row groups of old files.
+    first_new = new.agg(F.min("file_id")).first()[0]
+    return files.where(F.col("file_id") >= first_new).join(new, keys, "left_semi")
+
+
 def _with_action(rows: DataFrame, target: MergeTarget, given: DataFrame, changed: str) -> DataFrame:
     """Add how each row's match compares with the tables that the target started from."""
     known = given.select("match_id", F.lit(changed).alias("action")).distinct()

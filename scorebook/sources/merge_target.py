@@ -1,41 +1,45 @@
 """Plain Parquet tables in which rows are replaced by key, safely across a crash.
 
-Each table is partitioned by a hash ``bucket`` of its key, and a merge rewrites only the buckets
-that hold a changed key. Overwriting partitions is not atomic, so their new contents are first
-written to a staging folder and noted as pending. A run that finds a pending note repeats the
-overwrite from there, which also makes a merge into several tables all or nothing.
+A table is a set of ``segment`` folders, each the output of one task, and all rows of a key lie in
+one of them. A merge rewrites only the segments that hold a changed key, and new keys get new
+segments, so what it writes follows the size of the change and not that of the table.
+
+The new segments are first written to a staging folder and noted as pending. A run that finds a
+pending note publishes them again, which also makes a merge into several tables all or nothing.
 
 A target takes one writer at a time.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from scorebook.concurrency import for_each
 from scorebook.operators.joins import join_lookup
 from scorebook.schemas import INT
-from scorebook.sources.storage import numbered_folders, read_note, write_note, write_parquet
+from scorebook.sources.storage import (
+    move_data_files,
+    numbered_folders,
+    read_note,
+    write_note,
+    write_parquet,
+)
 from scorebook.sources.tables import no_rows, table_path
 
-BUCKET = "bucket"
-BUCKET_BYTES = 1 << 30
+SEGMENT = "segment"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a merge target: the rows it starts with, and the key it is changed by.
-
-    ``expected_bytes`` sets the number of buckets, which is at least the number of cores.
-    """
+    """A table of a merge target: the rows it starts with, and the key it is changed by."""
 
     initial_rows: DataFrame
     keys: Sequence[str]
-    expected_bytes: int = 0
 
 
 class Change(NamedTuple):
@@ -53,82 +57,97 @@ class MergeTarget:
         self._folder = folder
         self._tables = tables
         self._pending_note = f"{folder}/_pending.json"
-        layout_note = f"{folder}/_buckets.json"
-        self._buckets = read_note(spark, layout_note)
-        if not self._buckets:
-            cores = spark.sparkContext.defaultParallelism
-            for name, table in tables.items():
-                self._buckets[name] = max(cores, table.expected_bytes // BUCKET_BYTES)
+        layout_note = f"{folder}/_tables.json"
+        created = read_note(spark, layout_note)
+        if not created:
             for_each(spark, tables, self._create)
-            write_note(spark, layout_note, self._buckets)
-        elif self._buckets.keys() != tables.keys():
-            raise ValueError(f"{folder} holds other tables: {sorted(self._buckets)}")
+            write_note(spark, layout_note, {name: table.keys for name, table in tables.items()})
+        elif created.keys() != tables.keys():
+            raise ValueError(f"{folder} holds other tables: {sorted(created)}")
         self._publish(read_note(spark, self._pending_note))
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Read it again after a merge."""
-        return self._scan(name, table_path(self._folder, name)).drop(BUCKET)
+        return self._scan(name, self._path(name)).drop(SEGMENT)
 
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of the keys. Only their buckets are read."""
-        stored = self._in_buckets(name, self._buckets_of(name, keys))
+        """The current rows that have one of the keys. Of other segments, only keys are read."""
+        stored = self._in_segments(name, self._segments_of(name, keys))
         return self._join_keys(name, stored, keys, "left_semi")
 
     def merge(self, changes: Mapping[str, Change]) -> None:
         """Apply all the changes, or after a crash either all or none of them."""
-        touched = for_each(self._spark, changes, lambda name: self._stage(name, changes[name]))
-        pending = {name: buckets for name, buckets in zip(changes, touched) if buckets}
+        replaced = for_each(self._spark, changes, lambda name: self._stage(name, changes[name]))
+        pending = dict(zip(changes, replaced))
         write_note(self._spark, self._pending_note, pending)
         self._publish(pending)
 
     def _create(self, name: str) -> None:
-        self._write(name, self._tables[name].initial_rows, table_path(self._folder, name))
+        if numbered_folders(self._spark, self._path(name), "bucket"):
+            raise ValueError(f"{self._path(name)} is kept in hash buckets; use a new folder")
+        self._write(name, self._tables[name].initial_rows, self._path(name), [], first_new=0)
 
     def _stage(self, name: str, change: Change) -> list[int]:
-        touched = self._buckets_of(name, change.keys)
+        touched, rows = self._segments_of(name, change.keys), change.rows
         if touched:
-            kept = self._join_keys(name, self._in_buckets(name, touched), change.keys, "left_anti")
-            merged = kept.unionByName(change.rows.select(*kept.columns))
-            self._write(name, merged, self._staging(name))
+            kept = self._join_keys(name, self._in_segments(name, touched), change.keys, "left_anti")
+            rows = kept.unionByName(rows.select(*kept.columns))
+        last = max(numbered_folders(self._spark, self._path(name), SEGMENT), default=-1)
+        self._write(name, rows, self._staging(name), touched, last + 1)
         return touched
 
     def _publish(self, pending: Mapping[str, list[int]]) -> None:
-        def overwrite_buckets(name: str) -> None:
-            path, staging = table_path(self._folder, name), self._staging(name)
-            rows = self._scan(name, staging)
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(path, "overwrite", BUCKET)
-            # A dynamic overwrite passes over a bucket that has lost its last row.
-            for bucket in set(pending[name]) - set(numbered_folders(self._spark, staging, BUCKET)):
-                rows.drop(BUCKET).limit(0).write.parquet(f"{path}/{BUCKET}={bucket}", "overwrite")
-
         if pending:
-            for_each(self._spark, pending, overwrite_buckets)
+            for_each(self._spark, pending, lambda name: self._publish_table(name, pending[name]))
             write_note(self._spark, self._pending_note, {})
 
-    def _bucket(self, name: str) -> Column:
-        return F.pmod(F.xxhash64(*self._tables[name].keys), self._buckets[name]).cast("int")
-
-    def _buckets_of(self, name: str, keys: DataFrame) -> list[int]:
-        """At most one number per bucket is collected, however many keys there are."""
-        return sorted(keys.agg(F.collect_set(self._bucket(name))).first()[0])
-
-    def _in_buckets(self, name: str, buckets: list[int]) -> DataFrame:
-        stored = self._scan(name, table_path(self._folder, name))
-        return stored.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def _publish_table(self, name: str, replaced: list[int]) -> None:
+        """Move new segments into the table, and have Spark overwrite the replaced ones."""
+        path, staging = self._path(name), self._staging(name)
+        ready = set(numbered_folders(self._spark, staging, SEGMENT))
+        for number in ready.difference(replaced):
+            folder = f"{SEGMENT}={number}"
+            move_data_files(self._spark, f"{staging}/{folder}", f"{path}/{folder}")
+        if ready.intersection(replaced):
+            writer = self._scan(name, staging).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(path, "overwrite", SEGMENT)
+        # A dynamic overwrite passes over a segment that has lost its last row.
+        nothing = self._tables[name].initial_rows.limit(0)
+        for number in set(replaced) - ready:
+            nothing.write.parquet(f"{path}/{SEGMENT}={number}", "overwrite")
+
+    def _segments_of(self, name: str, keys: DataFrame) -> list[int]:
+        """At most one number per segment is collected, however many keys there are."""
+        if not numbered_folders(self._spark, self._path(name), SEGMENT):
+            return []
+        places = self._scan(name, self._path(name)).select(*self._tables[name].keys, SEGMENT)
+        holding = self._join_keys(name, places.distinct(), keys, "left_semi")
+        return sorted(holding.agg(F.collect_set(SEGMENT)).first()[0])
+
+    def _in_segments(self, name: str, segments: list[int]) -> DataFrame:
+        return self._scan(name, self._path(name)).where(F.col(SEGMENT).isin(segments)).drop(SEGMENT)
 
     def _join_keys(self, name: str, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         columns = self._tables[name].keys
         return join_lookup(rows, keys.select(*columns), columns, how)
 
     def _scan(self, name: str, path: str) -> DataFrame:
-        schema = StructType([*self._tables[name].initial_rows.schema, StructField(BUCKET, INT)])
+        schema = StructType([*self._tables[name].initial_rows.schema, StructField(SEGMENT, INT)])
         return self._spark.read.schema(schema).parquet(path)
 
-    def _write(self, name: str, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives each bucket few files, yet shares a hot bucket among several tasks.
-        bucketed = rows.withColumn(BUCKET, self._bucket(name)).hint("rebalance", BUCKET)
-        write_parquet(bucketed, path, [BUCKET])
+    def _write(
+        self, name: str, rows: DataFrame, path: str, reused: list[int], first_new: int
+    ) -> None:
+        """Write a segment per task, under the ``reused`` numbers first and then under new ones."""
+        table, task = self._tables[name], F.spark_partition_id()
+        numbers = F.from_json(F.lit(json.dumps(reused)), "array<int>")
+        segment = F.coalesce(F.get(numbers, task), task + first_new - len(reused))
+        # Rebalancing makes segments of even size, and spreads only a hot key over several.
+        balanced = rows.select(*table.initial_rows.columns).hint("rebalance", *table.keys)
+        write_parquet(balanced.withColumn(SEGMENT, segment), path, [SEGMENT])
+
+    def _path(self, name: str) -> str:
+        return table_path(self._folder, name)
 
     def _staging(self, name: str) -> str:
         return f"{self._folder}/staging/{name}"

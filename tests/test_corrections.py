@@ -25,16 +25,33 @@ def open_target(spark, folder, *names):
     return MergeTarget(spark, folder, dict.fromkeys(names, initial))
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_merge_rewrites_only_the_segments_it_touches(spark, tmp_path):
     target = open_target(spark, str(tmp_path), "t")
     before = set(tmp_path.glob("t.parquet/*/*.parquet"))
     changed = numbers(spark, [None, 1], "new").where("key IS NULL")
     target.merge({"t": Change(changed, changed)})
-    assert len(before - set(tmp_path.glob("t.parquet/*/*.parquet"))) == 1
+    assert len(before - set(tmp_path.glob("t.parquet/*/*.parquet"))) == 1 < len(before)
     assert dict(tuples(target.read("t"))) == {None: "new", **dict.fromkeys(range(1, 30), "old")}
 
 
-def test_a_merge_can_empty_buckets(spark, out_dir):
+def test_batches_of_new_keys_write_no_more_as_the_table_grows(spark, tmp_path):
+    def table_files():
+        return {path: path.stat().st_size for path in tmp_path.glob("t.parquet/*/*.parquet")}
+
+    target, written = open_target(spark, str(tmp_path), "t"), []
+    for batch in range(1, 11):
+        before = table_files()
+        new = spark.range(1000 * batch, 1000 * (batch + 1)).selectExpr("int(id) AS key", "'new' AS value")
+        target.merge({"t": Change(new, new)})
+        assert before.items() < table_files().items()
+        written.append(sum(table_files().values()) - sum(before.values()))
+    assert max(written) < 1.1 * min(written)
+    assert target.read("t").count() == 30 + 10_000
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_merge_can_empty_segments(spark, out_dir):
     target = open_target(spark, out_dir, "t")
     target.merge({"t": Change(numbers(spark, [None, *range(30)], ""), numbers(spark, [7], "new"))})
     assert tuples(target.read("t")) == [(7, "new")]
@@ -47,7 +64,7 @@ def test_a_merge_that_stops_while_overwriting_is_completed(spark, out_dir, monke
     with pytest.raises(Stopped):
         target.merge(dict.fromkeys("ab", Change(changed, changed)))
     # The worst moment: a table's old files are gone and its new ones are not there yet.
-    changed.limit(0).write.parquet(f"{out_dir}/a.parquet/bucket=0", "overwrite")
+    changed.limit(0).write.parquet(f"{out_dir}/a.parquet/segment=0", "overwrite")
 
     reopened = open_target(spark, out_dir, "a", "b")
     for name in "ab":
@@ -100,7 +117,7 @@ LATER_FILES = [
         ),
         (
             corrections.refresh_season_totals,
-            (merge_target, "numbered_folders", 1),
+            (merge_target, "move_data_files", 1),
             ("season", "player", "balls", "total_runs"),
             [("2020", "Ann", 4, 12)],
         ),
@@ -118,3 +135,16 @@ def test_changes_apply_once_across_stops_and_runs(
     merged = job(spark, tables(**LOADED, match_files=LATER_FILES), out_dir)
     assert sorted(tuples(merged, *columns)) == expected
     assert tuples(stored_rows(out_dir, "rejected_files"), "source_path") == [("2.json",)]
+
+
+def test_handled_documents_are_not_parsed_again(spark, tables, out_dir, monkeypatch):
+    parse, parsed = corrections.parse_for_reuse, []
+
+    def noting(files):
+        parsed.append(sorted(file_id for (file_id,) in tuples(files, "file_id")))
+        return parse(files)
+
+    monkeypatch.setattr(corrections, "parse_for_reuse", noting)
+    for files in (FIRST_FILES, FIRST_FILES + LATER_FILES, FIRST_FILES + LATER_FILES):
+        corrections.upsert_match_headers(spark, tables(**LOADED, match_files=files), out_dir)
+    assert parsed == [[1, 2, 3], [4, 5], []]
