@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.catalog import JOBS
-from scorebook.plans.load import load_csv_tables, publish_to_database
+from scorebook.plans.load import load_csv_tables, load_csv_to_database, publish_to_database
 from scorebook.plans.reports import run_all_reports
 from scorebook.plans.stages import run_all_stages
 from scorebook.session import build_session
@@ -20,7 +20,13 @@ from scorebook.sources.csv_files import csv_path, write_csv
 from scorebook.sources.tables import write_table
 
 # These carry on after a failed step, and give that step's row a null ``row_count``.
-_JOBS_WITH_STEPS = (load_csv_tables, publish_to_database, run_all_reports, run_all_stages)
+_JOBS_WITH_STEPS = (
+    load_csv_tables,
+    load_csv_to_database,
+    publish_to_database,
+    run_all_reports,
+    run_all_stages,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -1,13 +1,14 @@
-"""The scheduled run: acquire, transform, load and report, one after the other."""
+"""The scheduled run: acquire, transform, load, report and publish, one after the other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.statistics import count_by
 from scorebook.plans.acquire import acquire_archives
-from scorebook.plans.load import load_csv_tables
+from scorebook.plans.load import load_csv_tables, publish_to_database
 from scorebook.plans.reports import run_all_reports
 from scorebook.plans.transform import transform_match_files
+from scorebook.sources.database import has_configured_database
 from scorebook.sources.storage import scratch_folder
 from scorebook.sources.tables import stack, write_table
 
@@ -17,10 +18,10 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The stages hand over through the folders ``acquired``, ``csv``, ``warehouse`` and ``reports``
     in ``out_dir``. A further run unpacks only what is newly due, and builds the tables again from
-    everything acquired so far.
+    everything acquired so far. If the settings name a database, the tables are published there.
 
     Returns ``stage_log``: the archives per status, the matches per format, and the rows per
-    loaded table and per report. A null count marks a step that failed.
+    loaded or published table and per report. A null count marks a step that failed.
     """
     out_dir = out_dir or scratch_folder(spark, "stages")
     acquired, csv, warehouse = (f"{out_dir}/{name}" for name in ("acquired", "csv", "warehouse"))
@@ -36,6 +37,8 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "load": tables.select("table_name", "row_count"),
         "report": reports.select("report", "row_count"),
     }
+    if has_configured_database(spark):
+        counts["publish"] = publish_to_database(spark, warehouse).select("table_name", "row_count")
     log = stack(
         rows.select(F.lit(stage), "*").toDF("stage", "item", "row_count")
         for stage, rows in counts.items()

@@ -20,12 +20,21 @@ INSERT_BATCH_ROWS = 50_000
 DEFAULT_CONNECTIONS = 16
 LOAD_ATTEMPTS = 3
 
+# No one column has many even values, so parallel reads are split by a mix of several.
+_BALL_NUMBERS = ("delivery_in_over", "over_number", "innings")
+_MATCH_NUMBERS = ("match_type_number", "event_match_number", "outcome_by")
+
 
 def is_database(location: str) -> bool:
     """Whether a location names a database rather than a folder."""
     return str(location).startswith("jdbc:")
 
 
+def has_configured_database(spark: SparkSession) -> bool:
+    """Whether the session's settings name a database."""
+    return spark.conf.get(f"{SETTINGS_PREFIX}url", None) is not None
+
+
 class IncompleteLoad(RuntimeError):
     """A database table does not hold as many rows as were sent to it."""
 
@@ -106,6 +115,10 @@ class Database:
         if self.connections == 1:
             return None
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        column = "over_number" if name == "deliveries" else "event_match_number"
-        share = f"ABS(MOD(COALESCE({quote}{column}{quote}, 0), {self.connections}))"
+        columns = _BALL_NUMBERS if name == "deliveries" else _MATCH_NUMBERS
+        mixed = " + ".join(
+            f"MOD(COALESCE({quote}{column}{quote}, 0), 9973) * {weight}"
+            for column, weight in zip(columns, (1, 7, 331))
+        )
+        share = f"ABS(MOD({mixed}, {self.connections}))"
         return [f"{share} = {number}" for number in range(self.connections)]

@@ -1,4 +1,6 @@
 from scorebook.plans.stages import run_all_stages
+from scorebook.schemas import WAREHOUSE_TABLES
+from scorebook.sources.database import Database
 from tests.support import document, download, page, stored_rows, tuples
 
 
@@ -24,3 +26,15 @@ def test_each_run_adds_the_newly_due_archives_to_the_reports(spark, tables, out_
     log, leaders = run()
     assert leaders == [("Ann", 9), ('O"Dea, Jr', 1)]
     assert (log["acquire", "unpacked"], log["load", "deliveries"]) == (2, 5)
+
+
+def test_a_run_publishes_where_a_database_is_configured(spark, tables, tmp_path, configure):
+    database = Database.embedded(str(tmp_path / "database"))
+    configure({"spark.scorebook.jdbc.url": database.url, "spark.scorebook.jdbc.connections": "1"})
+    folder = tables(
+        index_pages=[page(1, "<a href=a.zip>JSON</a>")],
+        wanted_archives=[{"file_name": "a.zip"}],
+        match_archives=[download(1, "a.zip", {"1.json": document(4, 2)})],
+    )
+    assert ("publish", "deliveries", 2) in tuples(run_all_stages(spark, folder))
+    assert [database.count(spark, name) for name in WAREHOUSE_TABLES] == [0, 1, 0, 2]
