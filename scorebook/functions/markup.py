@@ -63,10 +63,10 @@ def _unescape_attribute(value: str) -> str:
 
 
 def _decoded(text: Column, unescape: Callable[[str], str]) -> Column:
-    """Spark has no table of HTML entities, so they are decoded in Python."""
+    """Spark has no table of HTML entities, so the few texts that may hold one go to Python."""
 
     @F.pandas_udf(TEXT)
     def decode_entities(texts: pd.Series) -> pd.Series:
         return texts.map(unescape, na_action="ignore")
 
-    return decode_entities(text)
+    return F.coalesce(decode_entities(F.when(text.contains("&"), text)), text)

@@ -1,6 +1,6 @@
 """Turn accepted match documents into flat match and ball rows. Nothing here shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import fielder_names, last_wicket, outcome_margin
@@ -49,6 +49,12 @@ def ball_rows(documents: DataFrame) -> DataFrame:
     )
 
 
+def ball_count() -> Column:
+    """The number of rows that :func:`ball_rows` makes of a document."""
+    overs = F.flatten(F.array_compact(or_empty(F.col("innings.overs"))))
+    return F.size(F.flatten(F.array_compact(overs["deliveries"]))).cast("long")
+
+
 def wicket_rows(documents: DataFrame) -> DataFrame:
     """One row per wicket. ``is_last`` marks the one per ball that the deliveries table keeps."""
     wickets = _balls(documents).select("*", F.posexplode("ball.wickets").alias("index", "wicket"))

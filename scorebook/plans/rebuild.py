@@ -14,7 +14,7 @@ from scorebook.operators.repair import repair
 from scorebook.plans.acquire import store_unpacked
 from scorebook.sources.archives import read_archives, without_superseded
 from scorebook.sources.documents import accepted, parse_for_reuse, read_members, rejected
-from scorebook.sources.storage import cached, checkpointed, read_note, scratch_folder, write_note
+from scorebook.sources.storage import checkpointed, read_note, scratch_folder, staged, write_note
 from scorebook.sources.tables import read_table, read_warehouse, write_matches, write_table
 
 log = logging.getLogger(__name__)
@@ -66,15 +66,15 @@ def _unpack(archives: DataFrame, out_dir: str) -> None:
 
 
 def _flatten(spark: SparkSession, out_dir: str) -> None:
-    with cached(parse_for_reuse(read_members(spark, out_dir))) as documents:
-        write_table(rejected(documents), out_dir, "rejected_files")
-        raw_matches = match_rows(accepted(documents)).drop("file_id")
-        balls = blank_to_null(ball_rows(accepted(documents))).drop("file_id")
-        together(
-            spark,
-            partial(write_table, raw_matches, out_dir, "raw_matches"),
-            partial(write_table, balls, out_dir, "deliveries"),
-        )
+    documents = staged(parse_for_reuse(read_members(spark, out_dir)), "documents")
+    raw_matches = match_rows(accepted(documents)).drop("file_id")
+    balls = blank_to_null(ball_rows(accepted(documents))).drop("file_id")
+    together(
+        spark,
+        partial(write_table, raw_matches, out_dir, "raw_matches"),
+        partial(write_table, balls, out_dir, "deliveries"),
+        partial(write_table, rejected(documents), out_dir, "rejected_files"),
+    )
 
 
 def _repair(spark: SparkSession, out_dir: str) -> None:

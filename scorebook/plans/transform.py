@@ -6,26 +6,63 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.analytics.summaries import with_ball_totals
 from scorebook.concurrency import for_each, together
 from scorebook.operators.columns import blank_to_null
-from scorebook.operators.flatten import ball_rows, match_rows, wicket_rows, with_officials_listed
+from scorebook.operators.flatten import (
+    ball_count,
+    ball_rows,
+    match_rows,
+    wicket_rows,
+    with_officials_listed,
+)
 from scorebook.operators.issues import versions
 from scorebook.operators.repair import repair
-from scorebook.schemas import FORMATS, MATCH_TABLES
+from scorebook.schemas import FORMATS, MATCH_TABLES, TABLES
 from scorebook.sources.csv_files import csv_path, write_csv
 from scorebook.sources.documents import (
     accepted,
     parse_documents,
     parse_for_reuse,
+    read_folder,
     read_match_files,
     rejected,
 )
-from scorebook.sources.storage import cached, checkpointed, scratch_folder
+from scorebook.sources.storage import checkpointed, scratch_folder, staged
 from scorebook.sources.tables import of_format, write_table
 
 
+def ingest_match_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Gather the ``*.json`` files of a folder tree into a ``match_files`` table.
+
+    Bad documents, empty ones included, go to ``rejected_files`` instead.
+
+    Returns every file with its size, digest, status and number of balls.
+    """
+    out_dir = out_dir or scratch_folder(spark, "ingest")
+    balls = F.when(F.col("status") == "accepted", ball_count()).otherwise(0)
+    documents = parse_documents(read_folder(spark, data_dir)).withColumn("deliveries", balls)
+    files = staged(documents.drop("info", "innings"), "documents")
+    good = accepted(files).select(*TABLES["match_files"].names)
+    together(
+        spark,
+        partial(write_table, good, out_dir, "match_files"),
+        partial(write_table, rejected(files), out_dir, "rejected_files"),
+    )
+    return files.select(
+        F.col("source_path").alias("path"),
+        "match_id",
+        F.length("content").cast("long").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        "status",
+        "deliveries",
+    )
+
+
 def validate_match_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -69,14 +106,14 @@ def transform_match_files(
     Returns each written match with the totals of its file's balls.
     """
     out_dir = out_dir or scratch_folder(spark, "transform")
-    with cached(parse_for_reuse(read_match_files(spark, data_dir))) as documents:
-        write_table(rejected(documents), out_dir, "rejected_files")
-        balls = blank_to_null(ball_rows(accepted(documents)))
-        matches, _ = together(
-            spark,
-            partial(_write_matches, match_rows(accepted(documents)), balls, out_dir, keep_unkeyed),
-            partial(write_csv, balls.drop("file_id"), csv_path(out_dir, "deliveries")),
-        )
+    documents = staged(parse_for_reuse(read_match_files(spark, data_dir)), "documents")
+    balls = blank_to_null(ball_rows(accepted(documents)))
+    matches, *_ = together(
+        spark,
+        partial(_write_matches, match_rows(accepted(documents)), balls, out_dir, keep_unkeyed),
+        partial(write_csv, balls.drop("file_id"), csv_path(out_dir, "deliveries")),
+        partial(write_table, rejected(documents), out_dir, "rejected_files"),
+    )
     return matches.select(
         "file_id",
         "format",
