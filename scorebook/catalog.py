@@ -28,6 +28,7 @@ JOBS = {
         acquire.pending_downloads,
         acquire.expand_archives,
         acquire.acquire_archives,
+        transform.ingest_match_folder,
         transform.validate_match_files,
         transform.flatten_matches,
         transform.flatten_deliveries,
@@ -47,6 +48,8 @@ JOBS = {
         load.scan_match_csv,
         load.export_csv_tables,
         load.publish_to_database,
+        load.load_csv_to_database,
+        corrections.preview_corrections,
         corrections.upsert_match_headers,
         corrections.replace_match_deliveries,
         corrections.refresh_season_totals,
@@ -77,6 +80,7 @@ JOBS = {
         dashboard.union_formats,
         dashboard.format_deliveries,
         dashboard.dashboard_cube,
+        dashboard.match_scorecards,
         records.batting_careers,
         records.bowling_careers,
         records.fielding_dismissals,
@@ -93,6 +97,7 @@ JOBS = {
         records.team_win_streaks,
         audits.missing_field_profile,
         audits.reconcile_matches_deliveries,
+        audits.verify_match_results,
         audits.quarantine_deliveries,
         estimates.approx_distinct_players,
         estimates.approx_innings_quantiles,

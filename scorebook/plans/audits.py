@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.analytics.quality import field_gaps, reconcile, with_faults
+from scorebook.analytics.scorecards import verified_results
 from scorebook.concurrency import together
 from scorebook.operators.balls import POSITION
 from scorebook.schemas import DELIVERIES
@@ -23,6 +24,11 @@ def reconcile_matches_deliveries(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile(*read_warehouse(spark, data_dir))
 
 
+def verify_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every recorded winner and margin against the match's balls."""
+    return verified_results(*read_warehouse(spark, data_dir))
+
+
 def quarantine_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.analytics.scorecards import scorecards
 from scorebook.analytics.summaries import filter_cube, labelled_balls
 from scorebook.operators.partitioning import spread_balls
 from scorebook.sources.storage import scratch_folder
-from scorebook.sources.tables import read_matches, read_warehouse, write_table
+from scorebook.sources.tables import read_matches, read_table, read_warehouse, write_table
 
 
 def union_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,3 +39,9 @@ def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write ``dashboard_cube``: totals for every choice of format, season, gender and team type."""
     out_dir = out_dir or scratch_folder(spark, "dashboard")
     return write_table(filter_cube(*read_warehouse(spark, data_dir)), out_dir, "dashboard_cube")
+
+
+def match_scorecards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``scorecards``: every innings' batters and bowlers in order, with their figures."""
+    out_dir = out_dir or scratch_folder(spark, "dashboard")
+    return write_table(scorecards(read_table(spark, data_dir, "deliveries")), out_dir, "scorecards")

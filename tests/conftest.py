@@ -14,7 +14,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            # The inputs are too small to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             # Any join that would become a cartesian product fails its test.
@@ -51,14 +52,20 @@ def like_a_cluster(configure):
     configure(LIKE_A_CLUSTER)
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
