@@ -6,6 +6,7 @@ best element is the article's container, and siblings that resemble it are kept
 """
 
 import re
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +37,11 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "figcaption", "caption", "address"}
 _PARTS_OF_PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "ul"}
 _STATE_NAME = re.compile(r"(?:^|\s)(?:has|with|without|no|tag|category)[-_]\S*|[-_]with[-_]\S*")
+_FRAME_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -129,26 +135,41 @@ def _is_frame(element: Element) -> bool:
 def _remove_frame(root: Element) -> None:
     """Empty the frame's elements, except those that wrap the page or an article's headline."""
     elements = root.subtree()
-    in_article, wrappers = set(), set()
+    headings = [element for element in elements if element.tag in HEADINGS]
+    in_article, titled = set(), set(headings)
     for element in elements:
         if _is_article(element) or element.parent in in_article:
             in_article.add(element)
-    headlines = (element for element in elements if element.tag == "h1" and element in in_article)
-    mains = (element for element in elements if element.tag == "main")
-    for inner in (next(headlines, None), next(mains, None)):
-        wrappers.update(inner.lineage() if inner else ())
-
-    titled = {element for element in elements if element.tag in HEADINGS}
     for element in reversed(elements):
         if element in titled:
             titled.add(element.parent)
+
+    wrappers = _wrappers(elements, in_article)
     for element in filter(_is_frame, elements):
-        is_header = element.tag == "header" or "header" in _name_words(element)
-        if is_header and element.parent in in_article:
-            if element.tag not in HEADINGS:
+        names = _name_words(element)
+        is_header = element.tag == "header" or "header" in names
+        if is_header and (element in in_article or (names | _name_words(element.parent)) & ARTICLE_WORDS):
+            if element.tag not in HEADINGS and not _is_article(element):
                 element.children = [child for child in element.children if child in titled]
         elif element not in wrappers:
             element.children = []
+    for heading in headings:
+        if _FRAME_HEADING.fullmatch(heading.text().strip()) and heading in heading.parent.children:
+            del heading.parent.children[heading.parent.children.index(heading) :]
+
+
+def _wrappers(elements: list[Element], in_article: set[Element]) -> set[Element]:
+    """The elements around ``main``, and those around a headline with the bulk of the page."""
+    main = next((element for element in elements if element.tag == "main"), None)
+    wrappers = set(main.lineage() if main else ())
+    headlines = [element for element in elements if element.tag == "h1"]
+    if headline := next((element for element in headlines if element in in_article), None):
+        return wrappers.union(headline.lineage())
+    for around in islice(filter(_is_frame, headlines[0].lineage()), 8) if headlines else ():
+        paragraphs = sum(element.tag == "p" for element in around.subtree())
+        if paragraphs and 2 * len(around.text()) > len(elements[0].text()):
+            return wrappers.union(around.lineage())
+    return wrappers
 
 
 def _container(scores: _Scores) -> Element:
@@ -174,17 +195,19 @@ def _with_siblings(container: Element, scores: _Scores) -> list[Element]:
         return [container]
 
     def continues(sibling: Element) -> bool:
-        if sibling.tag in HEADINGS:
-            return not has_headline
-        if scores.link_density(sibling) > 0.25:
+        if scores.link_density(sibling) > 0.25 and sibling.tag not in HEADINGS:
             return False
-        if sibling.tag in _PARTS_OF_PROSE:
-            return container.parent.parent is not None or scores.chars[sibling] > 80
         style = sibling.attributes.get("class")
         is_twin = (sibling.tag, style) == (container.tag, container.attributes.get("class"))
         if is_twin and (style or sibling.tag == "section"):
             return True
-        return scores.score(sibling) >= max(bar, 5)
+        if sibling.tag in _PARTS_OF_PROSE:
+            is_nested = container.parent.parent is not None or sibling.tag in HEADINGS
+            return scores.chars[sibling] > 80 or (is_nested and not has_headline)
+        if has_headline:
+            return False
+        is_title = any(element.tag == "h1" for element in sibling.subtree())
+        return is_title or scores.score(sibling) >= max(bar, 5)
 
     siblings = (child for child in container.parent.children if type(child) is not str)
     return [sibling for sibling in siblings if sibling is container or continues(sibling)]

@@ -53,6 +53,11 @@ class Element:
             pending += [child for child in reversed(element.children) if type(child) is not str]
         return found
 
+    def text(self) -> str:
+        """All text in this element, its own first."""
+        parts = (child for element in self.subtree() for child in element.children)
+        return "".join(part for part in parts if type(part) is str)
+
     def lineage(self) -> Iterator["Element"]:
         """This element and all above it, innermost first."""
         element = self

@@ -17,32 +17,70 @@ OTHER = prose(9, 400)
 LINKS = "".join(f'<a href="/{n}">Link, number {n}</a> ' for n in range(60))
 
 
-@pytest.mark.parametrize(
-    ("page", "expected"),
-    [
-        (f"<nav>{OTHER}</nav><article><h1>T</h1><p>{A}<p>Hi.</article><footer>{OTHER}", f"T {A} Hi."),
-        (f"<div><div>{LINKS}</div><div><p>{A}</p><p>{B}</p></div><div>Buy now</div></div>", f"{A} {B}"),
-        (f'<div id="post"><p>{A}</p></div><div id="userComments"><article><p>{OTHER}</article></div>', A),
-        (f'<div><div class=c><p>{A}<p>{B}</div><div class=ad>x</div><div class=c><p>End.</div></div>', f"{A} {B} End."),
-        (f"<div><h1>T</h1><p>Lead.</p><div><p>{A}<p>{B}</div><div>Tiny box</div></div>", f"T Lead. {A} {B}"),
-        (f"<article><header><h1>T</h1><nav>x</nav></header><section><p>{A}</section><section>z</section>", f"T {A} z"),
-        (f"<article><p>{A}<aside>x</aside><ul><li>one<li>two</ul><div>{LINKS}</div><form>y</form><p>{B}", f"{A} one two {B}"),
-        (f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<td>Small print</table>", f"{A} {B}"),
-        (f'<form><div class="sidebar-layout"><main><p>{A}</p></main></div></form>', A),
-        (f'<div class="post has-sidebar tag-ads"><p>{A}</p><p hidden>x<p style="display: none">y</div>', A),
-        (f"<div><p>{A}</p><blockquote><p>{B}<p>{C}<p>{B}</blockquote></div>", f"{A} {B} {C} {B}"),
-        ("<p>a<b>b</b> <a href=x>c</a>&amp;&#233;&lt;p&gt;\n\t d<!-- <p>x --></p><p>e &amp", "ab c&é<p> d e &"),
-        ('<title>t</title><script>s="</p><p>"</script><style>p{}</style><P CLASS=">">x</P><a hre', "x"),
-        ('<pre><span class="comment"># kept</span>\ncode</pre>', "# kept code"),
-        ("<nav>Only</nav><div class=cookie-notice>a</div><footer>frame</footer>", ""),
-        ("just text < 3", "just text < 3"),
-    ],
-    ids=[
-        "semantic frame", "no names at all", "long comments", "split article", "headline beside body",
-        "sections", "frame inside article", "table layout", "wrapped page", "hidden parts", "long quote",
-        "inline markup", "raw text and cut tag", "code", "no article", "no markup",
-    ],
-)
+LAYOUTS = {
+    "semantic frame": (
+        f"<nav>{OTHER}</nav><article><h1>T</h1><p>{A}<p>Hi.</article><footer>{OTHER}",
+        f"T {A} Hi.",
+    ),
+    "no names at all": (
+        f"<div><div>{LINKS}</div><div><p>{A}</p><p>{B}</p></div><div>Buy now</div></div>",
+        f"{A} {B}",
+    ),
+    "nameless box beside a titled article": (
+        f"<div class=x1><h1>T</h1><p>{A}<p>{B}</div><div class=x2><p>{C}</div>",
+        f"T {A} {B}",
+    ),
+    "long comments": (
+        f'<div id="post"><p>{A}</p></div><div id="userComments"><article><p>{OTHER}</article>',
+        A,
+    ),
+    "comments known by their heading": (
+        f"<div><p>{A}</div><div><h3>3 Comments</h3><p>{OTHER}</div>",
+        A,
+    ),
+    "split article": (
+        f"<div><div class=c><p>{A}<p>{B}</div><div class=ad>x</div><div class=c><p>End.</div>",
+        f"{A} {B} End.",
+    ),
+    "headline beside body": (
+        f"<div><h1>T</h1><p>Lead.</p><div><p>{A}<p>{B}</div><div>Tiny box</div></div>",
+        f"T Lead. {A} {B}",
+    ),
+    "site header and post header": (
+        f"<header><h1>Site</h1></header><div><div class=post-header><h1>T</h1>By Jo</div><p>{A}",
+        f"T {A}",
+    ),
+    "sections": (
+        f"<article><header><h1>T</h1><nav>x</nav></header><section><p>{A}</section><section>z",
+        f"T {A} z",
+    ),
+    "frame inside article": (
+        f"<article><p>{A}<aside>x</aside><ul><li>1<li>2</ul><div>{LINKS}</div><form>y</form><p>{B}",
+        f"{A} 1 2 {B}",
+    ),
+    "table layout": (f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<td>Small print", f"{A} {B}"),
+    "wrapped main": (f'<form><div class="sidebar-layout"><main><p>{A}</p></main></div></form>', A),
+    "page in a form": (f"<form><div id=menu>x</div><div><h1>T</h1><p>{A}</div></form>", f"T {A}"),
+    "hidden parts": (
+        f'<div class="post has-sidebar tag-ads"><p>{A}</p><p hidden>x<p style="display: none">y',
+        A,
+    ),
+    "long quote": (f"<div><p>{A}</p><blockquote><p>{B}<p>{C}<p>{B}", f"{A} {B} {C} {B}"),
+    "inline markup": (
+        "<p>a<b>b</b> <a href=x>c</a>&amp;&#233;&lt;p&gt;\n\t d<!-- <p>x --></p><p>e &amp",
+        "ab c&é<p> d e &",
+    ),
+    "raw text and cut tag": (
+        '<title>t</title><script>s="</p><p>"</script><style>p{}</style><P CLASS=">">x</P><a hre',
+        "x",
+    ),
+    "code": ('<pre><span class="comment"># kept</span>\ncode</pre>', "# kept code"),
+    "no article": ("<nav>Only</nav><div class=cookie-notice>a</div><footer>frame</footer>", ""),
+    "no markup": ("just text < 3", "just text < 3"),
+}
+
+
+@pytest.mark.parametrize(("page", "expected"), LAYOUTS.values(), ids=LAYOUTS)
 def test_layouts(page, expected):
     assert main_text(page) == expected
 
