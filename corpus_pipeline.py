@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the folder's benchmark."""
+    """Drop the documents that hold half of one of the folder's benchmark items, or a long quote."""
     return drop_contaminated(spread(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
 
 

@@ -29,7 +29,7 @@ BLOCK_CHARS = 16_000_000
 _FILTER_BITS = 22
 _TILE = pa.struct([(name, pa.int32()) for name in Tile._fields])
 _OVERLAPS = pa.schema(
-    {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
+    dict(doc_id=pa.int64(), item_id=pa.int64(), coverage=pa.float64(), tiles=pa.list_(_TILE))
 )
 
 
@@ -38,10 +38,14 @@ def benchmark_overlaps(
     benchmark: DataFrame,
     min_coverage: float = 0.5,
     min_match: int = 4,
+    telltale_match: int = 13,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` cover ``min_coverage`` of the item's tokens.
 
+    One tile of ``telltale_match`` tokens is enough as well, so that a quotation from a long item
+    does not hide behind the item's length.
+
     Tokens are lower-cased runs of letters and digits, and a tile has at least ``min_match``. So a
     text or item with fewer tokens, such as a null or empty one, overlaps nothing. Repeated rows
     give repeated overlaps, null ids pass through, and other columns are ignored.
@@ -50,7 +54,7 @@ def benchmark_overlaps(
         raise ValueError("min_coverage and min_match must be positive")
     spark, schema = documents.sparkSession, from_arrow_schema(_OVERLAPS)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    search = partial(_search, min_coverage, min_match)
+    search = partial(_search, min_coverage, min_match, telltale_match)
     found = [
         texts.mapInArrow(partial(search, spark.sparkContext.broadcast(block)), schema)
         for block in _blocks(benchmark, block_chars)
@@ -110,20 +114,26 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 
 def _search(
-    min_coverage: float, min_match: int, block: Broadcast, batches: Iterator[pa.RecordBatch]
+    min_coverage: float,
+    min_match: int,
+    telltale_match: int,
+    block: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     item_ids, item_texts = zip(*block.value)
     items = tokens(pa.array(item_texts))
     item_tokens = np.split(items.hashes(), items.offsets[1:-1])
-    seeds = _SeedIndex(items, min_match)
+    seeds, enough = _SeedIndex(items, min_match), min_coverage * items.counts
+    least_touched = np.minimum(enough, telltale_match)
     for batch in text_slices(batches):
         words = tokens(batch["text"])
         hashes, found = words.hashes(), []
-        for row, item in seeds.promising_pairs(words, hashes, min_coverage):
+        for row, item in seeds.promising_pairs(words, hashes, least_touched):
             text_tokens = hashes[words.offsets[row] : words.offsets[row + 1]]
             tiles = greedy_tiles(item_tokens[item], text_tokens, min_match)
-            coverage = sum(tile.length for tile in tiles) / len(item_tokens[item])
-            if coverage >= min_coverage:
+            covered = sum(tile.length for tile in tiles)
+            if covered >= enough[item] or any(tile.length >= telltale_match for tile in tiles):
+                coverage = covered / len(item_tokens[item])
                 values = batch["doc_id"][row].as_py(), item_ids[item], coverage, tiles
                 found.append(dict(zip(_OVERLAPS.names, values)))
         if found:
@@ -138,7 +148,7 @@ class _SeedIndex:
         seeds = run_hashes(items.hashes(), width)[starts]
         order = np.argsort(seeds)
         self._seeds, self._owners, self._starts = seeds[order], owners[order], starts[order]
-        self._width, self._sizes = width, items.counts
+        self._width = width
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[self._slots(seeds)] = True
 
@@ -147,9 +157,9 @@ class _SeedIndex:
         return (seeds >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
     def promising_pairs(
-        self, words: Words, hashes: np.ndarray, min_coverage: float
+        self, words: Words, hashes: np.ndarray, least_touched: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """Each text and item whose shared seeds touch ``min_coverage`` of the item's tokens.
+        """Each text and item whose shared seeds touch the given number of that item's tokens.
 
         Every token of a tile lies in a shared seed, so no pair that tiling would accept is lost.
         """
@@ -167,5 +177,5 @@ class _SeedIndex:
             gaps = np.diff(self._starts[entries], prepend=-self._width)
             items, begins = np.unique(self._owners[entries], return_index=True)
             touched = np.add.reduceat(np.minimum(gaps, self._width), begins)
-            for item in items[touched / self._sizes[items] >= min_coverage]:
+            for item in items[touched >= least_touched[items]]:
                 yield int(row), int(item)

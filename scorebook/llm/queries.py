@@ -77,7 +77,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every document holds half or more of a benchmark item, in any order."""
+    """Whether every document holds half of a benchmark item in any order, or a long quotation."""
     return contamination(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 

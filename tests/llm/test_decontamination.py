@@ -81,6 +81,13 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert_same_rows(decontamination.drop_contaminated(rows, benchmark), tuples(rows)[: len(clean)])
 
 
+def test_a_long_quotation_is_enough_however_long_the_item(spark):
+    item = prose(1, 200).split()
+    quoting = documents(spark, [" ".join(item[50 : 50 + length]) for length in (12, 13)])
+    verdicts = decontamination.contamination(quoting, table(spark, "benchmark", [(1, " ".join(item))]))
+    assert sorted(tuples(verdicts, "doc_id", "coverage")) == [(0, 0.0), (1, 13 / 200)]
+
+
 def test_empty_tables(spark):
     some, none = documents(spark, ["a b c d"]), documents(spark, [])
     assert decontamination.drop_contaminated(some, table(spark, "benchmark", [])).count() == 1
