@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import join_lookup, with_group_figures
-from scorebook.sources.storage import checkpointed_with, staged
+from scorebook.sources.storage import checkpointed_with, staged, staged_for_now
 
 STEPS_PER_CHECKPOINT = 8
 
@@ -118,21 +118,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected to: at least its neighbours. The graph shrinks by a constant factor on average, so
     even a long chain takes a logarithmic number of passes.
     """
-    merges = []
-    remaining = edges
-    while not merges or not remaining.isEmpty():
-        merges.append(staged(_representatives(remaining, seed=len(merges)), "components"))
-        for end in ("source", "target"):
-            renamed = join_lookup(remaining, merges[-1].withColumnRenamed("node", end), [end])
-            remaining = renamed.drop(end).withColumnRenamed("merged", end)
-        remaining = staged(undirected(remaining), "components")
-
+    return _contracted(edges, seed=0)
+
+
+def _contracted(edges: DataFrame, seed: int) -> DataFrame:
+    merge = staged(_representatives(edges, seed), "components")
+    for end in ("source", "target"):
+        renamed = join_lookup(edges, merge.withColumnRenamed("node", end), [end])
+        edges = renamed.drop(end).withColumnRenamed("merged", end)
+    with staged_for_now(undirected(edges), "edges") as remaining:
+        if remaining.isEmpty():
+            return merge.withColumnRenamed("merged", "component")
+        labels = _contracted(remaining, seed + 1)
     # Labels are handed back from the smallest graph, so each join is no larger than its pass.
-    labels = merges.pop().withColumnRenamed("merged", "component")
-    for merge in reversed(merges):
-        later = join_lookup(merge, labels.withColumnRenamed("node", "merged"), ["merged"])
-        labels = later.select("node", F.coalesce("component", "merged").alias("component"))
-    return labels
+    later = join_lookup(merge, labels.withColumnRenamed("node", "merged"), ["merged"])
+    return later.select("node", F.coalesce("component", "merged").alias("component"))
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -159,7 +159,7 @@ def _contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def union_find(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
-    """The least node that each node reaches: hook roots to lesser ones across edges, and flatten."""
+    """The least node each one reaches: hook roots to lesser ones across edges, and flatten."""
     root = np.arange(nodes)
     while (root[sources] != root[targets]).any():
         ends = root[sources], root[targets]

@@ -69,12 +69,24 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
     This costs more than a checkpoint, but Spark then plans later joins by the table's real size.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession, label), partition_by)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A scratch table for the length of a block. Nothing lazy that outlives it may read it."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    try:
+        yield write_parquet(rows, folder)
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
