@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import tomllib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -29,9 +29,9 @@ _JOBS_WITH_STEPS = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the command line, and return 1 if a step of the job failed."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, config, save, as_csv, show = map(options.pop, ("job", "config", "save", "csv", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)
@@ -46,11 +46,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(job in _JOBS_WITH_STEPS and _has_failed_step(result))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="scorebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
