@@ -70,7 +70,9 @@ def _with_next_wicket(balls: DataFrame, wickets: DataFrame) -> DataFrame:
     phase = F.floor(F.col("over_number") / OVERS_PER_PHASE).alias("phase")
     position = F.struct("over_number", "delivery_in_over")
     keys = (*INNINGS, "phase")
-    falls = wickets.groupBy(*INNINGS, phase).agg(F.sort_array(F.collect_set(position)).alias("falls"))
+    falls = wickets.groupBy(*INNINGS, phase).agg(
+        F.sort_array(F.collect_set(position)).alias("falls")
+    )
     next_wicket = F.get(F.filter("falls", lambda fall: fall >= position), 0)
     placed = join_lookup(balls.select("*", phase), falls, keys)
     return placed.withColumn("next_wicket", next_wicket).drop("falls")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_wicket
-from scorebook.functions.numbers import or_zero, total
+from scorebook.functions.numbers import total
 from scorebook.operators.balls import INNINGS
 from scorebook.operators.joins import join_lookup
 
@@ -18,7 +18,7 @@ LIMITED_OVERS_INNINGS = (1, 2)
 
 
 def scorecards(deliveries: DataFrame) -> DataFrame:
-    """The batting and bowling ``card`` of every innings, with each player's ``place`` and figures."""
+    """Every innings' batting and bowling ``card``, with each player's ``place`` and figures."""
     roles = ("batter", "non_striker", "wicket_player_out", "bowler")
     position = F.struct(*_nulls_last("over_number"), "delivery_in_over")
     dismissal = F.struct(position, "wicket_kind", *_nulls_last("bowler"))

@@ -7,6 +7,9 @@ from scorebook.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import LIKE_A_CLUSTER, write_tables
 
+# The inputs are too small to repay the optimising compiler.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,8 +17,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The inputs are too small to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             # Any join that would become a cartesian product fails its test.

@@ -117,16 +117,22 @@ def test_one_large_archive_is_unpacked_by_many_tasks(spark):
 
 
 def test_members_larger_than_a_chunk_are_stored_whole(spark, out_dir):
-    files = {"1.json": b"{}", "big.json": bytes(range(256)) * 4, "even.txt": b"x" * 200, "none": b""}
+    files = {
+        "1.json": b"{}", "big.json": bytes(range(256)) * 4, "even.txt": b"x" * 200, "none": b""
+    }
     archives = frame(spark, "match_archives", [download(1, "a.zip", files)])
     stored = write_table(unpack(archives, chunk_bytes=100), out_dir, "archive_members")
-    assert tuples(archive_totals(stored), "error", "members", "json_members", "member_bytes") == [(None, 4, 2, 1226)]
+    assert tuples(
+        archive_totals(stored), "error", "members", "json_members", "member_bytes"
+    ) == [(None, 4, 2, 1226)]
     rows = sorted(dicts(stored), key=lambda row: row["chunk"] or 0)
     for name, content in files.items():
         chunks = [row for row in rows if row["source_path"] == f"a/{name}"]
         assert b"".join(row["content"] for row in chunks) == content
         assert all(len(row["content"]) <= 100 for row in chunks)
-        assert tuples(chunks[-1:], "size_bytes", "sha256") == [(len(content), hashlib.sha256(content).hexdigest())]
+        assert tuples(chunks[-1:], "size_bytes", "sha256") == [
+            (len(content), hashlib.sha256(content).hexdigest())
+        ]
     documents = dict(tuples(read_members(spark, out_dir), "source_path", "content"))
     assert len(documents) == 4 and documents["a/big.json"] == files["big.json"]
 

@@ -42,7 +42,9 @@ def test_batches_of_new_keys_write_no_more_as_the_table_grows(spark, tmp_path):
     target, written = open_target(spark, str(tmp_path), "t"), []
     for batch in range(1, 11):
         before = table_files()
-        new = spark.range(1000 * batch, 1000 * (batch + 1)).selectExpr("int(id) AS key", "'new' AS value")
+        new = spark.range(1000 * batch, 1000 * (batch + 1)).selectExpr(
+            "int(id) AS key", "'new' AS value"
+        )
         target.merge({"t": Change(new, new)})
         assert before.items() < table_files().items()
         written.append(sum(table_files().values()) - sum(before.values()))

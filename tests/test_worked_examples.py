@@ -23,7 +23,9 @@ from tests.support import (
 def played(match_id, day, winner, **columns):
     header = {"season": "2020", "venue": "Oval", "teams": ["Bude", "Ayr"], "gender": "female"}
     toss = {"toss_winner": "Ayr", "toss_decision": "bat", "outcome_result": winner and "win"}
-    return match(match_id, dates=["soon", f"2020-05-0{day}"], outcome_winner=winner, **header, **toss, **columns)
+    return match(match_id, dates=[
+        "soon", f"2020-05-0{day}"
+    ], outcome_winner=winner, **header, **toss, **columns)
 
 
 def out(kind, player, *fielders):
@@ -47,18 +49,25 @@ BALLS = [
     ball("2", 2, 0, 1, runs=1000),
     ball("9", batter="ÁNN", bowler=None, non_striker=None),
 ]
-TWO_WICKETS = [{"kind": "caught", "player_out": "Ann", "fielders": [{"name": "Eve"}, {}]}, {"kind": "retired"}]
+TWO_WICKETS = [
+    {"kind": "caught", "player_out": "Ann", "fielders": [{"name": "Eve"}, {}]}, {"kind": "retired"}
+]
 FILES = [
     match_file(1, "2.json", document(1, city="Ayr"), at=1),
     match_file(2, "2.json", document(1, city="Ayr"), at=2),
     match_file(4, "late/2.json", document(2, city="Bude"), at=3),
     match_file(3, "2.json", document(1, 4, city="Ayr", venue="Oval", teams=["Bude", "Ayr"]), at=4),
-    match_file(5, "7.json", {"innings": [{"overs": [{"over": 3, "deliveries": [{"wickets": TWO_WICKETS}]}]}]}),
+    match_file(5, "7.json", {
+        "innings": [{"overs": [{"over": 3, "deliveries": [{"wickets": TWO_WICKETS}]}]}]
+    }),
 ]
 RAW = [match("1", city=city, event_match_number=None) for city in (None, "", " ", "Ayr", "Ayr")]
 MAY_1, MAY_2, MAY_3, MAY_4 = (date(2020, 5, day) for day in (1, 2, 3, 4))
-UNFILLED = ("season", "venue", "outcome_result", "outcome_winner", "event_name", "event_match_number")
-CHANGED = "city dates toss_winner toss_decision outcome_winner outcome_type outcome_by event_name".split()
+UNFILLED = (
+    "season", "venue", "outcome_result", "outcome_winner", "event_name", "event_match_number"
+)
+OUTCOME = ["outcome_winner", "outcome_type", "outcome_by"]
+CHANGED = ["city", "dates", "toss_winner", "toss_decision", *OUTCOME, "event_name"]
 
 EXPECTED = {
     "batting_careers": [
@@ -108,7 +117,9 @@ EXPECTED = {
     ],
     "team_run_milestones": [("Ayr", 1000, MAY_2, "2", 2, 0, 1, 1011)],
     "venue_scoring": [("odi", "Oval", 2, 1, 11, 6.0, 6.0)],
-    "team_season_records": [("odi", "2020", "Ayr", 5, 3, 1, 1, 60.0), ("odi", "2020", "Bude", 5, 1, 3, 1, 20.0)],
+    "team_season_records": [
+        ("odi", "2020", "Ayr", 5, 3, 1, 1, 60.0), ("odi", "2020", "Bude", 5, 1, 3, 1, 20.0)
+    ],
     "head_to_head": [("odi", "Ayr", "Bude", 5, 3, 1, 1, MAY_4)],
     "toss_advantage": [("odi", "Oval", "bat", 4, 3, 0.75, 0.75)],
     "team_win_streaks": [("odi", "Ayr", 4, 2, MAY_1, MAY_2), ("odi", "Bude", 4, 1, MAY_3, MAY_3)],
@@ -140,7 +151,9 @@ EXPECTED = {
         ("2", 2, "bowling", "Bea", 1, 1, 1000, 0, 0, 0, None, None),
         ("9", 1, "batting", "ÁNN", 1, 1, 0, 0, 0, 0, None, None),
     ],
-    "missing_field_profile": [("odi", "city", 5, 1, 1, 2), *(("odi", name, 5, 5, 0, 0) for name in UNFILLED)],
+    "missing_field_profile": [
+        ("odi", "city", 5, 1, 1, 2), *(("odi", name, 5, 5, 0, 0) for name in UNFILLED)
+    ],
     "player_name_variants": [("Ann", "Ann", 8, 2), ("ÁNN", "Ann", 1, 2)],
     "match_file_history": [
         ("2", 1, 1, hour(1), hour(3), "Ayr", None),
@@ -159,13 +172,17 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def series(tmp_path_factory):
     folder = tmp_path_factory.mktemp("series")
-    return write_tables(folder, odi_matches=ODIS, deliveries=BALLS, match_files=FILES, raw_matches=RAW)
+    return write_tables(
+        folder, odi_matches=ODIS, deliveries=BALLS, match_files=FILES, raw_matches=RAW
+    )
 
 
 @pytest.fixture(scope="module")
 def results(spark, series):
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda job: tuples(job(spark, series)), JOBS[name]) for name in EXPECTED}
+        return {name: pool.submit(
+            lambda job: tuples(job(spark, series)), JOBS[name]
+        ) for name in EXPECTED}
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -176,7 +193,9 @@ def test_the_result_is_the_one_worked_out(results, name):
 def test_the_cube_has_one_cell_per_subset_of_filters(spark, series, out_dir):
     values = ("odi", "2020", "female", None)
     expected = [
-        (bits, *(None if bits & 8 >> at else value for at, value in enumerate(values)), 5, 4, 1, 14, 1037, 4)
+        (bits, *(
+            None if bits & 8 >> at else value for at, value in enumerate(values)
+        ), 5, 4, 1, 14, 1037, 4)
         for bits in range(16)
     ]
     assert_same_rows(JOBS["dashboard_cube"](spark, series, out_dir), expected)
@@ -196,9 +215,13 @@ def test_a_preview_writes_the_old_and_new_values(spark, series, out_dir):
     JOBS["preview_corrections"](spark, series, out_dir)
     fields = tuples(stored_rows(out_dir, "changed_fields"), "field", "old_value", "new_value")
     assert {("city", None, "Ayr"), ("dates", '["soon","2020-05-02"]', "[]")} < set(fields)
-    balls = tuples(stored_rows(out_dir, "changed_balls"), "change", "runs_total", "old_copies", "new_copies")
+    balls = tuples(
+        stored_rows(out_dir, "changed_balls"), "change", "runs_total", "old_copies", "new_copies"
+    )
     added = [("added", 4, 0, 1), ("added", None, 0, 1)]
-    assert_same_rows(balls, [*added, ("removed", 1000, 1, 0), ("altered", 1, 1, 0), ("altered", 1, 0, 1)])
+    assert_same_rows(
+        balls, [*added, ("removed", 1000, 1, 0), ("altered", 1, 1, 0), ("altered", 1, 0, 1)]
+    )
 
 
 def test_rows_at_a_wickets_position_share_its_stand(spark, tables):
@@ -218,6 +241,10 @@ def test_rows_at_a_wickets_position_share_its_stand(spark, tables):
 
 def test_the_first_unit_is_the_margin_even_if_its_value_is_null(spark, tables):
     margins = [{"runs": None, "wickets": 3}, {"runs": None}]
-    files = [match_file(n, f"{n}.json", document(outcome={"by": by})) for n, by in enumerate(margins)]
+    files = [
+        match_file(n, f"{n}.json", document(outcome={"by": by})) for n, by in enumerate(margins)
+    ]
     flat = JOBS["flatten_matches"](spark, tables(match_files=files))
-    assert sorted(tuples(flat, "file_id", "outcome_type", "outcome_by")) == [(0, "runs", None), (1, "runs", None)]
+    assert sorted(
+        tuples(flat, "file_id", "outcome_type", "outcome_by")
+    ) == [(0, "runs", None), (1, "runs", None)]
