@@ -72,7 +72,9 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         path = table_path(out_dir, name)
         resuming = resuming and is_complete(spark, path)
-        docs = spark.read.parquet(path) if resuming else write_parquet(stage(spark, docs, sf_dir), path)
+        if not resuming:
+            write_parquet(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
 
 

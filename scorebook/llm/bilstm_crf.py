@@ -109,7 +109,9 @@ class Tagger:
             d_transitions,
         ]
 
-    def _through_time(self, gates: np.ndarray, cells: np.ndarray, d_hidden: np.ndarray) -> np.ndarray:
+    def _through_time(
+        self, gates: np.ndarray, cells: np.ndarray, d_hidden: np.ndarray
+    ) -> np.ndarray:
         """The gradient at the gates before their activation, from that at the hidden states."""
         admit, keep, show, candidate = np.split(gates, 4, axis=2)
         earlier = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
@@ -176,7 +178,8 @@ def _chain_gradients(
     weights = np.concatenate([outside, np.exp(shifted), outside])
     moves = np.exp(transitions.astype(np.float64))
 
-    forward, backward, scales = weights.copy(), np.ones_like(weights), np.ones((length + 2, 1, batch))
+    forward, backward = weights.copy(), np.ones_like(weights)
+    scales = np.ones((length + 2, 1, batch))
     for at in range(1, length + 2):
         forward[at] *= moves.T @ forward[at - 1]
         scales[at] = forward[at].sum(axis=0)
@@ -204,7 +207,9 @@ def train(
         norm = np.sqrt(sum((gradient**2).sum() for gradient in gradients)) + 1e-9
         size = rate * min(1, 2 * (1 - step / steps) + 0.02)
         size *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for array, gradient, mean, square, pace in zip(tagger.arrays, gradients, means, squares, paces):
+        for array, gradient, mean, square, pace in zip(
+            tagger.arrays, gradients, means, squares, paces
+        ):
             mean += 0.1 * (gradient / norm - mean)
             square += 0.01 * ((gradient / norm) ** 2 - square)
             array -= pace * size * mean / (np.sqrt(square) + 1e-8)

@@ -190,7 +190,9 @@ def conversation_digests(
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part", "piece")
         .mapInArrow(_digests, from_arrow_schema(_DIGESTS))
-        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+        .select(
+            "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+        )
     )
 
 
@@ -223,7 +225,7 @@ def _pieces(rows: Iterable[dict], chars: int) -> Iterator[list[tuple[str, str]]]
 def _read_back(
     ranks: Broadcast, template: ChatTemplate, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each row's transcript and learned text, or just their digests if it is a whole conversation."""
+    """Each row's transcript and learned text, or their digests if it is a whole conversation."""
 
     def decoded() -> Iterator[tuple[tuple, int]]:
         codec = None

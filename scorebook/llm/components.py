@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.graph import union_find
 from scorebook.operators.joins import join_lookup
-from scorebook.sources.storage import staged
+from scorebook.sources.storage import staged, staged_for_now
 
 LINKS_PER_TASK = 1_000_000
 
@@ -23,13 +23,11 @@ def least_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     those roots are linked in turn, which makes a much smaller problem of the same kind. This is
     the pruning of Cracker (Lulli and others, 2015). A hub has one root per task, not per link.
     """
-    links = staged(links, "links")
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
-    rooted = links.coalesce(tasks).mapInArrow(
-        partial(_local_roots, 2 * links_per_task), "doc_id long, root long"
-    )
-    roots = rooted.groupBy("doc_id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-    nodes = staged(roots, "roots").withColumn("root", F.col("roots")[0])
+    with staged_for_now(links, "links") as stored:
+        shares = stored.coalesce(max(math.ceil(stored.count() / links_per_task), 1))
+        rooted = shares.mapInArrow(partial(_local_roots, links_per_task), "doc_id long, root long")
+        roots = rooted.groupBy("doc_id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        nodes = staged(roots, "roots").withColumn("root", F.col("roots")[0])
     torn = nodes.where(F.size("roots") > 1)
     if torn.isEmpty():
         return nodes.select("doc_id", F.col("root").alias("component_id"))

@@ -55,7 +55,9 @@ class MerkleForest:
         return self.levels[-1].drop("position")
 
 
-def merkle_forest(archives: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 32) -> MerkleForest:
+def merkle_forest(
+    archives: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 32
+) -> MerkleForest:
     """Hash rows of ``replica``, ``archive`` and ``content`` into trees.
 
     Null names are empty, and null or empty content is one damaged leaf of no bytes. Repeated rows
@@ -74,7 +76,9 @@ def merkle_forest(archives: DataFrame, range_bytes: int = 1 << 16, fan_out: int
     levels = [staged(leaves, "merkle-leaves")]
     for height, width in enumerate(widths, start=1):
         children = F.sort_array(F.collect_set(F.struct("position", "digest")))
-        listing = F.transform(children, lambda child: F.concat_ws(":", child.position, child.digest))
+        listing = F.transform(
+            children, lambda child: F.concat_ws(":", child.position, child.digest)
+        )
         digest = F.sha2(F.concat_ws(" ", F.lit(f"level {height}"), listing), 256)
         parents = levels[-1].groupBy("replica", "archive", _parent(width).alias("parent"))
         nodes = parents.agg(digest.alias("digest")).withColumnRenamed("parent", "position")

@@ -60,12 +60,12 @@ class LineRules:
         - ``boilerplate``: it is short and has a phrase of a notice.
         """
         length = F.length(line)
-        noise = F.regexp_count(line, F.lit(f"[!{SYMBOLS}]"))
+        is_noisy = F.regexp_count(line, F.lit(f"[!{SYMBOLS}]")) > 1 + self.max_symbol_share * length
         separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
         is_short = length <= self.max_notice_chars
         link_text = rf"^\W*+{_any_of(self.navigation_phrases)}\W*+$"
         return {
-            "punctuation": ~line.rlike(_SENTENCE_END) | (noise - 1 > self.max_symbol_share * length),
+            "punctuation": ~line.rlike(_SENTENCE_END) | is_noisy,
             "navigation": F.when(
                 separators > 0, length <= self.max_menu_item_chars * (separators + 1)
             ).otherwise(is_short & F.lower(line).rlike(link_text)),

@@ -148,7 +148,8 @@ def _remove_frame(root: Element) -> None:
     for element in filter(_is_frame, elements):
         names = _name_words(element)
         is_header = element.tag == "header" or "header" in names
-        if is_header and (element in in_article or (names | _name_words(element.parent)) & ARTICLE_WORDS):
+        is_of_article = (names | _name_words(element.parent)) & ARTICLE_WORDS
+        if is_header and (element in in_article or is_of_article):
             if element.tag not in HEADINGS and not _is_article(element):
                 element.children = [child for child in element.children if child in titled]
         elif element not in wrappers:

@@ -28,7 +28,7 @@ from scorebook.llm.minhash import ShingleSets, Similarity, surviving
 from scorebook.llm.texts import offsets_of, ranges, text_slices, whole_text
 from scorebook.operators.joins import join_lookup
 from scorebook.session import SHUFFLE_PARTITIONS
-from scorebook.sources.storage import staged
+from scorebook.sources.storage import staged, staged_for_now
 
 # A block holds about this much text. Each member counts some more, for its signature.
 BLOCK_BYTES = 3_000_000
@@ -55,18 +55,8 @@ def near_duplicate_classes(
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     sketches = staged(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES), "sketches")
-    colliding = staged(_colliding(sketches, texts), "colliding")
-    members = _members_of_neighbourhoods(colliding)
-    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
-    divided = staged(totals.where(F.col("total") > block_bytes), "neighbourhoods")
-
-    copies = colliding.select(F.explode("copy_of").alias("source"), F.col("doc_id").alias("target"))
-    blocks = _own_blocks(members.join(divided, "leader", "left"), block_bytes)
-    labels = least_reachable(copies.union(_confirmed_links(blocks, similarity)))
-    if not divided.isEmpty():
-        tiles = _block_pairs(_labelled(members.join(divided, "leader"), labels), block_bytes)
-        labels = least_reachable(_confirmed_links(tiles, similarity).union(labels))
-
+    with staged_for_now(_colliding(sketches, texts), "colliding") as colliding:
+        labels = _components(colliding, similarity, block_bytes)
     classes = _labelled(sketches.select("doc_id", "n_shingles"), labels)
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -129,8 +119,23 @@ def _colliding(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     return per_document.join(texts, "doc_id").select("doc_id", "copy_of", "places", text).distinct()
 
 
+def _components(colliding: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The stored ``component_id`` of every ``doc_id`` that is linked to another."""
+    members = _members_of_neighbourhoods(colliding)
+    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
+    divided = staged(totals.where(F.col("total") > block_bytes), "neighbourhoods")
+
+    copies = colliding.select(F.explode("copy_of").alias("source"), F.col("doc_id").alias("target"))
+    blocks = _own_blocks(members.join(divided, "leader", "left"), block_bytes)
+    labels = least_reachable(copies.union(_confirmed_links(blocks, similarity)))
+    if divided.isEmpty():
+        return labels
+    tiles = _block_pairs(_labelled(members.join(divided, "leader"), labels), block_bytes)
+    return least_reachable(_confirmed_links(tiles, similarity).union(labels))
+
+
 def _members_of_neighbourhoods(colliding: DataFrame) -> DataFrame:
-    """A row per ``leader`` and member, with its ``weight`` and the ``bands`` that bring it there."""
+    """A row per ``leader`` and member, with its ``weight`` and the ``bands`` that put it there."""
     own_places = F.filter("places", lambda place: place["leader"] == F.col("leader"))
     weight = F.octet_length("text").cast("long") + _SIGNATURE_BYTES
     return (
@@ -206,7 +211,7 @@ class _Member(NamedTuple):
 def _members(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
     for batch in text_slices(batches):
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
-        yield from map(
+        members = map(
             _Member,
             zip(*(batch[name].to_pylist() for name in _TILE)),
             *(batch[name].to_pylist() for name in ("home", "component_id", "bands")),
@@ -214,6 +219,7 @@ def _members(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
             similarity.signatures(sets),
             np.split(sets.values, sets.offsets[1:-1]),
         )
+        yield from (member for member in members if len(member.shingles))
 
 
 def _link_tiles(
@@ -267,7 +273,8 @@ class _TileSets:
 
     def overlap(self, pivot: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The exact sizes of the pivot's intersection and union with each of the others."""
-        own, sizes = self._codes[self._offsets[pivot] : self._offsets[pivot + 1]], self._sizes[others]
+        own = self._codes[self._offsets[pivot] : self._offsets[pivot + 1]]
+        sizes = self._sizes[others]
         self._marks[own] = 1
         found = self._marks[self._codes[ranges(self._offsets[others], sizes)]]
         self._marks[own] = 0

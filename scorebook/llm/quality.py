@@ -92,7 +92,9 @@ def fit_quality_model(
 
 def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
     """The chance, from 0 to 1, that the whole text is good. Null is scored as the empty text."""
-    score = over_texts(lambda texts: pa.array(model.probabilities(_feature_matrix(texts))), "double")
+    score = over_texts(
+        lambda texts: pa.array(model.probabilities(_feature_matrix(texts))), "double"
+    )
     return score(text)
 
 

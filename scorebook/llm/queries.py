@@ -71,7 +71,9 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_texts(spark, data_dir)).drop("clean_text")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing_plan(read_texts(spark, data_dir), tokenizer_dir)
 

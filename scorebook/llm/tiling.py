@@ -35,7 +35,7 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_length: int) -> list[Ti
             return tiles
         if not matches:
             search = max(search // 2, min_length)
-        # What is left of an occluded match may be longer than the next, and so calls for a new scan.
+        # What is left of an occluded match may be longer than the next, which calls for a rescan.
         longest_occluded = 0
         for match in sorted(matches, key=lambda tile: (-tile.length, tile)):
             if match.length < longest_occluded:

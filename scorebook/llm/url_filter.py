@@ -5,6 +5,7 @@ judging are both plain DataFrame expressions, and judging needs neither a shuffl
 """
 
 import json
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -59,7 +60,8 @@ class UrlModel:
 
         size = F.lit(len(self.weights))
         # All separators read alike, so that a word means the same wherever it stands.
-        parts = {"host": F.translate(host, "-_", ".."), "path": F.translate(F.lower(path), "-_/", "...")}
+        parts = {"host": host, "path": F.lower(path)}
+        parts = {name: F.translate(text, "-_/", "...") for name, text in parts.items()}
         lists = [hashed(*part, length) for part in parts.items() for length in self.gram_lengths]
         return F.array_distinct(F.concat(*lists))
 
@@ -71,6 +73,17 @@ class UrlModel:
         return 1 / (1 + F.exp(-logit))
 
 
+def parse_rules(text: str) -> list[UrlRule]:
+    """Rules from lines like ``block example.com/en/``. Blank lines and ``#`` lines are skipped."""
+    rules = []
+    for line in map(str.strip, text.splitlines()):
+        if parts := re.fullmatch(rf"({ALLOW}|{BLOCK})\s+([^\s/]+)(/\S*)?", line):
+            rules.append(UrlRule(parts[1], parts[2].lower(), parts[3] or "/"))
+        elif line and not line.startswith("#"):
+            raise ValueError(f"Not a rule: {line}")
+    return rules
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)

@@ -41,7 +41,7 @@ class Record(NamedTuple):
 
 
 def pack_archives(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Pages as compressed WARC files of about ``archive_bytes``: an ``archive`` name and ``content``.
+    """Pages as WARC files of about ``archive_bytes``: an ``archive`` name and gzip ``content``.
 
     Every row becomes one resource record of the given ISO ``date``, repeats included. A null
     ``url`` or ``html`` is empty. Nothing is shuffled, and a file is named after its digest.

@@ -12,6 +12,7 @@ SCHEMAS = {
     "labels": "doc_id:int64 quality:int32 toxic:int32",
     "benchmark": "item_id:int64 text:string",
     "pages": "page_id:int64 url:string html:string",
+    "url_labels": "url:string blocked:bool",
     "conversations": "conv_id:int64 turn:int64 role:string text:string",
 }
 
@@ -63,6 +64,5 @@ def write_corpus(folder, **rows):
 
 def run_sql(folder, statement):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
         return pa.table(database.sql(statement))

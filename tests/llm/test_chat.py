@@ -70,7 +70,9 @@ def test_odd_and_very_long_conversations_read_back_exactly(spark, ranks_file):
     rows = [
         *((1, -turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)),
         *[(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, None, None)],
-        *[(None, 1, "assistant", "ends in \\"), (None, 2, "assistant", "<s>"), (None, 3, "</s>\n", "")],
+        *[(
+            None, 1, "assistant", "ends in \\"
+        ), (None, 2, "assistant", "<s>"), (None, 3, "</s>\n", "")],
         *((3, turn, ("user", "assistant")[turn % 2], prose(turn, 20)) for turn in range(400)),
         (4, 5000, "assistant", prose(1, 20_000)),
         (5, 0, "user", "alone"),

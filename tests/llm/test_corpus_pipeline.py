@@ -14,11 +14,13 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, out
     good = {number: prose(number, 40 + 9 * number) for number in range(30)}
     junk = {100 + number: prose(number).replace(" ", "$$$ ") for number in range(30)}
     item, private = prose(500, 30), f"{prose(501)} Write to jo@example.org now."
-    special = {200: good[29], 201: f"{good[29]} More.", 202: f"{prose(502)} {item}", 203: private, 204: None, 205: ""}
-    texts = good | junk | special
+    special = {200: good[29], 201: f"{good[29]} More.", 202: f"{prose(502)} {item}", 203: private}
+    texts = good | junk | special | {204: None, 205: ""}
     folder = write_corpus(
         tmp_path,
-        documents=[(doc_id, text, "en", None, text and len(text) or None) for doc_id, text in texts.items()],
+        documents=[
+            (doc_id, text, "en", None, text and len(text) or None) for doc_id, text in texts.items()
+        ],
         labels=[(doc_id, int(doc_id not in junk)) for doc_id in texts],
         benchmark=[(1, item)],
     )

@@ -64,7 +64,9 @@ def test_overlaps_agree_with_tiling_every_pair(spark, block_chars):
             if covered and 2 * covered >= len(words(item)):
                 expected.append((doc_id, item_id, covered / len(words(item))))
     benchmark = table(spark, "benchmark", enumerate(items))
-    found = decontamination.benchmark_overlaps(documents(spark, texts), benchmark, block_chars=block_chars)
+    found = decontamination.benchmark_overlaps(
+        documents(spark, texts), benchmark, block_chars=block_chars
+    )
     assert_same_rows(found.drop("tiles"), expected)
     assert 10 < len(expected) < 25
 
@@ -73,8 +75,12 @@ def test_overlaps_agree_with_tiling_every_pair(spark, block_chars):
 def test_odd_rows_ties_and_clashing_columns(spark):
     item = prose(1, 30)
     leaks = [(20, f"{prose(2, 30_000)} {item}"), (21, item), (21, item), (None, item)]
-    rows = with_clashing(table(spark, "documents", [*enumerate(ODD_TEXTS), *leaks]), "item_id", "coverage")
-    benchmark = with_clashing(table(spark, "benchmark", [(9, item), (5, item), (5, item)]), "doc_id")
+    rows = with_clashing(
+        table(spark, "documents", [*enumerate(ODD_TEXTS), *leaks]), "item_id", "coverage"
+    )
+    benchmark = with_clashing(
+        table(spark, "benchmark", [(9, item), (5, item), (5, item)]), "doc_id"
+    )
     clean = [(doc_id, False, 0, 0.0, None) for doc_id in range(len(ODD_TEXTS))]
     leaked = [(doc_id, True, 2, 1.0, 5) for doc_id, _ in leaks]
     assert_same_rows(decontamination.contamination(rows, benchmark), clean + leaked)
@@ -84,21 +90,31 @@ def test_odd_rows_ties_and_clashing_columns(spark):
 def test_a_long_quotation_is_enough_however_long_the_item(spark):
     item = prose(1, 200).split()
     quoting = documents(spark, [" ".join(item[50 : 50 + length]) for length in (12, 13)])
-    verdicts = decontamination.contamination(quoting, table(spark, "benchmark", [(1, " ".join(item))]))
+    verdicts = decontamination.contamination(
+        quoting, table(spark, "benchmark", [(1, " ".join(item))])
+    )
     assert sorted(tuples(verdicts, "doc_id", "coverage")) == [(0, 0.0), (1, 13 / 200)]
 
 
 def test_empty_tables(spark):
     some, none = documents(spark, ["a b c d"]), documents(spark, [])
     assert decontamination.drop_contaminated(some, table(spark, "benchmark", [])).count() == 1
-    assert decontamination.contamination(none, table(spark, "benchmark", [(1, "a b c d")])).isEmpty()
+    assert decontamination.contamination(
+        none, table(spark, "benchmark", [(1, "a b c d")])
+    ).isEmpty()
 
 
 def test_the_sample_leaks_are_found_and_nothing_else(spark, sample_dir):
     items = [" ".join(words(row["text"])) for row in stored_rows(sample_dir, "benchmark")]
-    texts = {row["doc_id"]: " ".join(words(row["text"])) for row in stored_rows(sample_dir, "documents")}
+    texts = {
+        row["doc_id"]: " ".join(words(row["text"])) for row in stored_rows(sample_dir, "documents")
+    }
     halves = [half for item in items for half in (item[: len(item) // 2], item[len(item) // 2 :])]
-    verdicts = dict(tuples(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated"))
+    verdicts = dict(
+        tuples(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated")
+    )
     assert verdicts.keys() == texts.keys() and any(verdicts.values())
     for doc_id, text in texts.items():
-        assert any(item in text for item in items) <= verdicts[doc_id] <= any(h in text for h in halves)
+        assert any(
+            item in text for item in items
+        ) <= verdicts[doc_id] <= any(h in text for h in halves)

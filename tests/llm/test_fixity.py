@@ -40,7 +40,9 @@ def forest_of(spark, rows):
 def test_damage_stays_within_its_record_and_every_byte_is_accounted_for(parts, number, at):
     content = flipped(b"".join(parts), offset(parts, number) + at)
     records = list(warc.scan_records(content))
-    assert [(r.offset, r.length) for r in records] == [(offset(parts, n), len(p)) for n, p in enumerate(parts)]
+    assert [(r.offset, r.length) for r in records] == [
+        (offset(parts, n), len(p)) for n, p in enumerate(parts)
+    ]
     assert all(record.intact for n, record in enumerate(records) if n != number)
 
 
@@ -75,8 +77,12 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
         "tie": (RECORDS[5], forged),
         None: (MEMBERS[0], MEMBERS[0], None),
     }
-    rows = [(r, name, content) for name, held in versions.items() for r, content in zip(REPLICAS, held)]
-    findings = fixity.audit_replicas(forest_of(spark, [*rows, *rows[:5], (None, "rot", b"")]), REPLICAS)
+    rows = [
+        (r, name, content) for name, held in versions.items() for r, content in zip(REPLICAS, held)
+    ]
+    findings = fixity.audit_replicas(
+        forest_of(spark, [*rows, *rows[:5], (None, "rot", b"")]), REPLICAS
+    )
     assert_same_rows(
         tuples(findings, "archive", "replica", "offset", "finding", "repair_from", "target_uri"),
         [

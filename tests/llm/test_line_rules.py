@@ -3,7 +3,15 @@ import pytest
 from scorebook.llm import queries
 from scorebook.llm.definitions import sql_definition
 from scorebook.llm.line_rules import LineRules, clean_lines
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, table, with_clashing, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    run_sql,
+    table,
+    with_clashing,
+    write_corpus,
+)
 from tests.support import assert_same_rows, dicts, stored_rows, tuples
 
 ARTICLE = prose(1, 200)
@@ -30,15 +38,19 @@ def test_counts_of_odd_texts_agree_with_their_definition(spark, tmp_path):
     texts = [*ODD_TEXTS, "a b c", "a b", "c a b c <&> a b c", prose(3, 100_000), "w " * 5000]
     folder = write_corpus(tmp_path, documents=enumerate(texts))
     wanted = run_sql(folder, sql_definition("line_rule_counts"))
-    assert_same_rows(tuples(queries.line_rule_verdicts(spark, folder), *wanted.column_names), tuples(wanted))
+    assert_same_rows(
+        tuples(queries.line_rule_verdicts(spark, folder), *wanted.column_names), tuples(wanted)
+    )
 
 
 def test_failing_lines_go_and_the_article_stays(spark):
-    frame = ["Home | News | Sport.", "Read more...", "BUY!! NOW!! $$$", "no end", "© 2020 Ayr. All Rights Reserved."]
+    frame = ["Home | News.", "Read more...", "BUY!! NOW!! $$$", "no end", "All Rights Reserved."]
     page = "\n".join([*frame[:2], ARTICLE, "", 'She said "stop!"', *frame[2:]])
     (row,) = dicts(clean_lines(with_clashing(documents(spark, [page]), "lines", "kept", "n_words")))
     assert row["clean_text"] == f'{ARTICLE}\n\nShe said "stop!"'
-    assert [row[f"n_{name}_lines"] for name in ("punctuation", "navigation", "boilerplate")] == [2, 2, 1]
+    assert [
+        row[f"n_{name}_lines"] for name in ("punctuation", "navigation", "boilerplate")
+    ] == [2, 2, 1]
     assert row["lost_share"] == pytest.approx(len("".join(frame)) / len(page.replace("\n", "")))
     assert row["kept"]
 
@@ -53,5 +65,7 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
 
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, None), (1, "")]])
 def test_no_rows_and_empty_rows(spark, rows):
-    found = tuples(clean_lines(table(spark, "documents", rows)), "doc_id", "kept", "lost_share", "clean_text")
+    found = tuples(
+        clean_lines(table(spark, "documents", rows)), "doc_id", "kept", "lost_share", "clean_text"
+    )
     assert found == [(doc_id, False, 0.0, "") for doc_id, _ in rows]

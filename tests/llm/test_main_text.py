@@ -91,7 +91,8 @@ def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text(f"<p>a&#{'9' * 5000};<![bad]>b") == "a\ufffdb"
 
 
-PARTS = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <tr> <article> <header> <h1> </h1> <main> <!-- <".split()
+TAGS = "p /p div /div /a li td tr article header h1 /h1 main form".split()
+PARTS = [*(f"<{tag}>" for tag in TAGS), "<a href=x>", "<!--", "<", "Comments"]
 
 
 @settings(deadline=None, max_examples=300)

@@ -10,7 +10,15 @@ from scorebook.llm.definitions import sql_definition
 from scorebook.llm.minhash import ShingleSets, Similarity, surviving
 from scorebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from scorebook.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, table, with_clashing, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    run_sql,
+    table,
+    with_clashing,
+    write_corpus,
+)
 from tests.support import assert_same_rows, tuples
 
 
@@ -77,8 +85,12 @@ def test_crowds_that_span_many_blocks_agree_with_comparing_all_pairs(spark, tmp_
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second = numbered(0, 99), prose(2)
-    rows = [(3, first, "a"), (3, first, "a"), (4, f"{first} more"), (5, second), (6, None), (7, None)]
-    rows = with_clashing(table(spark, "documents", [*rows, (None, second), (None, second)]), "row", "n", "kept")
+    rows = [
+        (3, first, "a"), (3, first, "a"), (4, f"{first} more"), (5, second), (6, None), (7, None)
+    ]
+    rows = with_clashing(
+        table(spark, "documents", [*rows, (None, second), (None, second)]), "row", "n", "kept"
+    )
     given = tuples(rows)
     assert_same_rows(drop_near_duplicates(rows), [given[0], *given[3:]])
 

@@ -69,8 +69,12 @@ def test_sequences_hold_exactly_the_tokenizers_ids(spark, tokenizer_dir, vocabul
     placed, found = dicts(placed), defaultdict(list)
     for piece in sorted(placed, key=lambda piece: piece["start"]):
         assert piece["start"] == len(found[piece["doc_id"]])
-        found[piece["doc_id"]] += sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
-    encodings = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+        found[piece["doc_id"]] += sequences[
+            piece["sequence_id"]
+        ][piece["offset"] :][: piece["length"]]
+    encodings = Tokenizer.from_file(path).encode_batch(
+        [t or "" for t in texts], add_special_tokens=False
+    )
     assert found == {number: [*encoding.ids, 2] for number, encoding in enumerate(encodings)}
     assert {len(ids) for ids in sequences.values()} == {128}
     padding = sum(ids.count(70_000) for ids in sequences.values())

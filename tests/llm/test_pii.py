@@ -55,7 +55,9 @@ def found_values(tagger, text):
     return [(s.kind, text[s.start : s.end]) for s in pii.find_spans(tagger, pa.array([text]))[0]]
 
 
-PIECES = ["a", "é", "@", ".", "-", " ", "+1", "(", "0", "25", "256", "1.", "b.c", "4111111111111111"]
+PIECES = [
+    "a", "é", "@", ".", "-", " ", "+1", "(", "0", "25", "256", "1.", "b.c", "4111111111111111"
+]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -104,7 +106,9 @@ def test_sparing_the_search_changes_no_tag():
     assert spared == {True, False}
 
 
-@given(st.dictionaries(st.tuples(st.integers(0, 12), st.integers(1, 5)), st.integers(1, 9), max_size=7))
+@given(
+    st.dictionaries(st.tuples(st.integers(0, 12), st.integers(1, 5)), st.integers(1, 9), max_size=7)
+)
 def test_reconciling_takes_the_heaviest_spans_without_overlap(drawn):
     weights = {Span("ip", start, start + size, False): w for (start, size), w in drawn.items()}
 
@@ -114,21 +118,25 @@ def test_reconciling_takes_the_heaviest_spans_without_overlap(drawn):
     subsets = (s for size in range(len(weights) + 1) for s in combinations(weights, size))
     chosen = pii.reconcile(weights)
     assert apart(chosen)
-    assert sum(map(weights.get, chosen)) == max(sum(map(weights.get, s)) for s in filter(apart, subsets))
+    assert sum(map(weights.get, chosen)) == max(
+        sum(map(weights.get, s)) for s in filter(apart, subsets)
+    )
 
 
 def test_held_out_windows_are_tagged_well(tagger):
     unseen = [(prose(seed), []) for seed in range(100, 120)]
     texts, truth = zip(*islice(training_windows(unseen, 700, random.Random(9)), 200))
     found = pii.find_spans(tagger, pa.array(texts))
-    marked, truth = np.stack([tags_of(700, [s[:3] for s in spans]) for spans in found]) > 0, np.stack(truth) > 0
-    assert (marked & truth).sum() > 0.9 * truth.sum() and (marked & truth).sum() > 0.98 * marked.sum()
+    marked = np.stack([tags_of(700, [span[:3] for span in spans]) for spans in found]) > 0
+    private = np.stack(truth) > 0
+    assert (marked & private).sum() > 0.9 * private.sum()
+    assert (marked & private).sum() > 0.98 * marked.sum()
 
 
 def test_the_tagger_adds_what_the_patterns_miss_and_leaves_look_alikes(tagger):
     text = (
-        "Ring (415) 555-0132 or mail jo[at]example.org about card 4111 1111 1111 1112 from 10.0.0.7 "
-        "soon. On 2024-05-06 we paid $1,200.50 for version 3.11.2 of the tool."
+        "Ring (415) 555-0132 or mail jo[at]example.org about card 4111 1111 1111 1112 from "
+        "10.0.0.7 soon. On 2024-05-06 we paid $1,200.50 for version 3.11.2 of the tool."
     )
     assert found_values(tagger, text) == [
         ("email", "jo[at]example.org"),
@@ -155,10 +163,10 @@ def test_redaction_of_odd_rows(spark, tagger):
     assert pii.redact(documents(spark, []), tagger).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [(None, None), ("", []), ("a@b.cc x", [("email", 0, 6), None, ("name", 0, 1), ("ip", 5, 99), ("ip", None, 2)])]],
-)
+ODD_SPANS = [("email", 0, 6), None, ("name", 0, 1), ("ip", 5, 99), ("ip", None, 2)]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), ("", []), ("a@b.cc x", ODD_SPANS)]])
 def test_training_takes_odd_labels(spark, rows):
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     trained = pii.fit_tagger(spark.createDataFrame(rows, schema), steps=3)
@@ -170,8 +178,12 @@ def test_the_sample_keeps_all_pattern_spans_and_clean_texts_get_none(spark, samp
     for document in stored_rows(sample_dir, "documents"):
         row, spans = found.pop(document["doc_id"]), list(plain_spans(document["text"]))
         names = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [
+            sum(s[0] == k for s in spans) for k in KINDS
+        ]
         assert row["base_sha256"] == hashlib.sha256(",".join(names).encode()).hexdigest()
         assert [name for name in row["spans"].split(",") if name in names] == names
-        assert row["spans"] == "" or re.search("[0-9]{3}|@|[0-9][.][0-9]+[.][0-9]", document["text"])
+        assert row["spans"] == "" or re.search(
+            "[0-9]{3}|@|[0-9][.][0-9]+[.][0-9]", document["text"]
+        )
     assert not found

@@ -1,7 +1,6 @@
 import zlib
 
 import numpy as np
-import pytest
 
 from scorebook.llm import quality, queries
 from scorebook.llm.additive_model import Boosting, fit_additive_model
@@ -50,14 +49,18 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
         write_corpus(tmp_path_factory.mktemp("corpus"), documents=enumerate(TEXTS), labels=labels)
         for labels in (LABELS, flipped)
     )
-    assert_same_rows(queries.quality_scores(spark, first), tuples(queries.quality_scores(spark, second)))
+    assert_same_rows(
+        queries.quality_scores(spark, first), tuples(queries.quality_scores(spark, second))
+    )
 
 
 def test_odd_rows_and_odd_labels(spark):
     odd = [*enumerate(ODD_TEXTS, start=100), (None, None), (200, prose(0, 50_000))]
     rows = table(spark, "documents", [*enumerate(TEXTS), (1, TEXTS[1]), *odd])
     rows = with_clashing(rows, "label", "quality", "values", "lot")
-    labels = table(spark, "labels", [*LABELS, (1, 1), (2, None), (None, 1), (4, 7), (999, 0), (100, 0)])
+    labels = table(
+        spark, "labels", [*LABELS, (1, 1), (2, None), (None, 1), (4, 7), (999, 0), (100, 0)]
+    )
     model = quality.fit_quality_model(rows, with_clashing(labels, "text"), max_rows=80)
     assert all(0 < score < 1 for (score,) in tuples(rows.select(quality.quality_score(model))))
     kept = quality.drop_low_quality(rows, model)

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from scorebook.llm.url_filter import UrlModel, UrlRule, drop_blocked, fit_url_model, judge_urls
 from tests.llm.support import prose, table, with_clashing
 from tests.support import tuples
@@ -29,8 +27,8 @@ def labelled(spark, rows):
 
 def test_the_longest_rule_decides_and_the_model_only_without_one(spark):
     cases = [
-        ("http://A.Example.COM/en/X?q=/es/#f", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("http://A.Example.COM/en/X?/es/#f", "a.example.com", "/en/X", "example.com/en/", "block"),
+        ("ftp://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/1", "notexample.com", "/en/1", "com/", "allow"),
         ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
         ("x://net/es/\nb://c", "net", "/es/\nb://c", "net/es/", "block"),
@@ -50,7 +48,9 @@ def test_the_model_knows_unwanted_words_in_hosts_it_has_not_seen(spark):
     dice, words = random.Random(1), [word for word in prose(1, 3000).split() if len(word) > 5]
 
     def example(number):
-        topic = dice.choice(["casino", "pills", "bets"] if number % 2 else ["news", "garden", "wiki"])
+        topic = dice.choice(
+            ["casino", "pills", "bets"] if number % 2 else ["news", "garden", "wiki"]
+        )
         a, b, c = dice.sample([topic, *(word.strip(".,") for word in dice.sample(words, 2))], 3)
         return f"https://{a}-{b}.example.org/{c}/{number // 2}", number % 2
 
