@@ -44,14 +44,14 @@ def name_variants(deliveries: DataFrame) -> DataFrame:
     return grouped.where(F.col("variants") > 1).select("spelling", "canonical", "uses", "variants")
 
 
-def identify_appearances(deliveries: DataFrame, matches: DataFrame, max_break: int) -> DataFrame:
+def identify_appearances(appearances: DataFrame, max_break: int) -> DataFrame:
     """Give a ``player_id`` to every spelling on either side of every match.
 
     Two appearances are one player if their names and their teams differ at most in case, accents
     and spacing, the gender is the same, and no break of over ``max_break`` years separates them.
     The id is a digest of those facts and the first year, so it survives new seasons.
     """
-    appearances = staged(_appearances(deliveries, matches), "appearances")
+    appearances = staged(appearances, "appearances")
     # All the reasoning is done on one row per spelling, side and year, not one per match.
     seen = checkpointed(
         appearances.groupBy(F.struct(*_SIGHTING).alias("sighting"))
@@ -74,7 +74,7 @@ def identify_appearances(deliveries: DataFrame, matches: DataFrame, max_break: i
 
 
 def player_register(appearances: DataFrame) -> DataFrame:
-    """One row per identified player: their usual name, all spellings, team and active years."""
+    """One row per identified player and team: their usual name, all spellings and active years."""
     player = ("player_id", "team", "gender")
     names = (
         appearances.groupBy("player_id", "spelling")
@@ -93,7 +93,7 @@ def player_register(appearances: DataFrame) -> DataFrame:
     return names.join(careers, "player_id")
 
 
-def _appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def appearances_in_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """How often each spelling is used for each side of each match, with what is known of both."""
     batting = ["batter", "non_striker", "wicket_player_out"]
     names = F.concat(F.array(*batting, "bowler"), or_empty("wicket_fielders"))
@@ -104,21 +104,63 @@ def _appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("match_id", "batting_team", "spelling", bats)
         .agg(F.count("*").alias("uses"))
     )
-    season_year = F.regexp_substr("season", F.lit(r"\A\d{4}")).cast("int")
-    context = matches.groupBy("match_id").agg(
-        F.min(F.when(has_two_sides(), F.col("teams"))).alias("teams"),
-        F.min("gender").alias("gender"),
-        F.coalesce(F.year(F.min(first_day("dates"))), F.min(season_year)).alias("year"),
-    )
     opponents = F.array_remove("teams", F.col("batting_team"))
     team = F.when(F.col("bats"), F.col("batting_team")).when(F.size(opponents) == 1, opponents[0])
     return (
-        join_lookup(mentions, context, ["match_id"])
+        join_lookup(mentions, _context(matches), ["match_id"])
         .groupBy("match_id", "spelling", team.alias("team"), "gender", "year")
         .agg(F.sum("uses").alias("uses"))
     )
 
 
+def appearances_in_sheets(sheets: DataFrame, matches: DataFrame) -> DataFrame:
+    """Like :func:`appearances_in_balls`, from line-ups. A name counts once per side and match."""
+    listed = sheets.select("match_id", F.explode("players").alias("spelling"), "team")
+    named = listed.where(F.col("spelling").isNotNull()).distinct()
+    return join_lookup(named, _context(matches), ["match_id"]).select(
+        "match_id", *_SIGHTING, F.lit(1).cast("long").alias("uses")
+    )
+
+
+def with_clubs_joined(appearances: DataFrame, matches: DataFrame, max_break: int) -> DataFrame:
+    """Give a club player the ``player_id`` of the international who has to be the same person.
+
+    That is so if their name and gender belong to just these two careers, and no more than
+    ``max_break`` years lie between them. A more common name proves nothing, and is left alone.
+    """
+    kinds = matches.groupBy("match_id").agg(F.min("team_type").alias("team_type"))
+    careers = (
+        join_lookup(appearances, kinds, ["match_id"])
+        .groupBy("player_id", "gender")
+        .agg(
+            folded_name(F.min("spelling")).alias("name_key"),
+            F.mode("team_type", deterministic=True).alias("team_type"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+
+    def career_in(team_type: str) -> Column:
+        return F.min(F.when(F.col("team_type") == team_type, F.col("player_id")))
+
+    is_one_person = (F.count("*") == 2) & (F.max("first_year") - F.min("last_year") <= max_break)
+    pairs = careers.groupBy("name_key", "gender").agg(
+        career_in("club").alias("player_id"),
+        F.when(is_one_person, career_in("international")).alias("person"),
+    )
+    joined = appearances.join(pairs.select("player_id", "person").dropna(), "player_id", "left")
+    return joined.withColumn("player_id", F.coalesce("person", "player_id")).drop("person")
+
+
+def _context(matches: DataFrame) -> DataFrame:
+    season_year = F.regexp_substr("season", F.lit(r"\A\d{4}")).cast("int")
+    return matches.groupBy("match_id").agg(
+        F.min(F.when(has_two_sides(), F.col("teams"))).alias("teams"),
+        F.min("gender").alias("gender"),
+        F.coalesce(F.year(F.min(first_day("dates"))), F.min(season_year)).alias("year"),
+    )
+
+
 def _with_gaps_filled(seen: DataFrame) -> DataFrame:
     """Complete the few sightings that lack a team, gender or year from others of their name."""
     is_complete = F.concat("team_key", "gender", F.col("year").cast("string")).isNotNull()

@@ -105,6 +105,7 @@ JOBS = {
         estimates.sample_matches,
         people.player_name_variants,
         people.resolve_player_identities,
+        people.identify_squad_players,
         people.partnership_groups,
         people.similar_batters,
         people.batter_style_clusters,

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.analytics import identities, networks
 from scorebook.models.styles import PROFILE, batter_profiles, style_centres, with_style
 from scorebook.operators.neighbours import nearest_neighbours
-from scorebook.sources.storage import checkpointed, scratch_folder
-from scorebook.sources.tables import read_table, read_warehouse, write_table
+from scorebook.sources.storage import checkpointed, scratch_folder, staged_for_now
+from scorebook.sources.tables import read_matches, read_table, read_warehouse, write_table
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,22 @@ def resolve_player_identities(
     Writes and returns ``players``. ``player_appearances`` leads from a name in a match to its id.
     """
     out_dir = out_dir or scratch_folder(spark, "identities")
-    identified = identities.identify_appearances(*read_warehouse(spark, data_dir), max_break)
-    appearances = write_table(identified, out_dir, "player_appearances")
-    return write_table(identities.player_register(appearances), out_dir, "players")
+    appearances = identities.appearances_in_balls(*read_warehouse(spark, data_dir))
+    return _write_register(identities.identify_appearances(appearances, max_break), out_dir)
+
+
+def identify_squad_players(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_break: int = 10
+) -> DataFrame:
+    """Give each player on the ``team_sheets`` one id, also across their country and their club.
+
+    Writes ``player_appearances``, and writes and returns ``players`` with a row per id and team.
+    """
+    out_dir = out_dir or scratch_folder(spark, "identities")
+    sheets, matches = read_table(spark, data_dir, "team_sheets"), read_matches(spark, data_dir)
+    listed = identities.appearances_in_sheets(sheets, matches)
+    with staged_for_now(identities.identify_appearances(listed, max_break), "careers") as careers:
+        return _write_register(identities.with_clubs_joined(careers, matches, max_break), out_dir)
 
 
 def partnership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +67,10 @@ def batter_style_clusters(
     return styled
 
 
+def _write_register(identified: DataFrame, out_dir: str) -> DataFrame:
+    appearances = write_table(identified, out_dir, "player_appearances")
+    return write_table(identities.player_register(appearances), out_dir, "players")
+
+
 def _profiles(spark: SparkSession, data_dir: str, more_balls_than: int) -> DataFrame:
     return checkpointed(batter_profiles(read_table(spark, data_dir, "deliveries"), more_balls_than))

@@ -137,6 +137,7 @@ TABLES = {
     "archive_members": ARCHIVE_MEMBERS,
     "match_files": record(file_id=LONG, source_path=TEXT, modified_at=INSTANT, content=BYTES),
     "csv_exports": record(export_id=LONG, table_name=TEXT, content=TEXT),
+    "team_sheets": record(sheet_id=LONG, match_id=TEXT, team=TEXT, players=TEXTS),
     "raw_matches": RAW_MATCHES,
     **dict.fromkeys(MATCH_TABLES.values(), MATCHES),
     "deliveries": DELIVERIES,

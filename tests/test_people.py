@@ -135,3 +135,32 @@ def test_every_name_in_a_match_leads_to_a_player(spark, data_dir, out_dir):
     for row in appearances:
         uses[row["match_id"], row["spelling"]] += row["uses"]
     assert uses == {row[:2]: row[2] for row in tuples(run_sql(data_dir, mentions))}
+
+
+def test_a_rare_name_in_a_country_and_a_club_is_one_player(spark, tables):
+    sides = [
+        ("Ayr", "international", 2010, ["Rare One", "rare  one", "Common", "Old Hand", None, ""]),
+        ("Ayr", "international", 2010, None),
+        ("Bude", "international", 2010, ["Common"]),
+        ("Otters", "club", 2012, ["RARE ONE", "Common"]),
+        ("Otters", "club", 2024, ["Old Hand"]),
+    ]
+    folder = tables(
+        odi_matches=[
+            match(str(n), team_type=kind, season=str(year), gender="male")
+            for n, (_, kind, year, _) in enumerate(sides)
+        ],
+        team_sheets=[
+            {"sheet_id": n, "match_id": str(n % 5), "team": team, "players": players}
+            for n, (team, _, _, players) in enumerate(sides * 2)
+        ],
+    )
+    teams = defaultdict(list)
+    for row in dicts(people.identify_squad_players(spark, folder)):
+        assert row["matches"] == 1
+        teams[row["player_id"], row["name"].title()].append(row["team"])
+    assert sorted((name, sorted(played)) for (_, name), played in teams.items()) == [
+        *(("Common", [team]) for team in ("Ayr", "Bude", "Otters")),
+        *(("Old Hand", [team]) for team in ("Ayr", "Otters")),
+        ("Rare One", ["Ayr", "Otters"]),
+    ]
