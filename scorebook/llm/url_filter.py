@@ -118,7 +118,9 @@ def fit_url_model(
                 step = 2 * (slope - ridge * values[at]) / (curvature + _DAMPING)
                 velocity[at] = _MOMENTUM * velocity[at] + step
                 values[at] += velocity[at]
-            model = replace(start, weights=tuple(values[:size]), bias=values[size])
+            # The weights become part of every plan, so they are kept short.
+            *weights, bias = (round(value, 4) for value in values)
+            model = replace(start, weights=tuple(weights), bias=bias)
     return model
 
 
@@ -133,9 +135,10 @@ def _slopes(examples: DataFrame, model: UrlModel) -> DataFrame:
     shares = scored.select(
         (F.col("label") - chance).alias("slope"),
         (chance * (1 - chance) * F.size(buckets)).alias("curvature"),
-        F.explode(buckets).alias("bucket"),
+        buckets.alias("buckets"),
     )
-    return shares.groupBy("bucket").agg(F.sum("slope"), F.sum("curvature"))
+    by_bucket = shares.select(F.explode("buckets").alias("bucket"), "slope", "curvature")
+    return by_bucket.groupBy("bucket").agg(F.sum("slope"), F.sum("curvature"))
 
 
 def judge_urls(
