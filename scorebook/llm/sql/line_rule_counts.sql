@@ -17,6 +17,7 @@ SELECT doc_id,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    (SELECT count(DISTINCT place) FROM repeated r WHERE r.doc_id = split.doc_id) AS n_repeat_words,
+    coalesce(covered, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split
+LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY ALL) USING (doc_id)

@@ -28,7 +28,7 @@ def labelled(spark, rows):
 def test_the_longest_rule_decides_and_the_model_only_without_one(spark):
     cases = [
         ("http://A.Example.COM/en/X?/es/#f", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("ftp://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/1", "notexample.com", "/en/1", "com/", "allow"),
         ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
         ("x://net/es/\nb://c", "net", "/es/\nb://c", "net/es/", "block"),
