@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given. A null text counts as
-empty, and no documents give no rows; the operators say what happens to ties and repeated rows.
+corpus tables. All but the last return the columns that they were given, whatever their names.
+
+Texts of any length are read whole. A null text counts as empty and stays null, and nulls in other
+columns pass through. Of near duplicates the least ``doc_id`` stays, and of rows that repeat an id
+the one with the least text. Rows without an id are never duplicates. No documents give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """

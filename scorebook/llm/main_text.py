@@ -6,7 +6,7 @@ best element is the article's container, and siblings that resemble it are kept
 """
 
 import re
-from itertools import islice
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -166,11 +166,13 @@ def _wrappers(elements: list[Element], in_article: set[Element]) -> set[Element]
     headlines = [element for element in elements if element.tag == "h1"]
     if headline := next((element for element in headlines if element in in_article), None):
         return wrappers.union(headline.lineage())
-    for around in islice(filter(_is_frame, headlines[0].lineage()), 8) if headlines else ():
-        paragraphs = sum(element.tag == "p" for element in around.subtree())
-        if paragraphs and 2 * len(around.text()) > len(elements[0].text()):
-            return wrappers.union(around.lineage())
-    return wrappers
+    frames = list(filter(_is_frame, headlines[0].lineage())) if headlines else []
+
+    def holds_the_bulk(frame: Element) -> bool:
+        has_prose = any(element.tag == "p" for element in frame.subtree())
+        return has_prose and 2 * len(frame.text()) > len(elements[0].text())
+
+    return wrappers.union(frames[bisect_left(frames, True, key=holds_the_bulk) :])
 
 
 def _container(scores: _Scores) -> Element:

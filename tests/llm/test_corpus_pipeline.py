@@ -4,8 +4,9 @@ import pytest
 
 import corpus_pipeline
 from scorebook.llm.tables import COLUMNS
-from tests.llm.support import prose, write_corpus
-from tests.support import Stopped, stop_after, stored_rows, tuples
+from scorebook.sources.storage import staged
+from tests.llm.support import ODD_TEXTS, prose, table, with_clashing, write_corpus
+from tests.support import Stopped, assert_same_rows, stop_after, stored_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -42,5 +43,18 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, out
     assert sorted(tuples(pieces, "doc_id")) == [(doc_id,) for doc_id in sorted(kept)]
 
 
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 30_000)), *[(21, prose(2))] * 2, (None, prose(2))]
+    clashing = ("score", "kept", "component_id", "item_id", "spans", "start", "offset")
+    docs = with_clashing(table(spark, "documents", rows), *clashing)
+    folder = write_corpus(tmp_path, labels=[(0, None), (21, 1)], benchmark=[(None, None)])
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        docs = staged(stage(spark, docs, folder), name)
+        assert docs.columns == [*COLUMNS["documents"], *clashing]
+    assert_same_rows(tuples(docs, "doc_id", "text"), set(rows))
+    assert pack(spark, docs, folder).where("start = 0").count() == len(set(rows))
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
