@@ -39,11 +39,11 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     phase. Only the pieces are put in order, to count the wickets before them.
     """
     sums = [F.sum(name).alias(name) for name in ("balls", "runs", "wickets")]
-    piece = (*INNINGS, "phase", "next_wicket")
+    piece = (*INNINGS, "phase", "piece")
     names = F.array_union(F.collect_set("batter"), F.collect_set("non_striker"))
     placed = _in_an_over(deliveries)
     pieces = (
-        _with_next_wicket(placed.distinct(), placed.where(is_wicket()))
+        _with_piece(placed.distinct(), placed.where(is_wicket()))
         .groupBy(*piece, "batter", "non_striker")
         .agg(*ball_totals("balls", "runs"))
         .groupBy(*piece)
@@ -52,7 +52,7 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
 
     earlier = (
         Window.partitionBy(*INNINGS)
-        .orderBy("phase", F.asc_nulls_last("next_wicket"))
+        .orderBy("phase", "piece")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     batters = F.sort_array(F.array_distinct(F.flatten(F.collect_list("batters"))))
@@ -65,17 +65,14 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_wicket(balls: DataFrame, wickets: DataFrame) -> DataFrame:
-    """Add each ball's ``phase``, and the position of the first wicket from it on in that phase."""
+def _with_piece(balls: DataFrame, wickets: DataFrame) -> DataFrame:
+    """Add each ball's ``phase``, and its ``piece``: its rank among the phase's falls of wickets."""
     phase = F.floor(F.col("over_number") / OVERS_PER_PHASE).alias("phase")
-    position = F.struct("over_number", "delivery_in_over")
-    keys = (*INNINGS, "phase")
-    falls = wickets.groupBy(*INNINGS, phase).agg(
-        F.sort_array(F.collect_set(position)).alias("falls")
-    )
-    next_wicket = F.get(F.filter("falls", lambda fall: fall >= position), 0)
-    placed = join_lookup(balls.select("*", phase), falls, keys)
-    return placed.withColumn("next_wicket", next_wicket).drop("falls")
+    position = F.col("over_number").cast("long") * 2**31 + F.col("delivery_in_over")
+    falls = wickets.groupBy(*INNINGS, phase).agg(F.collect_set(position).alias("falls"))
+    rank = F.array_position(F.sort_array(F.array_append("falls", position)), position)
+    placed = join_lookup(balls.select("*", phase), falls, [*INNINGS, "phase"])
+    return placed.withColumn("piece", rank).drop("falls")
 
 
 def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> DataFrame:
