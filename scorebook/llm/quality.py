@@ -13,6 +13,7 @@ from scorebook.llm.repetition import (
     seen_before,
     words_in_repeated_windows,
 )
+from scorebook.llm.sampling import sample_by_id
 from scorebook.llm.texts import Words, over_texts, sums_between
 
 MAX_TRAINING_ROWS = 20_000
@@ -68,20 +69,17 @@ def fit_quality_model(
     other than 0 and 1, and labels without a document, are ignored; several for one document are
     averaged. With no label at all, the model gives every text one half.
     """
-    lot = F.xxhash64("doc_id")
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(lot)
-        .limit(max_rows)
     )
     measure = over_texts(lambda texts: _as_lists(_feature_matrix(texts)), "array<double>")
     examples = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(lot.alias("lot"), measure("text").alias("values"), "label")
+        .join(F.broadcast(sample_by_id(usable, max_rows)), "doc_id")
+        .select(F.xxhash64("doc_id").alias("lot"), measure("text").alias("values"), "label")
         .orderBy("lot", "values")
         .limit(max_rows)
         .toArrow()

@@ -14,6 +14,7 @@ from scorebook.llm.packing import assign_sequences, token_pieces
 from scorebook.llm.pii import MAX_TRAINING_PASSAGES, fit_tagger, label_by_patterns, personal_spans
 from scorebook.llm.pii_patterns import KINDS
 from scorebook.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, quality_score
+from scorebook.llm.sampling import sample_by_id
 from scorebook.llm.tables import read_table, read_texts, vocabulary_path
 
 SEQUENCE_TOKENS = 4096
@@ -91,7 +92,7 @@ def corpus_quality_model(documents: DataFrame, data_dir: str) -> AdditiveModel:
 
 def corpus_tagger(documents: DataFrame, max_documents: int = MAX_TRAINING_PASSAGES) -> Tagger:
     """A personal-data tagger, from up to ``max_documents`` ids that the strict patterns label."""
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    chosen = sample_by_id(documents.select("doc_id"), max_documents)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     return fit_tagger(label_by_patterns(sample), max_documents)
 

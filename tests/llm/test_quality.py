@@ -1,9 +1,11 @@
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from scorebook.llm import quality, queries
 from scorebook.llm.additive_model import Boosting, fit_additive_model
+from scorebook.llm.sampling import sample_by_id
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing, write_corpus
 from tests.support import assert_same_rows, dicts, stored_rows, tuples
 
@@ -32,6 +34,11 @@ def test_only_a_pair_learns_an_interaction():
     assert model.terms[-1].features == (1, 3) and accuracy > 0.93
 
 
+def test_a_training_sample_is_the_rows_with_the_least_hashes(spark):
+    ids = spark.range(0, 20_000, numPartitions=4).toDF("doc_id")
+    assert tuples(sample_by_id(ids, 50)) == tuples(ids.orderBy(F.xxhash64("doc_id")))[:50]
+
+
 def test_held_out_documents_of_the_sample_are_classified_well(spark, large_dir):
     labels = dict(tuples(stored_rows(large_dir, "labels"), "doc_id", "quality"))
     rows = dicts(queries.quality_scores(spark, large_dir))
