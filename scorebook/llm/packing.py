@@ -7,7 +7,6 @@ its own, so that packing takes one shuffle however large the corpus is.
 
 import heapq
 import math
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -18,18 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from scorebook.llm.texts import Words, offsets_of, ranges, text_slices, whole_text
+from scorebook.llm.encoding import ID_BYTES, TextEncoder
+from scorebook.llm.texts import offsets_of, ranges, text_slices, whole_text
 from scorebook.sources.storage import staged
 
 # The last sequence of a group is half empty on average, so larger groups waste less.
 PIECES_PER_GROUP = 4096
 
-# A task remembers the ids of this many bytes of words, and tokenizes later new words each time.
-REMEMBERED_BYTES = 8_000_000
-
-_ID_BYTES = 4
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -82,13 +77,13 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) ->
     """One row per sequence: its padded ``ids``, and the ``lengths`` of its pieces in order."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
-    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         placed.groupBy("sequence_id")
         .agg(ordered.alias("pieces"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * _ID_BYTES, padding).alias("ids"),
+            F.rpad(joined, capacity * ID_BYTES, padding).alias("ids"),
             F.col("pieces.length").alias("lengths"),
         )
     )
@@ -119,7 +114,9 @@ def largest_differencing(lengths: Sequence[int], count: int) -> list[tuple[int,
     the fullest windows of one with the emptiest of the other, until one is left. A partition lists
     only its non-empty windows, as a heap, so a merge costs what the smaller of the two holds.
     """
-    partitions = [(-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)]
+    partitions = [
+        (-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)
+    ]
     heapq.heapify(partitions)
     while len(partitions) > 1:
         _, rank, first_peak, first = heapq.heappop(partitions)
@@ -151,7 +148,7 @@ def _cut_pieces(
         rows = np.repeat(np.arange(len(sizes)), counts)
         starts = ranges(np.zeros_like(counts), counts) * capacity
         lengths = np.minimum(sizes[rows] - starts, capacity)
-        cuts = (offsets_of(lengths) * _ID_BYTES).astype(np.int32)
+        cuts = (offsets_of(lengths) * ID_BYTES).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids.astype("<u4"))]
         yield pa.record_batch(
             {
@@ -162,49 +159,3 @@ def _cut_pieces(
                 "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
             }
         )
-
-
-class TextEncoder:
-    """Token ids of whole texts.
-
-    Where the tokenizer ignores white space, a text's ids are those of its words in a row. Each
-    distinct word is then tokenized once, which is several times faster and gives the same ids.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._room = REMEMBERED_BYTES
-        sample = " It's 12,  no\n\n13 .\t- é "
-        self._by_words = self._ids([sample])[0] == b"".join(self._ids(sample.split()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of each text's share."""
-        if not self._by_words:
-            return self._in_a_row(self._ids(texts.to_pylist()))
-        words = Words.of(texts)
-        ids, bounds = self._in_a_row(self._word_ids(words.vocabulary))
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _word_ids(self, vocabulary: pa.Array) -> list[bytes]:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        new = [position for position, ids in enumerate(found) if ids is None]
-        for position, ids in zip(new, self._ids([words[position] for position in new])):
-            found[position] = ids
-            if self._room > 0:
-                self._known[words[position]] = ids
-                self._room -= len(words[position])
-        return found
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    @staticmethod
-    def _in_a_row(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // _ID_BYTES
-        return np.frombuffer(b"".join(parts), np.uint32), offsets_of(lengths)
