@@ -4,10 +4,10 @@
 2. A bucket whose members all have the same shingle set links them at once, and only the least of
    them goes on. The other buckets with the same least member are one *neighbourhood*, so a pair
    that collides in twenty bands still travels once.
-3. A neighbourhood is cut into blocks of bounded size. A task compares the candidates of a block and
-   returns only a spanning forest of the links that it confirms.
+3. A neighbourhood is cut into blocks of bounded size, and its most central member joins them all. A
+   task compares the candidates of a block and returns a spanning forest of the links it confirms.
 4. Where there were several blocks, members outside the neighbourhood's largest component meet all
-   others, two blocks at a time. A flood of close copies is one component by then, and is spared.
+   others, two blocks at a time. A flood of near copies is one component by then, and is spared.
 
 Candidate pairs never become rows, and none is skipped unless its ends are already connected.
 """
@@ -122,7 +122,9 @@ def _colliding(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 def _components(colliding: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The stored ``component_id`` of every ``doc_id`` that is linked to another."""
     members = _members_of_neighbourhoods(colliding)
-    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
+    # Edits take a copy out of buckets, so the member that shares most is nearest to the original.
+    hub = F.max_by("doc_id", F.struct("collisions", "doc_id")).alias("hub")
+    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"), hub)
     divided = staged(totals.where(F.col("total") > block_bytes), "neighbourhoods")
 
     copies = colliding.select(F.explode("copy_of").alias("source"), F.col("doc_id").alias("target"))
@@ -141,7 +143,8 @@ def _members_of_neighbourhoods(colliding: DataFrame) -> DataFrame:
     return (
         colliding.where(F.col("text").isNotNull())
         .withColumn("leader", F.explode(F.array_distinct("places.leader")))
-        .select("leader", "doc_id", "text", weight.alias("weight"), own_places.band.alias("bands"))
+        .withColumns({"weight": weight, "bands": own_places.band, "collisions": F.size("places")})
+        .drop("copy_of", "places")
     )
 
 
@@ -150,12 +153,13 @@ def _block(blocks: Column) -> Column:
 
 
 def _own_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Put each member in one block of its neighbourhood, and a few in the next block as well."""
+    """Put each member in one block of its neighbourhood, a few in the next too, the hub in all."""
     blocks = F.ceil(F.coalesce("total", F.lit(1)) / block_bytes)
     lot = F.pmod(F.xxhash64("doc_id", "leader"), F.lit(block_bytes))
     visits = (blocks > 1) & (lot < _VISITORS * F.col("weight"))
     places = F.array(_block(blocks), F.when(visits, (_block(blocks) + 1) % blocks))
-    placed = members.withColumn("left", F.explode(F.array_compact(places)))
+    everywhere = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1))
+    placed = members.withColumn("left", F.explode(everywhere.otherwise(F.array_compact(places))))
     return placed.withColumns(
         {"right": F.col("left"), "home": F.col("left"), "component_id": F.col("doc_id")}
     )

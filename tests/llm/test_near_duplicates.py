@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scorebook.llm import queries
+from scorebook.llm import near_duplicates, queries
 from scorebook.llm.components import least_reachable
 from scorebook.llm.definitions import sql_definition
 from scorebook.llm.minhash import ShingleSets, Similarity, surviving
@@ -83,6 +83,25 @@ def test_crowds_that_span_many_blocks_agree_with_comparing_all_pairs(spark, tmp_
     assert_same_rows(classes, tuples(run_sql(folder, sql_definition("near_duplicates"))))
 
 
+def test_a_flood_that_only_its_original_links_needs_no_pairs_of_blocks(spark, monkeypatch):
+    dice, original, placements = random.Random(1), numbered(0, 204).split(), []
+    pair_blocks = near_duplicates._block_pairs
+
+    def counting(*arguments):
+        placements.append(pair_blocks(*arguments).count())
+        return pair_blocks(*arguments)
+
+    def copy(number):
+        changed = dice.sample(range(204), 3) if number != 77 else []
+        return " ".join(f"own{number}" if at in changed else w for at, w in enumerate(original))
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counting)
+    classes = near_duplicate_classes(
+        documents(spark, map(copy, range(300))), Similarity(0.85), 50_000
+    )
+    assert tuples(classes, "component_id") == [(0,)] * 300 and placements == [0]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second = numbered(0, 99), prose(2)
     rows = [
