@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.llm.warc import Record, scan_records
-from scorebook.operators.joins import join_lookup
+from scorebook.operators.joins import join_lookup, with_group_figures
 from scorebook.sources.storage import staged
 
 # The most that one binary value can hold.
@@ -36,6 +36,7 @@ _LEAVES = pa.schema(
     }
 )
 _NODE = ["archive", "position"]
+_DESCRIBED = ("length", "record_id", "target_uri")
 
 
 @dataclass(frozen=True)
@@ -94,23 +95,40 @@ def audit_replicas(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
 
     - ``corrupt``: the bytes there are no sound record.
     - ``altered``: a sound but different record is there.
-    - ``missing``: nothing starts there, as in an archive that is cut short, shifted or absent.
+    - ``missing``: the replica lacks the record, as in an archive that is cut short or absent.
+    - ``shifted``: records are sound, but lie ``shift`` bytes later because bytes before them were
+      added or lost. All with one shift are one row, which names the first and has their ``length``.
 
     Replicas that agree give no rows, even about damage that they all share; the leaves that are
     not ``intact`` show that. No archives give no rows.
     """
-    rank = F.array_position(F.lit(list(replicas)), F.col("replica"))
     leaves = staged(suspect_leaves(forest, replicas), "suspect-records")
-    described = ("length", "record_id", "target_uri")
-    versions = (
-        leaves.where("intact")
-        .groupBy(*_NODE, "digest", *described)
-        .agg(F.size(F.collect_set("replica")).alias("votes"), F.min(rank).alias("rank"))
-    )
-    version = F.struct(-F.col("votes"), "rank", "digest", *described)
-    agreed = versions.groupBy(*_NODE).agg(F.min(version).alias("right"))
-    expected = agreed.withColumn("replica", F.explode(F.lit(list(replicas))))
+    displaced = staged(_displaced(_versions(leaves, replicas)), "displaced-records")
+    if displaced.isEmpty():
+        return _findings(leaves, replicas)
+    in_place = leaves.join(displaced, displaced.columns, "left_anti")
+    return _with_shifts(staged(_findings(in_place, replicas), "findings"), displaced)
+
+
+def _versions(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """Each intact record at each offset as a ``version``. The least is the most trusted."""
+    rank = F.min(F.array_position(F.lit(list(replicas)), F.col("replica"))).alias("rank")
+    holders = F.sort_array(F.collect_set("replica"))
+    version = F.struct(-F.size(holders), rank, "digest", *_DESCRIBED, holders.alias("holders"))
+    records = leaves.where("intact").groupBy(*_NODE, "digest", *_DESCRIBED)
+    return records.agg(version.alias("version"))
+
+
+def _displaced(versions: DataFrame) -> DataFrame:
+    """The leaves whose record other replicas, with more weight, hold at another offset instead."""
+    compared = with_group_figures(versions, ["archive", "digest"], best=F.min("version"))
+    elsewhere = compared.where(~F.arrays_overlap("version.holders", "best.holders"))
+    return elsewhere.select(*_NODE, "digest", F.explode("version.holders").alias("replica"))
+
 
+def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    agreed = _versions(leaves, replicas).groupBy(*_NODE).agg(F.min("version").alias("right"))
+    expected = agreed.withColumn("replica", F.explode(F.lit(list(replicas))))
     finding = F.when(F.col("digest").isNull(), "missing").when(F.col("intact"), "altered")
     return (
         expected.join(leaves, [*_NODE, "replica"], "full")
@@ -119,15 +137,48 @@ def audit_replicas(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
             "archive",
             "replica",
             F.col("position").alias("offset"),
-            *(F.coalesce(f"right.{name}", name).alias(name) for name in described),
+            *(F.coalesce(f"right.{name}", name).alias(name) for name in _DESCRIBED),
             finding.otherwise("corrupt").alias("finding"),
             F.col("right.digest").alias("expected_sha256"),
             F.col("digest").alias("found_sha256"),
             F.get(F.lit(list(replicas)), F.col("right.rank").cast("int") - 1).alias("repair_from"),
+            F.lit(None).cast("long").alias("shift"),
         )
     )
 
 
+def _with_shifts(findings: DataFrame, displaced: DataFrame) -> DataFrame:
+    """Turn the missing records that a replica holds elsewhere into one finding for each shift.
+
+    A record that the archive repeats stays missing unless all its copies turn up.
+    """
+    record = ["archive", "replica", "expected_sha256"]
+
+    def places(rows: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(F.min("offset").alias("first"), F.count("*").alias("copies"))
+        return rows.groupBy(*record).agg(figures.alias(name))
+
+    missing = findings.where("finding = 'missing'").drop("shift")
+    held = displaced.withColumnsRenamed({"digest": "expected_sha256", "position": "offset"})
+    shifts = (
+        places(missing, "due")
+        .join(places(held, "held"), record)
+        .where("held.copies >= due.copies")
+        .select(*record, (F.col("held.first") - F.col("due.first")).alias("shift"))
+    )
+    traced = join_lookup(missing, shifts, record)
+    runs = (
+        traced.where("shift IS NOT NULL")
+        .groupBy("archive", "replica", "shift")
+        .agg(F.min_by(F.struct("*"), "offset").alias("first"), F.sum("length").alias("total"))
+        .select("first.*", "total")
+        .withColumns({"length": F.col("total"), "finding": F.lit("shifted")})
+        .drop("total")
+    )
+    others = findings.where("finding != 'missing'")
+    return others.unionByName(traced.where("shift IS NULL")).unionByName(runs)
+
+
 def suspect_leaves(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
     """The leaves of the offset ranges that differ, found by descending from the roots."""
     *below, nodes = (level.where(F.col("replica").isin(*replicas)) for level in forest.levels)

@@ -102,6 +102,37 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
     )
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_added_and_lost_bytes_blame_one_record_and_shift_the_rest(spark):
+    inside, twin = offset(MEMBERS, 10) + 50, MEMBERS[1]
+    twins = [MEMBERS[0], twin, MEMBERS[2], twin]
+    versions = {
+        "added": (PACKED[:inside] + b"noise" + PACKED[inside:], PACKED, PACKED),
+        "lost": (PACKED, PACKED.replace(MEMBERS[20], b""), PACKED),
+        "swapped": (PACKED, PACKED, b"".join([MEMBERS[1], MEMBERS[0], *MEMBERS[2:]])),
+        "lost twin": (*[b"".join(twins)] * 2, b"".join(twins).replace(twin, b"", 1)),
+    }
+    rows = [
+        (r, name, content) for name, held in versions.items() for r, content in zip(REPLICAS, held)
+    ]
+    findings = fixity.audit_replicas(forest_of(spark, rows), REPLICAS)
+    sizes = [len(member) for member in MEMBERS]
+    assert_same_rows(
+        tuples(findings, "archive", "replica", "offset", "length", "finding", "shift"),
+        [
+            ("added", "a", offset(MEMBERS, 10), sizes[10], "corrupt", None),
+            ("added", "a", offset(MEMBERS, 11), sum(sizes[11:]), "shifted", 5),
+            ("lost", "b", offset(MEMBERS, 20), sizes[20], "missing", None),
+            ("lost", "b", offset(MEMBERS, 21), sum(sizes[21:]), "shifted", -sizes[20]),
+            ("swapped", "c", 0, sizes[0], "shifted", sizes[1]),
+            ("swapped", "c", sizes[0], sizes[1], "shifted", -sizes[0]),
+            ("lost twin", "c", offset(twins, 1), sizes[1], "missing", None),
+            ("lost twin", "c", offset(twins, 2), sizes[2], "shifted", -sizes[1]),
+            ("lost twin", "c", offset(twins, 3), sizes[1], "missing", None),
+        ],
+    )
+
+
 def test_only_the_branch_that_differs_is_descended_in_folders_of_files(spark, tmp_path):
     damaged_at = offset(MEMBERS, 30)
     for replica, content in (("a", PACKED), ("b", flipped(PACKED, damaged_at + 50))):
