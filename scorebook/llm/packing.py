@@ -14,12 +14,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.llm.encoding import ID_BYTES, TextEncoder
 from scorebook.llm.texts import offsets_of, ranges, text_slices, whole_text
+from scorebook.operators.joins import join_lookup
 from scorebook.sources.storage import staged
 
 # The last sequence of a group is half empty on average, so larger groups waste less.
@@ -50,7 +51,8 @@ def assign_sequences(
     """Add each piece's ``sequence_id``, and its ``offset`` there, without gaps from 0.
 
     Other columns travel along, and ones with these two names are replaced. Pieces of equal length
-    are taken in order of ``doc_id`` and ``start``, so the result does not depend on partitioning.
+    are taken in order of ``doc_id`` and ``start``, so the result does not depend on partitioning,
+    unless so many share an id, or lack one, that they must be spread by their place in the table.
     No pieces give no rows.
     """
     pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
@@ -68,11 +70,32 @@ def assign_sequences(
         placed = rows.drop_columns("sequence_id").append_column("sequence_id", [sequences])
         return placed.append_column("offset", [offsets])
 
-    # A group's number is also the id of its first sequence.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = _dealt(pieces, groups, 2 * pieces_per_group)
     return dealt.groupBy("sequence_id").applyInArrow(place, schema)
 
 
+def _dealt(pieces: DataFrame, groups: int, crowded_above: int) -> DataFrame:
+    """Give each piece its group's number as ``sequence_id``, which is that of its first sequence.
+
+    No hash parts equal rows, so the pieces of a crowded group are dealt again by row number.
+    """
+
+    def group_by(*keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(groups))
+
+    dealt = pieces.withColumn("sequence_id", group_by("doc_id", "start"))
+    crowded = dealt.groupBy("sequence_id").count().where(F.col("count") > crowded_above)
+    if groups == 1 or crowded.isEmpty():
+        return dealt
+    moving, staying = (
+        join_lookup(dealt, crowded.drop("count"), ["sequence_id"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    moved = moving.withColumn("sequence_id", group_by(F.monotonically_increasing_id()))
+    # Row numbers may differ in a retried task, so they are stored before anything relies on them.
+    return staying.unionByName(staged(moved, "crowded-pieces"))
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
     """One row per sequence: its padded ``ids``, and the ``lengths`` of its pieces in order."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))

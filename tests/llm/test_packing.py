@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -98,3 +98,14 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, token
 def test_no_rows_and_rows_with_null_or_repeated_ids(spark, tokenizer_dir, rows):
     pieces = dicts(queries.packing_plan(table(spark, "documents", rows)))
     assert len(pieces) == sum(sequence_sizes(pieces)) == len(rows)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_equal_pieces_of_one_hot_id_are_shared_among_all_groups(spark, hot_id):
+    rows = [(hot_id, 0, 9)] * 1000 + [(1000 + n, 0, 1 + n % 60) for n in range(2000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long")
+    placed = dicts(packing.assign_sequences(with_clashing(pieces, "count"), 64, 100))
+    assert Counter(row[:3] for row in tuples(placed)) == Counter(rows)
+    assert max(sequence_sizes(placed)) <= 64
+    assert max(Counter(piece["sequence_id"] % 30 for piece in placed).values()) <= 200
