@@ -7,17 +7,27 @@ and a passage that a third of the corpus repeats makes no task larger.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorebook.llm.texts import Words, offsets_of, ranges, run_hashes, text_slices, whole_text
+from scorebook.llm.texts import (
+    Words,
+    byte_lengths,
+    offsets_of,
+    ranges,
+    run_hashes,
+    slice_bounds,
+    text_slices,
+    whole_text,
+)
 from scorebook.llm.tiling import Tile, greedy_tiles
 from scorebook.operators.joins import join_lookup
 from scorebook.sources.storage import staged
@@ -33,28 +43,36 @@ _OVERLAPS = pa.schema(
 )
 
 
-def benchmark_overlaps(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    min_coverage: float = 0.5,
-    min_match: int = 4,
-    telltale_match: int = 13,
-    block_chars: int = BLOCK_CHARS,
-) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` whose ``tiles`` cover ``min_coverage`` of the item's tokens.
+@dataclass(frozen=True)
+class Criteria:
+    """A text holds an item if tiles cover ``min_coverage`` of the item's tokens.
 
     One tile of ``telltale_match`` tokens is enough as well, so that a quotation from a long item
     does not hide behind the item's length.
 
     Tokens are lower-cased runs of letters and digits, and a tile has at least ``min_match``. So a
-    text or item with fewer tokens, such as a null or empty one, overlaps nothing. Repeated rows
-    give repeated overlaps, null ids pass through, and other columns are ignored.
+    text or item with fewer tokens, such as a null or empty one, overlaps nothing.
+    """
+
+    min_coverage: float = 0.5
+    min_match: int = 4
+    telltale_match: int = 13
+
+    def __post_init__(self):
+        if self.min_coverage <= 0 or self.min_match < 1:
+            raise ValueError("min_coverage and min_match must be positive")
+
+
+def benchmark_overlaps(
+    documents: DataFrame, benchmark: DataFrame, *, block_chars: int = BLOCK_CHARS, **criteria
+) -> DataFrame:
+    """Each ``doc_id`` and ``item_id`` that meet the :class:`Criteria`, with their ``tiles``.
+
+    Repeated rows give repeated overlaps, null ids pass through, and other columns are ignored.
     """
-    if min_coverage <= 0 or min_match < 1:
-        raise ValueError("min_coverage and min_match must be positive")
     spark, schema = documents.sparkSession, from_arrow_schema(_OVERLAPS)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    search = partial(_search, min_coverage, min_match, telltale_match)
+    search = partial(_search, Criteria(**criteria))
     found = [
         texts.mapInArrow(partial(search, spark.sparkContext.broadcast(block)), schema)
         for block in _blocks(benchmark, block_chars)
@@ -83,11 +101,21 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> Data
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that :func:`contamination` finds clean, with all their columns."""
-    overlaps = benchmark_overlaps(documents, benchmark, **options)
-    leaked = staged(overlaps.select("doc_id").distinct(), "contaminated")
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, *, block_chars: int = BLOCK_CHARS, **criteria
+) -> DataFrame:
+    """The rows that hold no item by the :class:`Criteria`, with all their columns.
+
+    Every row is judged by its own text where it is read, so nothing is shuffled, and a clean row
+    stays even if its id is null or shared with a contaminated one.
+    """
+    rules, clean = Criteria(**criteria), documents
+    for number, block in enumerate(_blocks(benchmark, block_chars)):
+        # Without a table in between, one task would hold all blocks at once.
+        clean = staged(clean, "decontaminated") if number else clean
+        shared = documents.sparkSession.sparkContext.broadcast(block)
+        clean = clean.where(~_holds_an_item(rules, shared))
+    return clean
 
 
 def tokens(texts: pa.Array) -> Words:
@@ -114,32 +142,56 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 
 def _search(
-    min_coverage: float,
-    min_match: int,
-    telltale_match: int,
-    block: Broadcast,
-    batches: Iterator[pa.RecordBatch],
+    criteria: Criteria, block: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    item_ids, item_texts = zip(*block.value)
-    items = tokens(pa.array(item_texts))
-    item_tokens = np.split(items.hashes(), items.offsets[1:-1])
-    seeds, enough = _SeedIndex(items, min_match), min_coverage * items.counts
-    least_touched = np.minimum(enough, telltale_match)
+    matcher = _Matcher(block.value, criteria)
     for batch in text_slices(batches):
-        words = tokens(batch["text"])
-        hashes, found = words.hashes(), []
-        for row, item in seeds.promising_pairs(words, hashes, least_touched):
-            text_tokens = hashes[words.offsets[row] : words.offsets[row + 1]]
-            tiles = greedy_tiles(item_tokens[item], text_tokens, min_match)
-            covered = sum(tile.length for tile in tiles)
-            if covered >= enough[item] or any(tile.length >= telltale_match for tile in tiles):
-                coverage = covered / len(item_tokens[item])
-                values = batch["doc_id"][row].as_py(), item_ids[item], coverage, tiles
-                found.append(dict(zip(_OVERLAPS.names, values)))
+        found = [
+            dict(zip(_OVERLAPS.names, (batch["doc_id"][row].as_py(), *overlap)))
+            for row, *overlap in matcher.overlaps(batch["text"])
+        ]
         if found:
             yield pa.RecordBatch.from_pylist(found, _OVERLAPS)
 
 
+def _holds_an_item(criteria: Criteria, block: Broadcast) -> Column:
+    @F.arrow_udf("boolean")
+    def holds_an_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _Matcher(block.value, criteria)
+        for texts in batches:
+            holds = np.zeros(len(texts), bool)
+            for start, end in slice_bounds(byte_lengths(texts)):
+                holds[[start + row for row, *_ in matcher.overlaps(texts[start:end])]] = True
+            yield pa.array(holds)
+
+    return holds_an_item(whole_text("text"))
+
+
+class _Matcher:
+    """One block of items, ready to be looked for in any number of texts."""
+
+    def __init__(self, block: list[tuple[int, str]], criteria: Criteria):
+        self._item_ids, item_texts = zip(*block)
+        items = tokens(pa.array(item_texts))
+        self._criteria = criteria
+        self._tokens = np.split(items.hashes(), items.offsets[1:-1])
+        self._seeds = _SeedIndex(items, criteria.min_match)
+        self._enough = criteria.min_coverage * items.counts
+        self._least_touched = np.minimum(self._enough, criteria.telltale_match)
+
+    def overlaps(self, texts: pa.Array) -> Iterator[tuple[int, int, float, list[Tile]]]:
+        """The text's position, item id, coverage and tiles of each pair that meets the criteria."""
+        words = tokens(texts)
+        hashes = words.hashes()
+        for row, item in self._seeds.promising_pairs(words, hashes, self._least_touched):
+            text_tokens = hashes[words.offsets[row] : words.offsets[row + 1]]
+            tiles = greedy_tiles(self._tokens[item], text_tokens, self._criteria.min_match)
+            covered = sum(tile.length for tile in tiles)
+            is_quoted = any(tile.length >= self._criteria.telltale_match for tile in tiles)
+            if covered >= self._enough[item] or is_quoted:
+                yield row, self._item_ids[item], covered / len(self._tokens[item]), tiles
+
+
 class _SeedIndex:
     """The seeds of a block of items, sorted by hash, behind a filter that turns most away."""
 

@@ -87,6 +87,23 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert_same_rows(decontamination.drop_contaminated(rows, benchmark), tuples(rows)[: len(clean)])
 
 
+@pytest.mark.parametrize("block_chars", [1, 10**6])
+def test_clean_rows_stay_though_they_share_an_id_with_a_leak(spark, block_chars):
+    items = [prose(1, 30), prose(2, 30)]
+    clean = [(None, prose(3, 100_000)), (None, None), (1, prose(4))]
+    rows = table(spark, "documents", [*clean, (None, items[0]), (1, items[1])]).coalesce(1)
+    benchmark = table(spark, "benchmark", enumerate(items))
+    kept = decontamination.drop_contaminated(rows, benchmark, block_chars=block_chars)
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_dropping_leaks_shuffles_nothing(spark):
+    benchmark = table(spark, "benchmark", [(1, prose(1, 30))])
+    kept = decontamination.drop_contaminated(documents(spark, [prose(2)]), benchmark)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_long_quotation_is_enough_however_long_the_item(spark):
     item = prose(1, 200).split()
     quoting = documents(spark, [" ".join(item[50 : 50 + length]) for length in (12, 13)])
