@@ -1,6 +1,7 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
 from array import array
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -33,9 +34,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer, self._ends_word = _loaded(definition)
         # A word of small letters needs no normalising or splitting, which cost as much as merging.
         self._merger = Tokenizer(self._tokenizer.model)
         self._merger.pre_tokenizer = WhitespaceSplit()
@@ -43,9 +42,6 @@ class TextEncoder:
         self._alphabet = [chr(at) if at < 128 else spell(chr(at))[0][0] for at in range(256)]
         self._known: dict[str, bytes] = {}
         self._room = REMEMBERED_CHARS
-        tokens = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[at for token, at in tokens.items() if token.endswith(_WORD_END)]] = True
         by_words, _ = self._word_by_word(pa.array([_PROBE]))
         self._words_suffice = [by_words.tobytes()] == self._ids([_PROBE])
 
@@ -95,6 +91,21 @@ class TextEncoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and for each id whether it ends a word.
+
+    All tasks of a worker share one, because a discarded tokenizer leaves megabytes behind.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokens = tokenizer.get_vocab()
+    ends_word = np.zeros(max(tokens.values()) + 1, bool)
+    ends_word[[at for token, at in tokens.items() if token.endswith(_WORD_END)]] = True
+    return tokenizer, ends_word
+
+
 def _in_a_row(parts: np.ndarray | list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // ID_BYTES
     return np.frombuffer(b"".join(parts), np.uint32), offsets_of(lengths)

@@ -36,6 +36,8 @@ def text_slices(
     for batch in batches:
         for start, end in slice_bounds(byte_lengths(batch["text"]), limit):
             yield batch[start:end]
+    # A worker outlives its task, and would otherwise keep the most that Arrow ever took.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(
