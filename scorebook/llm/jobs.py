@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.llm import queries
 from scorebook.llm.chat import ChatTemplate, format_conversations
 from scorebook.llm.fixity import audit_replicas, merkle_forest
+from scorebook.llm.hard_negatives import Mining, mine_hard_negatives
 from scorebook.llm.line_rules import clean_lines
 from scorebook.llm.packing import assemble_sequences, assign_sequences, token_pieces
 from scorebook.llm.pii import redact
@@ -77,12 +78,27 @@ def damaged_records(
     return audit_replicas(merkle_forest(archives), names)
 
 
+def training_triples(
+    spark: SparkSession,
+    data_dir: str,
+    anchor_every: int = 50,
+    positives: int = Mining.positives,
+    negatives: int = Mining.negatives,
+) -> DataFrame:
+    """Positives and hard negatives for the embeddings whose id ``anchor_every`` divides."""
+    embeddings = read_texts(spark, data_dir, "embeddings")
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    return mine_hard_negatives(embeddings, is_anchor, Mining(positives, negatives))
+
+
 JOBS = {
     job.__name__: job
     for job in (
         damaged_records,
         judged_urls,
         queries.page_articles,
+        queries.document_languages,
+        queries.filter_interactions,
         queries.line_rule_verdicts,
         cleaned_documents,
         queries.quality_scores,
@@ -93,5 +109,6 @@ JOBS = {
         queries.packed_pieces,
         training_sequences,
         chat_examples,
+        training_triples,
     )
 }

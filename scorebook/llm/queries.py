@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from scorebook.llm.additive_model import AdditiveModel
 from scorebook.llm.bilstm_crf import Tagger
 from scorebook.llm.decontamination import contamination
+from scorebook.llm.filter_audit import audit_filters, text_filters
+from scorebook.llm.language_id import fit_language_model, with_language
 from scorebook.llm.line_rules import clean_lines
 from scorebook.llm.main_text import with_main_text
 from scorebook.llm.minhash import Similarity
@@ -14,7 +16,7 @@ from scorebook.llm.packing import assign_sequences, token_pieces
 from scorebook.llm.pii import MAX_TRAINING_PASSAGES, fit_tagger, label_by_patterns, personal_spans
 from scorebook.llm.pii_patterns import KINDS
 from scorebook.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, quality_score
-from scorebook.llm.sampling import sample_by_id
+from scorebook.llm.sampling import is_in_fold, sample_by_id
 from scorebook.llm.tables import read_table, read_texts, vocabulary_path
 
 SEQUENCE_TOKENS = 4096
@@ -84,6 +86,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a model that has not seen the ``held_out`` quarter."""
+    documents = read_texts(spark, data_dir).withColumn("held_out", is_in_fold(2, folds=4))
+    model = fit_language_model(documents.where("NOT held_out"))
+    return with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, part: str = "lang") -> DataFrame:
+    """What five filters remove from each part of the corpus, in each of their 120 orders.
+
+    They fail texts that are short (A), repetitive (B), full of capitals (C), hold symbols (D), or
+    repeat an earlier document (E).
+    """
+    documents, labels = read_texts(spark, data_dir), read_table(spark, data_dir, "labels")
+    return audit_filters(documents, labels, text_filters(), copy_filter="E", part=part)
+
+
 def corpus_quality_model(documents: DataFrame, data_dir: str) -> AdditiveModel:
     """A quality model of these documents, from the folder's labels that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")

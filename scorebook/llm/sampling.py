@@ -1,6 +1,6 @@
-"""Choose the bounded samples that models are fitted on."""
+"""Choose the rows that models are fitted on, and those that are held out to measure them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,8 @@ def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
     lot = F.xxhash64("doc_id")
     share = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
+def is_in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder. False without an id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

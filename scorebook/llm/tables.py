@@ -11,6 +11,7 @@ COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
+    "embeddings": ("vec_id", "embedding", "label"),
     "pages": ("page_id", "url", "html"),
     "url_labels": ("url", "blocked"),
     "conversations": ("conv_id", "turn", "role", "text"),
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """A table of long texts, of which every core gets a share even if it is one small file."""
+    """A table of costly rows, of which every core gets a share even if it is one small file."""
     return spread(read_table(spark, folder, name), COLUMNS[name][0])
 
 

@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": "doc_id:int64 text:string lang:string source:string n_chars:int64",
     "labels": "doc_id:int64 quality:int32 toxic:int32",
     "benchmark": "item_id:int64 text:string",
+    "embeddings": "vec_id:int64 embedding:vector label:int32",
     "pages": "page_id:int64 url:string html:string",
     "url_labels": "url:string blocked:bool",
     "conversations": "conv_id:int64 turn:int64 role:string text:string",
@@ -39,7 +40,10 @@ def prose(seed, words=120):
 
 def arrow_table(name, rows):
     """Tuples as a table of the named schema. Columns that a tuple leaves off are null."""
-    schema = pa.schema([tuple(field.split(":")) for field in SCHEMAS[name].split()])
+    fields = (field.split(":") for field in SCHEMAS[name].split())
+    schema = pa.schema(
+        (column, pa.list_(pa.float32()) if kind == "vector" else kind) for column, kind in fields
+    )
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
@@ -64,5 +68,6 @@ def write_corpus(folder, **rows):
 
 def run_sql(folder, statement):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for name in ("documents", "labels", "embeddings"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(database.sql(statement))
