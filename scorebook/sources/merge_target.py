@@ -1,8 +1,9 @@
 """Plain Parquet tables in which rows are replaced by key, safely across a crash.
 
-A table is a set of ``segment`` folders, each the output of one task, and all rows of a key lie in
-one of them. A merge rewrites only the segments that hold a changed key, and new keys get new
-segments, so what it writes follows the size of the change and not that of the table.
+A table is a set of ``segment`` folders, each the output of one task. A merge rewrites only the
+segments that hold a changed key, and new keys get new segments, so what it writes follows the size
+of the change and not that of the table. To find those segments, it reads only the row groups whose
+range and Bloom filter of the first key column admit a changed key.
 
 The new segments are first written to a staging folder and noted as pending. A run that finds a
 pending note publishes them again, which also makes a merge into several tables all or nothing.
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from scorebook.concurrency import for_each
 from scorebook.operators.joins import join_lookup
 from scorebook.schemas import INT
+from scorebook.sources.pruning import bloom_filter_on, could_be_among
 from scorebook.sources.storage import (
     move_data_files,
     numbered_folders,
@@ -36,14 +38,19 @@ SEGMENT = "segment"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a merge target: the rows it starts with, and the key it is changed by."""
+    """A table of a merge target: the rows it starts with, and the key it is changed by.
+
+    The rows of a key are ``gathered`` in one segment. Rows that already come in runs of one key can
+    do without that shuffle.
+    """
 
     initial_rows: DataFrame
     keys: Sequence[str]
+    gathered: bool = True
 
 
 class Change(NamedTuple):
-    """Remove all rows whose key is in ``keys``, then add ``rows``, whose keys are among them."""
+    """Remove all rows whose key is in ``keys``, then add ``rows``, under those keys or new ones."""
 
     keys: DataFrame
     rows: DataFrame
@@ -68,6 +75,8 @@ class MergeTarget:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Read it again after a merge."""
+        if self._is_empty(name):
+            return self._tables[name].initial_rows.limit(0)
         return self._scan(name, self._path(name)).drop(SEGMENT)
 
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
@@ -118,11 +127,18 @@ class MergeTarget:
 
     def _segments_of(self, name: str, keys: DataFrame) -> list[int]:
         """At most one number per segment is collected, however many keys there are."""
-        if not numbered_folders(self._spark, self._path(name), SEGMENT):
+        if self._is_empty(name):
             return []
-        places = self._scan(name, self._path(name)).select(*self._tables[name].keys, SEGMENT)
-        holding = self._join_keys(name, places.distinct(), keys, "left_semi")
-        return sorted(holding.agg(F.collect_set(SEGMENT)).first()[0])
+        holding = self._join_keys(name, self._places(name, keys).distinct(), keys, "left_semi")
+        return sorted(number for (number,) in holding.select(SEGMENT).distinct().collect())
+
+    def _places(self, name: str, keys: DataFrame) -> DataFrame:
+        """The key and segment of the stored rows that may have one of the keys."""
+        columns, stored = self._tables[name].keys, self._scan(name, self._path(name))
+        return stored.where(could_be_among(keys, columns[0])).select(*columns, SEGMENT)
+
+    def _is_empty(self, name: str) -> bool:
+        return not numbered_folders(self._spark, self._path(name), SEGMENT)
 
     def _in_segments(self, name: str, segments: list[int]) -> DataFrame:
         return self._scan(name, self._path(name)).where(F.col(SEGMENT).isin(segments)).drop(SEGMENT)
@@ -142,9 +158,11 @@ class MergeTarget:
         table, task = self._tables[name], F.spark_partition_id()
         numbers = F.from_json(F.lit(json.dumps(reused)), "array<int>")
         segment = F.coalesce(F.get(numbers, task), task + first_new - len(reused))
+        rows = rows.select(*table.initial_rows.columns)
         # Rebalancing makes segments of even size, and spreads only a hot key over several.
-        balanced = rows.select(*table.initial_rows.columns).hint("rebalance", *table.keys)
-        write_parquet(balanced.withColumn(SEGMENT, segment), path, [SEGMENT])
+        dealt = rows.hint("rebalance", *table.keys) if table.gathered else rows
+        options = bloom_filter_on(table.keys[0])
+        write_parquet(dealt.withColumn(SEGMENT, segment), path, [SEGMENT], **options)
 
     def _path(self, name: str) -> str:
         return table_path(self._folder, name)

@@ -6,7 +6,7 @@ Paths may name any file system that Hadoop supports.
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,6 +16,9 @@ from scorebook.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Options for a write that is only the first step of filling its folder.
+NO_COMPLETION_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and intermediate tables.
@@ -80,10 +83,16 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def staged_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """A scratch table for the length of a block. Nothing lazy that outlives it may read it."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    try:
+    with temporary_folder(rows.sparkSession, label) as folder:
         yield write_parquet(rows, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder in ``parent``, by default in the shared folder, for the length of a block."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}" if parent else scratch_folder(spark, label)
+    try:
+        yield folder
     finally:
         files, location = _locate(spark, folder)
         files.delete(location, True)
@@ -119,13 +128,16 @@ def file_version(spark: SparkSession, path: str) -> dict:
     return {"length": status.getLen(), "modified": status.getModificationTime()}
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+def move_data_files(
+    spark: SparkSession, source: str, target: str, leave: Collection[str] = ()
+) -> None:
     """Publish a staging folder's Parquet files in another, replacing none. Safe to repeat."""
     files, pattern = _locate(spark, f"{source}/*.parquet")
     _, folder = _locate(spark, target)
     files.mkdirs(folder)
     for status in files.globStatus(pattern) or ():
-        if not files.rename(status.getPath(), folder.suffix(f"/{status.getPath().getName()}")):
+        name = status.getPath().getName()
+        if name not in leave and not files.rename(status.getPath(), folder.suffix(f"/{name}")):
             raise OSError(f"Could not move {status.getPath()} to {target}")
 
 
@@ -146,6 +158,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Say that a folder which was filled in several steps now has all its files."""
+    files, location = _locate(spark, f"{path}/_SUCCESS")
+    files.create(location, True).close()
+
+
 def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers ``n`` for which ``path`` has a folder ``label=n``, in rising order."""
     files, pattern = _locate(spark, f"{path}/{label}=*")
