@@ -32,10 +32,13 @@ def match_rows(documents: DataFrame) -> DataFrame:
     return documents.select("file_id", *columns)
 
 
-def ball_rows(documents: DataFrame) -> DataFrame:
-    """One row per ball: ``file_id`` and the deliveries columns, with the ball's last wicket."""
+def ball_rows(documents: DataFrame, innings_before: Column | int = 0) -> DataFrame:
+    """One row per ball: ``file_id`` and the deliveries columns, with the ball's last wicket.
+
+    For a piece of a larger document, ``innings_before`` says how many innings precede it.
+    """
     wicket = last_wicket(F.col("ball.wickets"))
-    return _balls(documents).select(
+    return _balls(documents, innings_before).select(
         *_PLACE,
         "ball.batter",
         "ball.bowler",
@@ -69,17 +72,17 @@ def wicket_rows(documents: DataFrame) -> DataFrame:
     )
 
 
-def _balls(documents: DataFrame) -> DataFrame:
+def _balls(documents: DataFrame, innings_before: Column | int = 0) -> DataFrame:
     """Each nested ``ball`` with its place in the match.
 
     Innings and balls are numbered by position, from 1, so an innings without balls still uses
     up its number. An over has the number that the document gives it.
     """
     ids = ("file_id", "match_id")
-    innings = documents.select(*ids, F.posexplode("innings").alias("index", "side"))
+    innings = documents.select("*", F.posexplode("innings").alias("index", "side"))
     overs = innings.select(
         *ids,
-        (F.col("index") + 1).alias("innings"),
+        (F.col("index") + 1 + innings_before).alias("innings"),
         F.col("side.team").alias("batting_team"),
         F.inline("side.overs").alias("over_number", "deliveries"),
     )

@@ -34,11 +34,16 @@ def download_offers(
 ) -> DataFrame:
     """The last download link found for each file name, and how many ``offers`` it had."""
     is_file = F.exists(F.lit(list(suffixes)), lambda suffix: F.col("href").endswith(suffix))
+    downloads = links.where((F.col("anchor_text") == label) & is_file)
+    return merged_offers(downloads.withColumn("offers", F.lit(1)))
+
+
+def merged_offers(offers: DataFrame) -> DataFrame:
+    """One row per file name, from the offers of several sets of pages."""
     last = F.max(F.struct("page_id", "pos", "href"))
     return (
-        links.where((F.col("anchor_text") == label) & is_file)
-        .groupBy("file_name")
-        .agg(last.alias("last"), F.count("*").alias("offers"))
+        offers.groupBy("file_name")
+        .agg(last.alias("last"), F.sum("offers").alias("offers"))
         .select("file_name", "last.href", "last.page_id", "last.pos", "offers")
     )
 

@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from scorebook.concurrency import together
 from scorebook.operators.links import download_offers, due_downloads, mark_wanted, page_links
+from scorebook.operators.ordered import OrderedGroups
 from scorebook.operators.partitioning import range_number, spread
 from scorebook.schemas import ARCHIVE_MEMBERS
 from scorebook.sources.archives import (
-    MEMBER_FILE_OPTIONS,
     archive_totals,
     invalid_archives,
     latest_downloads,
+    list_archives,
+    member_listing,
     read_archives,
     unpack,
+    unpacking,
 )
 from scorebook.sources.batched_table import BatchedTable
+from scorebook.sources.link_catalogue import catalogued_offers
 from scorebook.sources.storage import (
     checkpointed,
     numbered_folders,
@@ -32,6 +36,9 @@ from scorebook.sources.storage import (
 )
 from scorebook.sources.tables import read_table, table_path, write_table
 
+# By default a commit holds this much of archive files for every core, to keep all of them busy.
+COMMIT_BYTES_PER_CORE = 32 << 20
+
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every anchor of the index pages with its text, absolute target and file name."""
@@ -45,13 +52,17 @@ def select_download_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ``manifest`` of archives that are wanted, on offer and not yet finished."""
+    """Write the ``manifest`` of archives that are wanted, on offer and not yet finished.
+
+    The offers are kept in ``link_catalogue``, so a run into the same folder parses only new pages.
+    """
+    out_dir = out_dir or scratch_folder(spark, "manifest")
     due = due_downloads(
-        download_offers(extract_links(spark, data_dir)),
+        catalogued_offers(read_table(spark, data_dir, "index_pages"), out_dir),
         read_table(spark, data_dir, "wanted_archives"),
         read_table(spark, data_dir, "fetch_ledger"),
     )
-    return write_table(due, out_dir or scratch_folder(spark, "manifest"), "manifest")
+    return write_table(due, out_dir, "manifest")
 
 
 def expand_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,21 +72,46 @@ def expand_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or scratch_folder(spark, "expand")
     unpacked = store_unpacked(read_archives(spark, data_dir), out_dir)
-    valid = F.col("error").isNull()
-    return unpacked.where(F.col("size_bytes").isNotNull() | ~valid).select(
-        "archive_id",
-        "member_number",
-        valid.alias("valid"),
-        "source_path",
-        "size_bytes",
-        "sha256",
+    return member_listing(unpacked).select(
+        "archive_id", "member_number", "valid", "source_path", "size_bytes", "sha256"
+    )
+
+
+def unpack_archive_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, commit_bytes: int | None = None
+) -> DataFrame:
+    """Unpack every ``*.zip`` file of a download folder, however large, into ``archive_members``.
+
+    Many tasks share one archive, each reading only the byte ranges of its own members. An archive
+    is stored whole, or listed in ``invalid_archives`` and not stored at all. Small archives share a
+    commit of about ``commit_bytes``, and a larger one has its own. A run into the same ``out_dir``
+    opens only the files that no commit has covered. A file that has changed counts as a new
+    archive, and the members of its old version stay under their old ``archive_id``.
+
+    Returns the size and digest of each member of the folder's archives, and one row without a path
+    for each invalid archive.
+    """
+    out_dir = out_dir or scratch_folder(spark, "unpack")
+    commit_bytes = commit_bytes or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    files = list_archives(spark, data_dir, hidden=True)
+    store = BatchedTable(spark, table_path(out_dir, "archive_members"), ARCHIVE_MEMBERS)
+
+    receipts = store.read().where(F.col("member_number") == 0)
+    to_do = staged(files.join(receipts, "archive_id", "left_anti"), "due")
+    for batch in _in_commits_by_size(to_do, commit_bytes):
+        with unpacking(batch, out_dir) as members:
+            members.commit(store.next_folder())
+
+    listed = member_listing(store.read()).join(files, "archive_id", "left_semi")
+    write_table(invalid_archives(listed), out_dir, "invalid_archives")
+    return listed.select(
+        F.col("file_name").alias("archive"), "source_path", "valid", "size_bytes", "sha256"
     )
 
 
 def store_unpacked(archives: DataFrame, out_dir: str) -> DataFrame:
     """Replace ``archive_members`` and ``invalid_archives``, and return the former."""
-    path = table_path(out_dir, "archive_members")
-    unpacked = write_parquet(unpack(archives), path, **MEMBER_FILE_OPTIONS)
+    unpacked = unpack(archives, out_dir=out_dir)
     write_table(invalid_archives(unpacked), out_dir, "invalid_archives")
     return unpacked
 
@@ -104,7 +140,8 @@ def acquire_archives(
     due = latest_downloads(archives).join(manifest, "file_name", "left_semi")
     to_do = staged(_not_yet_tried(due, store.read()), "due")
     for batch in _in_commits(archives, to_do, archives_per_commit):
-        store.append(unpack(batch), **MEMBER_FILE_OPTIONS)
+        with unpacking(batch, out_dir) as members:
+            members.commit(store.next_folder())
 
     outcomes = checkpointed(archive_totals(store.read()))
     given_ledger = read_table(spark, data_dir, "fetch_ledger")
@@ -127,6 +164,19 @@ def _in_commits(archives: DataFrame, to_do: DataFrame, size: int) -> list[DataFr
     return [stored.where(F.col("commit") == n) for n in numbered_folders(spark, folder, "commit")]
 
 
+def _in_commits_by_size(files: DataFrame, commit_bytes: int) -> list[DataFrame]:
+    """Archive files, the smallest first, in batches of which none has two of ``commit_bytes``."""
+    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    if not count or size <= commit_bytes:
+        return [files] if count else []
+    queue = OrderedGroups(["queue"], ["size_bytes", "archive_id"])
+    lined_up = queue.split(files.withColumn("queue", F.lit(0)))
+    ends = queue.running_sums(lined_up, end=F.col("size_bytes"))
+    numbered = staged(ends.withColumn("commit", F.floor(F.col("end") / commit_bytes)), "commits")
+    numbers = sorted(numbered.agg(F.collect_set("commit")).first()[0])
+    return [numbered.where(F.col("commit") == number) for number in numbers]
+
+
 def _not_yet_tried(downloads: DataFrame, unpacked: DataFrame) -> DataFrame:
     receipts = unpacked.where(F.col("member_number") == 0)
     return downloads.join(receipts, "archive_id", "left_anti").join(

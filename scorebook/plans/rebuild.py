@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.summaries import season_summary
 from scorebook.concurrency import together
-from scorebook.operators.columns import blank_to_null
-from scorebook.operators.flatten import ball_rows, match_rows
 from scorebook.operators.repair import repair
 from scorebook.plans.acquire import store_unpacked
 from scorebook.sources.archives import read_archives, without_superseded
-from scorebook.sources.documents import accepted, parse_for_reuse, read_members, rejected
-from scorebook.sources.storage import checkpointed, read_note, scratch_folder, staged, write_note
-from scorebook.sources.tables import read_table, read_warehouse, write_matches, write_table
+from scorebook.sources.flattened import MEMBER, flatten_members
+from scorebook.sources.storage import checkpointed, read_note, scratch_folder, write_note
+from scorebook.sources.tables import (
+    read_table,
+    read_warehouse,
+    table_path,
+    write_matches,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -66,16 +70,15 @@ def _unpack(archives: DataFrame, out_dir: str) -> None:
 
 
 def _flatten(spark: SparkSession, out_dir: str) -> None:
-    documents = staged(parse_for_reuse(read_members(spark, out_dir)), "documents")
-    raw_matches = match_rows(accepted(documents)).drop("file_id")
-    balls = blank_to_null(ball_rows(accepted(documents))).drop("file_id")
+    raw_matches, balls, rejects = flatten_members(read_table(spark, out_dir, "archive_members"))
     together(
         spark,
         partial(write_table, raw_matches, out_dir, "raw_matches"),
-        partial(write_table, balls, out_dir, "deliveries"),
-        partial(write_table, rejected(documents), out_dir, "rejected_files"),
+        partial(write_table, balls.drop(*MEMBER), out_dir, "deliveries"),
+        partial(write_table, rejects, out_dir, "rejected_files"),
     )
 
 
 def _repair(spark: SparkSession, out_dir: str) -> None:
-    write_matches(checkpointed(repair(read_table(spark, out_dir, "raw_matches"))), out_dir)
+    raw_matches = spark.read.parquet(table_path(out_dir, "raw_matches"))
+    write_matches(checkpointed(repair(raw_matches, MEMBER)), out_dir)

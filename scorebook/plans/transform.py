@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.summaries import with_ball_totals
 from scorebook.concurrency import for_each, together
-from scorebook.operators.columns import blank_to_null
 from scorebook.operators.flatten import (
     ball_count,
     ball_rows,
@@ -20,47 +19,59 @@ from scorebook.operators.flatten import (
 )
 from scorebook.operators.issues import versions
 from scorebook.operators.repair import repair
-from scorebook.schemas import FORMATS, MATCH_TABLES, TABLES
+from scorebook.schemas import FORMATS, INSTANT, LONG, MATCH_TABLES, TABLES, TEXT, record
 from scorebook.sources.csv_files import csv_path, write_csv
 from scorebook.sources.documents import (
+    DOCUMENT_SUFFIX,
+    REJECTED_FILES,
     accepted,
     parse_documents,
     parse_for_reuse,
-    read_folder,
+    read_listed,
     read_match_files,
     rejected,
 )
-from scorebook.sources.storage import checkpointed, scratch_folder, staged
-from scorebook.sources.tables import of_format, write_table
+from scorebook.sources.flattened import flatten_files
+from scorebook.sources.folders import list_files
+from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
+from scorebook.sources.storage import checkpointed, scratch_folder, staged_for_now, uri_of
+from scorebook.sources.tables import no_rows, of_format, write_table
+
+FILE_LISTING = record(
+    source_path=TEXT,
+    folder=TEXT,
+    size_bytes=LONG,
+    modified_at=INSTANT,
+    match_id=TEXT,
+    sha256=TEXT,
+    status=TEXT,
+    deliveries=LONG,
+)
 
 
 def ingest_match_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Gather the ``*.json`` files of a folder tree into a ``match_files`` table.
+    """Make the ``match_files`` table hold the ``*.json`` files of a folder tree, and no others.
 
-    Bad documents, empty ones included, go to ``rejected_files`` instead.
+    Bad documents, empty ones included, go to ``rejected_files`` instead. ``file_listing`` records
+    what was seen. A run into the same ``out_dir`` opens only the files that are new or whose size
+    or time has changed, and drops those that are gone, in all three tables or in none.
 
     Returns every file with its size, digest, status and number of balls.
     """
-    out_dir = out_dir or scratch_folder(spark, "ingest")
-    balls = F.when(F.col("status") == "accepted", ball_count()).otherwise(0)
-    documents = parse_documents(read_folder(spark, data_dir)).withColumn("deliveries", balls)
-    files = staged(documents.drop("info", "innings"), "documents")
-    good = accepted(files).select(*TABLES["match_files"].names)
-    together(
-        spark,
-        partial(write_table, good, out_dir, "match_files"),
-        partial(write_table, rejected(files), out_dir, "rejected_files"),
-    )
-    return files.select(
-        F.col("source_path").alias("path"),
-        "match_id",
-        F.length("content").cast("long").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-        "status",
-        "deliveries",
-    )
+    key = ["source_path"]
+    tables = {
+        "match_files": KeyedTable(no_rows(spark, TABLES["match_files"]), key, gathered=False),
+        "rejected_files": empty_table(spark, REJECTED_FILES, key),
+        "file_listing": empty_table(spark, FILE_LISTING, key),
+    }
+    target = MergeTarget(spark, out_dir or scratch_folder(spark, "ingest"), tables)
+    with staged_for_now(_changed_files(spark, data_dir, target), "changes") as changed:
+        if not changed.isEmpty():
+            _ingest(changed, data_dir, target)
+    listing = target.read("file_listing").withColumnRenamed("source_path", "path")
+    return listing.select("path", "match_id", "size_bytes", "sha256", "status", "deliveries")
 
 
 def validate_match_files(
@@ -106,13 +117,12 @@ def transform_match_files(
     Returns each written match with the totals of its file's balls.
     """
     out_dir = out_dir or scratch_folder(spark, "transform")
-    documents = staged(parse_for_reuse(read_match_files(spark, data_dir)), "documents")
-    balls = blank_to_null(ball_rows(accepted(documents)))
+    raw_matches, balls, rejects = flatten_files(read_match_files(spark, data_dir, in_chunks=True))
     matches, *_ = together(
         spark,
-        partial(_write_matches, match_rows(accepted(documents)), balls, out_dir, keep_unkeyed),
+        partial(_write_matches, raw_matches, balls, out_dir, keep_unkeyed),
         partial(write_csv, balls.drop("file_id"), csv_path(out_dir, "deliveries")),
-        partial(write_table, rejected(documents), out_dir, "rejected_files"),
+        partial(write_table, rejects, out_dir, "rejected_files"),
     )
     return matches.select(
         "file_id",
@@ -134,6 +144,34 @@ def transform_match_files(
     )
 
 
+def _changed_files(spark: SparkSession, folder: str, target: MergeTarget) -> DataFrame:
+    """The paths whose version ``now`` is not the one that was ``seen``. Either may be null."""
+    version = F.struct("folder", "size_bytes", "modified_at")
+    listed = list_files(spark, folder, DOCUMENT_SUFFIX).withColumnRenamed("path", "source_path")
+    now = listed.withColumn("folder", F.lit(uri_of(spark, folder)))
+    seen = target.read("file_listing").select("source_path", version.alias("seen"))
+    both = now.select("source_path", version.alias("now")).join(seen, "source_path", "full")
+    return both.where(~F.col("now").eqNullSafe(F.col("seen")))
+
+
+def _ingest(changed: DataFrame, folder: str, target: MergeTarget) -> None:
+    present = changed.where("now IS NOT NULL").select("source_path", "now.*")
+    to_read = present.withColumnRenamed("source_path", "path")
+    documents = parse_documents(read_listed(to_read, folder))
+    balls = F.when(F.col("status") == "accepted", ball_count()).otherwise(0)
+    described = documents.withColumns({"sha256": F.sha2("content", 256), "deliveries": balls})
+    outdated = changed.where("seen IS NOT NULL")
+    with staged_for_now(described.drop("info", "innings"), "documents") as files:
+        entries = files.drop("modified_at").join(present, "source_path")
+        target.merge(
+            {
+                "match_files": Change(outdated, accepted(files)),
+                "rejected_files": Change(outdated, rejected(files)),
+                "file_listing": Change(outdated, entries),
+            }
+        )
+
+
 def _write_matches(
     raw_matches: DataFrame, balls: DataFrame, out_dir: str, keep_unkeyed: bool
 ) -> DataFrame:

@@ -1,5 +1,19 @@
-"""ZIP archives, unpacked on the executors into one row per member."""
+"""ZIP archives, unpacked on the executors into one row per member.
 
+A few archives may hold most of the data, so no task handles a whole one:
+
+1. One task reads an archive's directory and cuts it into parts.
+2. Many tasks inflate the parts, test each member's checksum, and write to a staging folder.
+3. A commit moves the staged files into a table. An archive is stored whole or not at all, so the
+   files that hold members of one with a damaged part are first written again without them.
+
+Each member is inflated once, and written once unless it shares a file with a damaged archive.
+"""
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +21,21 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
 from scorebook.functions.text import last_segment, without_extension
+from scorebook.operators.joins import join_lookup
 from scorebook.schemas import ARCHIVE_MEMBERS, BYTES, INSTANT, INT, LONG, TEXT, record
 from scorebook.sources.documents import DOCUMENT_SUFFIX
-from scorebook.sources.folders import read_files
+from scorebook.sources.folders import OPENING_BYTES, list_files, location_of
 from scorebook.sources.row_batches import flat_map
-from scorebook.sources.storage import staged
-from scorebook.sources.tables import has_table, read_table
+from scorebook.sources.storage import (
+    NO_COMPLETION_MARK,
+    mark_complete,
+    move_data_files,
+    scratch_folder,
+    staged,
+    temporary_folder,
+    write_parquet,
+)
+from scorebook.sources.tables import has_table, no_rows, read_table, table_path
 from scorebook.sources.zip_parts import ORIGIN, cut, inflate
 
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
@@ -28,15 +51,20 @@ MEMBER_FILE_OPTIONS = {
 PART_BYTES = 8 * 1024 * 1024
 
 # A member larger than this is stored in chunks of this size.
-CHUNK_BYTES = 64 * 1024 * 1024
+CHUNK_BYTES = 16 * 1024 * 1024
+
+# A task reads about this much of archive files. Match documents inflate to some thirty times that.
+PACKED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 _PARTS = record(
     archive_id=LONG,
     file_name=TEXT,
     fetched_at=INSTANT,
     stem=TEXT,
+    location=TEXT,
     first_number=INT,
-    entries=TEXT,
+    entry_bytes=LONG,
+    shift=LONG,
     content=BYTES,
     error=TEXT,
 )
@@ -46,11 +74,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``match_archives`` table or, without one, its ``*.zip`` files at any depth."""
     if has_table(spark, folder, "match_archives"):
         return read_table(spark, folder, "match_archives")
-    return read_files(spark, folder, ".zip").select(
-        F.xxhash64("path", "modified_at").alias("archive_id"),
+    return list_archives(spark, folder)
+
+
+def list_archives(spark: SparkSession, folder: str, hidden: bool = False) -> DataFrame:
+    """The ``*.zip`` files, of any size, each with a ``location`` in place of its content.
+
+    A file gets a new ``archive_id`` when its size or time changes.
+    """
+    return list_files(spark, folder, ".zip", hidden).select(
+        F.xxhash64("path", "modified_at", "size_bytes").alias("archive_id"),
         last_segment("path").alias("file_name"),
         F.col("modified_at").alias("fetched_at"),
-        "content",
+        "size_bytes",
+        location_of(spark, folder).alias("location"),
     )
 
 
@@ -68,29 +105,84 @@ def without_superseded(archives: DataFrame) -> DataFrame:
     return archives.join(staged(older, "superseded"), "archive_id", "left_anti")
 
 
+@dataclass(frozen=True)
+class StagedMembers:
+    """Inflated ``rows`` in a ``folder`` of their own, where damage may not yet be accounted for."""
+
+    folder: str
+    rows: DataFrame
+
+    def receipts(self) -> DataFrame:
+        """One row per archive, with the first ``error`` that any of its parts ran into."""
+        return _receipts(self.rows.where("member_number = 0 OR error IS NOT NULL"))
+
+    def commit(self, path: str, left_out: DataFrame | None = None) -> DataFrame:
+        """Replace the dataset at ``path`` with every receipt and the members of sound archives.
+
+        Of an ``archive_id`` in ``left_out`` nothing is stored. The dataset is marked as complete
+        only when all its files are there.
+        """
+        spark = self.rows.sparkSession
+        damaged = _receipts(self.rows.where("member_number > 0 AND error IS NOT NULL"))
+        dropped = damaged.select("archive_id")
+        if left_out is not None:
+            dropped = dropped.union(left_out.select("archive_id"))
+            damaged = damaged.join(left_out, "archive_id", "left_anti")
+
+        mended, tainted = no_rows(spark, ARCHIVE_MEMBERS), self._files_holding(dropped)
+        if tainted:
+            paths = (f"{self.folder}/{name}" for name in tainted)
+            mixed = spark.read.schema(ARCHIVE_MEMBERS).parquet(*paths)
+            sound = join_lookup(mixed, staged(dropped, "dropped"), ["archive_id"], "left_anti")
+            mended = sound.unionByName(damaged, allowMissingColumns=True)
+        write_parquet(mended, path, **MEMBER_FILE_OPTIONS, **NO_COMPLETION_MARK)
+        move_data_files(spark, self.folder, path, leave=tainted)
+        mark_complete(spark, path)
+        return spark.read.schema(ARCHIVE_MEMBERS).parquet(path)
+
+    def _files_holding(self, archives: DataFrame) -> set[str]:
+        """At most one name per task is collected, however many members there are."""
+        places = self.rows.select("archive_id", F.col("_metadata.file_name").alias("staged_file"))
+        holding = places.distinct().join(archives, "archive_id", "left_semi")
+        return set(holding.agg(F.collect_set("staged_file")).first()[0])
+
+
+@contextmanager
+def unpacking(
+    archives: DataFrame, out_dir: str, part_bytes: int = PART_BYTES, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[StagedMembers]:
+    """Inflate archives, given by ``content`` or ``location``, for one commit into ``out_dir``."""
+    source = "location" if "location" in archives.columns else "content"
+    named = archives.select(*ORIGIN, without_extension("file_name").alias("stem"), source)
+    cut_up = partial(cut, part_bytes=part_bytes)
+    if source == "content":
+        parts = flat_map(named, cut_up, _PARTS).repartition("archive_id", "first_number")
+    else:
+        # These parts are much work in few bytes, so Spark would merge their partitions by mistake.
+        files, work = archives.agg(F.count("*"), total(F.col("size_bytes") + OPENING_BYTES)).first()
+        cores = archives.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(work / PACKED_BYTES_PER_TASK), cores)
+        dealt = named.repartition(max(min(files, tasks), 1))
+        parts = flat_map(dealt, cut_up, _PARTS).repartition(tasks)
+    members = flat_map(parts, partial(inflate, chunk_bytes=chunk_bytes), ARCHIVE_MEMBERS)
+    with temporary_folder(archives.sparkSession, "_unpacking", out_dir) as folder:
+        yield StagedMembers(folder, write_parquet(members, folder, **MEMBER_FILE_OPTIONS))
+
+
 def unpack(
-    archives: DataFrame, part_bytes: int = PART_BYTES, chunk_bytes: int = CHUNK_BYTES
+    archives: DataFrame,
+    part_bytes: int = PART_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """A receipt for every archive and, if all of it is readable, a row for each file member.
 
-    A member's ``source_path`` is the archive's stem, a slash, and the member's own name.
-
-    A few archives may hold most of the data. The task that reads one only checks it and cuts it
-    into parts. Those are shuffled while still compressed, and many tasks turn them into rows.
+    A member's ``source_path`` is the archive's stem, a slash, and the member's own name. The rows
+    replace the table ``archive_members`` in ``out_dir``, by default in a scratch folder.
     """
-    return inflate_parts(cut_into_parts(archives, part_bytes), chunk_bytes)
-
-
-def cut_into_parts(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Each archive's receipt, which has ``first_number`` 0 and any error, and compressed parts."""
-    named = archives.select(*ORIGIN, without_extension("file_name").alias("stem"), "content")
-    return flat_map(named, partial(cut, part_bytes=part_bytes), _PARTS)
-
-
-def inflate_parts(parts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The receipts and members of the parts."""
-    dealt = parts.repartition("archive_id", "first_number")
-    return flat_map(dealt, partial(inflate, chunk_bytes=chunk_bytes), ARCHIVE_MEMBERS)
+    out_dir = out_dir or scratch_folder(archives.sparkSession, "members")
+    with unpacking(archives, out_dir, part_bytes, chunk_bytes) as members:
+        return members.commit(table_path(out_dir, "archive_members"))
 
 
 def invalid_archives(unpacked: DataFrame) -> DataFrame:
@@ -98,6 +190,12 @@ def invalid_archives(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("error").isNotNull()).select(*INVALID_ARCHIVES.names)
 
 
+def member_listing(unpacked: DataFrame) -> DataFrame:
+    """One row per member and one per invalid archive, which ``valid`` tells apart."""
+    valid = F.col("error").isNull()
+    return unpacked.where(F.col("size_bytes").isNotNull() | ~valid).withColumn("valid", valid)
+
+
 def archive_totals(unpacked: DataFrame) -> DataFrame:
     """One row per archive, with its error or with the number and size of its members."""
     is_document = F.col("source_path").endswith(DOCUMENT_SUFFIX)
@@ -107,3 +205,8 @@ def archive_totals(unpacked: DataFrame) -> DataFrame:
         F.count(F.when(is_document, F.col("size_bytes"))).alias("json_members"),
         total("size_bytes").alias("member_bytes"),
     )
+
+
+def _receipts(reports: DataFrame) -> DataFrame:
+    first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("member_number")))
+    return reports.groupBy(*ORIGIN).agg(F.lit(0).alias("member_number"), first_error.alias("error"))

@@ -1,7 +1,6 @@
 """A Parquet table that grows by numbered batches, each in a folder ``batch=n``."""
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +21,21 @@ class BatchedTable:
     path: str
     schema: StructType
 
-    def write(self, batch: int, rows: DataFrame, **options: Any) -> None:
+    def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the given batch."""
-        writer = rows.select(*self.schema.names).write.options(**options)
-        writer.parquet(self._folder(batch), mode="overwrite")
+        rows.select(*self.schema.names).write.parquet(self.folder(batch), mode="overwrite")
 
-    def append(self, rows: DataFrame, **options: Any) -> None:
-        """Store the rows as the batch after the last complete one."""
-        self.write(self._next_batch(), rows, **options)
+    def folder(self, batch: int) -> str:
+        """Where a batch lies. It counts once that folder is marked as complete."""
+        return f"{self.path}/{BATCH}={batch}"
+
+    def next_folder(self) -> str:
+        """The folder of the batch after the last complete one."""
+        return self.folder(self._next_batch())
 
     def has(self, batch: int) -> bool:
         """Whether the batch was written to its end."""
-        return is_complete(self.spark, self._folder(batch))
+        return is_complete(self.spark, self.folder(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before the given one."""
@@ -48,6 +50,3 @@ class BatchedTable:
         """Batches are written in order, so only the last one can be incomplete."""
         last = max(numbered_folders(self.spark, self.path, BATCH), default=0)
         return last + 1 if self.has(last) else last
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{BATCH}={batch}"

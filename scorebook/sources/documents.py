@@ -7,32 +7,33 @@ from scorebook.functions.nested import evaluated_once, fits, parse_strictly
 from scorebook.functions.text import file_stem
 from scorebook.operators.partitioning import spread
 from scorebook.schemas import BYTES, DOCUMENT, LONG, TEXT, record
-from scorebook.sources.folders import read_files
+from scorebook.sources.document_pieces import EMPTY, MALFORMED, MISFIT, NOT_AN_OBJECT, NOT_UTF8
+from scorebook.sources.folders import list_files, with_content
+from scorebook.sources.row_batches import MAX_VALUE_BYTES
+from scorebook.sources.storage import staged
 from scorebook.sources.tables import has_table, read_table
 
 DOCUMENT_SUFFIX = ".json"
 REJECTED_FILES = record(file_id=LONG, source_path=TEXT, content=BYTES, reason=TEXT)
 
-# The most that Spark holds in one value, less some room for the rest of its row.
-MAX_VALUE_BYTES = 2_000_000_000
 
-
-def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_match_files(spark: SparkSession, folder: str, in_chunks: bool = False) -> DataFrame:
     """The files in the first that the folder has of three forms.
 
     These are a ``match_files`` table, an ``archive_members`` table, and ``*.json`` files at any
-    depth.
+    depth. With ``in_chunks``, a very large member stays several rows that ``chunk`` numbers.
     """
     if has_table(spark, folder, "match_files"):
         return spread(read_table(spark, folder, "match_files"), "file_id")
     if has_table(spark, folder, "archive_members"):
-        return read_members(spark, folder)
-    return read_folder(spark, folder)
+        return _member_rows(spark, folder) if in_chunks else read_members(spark, folder)
+    # Gathered into one table, so that each file is opened once however often the result is read.
+    return staged(read_listed(list_files(spark, folder, DOCUMENT_SUFFIX), folder), "files")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.json`` files at any depth, each with its path from the folder on."""
-    return read_files(spark, folder, DOCUMENT_SUFFIX).select(
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """A folder's listed files as rows of ``match_files``, each with its relative path."""
+    return with_content(listing, folder).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("source_path"),
         "modified_at",
@@ -41,9 +42,16 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_members(spark: SparkSession, folder: str) -> DataFrame:
-    """The unpacked files in ``archive_members``, each dated by its archive's download."""
+    """One row for each unpacked file in ``archive_members``, dated by its archive's download."""
+    files = _member_rows(spark, folder)
+    whole = spread(files.where(F.col("chunk").isNull()).drop("chunk", "size_bytes"), "file_id")
+    chunks = files.where(F.col("chunk").isNotNull())
+    return whole if chunks.isEmpty() else whole.unionByName(_joined_up(chunks))
+
+
+def _member_rows(spark: SparkSession, folder: str) -> DataFrame:
     members = read_table(spark, folder, "archive_members").where(F.col("member_number") > 0)
-    files = members.select(
+    return members.select(
         F.xxhash64("archive_id", "member_number").alias("file_id"),
         "source_path",
         F.col("fetched_at").alias("modified_at"),
@@ -51,27 +59,23 @@ def read_members(spark: SparkSession, folder: str) -> DataFrame:
         "chunk",
         "size_bytes",
     )
-    whole = spread(files.where(F.col("chunk").isNull()).drop("chunk", "size_bytes"), "file_id")
-    chunks = files.where(F.col("chunk").isNotNull())
-    return whole if chunks.isEmpty() else whole.unionByName(_joined_up(chunks))
 
 
 def _joined_up(chunks: DataFrame) -> DataFrame:
-    """One row per member that is stored in chunks.
+    """One row per member that is stored in chunks, with all of its content or none.
 
-    A member that is no document, or too large for one value, has only its first chunk. It is then
-    ignored or rejected like any other such file.
+    A member that is no document, or too large for one value, has none.
     """
+    members = chunks.where(F.col("size_bytes").isNotNull()).drop("content", "chunk")
     is_document = F.col("source_path").endswith(DOCUMENT_SUFFIX)
-    parsable = chunks.where(is_document & (F.col("size_bytes") <= MAX_VALUE_BYTES))
-    later = chunks.where("chunk > 0").join(parsable.select("file_id"), "file_id", "left_semi")
+    parsable = members.where(is_document & (F.col("size_bytes") <= MAX_VALUE_BYTES))
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "content")))["content"]
-    return (
-        chunks.where("chunk = 0")
-        .unionByName(later)
-        .groupBy("file_id", "source_path", "modified_at")
+    contents = (
+        chunks.join(parsable.select("file_id"), "file_id", "left_semi")
+        .groupBy("file_id")
         .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("content"))
     )
+    return members.drop("size_bytes").join(contents, "file_id", "left")
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -91,11 +95,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     reason = (
-        F.when(~F.is_valid_utf8(text), "not valid UTF-8")
-        .when(~text.rlike(r"\S"), "empty file")
-        .when(~text.rlike(r"\A\s*\{"), "not a JSON object")
-        .when(F.json_object_keys(text).isNull(), "malformed or cut-off JSON")
-        .otherwise("a value does not fit the document schema")
+        F.when(text.isNull(), f"larger than the {MAX_VALUE_BYTES:,} bytes that one value holds")
+        .when(~F.is_valid_utf8(text), NOT_UTF8)
+        .when(~text.rlike(r"\S"), EMPTY)
+        .when(~text.rlike(r"\A\s*\{"), NOT_AN_OBJECT)
+        .when(F.json_object_keys(text).isNull(), MALFORMED)
+        .otherwise(MISFIT)
     )
     return parsed.select(
         *files.columns,

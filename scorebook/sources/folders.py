@@ -2,7 +2,6 @@
 
 Spark's own file sources pass over empty files and names that start with an underscore, and they
 hold every path in one process. Here the listing is itself a table, which grows a level at a time.
-Folders may be on any file system that Arrow supports: local or mounted, HDFS, S3, GCS or Azure.
 """
 
 import math
@@ -10,12 +9,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.schemas import BYTES, FLAG, INSTANT, LONG, TEXT, record
-from scorebook.sources.row_batches import flat_map
+from scorebook.sources.file_access import file_system, list_folder
+from scorebook.sources.row_batches import MAX_VALUE_BYTES, flat_map
 from scorebook.sources.storage import staged, uri_of
 from scorebook.sources.tables import stack
 
@@ -27,45 +26,55 @@ _ENTRIES = record(path=TEXT, is_folder=FLAG, size_bytes=LONG, modified_at=INSTAN
 _FILES = record(path=TEXT, size_bytes=LONG, modified_at=INSTANT, content=BYTES)
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The relative ``path``, size, time and ``content`` of each file whose name has the suffix.
+def list_files(
+    spark: SparkSession, folder: str, suffix: str | tuple[str, ...], hidden: bool = False
+) -> DataFrame:
+    """The relative ``path``, size and time of each file, at any depth, whose name has the suffix.
 
-    Only files and folders whose names start with a dot are left out. The files are gathered into
-    one scratch table, so each is opened once however often the result is read.
+    Files and folders whose names start with a dot are left out, unless ``hidden`` is set. No file
+    is opened.
     """
-    root = uri_of(spark, folder)
+    entries_of = partial(_entries, uri_of(spark, folder), suffix, hidden)
     level = spark.createDataFrame(pa.table({"path": [""]}))
-    levels, folders, work = [], 1, 0
-    cores = spark.sparkContext.defaultParallelism
+    levels, folders = [], 1
     while folders:
-        dealt = level.repartition(min(folders, 4 * cores), "path")
-        entries = staged(flat_map(dealt, partial(_entries, root, suffix), _ENTRIES), "listing")
-        cost = F.sum(F.col("size_bytes") + OPENING_BYTES)
-        folders, level_work = entries.agg(F.count_if("is_folder"), cost).first()
-        work += level_work or 0
-        levels.append(entries.where("NOT is_folder"))
+        dealt = level.repartition(min(folders, 4 * spark.sparkContext.defaultParallelism), "path")
+        entries = staged(flat_map(dealt, entries_of, _ENTRIES), "listing")
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
         level = entries.where("is_folder")
+        folders = level.count()
+    return stack(levels)
 
-    files = stack(levels).repartition(max(math.ceil(work / BYTES_PER_TASK), cores), "path")
-    return staged(flat_map(files, partial(_with_content, root), _FILES), "files")
 
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Read listed files. The ``content`` of one that is too large for a value is null."""
+    spark = files.sparkSession
+    work = files.agg(F.sum(F.col("size_bytes") + OPENING_BYTES)).first()[0] or 0
+    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    dealt = files.select("path", "size_bytes", "modified_at").repartition(tasks, "path")
+    return flat_map(dealt, partial(_with_content, uri_of(spark, folder)), _FILES)
 
-def _entries(root: str, suffix: str, folders: Iterator[dict]) -> Iterator[dict]:
-    files, base = FileSystem.from_uri(root)
+
+def location_of(spark: SparkSession, folder: str) -> Column:
+    """The URI of a listed file."""
+    escaped = F.replace(F.url_encode("path"), F.lit("+"), F.lit("%20"))
+    root = F.lit(f"{uri_of(spark, folder).rstrip('/')}/")
+    return F.concat(root, F.replace(escaped, F.lit("%2F"), F.lit("/")))
+
+
+def _entries(
+    root: str, suffix: str | tuple[str, ...], hidden: bool, folders: Iterator[dict]
+) -> Iterator[dict]:
+    files, base = file_system(root)
     for folder in folders:
-        for entry in files.get_file_info(FileSelector(f"{base}/{folder['path']}".rstrip("/"))):
-            name, is_folder = entry.base_name, entry.type == FileType.Directory
-            if not name.startswith(".") and (is_folder or name.endswith(suffix)):
-                yield {
-                    "path": f"{folder['path']}/{name}".lstrip("/"),
-                    "is_folder": is_folder,
-                    "size_bytes": entry.size,
-                    "modified_at": entry.mtime,
-                }
+        for entry in list_folder(files, f"{base}/{folder['path']}".rstrip("/")):
+            is_wanted = entry.is_folder or entry.name.endswith(suffix)
+            if is_wanted and (hidden or not entry.name.startswith(".")):
+                yield {**entry._asdict(), "path": f"{folder['path']}/{entry.name}".lstrip("/")}
 
 
 def _with_content(root: str, entries: Iterator[dict]) -> Iterator[dict]:
-    files, base = FileSystem.from_uri(root)
+    files, base = file_system(root)
     for entry in entries:
         with files.open_input_file(f"{base}/{entry['path']}") as file:
-            yield {**entry, "content": file.read()}
+            yield {**entry, "content": file.read()} if file.size() <= MAX_VALUE_BYTES else entry

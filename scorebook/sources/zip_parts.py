@@ -1,90 +1,106 @@
 """What runs inside the tasks that unpack archives: cutting a ZIP into parts, and inflating one.
 
-A part is a run of an archive's members, still compressed, together with their directory entries.
+A part is a run of directory entries. If its archive is a file, at ``location``, that is all: the
+task that gets the part reads those members' byte ranges itself. If the archive is a table's
+``content``, the part also carries the members, still compressed.
+
+Damage is reported as a row with an ``error``. If it shows before any part has been cut, that row
+is the archive's receipt, numbered 0. Otherwise it has the number of a member.
 """
 
 import hashlib
 import io
-import json
-import zipfile
 from collections.abc import Iterator
 from itertools import count
+from typing import BinaryIO
+from zipfile import ZipExtFile
 
+from scorebook.sources.file_access import StorageError, open_file
 from scorebook.sources.row_batches import runs
-
-_READ_BYTES = 1 << 20
+from scorebook.sources.zip_format import (
+    Entry,
+    file_entries,
+    find_directory,
+    inflating,
+    packed_bytes,
+    read_entries,
+    seek_member,
+)
 
 ORIGIN = ("archive_id", "file_name", "fetched_at")
 
-# What is needed of a directory entry to find, inflate and check its member.
-_ENTRY_FIELDS = (
-    "filename",
-    "orig_filename",
-    "flag_bits",
-    "compress_type",
-    "compress_size",
-    "file_size",
-    "CRC",
-)
-
-# The closing record of a ZIP without a directory, which makes any bytes before it an archive.
-_EMPTY_DIRECTORY = b"PK\x05\x06" + bytes(18)
+# Damage surfaces as many unrelated errors, each codec's own. Only these say nothing about the
+# archive, and have to fail the task so that Spark tries it again.
+_NOT_DAMAGE = (MemoryError, StorageError)
 
 
 def cut(archives: Iterator[dict], part_bytes: int) -> Iterator[dict]:
-    """Each archive's receipt and, if every member is sound, parts of about ``part_bytes`` each."""
+    """Each archive's parts of about ``part_bytes``, and its receipt. Nothing is inflated."""
     for archive in archives:
-        yield from _parts(archive, part_bytes)
+        origin = {name: value for name, value in archive.items() if name != "content"}
+        number, problem = 1, None
+        with _opened(archive) as file:
+            try:
+                directory = find_directory(file)
+                for run in runs(file_entries(file, directory), _work, part_bytes):
+                    yield {**origin, "first_number": number, **_part(archive, run, directory.shift)}
+                    number += len(run)
+            except _NOT_DAMAGE:
+                raise
+            except Exception as error:
+                problem = _described(error)
+        if problem and number > 1:
+            yield {**origin, "first_number": number, "error": problem}
+        yield {**origin, "first_number": 0, "error": problem if number == 1 else None}
 
 
 def inflate(parts: Iterator[dict], chunk_bytes: int) -> Iterator[dict]:
-    """The member rows of each part. A receipt is passed on as member number 0."""
+    """The member rows of each part, up to the first member that fails its checks."""
     for part in parts:
         origin = {name: part[name] for name in ORIGIN}
-        if part["entries"] is None:
-            yield {**origin, "member_number": 0, "error": part["error"]}
+        if part["content"] is None:
+            yield {**origin, "member_number": part["first_number"], "error": part["error"]}
         else:
             yield from ({**origin, **row} for row in _members(part, chunk_bytes))
 
 
-def _parts(archive: dict, part_bytes: int) -> Iterator[dict]:
-    origin = {name: archive[name] for name in (*ORIGIN, "stem")}
-    try:
-        entries = _verified_entries(archive["content"])
-    except MemoryError:
-        raise
-    # Damage surfaces as many unrelated errors: each codec's own, and those of garbled headers.
-    except Exception as error:
-        yield {**origin, "first_number": 0, "error": f"{type(error).__name__}: {error}"}
-        return
-    yield {**origin, "first_number": 0}
-
-    # A member's bytes reach at most to the next member's, whatever the directory's order.
-    starts = sorted(entry.header_offset for entry in entries)
-    ends = dict(zip(starts, starts[1:]))
-    number = 1
-    for run in runs(entries, lambda entry: entry.file_size, part_bytes):
-        packed, directory = bytearray(), []
-        for entry in run:
-            fields = {name: getattr(entry, name) for name in _ENTRY_FIELDS}
-            directory.append({**fields, "header_offset": len(packed)})
-            packed += archive["content"][entry.header_offset : ends.get(entry.header_offset)]
-        yield dict(origin, first_number=number, entries=json.dumps(directory), content=packed)
-        number += len(run)
+def _opened(row: dict) -> BinaryIO:
+    return open_file(row["location"]) if row.get("location") else io.BytesIO(row["content"])
 
 
-def _members(part: dict, chunk_bytes: int) -> Iterator[dict]:
-    packed = zipfile.ZipFile(io.BytesIO(part["content"] + _EMPTY_DIRECTORY))
-    for number, fields in enumerate(json.loads(part["entries"]), start=part["first_number"]):
-        entry = zipfile.ZipInfo()
-        for name, value in fields.items():
-            setattr(entry, name, value)
-        member = {"member_number": number, "source_path": f"{part['stem']}/{entry.filename}"}
-        with packed.open(entry) as stream:
-            yield from ({**member, **chunk} for chunk in _chunks(stream, chunk_bytes))
+def _work(entry: Entry) -> int:
+    return max(entry.size, entry.packed_size) + len(entry.record)
+
 
+def _part(archive: dict, entries: list[Entry], shift: int) -> dict:
+    content = [b"".join(entry.record for entry in entries)]
+    if not archive.get("location"):
+        cell = _opened(archive)
+        content += [packed_bytes(cell, entry, shift) for entry in entries]
+    return {"entry_bytes": len(content[0]), "shift": shift, "content": b"".join(content)}
 
-def _chunks(stream: zipfile.ZipExtFile, chunk_bytes: int) -> Iterator[dict]:
+
+def _members(part: dict, chunk_bytes: int) -> Iterator[dict]:
+    entries = read_entries(io.BytesIO(part["content"]), part["entry_bytes"])
+    number, carried_at = part["first_number"], part["entry_bytes"]
+    with _opened(part) as file:
+        try:
+            for entry in entries:
+                if part["location"]:
+                    seek_member(file, entry, part["shift"])
+                else:
+                    carried_at = file.seek(carried_at) + entry.packed_size
+                member = {"member_number": number, "source_path": f"{part['stem']}/{entry.name}"}
+                chunks = _chunks(inflating(file, entry), chunk_bytes)
+                yield from ({**member, **chunk} for chunk in chunks)
+                number += 1
+        except _NOT_DAMAGE:
+            raise
+        except Exception as error:
+            yield {"member_number": number, "error": _described(error)}
+
+
+def _chunks(stream: ZipExtFile, chunk_bytes: int) -> Iterator[dict]:
     size, digest = 0, hashlib.sha256()
     for number in count():
         content = stream.read(chunk_bytes)
@@ -97,12 +113,5 @@ def _chunks(stream: zipfile.ZipExtFile, chunk_bytes: int) -> Iterator[dict]:
         yield {"chunk": number, "content": content}
 
 
-def _verified_entries(content: bytes) -> list[zipfile.ZipInfo]:
-    """The directory entries of an archive's files. Raises if any file fails its checksum."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-    for entry in entries:
-        with archive.open(entry) as stream:
-            while stream.read(_READ_BYTES):
-                pass
-    return entries
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

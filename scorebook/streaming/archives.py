@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import together
-from scorebook.operators.joins import join_lookup
+from scorebook.operators.joins import with_group_figures
 from scorebook.schemas import ARCHIVE_MEMBERS, TABLES
-from scorebook.sources.archives import (
-    INVALID_ARCHIVES,
-    MEMBER_FILE_OPTIONS,
-    archive_totals,
-    cut_into_parts,
-    inflate_parts,
-    invalid_archives,
-)
+from scorebook.sources.archives import INVALID_ARCHIVES, archive_totals, invalid_archives, unpacking
 from scorebook.sources.batched_table import BatchedTable
 from scorebook.sources.storage import require_separate, scratch_folder, staged
 from scorebook.sources.tables import read_table, table_path
@@ -45,21 +38,20 @@ def stream_unpack_archives(
 
     def unpack_new(archives: DataFrame, batch: int) -> None:
         finished = ledger.read(before=batch + 1).select("file_name").distinct()
-        parts = staged(cut_into_parts(archives.join(finished, "file_name", "left_anti")), "parts")
-        readable = parts.where("first_number = 0 AND error IS NULL")
-        first = readable.groupBy("file_name").agg(F.min("archive_id").alias("first_id"))
-        # A download after its name's first readable one is skipped, whichever batch it is in.
-        tried = join_lookup(parts, first, ["file_name"]).where(
-            F.col("archive_id") <= F.coalesce("first_id", "archive_id")
-        )
-        members = inflate_parts(tried.where(F.col("error").isNull()))
-        entries = first.withColumn("finished_at", F.current_timestamp())
-        together(
-            spark,
-            partial(store.write, batch, members, **MEMBER_FILE_OPTIONS),
-            partial(invalid.write, batch, invalid_archives(tried)),
-            partial(ledger.write, batch + 1, entries),
-        )
+        with unpacking(archives.join(finished, "file_name", "left_anti"), out_dir) as members:
+            first_readable = F.min(F.when(F.col("error").isNull(), F.col("archive_id")))
+            receipts = with_group_figures(members.receipts(), ["file_name"], first=first_readable)
+            receipts = staged(receipts, "receipts")
+            # A download after its name's first readable one is skipped, whichever batch it is in.
+            is_skipped = F.col("archive_id") > F.coalesce("first", "archive_id")
+            unpacked = receipts.where(F.col("archive_id") == F.col("first"))
+            entries = unpacked.withColumn("finished_at", F.current_timestamp())
+            together(
+                spark,
+                partial(members.commit, store.folder(batch), left_out=receipts.where(is_skipped)),
+                partial(invalid.write, batch, invalid_archives(receipts.where(~is_skipped))),
+                partial(ledger.write, batch + 1, entries),
+            )
 
     if follow:
         feeds = [table_feed(spark, data_dir, "match_archives", out_dir)]
@@ -67,4 +59,5 @@ def stream_unpack_archives(
         feeds = ordered_feed(spark, data_dir, "match_archives", out_dir, "archive_id")
     for feed in feeds:
         run_stream(feed, out_dir, unpack_new, follow)
-    return archive_totals(store.read()).select("file_name", "archive_id", "members", "member_bytes")
+    totals = archive_totals(store.read()).where(F.col("error").isNull())
+    return totals.select("file_name", "archive_id", "members", "member_bytes")

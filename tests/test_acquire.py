@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.links import page_links
 from scorebook.plans import acquire
-from scorebook.sources.archives import archive_totals, unpack
-from scorebook.sources.batched_table import BatchedTable
+from scorebook.sources.archives import StagedMembers, archive_totals, unpack
 from scorebook.sources.documents import read_members
 from scorebook.sources.tables import write_table
 from tests import brute_force
@@ -181,7 +180,7 @@ def test_a_stopped_run_resumes_and_a_new_download_mends_an_invalid_one(
         download(3, "c.zip", b"not a ZIP file"),
     ]
     first = tables(**given, match_archives=archives)
-    stop_after(monkeypatch, BatchedTable, "append", calls=1)
+    stop_after(monkeypatch, StagedMembers, "commit", calls=1)
     with pytest.raises(Stopped):
         acquire.acquire_archives(spark, first, out_dir, archives_per_commit=1)
     resumed = acquire.acquire_archives(spark, first, out_dir)
