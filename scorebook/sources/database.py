@@ -1,16 +1,20 @@
 """The relational database that dashboards read, reached through JDBC."""
 
+import json
 import logging
 from dataclasses import dataclass, field
+from itertools import accumulate
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.nested import is_nested
+from scorebook.functions.numbers import or_zero
 from scorebook.operators.columns import nested_as_json
-from scorebook.schemas import TABLES
+from scorebook.schemas import INT, TABLES
 from scorebook.session import runs_in_one_process
+from scorebook.sources.jdbc import transaction
 from scorebook.sources.storage import qualified, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -20,9 +24,8 @@ INSERT_BATCH_ROWS = 50_000
 DEFAULT_CONNECTIONS = 16
 LOAD_ATTEMPTS = 3
 
-# No one column has many even values, so parallel reads are split by a mix of several.
-_BALL_NUMBERS = ("delivery_in_over", "over_number", "innings")
-_MATCH_NUMBERS = ("match_type_number", "event_match_number", "outcome_by")
+# A table that is shared among connections gets this column, which numbers its rows, and an index.
+ROW_ID = "row_id"
 
 
 def is_database(location: str) -> bool:
@@ -80,45 +83,80 @@ class Database:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table, storing lists and maps as JSON text.
 
+        The rows go into ``<name>_loading``, which takes the table's place only when it is complete.
         Each task inserts in one transaction, so a failed task leaves nothing behind. An executor
         lost just after its commit does, and its retry doubles those rows. The rows are therefore
-        counted afterwards, and the table is loaded again if the count is off.
+        counted afterwards, and loaded again if the count is off.
         """
-        expected = rows.count()
+        spark, loading, is_shared = rows.sparkSession, f"{name}_loading", self.connections > 1
+        expected, number = _row_numbers(rows)
+        flat = nested_as_json(rows.withColumn(ROW_ID, number) if is_shared else rows)
         options = {
             "batchsize": str(INSERT_BATCH_ROWS),
             "numPartitions": str(self.connections),
             **self.options,
         }
         for _ in range(LOAD_ATTEMPTS):
-            nested_as_json(rows).write.jdbc(self.url, name, "overwrite", options)
-            stored = self.count(rows.sparkSession, name)
-            if stored == expected:
-                return
-            log.warning("%s holds %d rows instead of %d", name, stored, expected)
-        raise IncompleteLoad(f"{name} holds {stored} rows instead of {expected}")
+            flat.write.jdbc(self.url, loading, "overwrite", options)
+            if (stored := self.count(spark, loading)) == expected:
+                break
+            log.warning("%s holds %d rows instead of %d", loading, stored, expected)
+        else:
+            raise IncompleteLoad(f"{loading} holds {stored} rows instead of {expected}")
+        with transaction(spark, self.url, self.options) as connection:
+            if is_shared:
+                connection.create_index(loading, ROW_ID)
+            connection.replace_table(name, loading)
 
     def count(self, spark: SparkSession, name: str) -> int:
         """The number of rows in a table, counted by the database."""
-        counted = f"(SELECT COUNT(*) AS row_total FROM {name}) counted"
-        return int(spark.read.jdbc(self.url, counted, properties=self.options).first()[0])
+        return self._figure(spark, name, "COUNT(*)")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a published table over parallel connections, with its lists and maps restored."""
-        options = {"fetchsize": "10000", **self.options}
-        stored = spark.read.jdbc(self.url, name, predicates=self._shares(name), properties=options)
+        """Read a published table, with its lists and maps restored.
+
+        Each connection reads its own range of an indexed integer column, so the database reads
+        every row once. A table without such a column is read through one connection.
+        """
+        options = {"fetchsize": "10000", **self.options, **self._ranges(spark, name)}
+        stored = spark.read.jdbc(self.url, name, properties=options).select(*TABLES[name].names)
         nested = [column for column in TABLES[name] if is_nested(column.dataType)]
         return stored.withColumns({c.name: F.from_json(c.name, c.dataType) for c in nested})
 
-    def _shares(self, name: str) -> list[str] | None:
-        """One condition per connection. Every row meets exactly one of them."""
+    def _ranges(self, spark: SparkSession, name: str) -> dict[str, str]:
+        """The outer ranges are open and the first has the nulls, so every row lies in just one."""
         if self.connections == 1:
-            return None
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        columns = _BALL_NUMBERS if name == "deliveries" else _MATCH_NUMBERS
-        mixed = " + ".join(
-            f"MOD(COALESCE({quote}{column}{quote}, 0), 9973) * {weight}"
-            for column, weight in zip(columns, (1, 7, 331))
-        )
-        share = f"ABS(MOD({mixed}, {self.connections}))"
-        return [f"{share} = {number}" for number in range(self.connections)]
+            return {}
+        integers = [ROW_ID, *(column.name for column in TABLES[name] if column.dataType == INT)]
+        with transaction(spark, self.url, self.options) as connection:
+            indexed = connection.indexed_columns(name)
+            columns = [connection.quoted(column) for column in integers if column in indexed]
+        bounds = {
+            column: [self._figure(spark, name, f"{end}({column})") for end in ("MIN", "MAX")]
+            for column in columns
+        }
+        if not bounds:
+            return {}
+        widest = max(bounds, key=lambda column: bounds[column][1] - bounds[column][0])
+        return {
+            "partitionColumn": widest,
+            "lowerBound": str(bounds[widest][0]),
+            "upperBound": str(bounds[widest][1] + 1),
+            "numPartitions": str(self.connections),
+        }
+
+    def _figure(self, spark: SparkSession, name: str, aggregate: str) -> int:
+        query = f"(SELECT {aggregate} AS figure FROM {name}) figures"
+        return int(spark.read.jdbc(self.url, query, properties=self.options).first()[0] or 0)
+
+
+def _row_numbers(rows: DataFrame) -> tuple[int, Column]:
+    """The number of rows, and a column that numbers them from 0 without a shuffle.
+
+    The numbers only divide reads. If the rows come in other partitions next time, and a few numbers
+    repeat or are skipped, no harm is done.
+    """
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    firsts = [0, *accumulate(sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))]
+    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<long>"), F.spark_partition_id())
+    return firsts[-1], or_zero(first) + F.monotonically_increasing_id() % (1 << 33)
