@@ -59,7 +59,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the input tables or files, or a JDBC URL")
+        command.add_argument("data_dir", help="input folder, JDBC URL, or catalog:NAMESPACE")
         _add_job_options(command, job)
         command.add_argument("--config", metavar="FILE", help="TOML file of Spark settings")
         command.add_argument("--save", metavar="FOLDER", help="write JOB_result.parquet there")

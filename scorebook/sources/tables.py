@@ -18,6 +18,8 @@ from scorebook.schemas import FORMATS, MATCH_TABLES, MATCHES, TABLES
 from scorebook.sources.database import Database, is_database
 from scorebook.sources.storage import exists, qualified, write_parquet
 
+CATALOG_PREFIX = "catalog:"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the named table lies in a folder."""
@@ -30,7 +32,10 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, from a folder or from a ``jdbc:`` URL."""
+    """Read a table's declared columns from a folder, a ``jdbc:`` URL or ``catalog:name``."""
+    if str(location).startswith(CATALOG_PREFIX):
+        table = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+        return table.select(*TABLES[name].names)
     if is_database(location):
         return Database.configured(spark, location).read(spark, name)
     schema = TABLES[name]
