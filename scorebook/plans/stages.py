@@ -5,36 +5,49 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.statistics import count_by
 from scorebook.plans.acquire import acquire_archives
-from scorebook.plans.load import load_csv_tables, publish_to_database
+from scorebook.plans.load import export_csv_tables, publish_to_database
+from scorebook.plans.refresh import RefreshedWarehouse, of_downloads
 from scorebook.plans.reports import run_all_reports
-from scorebook.plans.transform import transform_match_files
+from scorebook.schemas import ARCHIVE_MEMBERS, WAREHOUSE_TABLES
+from scorebook.sources.batched_table import BatchedTable
 from scorebook.sources.database import has_configured_database
 from scorebook.sources.storage import scratch_folder
-from scorebook.sources.tables import stack, write_table
+from scorebook.sources.tables import read_table, stack, table_path, write_table
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_csv: bool = False
+) -> DataFrame:
     """Go from index pages and downloads to the standard reports.
 
-    The stages hand over through the folders ``acquired``, ``csv``, ``warehouse`` and ``reports``
-    in ``out_dir``. A further run unpacks only what is newly due, and builds the tables again from
-    everything acquired so far. If the settings name a database, the tables are published there.
+    The stages hand over through the folders ``acquired``, ``warehouse`` and ``reports`` in
+    ``out_dir``. A further run parses only new pages and archives, and leaves the tables as if they
+    had been built from everything acquired so far. With ``export_csv`` they are also written to the
+    folder ``csv``, and if the settings name a database, they are published there.
 
     Returns ``stage_log``: the archives per status, the matches per format, and the rows per
     loaded or published table and per report. A null count marks a step that failed.
     """
     out_dir = out_dir or scratch_folder(spark, "stages")
-    acquired, csv, warehouse = (f"{out_dir}/{name}" for name in ("acquired", "csv", "warehouse"))
+    acquired, warehouse = f"{out_dir}/acquired", f"{out_dir}/warehouse"
 
     archives = acquire_archives(spark, data_dir, acquired)
-    matches = transform_match_files(spark, acquired, csv)
-    tables = load_csv_tables(spark, csv, warehouse)
+    members = BatchedTable(spark, table_path(acquired, "archive_members"), ARCHIVE_MEMBERS).read()
+    tables = RefreshedWarehouse(spark, warehouse)
+    due = tables.due(members.where("member_number = 0 AND error IS NULL"))
+    if not due.isEmpty():
+        tables.apply(due, of_downloads(members, due))
+    if export_csv:
+        export_csv_tables(spark, warehouse, f"{out_dir}/csv")
     reports = run_all_reports(spark, warehouse, f"{out_dir}/reports")
 
     counts = {
         "acquire": count_by(archives, "status"),
-        "transform": count_by(matches, "format"),
-        "load": tables.select("table_name", "row_count"),
+        "transform": count_by(tables.matches(), "format"),
+        "load": stack(
+            read_table(spark, warehouse, name).agg(F.lit(name).alias("table_name"), F.count("*"))
+            for name in WAREHOUSE_TABLES
+        ),
         "report": reports.select("report", "row_count"),
     }
     if has_configured_database(spark):

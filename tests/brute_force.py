@@ -1,4 +1,4 @@
-"""Slow, obvious versions of the jobs that SQL cannot state, on the standard library alone."""
+"""Slow, obvious versions of the jobs that SQL cannot state, without Spark."""
 
 import csv
 import io
@@ -9,8 +9,9 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+from scorebook.definitions import sql_definitions
 from scorebook.schemas import FORMATS, INT, TABLES, TEXT
-from tests.support import stored_rows
+from tests.support import dicts, match_file, run_sql, stored_rows
 
 
 class _Anchors(HTMLParser):
@@ -140,3 +141,31 @@ def repaired(raw_matches):
             if row["event_match_number"] is None:
                 row["event_match_number"] = last = last + 1
             yield {name: None if value == "" else value for name, value in row.items()}
+
+
+def built_from_archives(downloads, tables):
+    """The repaired matches of each name's newest download by member, and the balls by match id."""
+    by_age = sorted(downloads, key=lambda row: (row["fetched_at"], row["archive_id"]))
+    members = sorted(
+        ((archive["archive_id"], number), file)
+        for archive in {row["file_name"]: row for row in by_age}.values()
+        for number, file in enumerate(unzipped(archive) or [], start=1)
+    )
+    folder = tables(match_files=[match_file(n, *file) for n, (_, file) in enumerate(members)])
+    balls = defaultdict(list)
+    for ball in dicts(run_sql(folder, sql_definitions()["flatten_deliveries"])):
+        balls[ball["match_id"]].append(ball["runs_total"] or 0)
+    matches = repaired(dicts(run_sql(folder, sql_definitions()["flatten_matches"])))
+    return {members[row["file_id"]][0]: row for row in matches}, balls
+
+
+def match_actions(before, after, balls):
+    """How two results of :func:`built_from_archives` differ, match by match."""
+    for member, row in (before | after).items():
+        if member in before and member in after:
+            filled = ("city", "event_name", "event_match_number")
+            action = "kept" if all(before[member][c] == row[c] for c in filled) else "updated"
+        else:
+            action = "inserted" if member in after else "removed"
+        runs, ids = balls[row["match_id"]], dict(zip(("archive_id", "member_number"), member))
+        yield {**row, **ids, "action": action, "deliveries": len(runs), "total_runs": sum(runs)}

@@ -1,31 +1,51 @@
+from pathlib import Path
+
+from scorebook.plans import refresh
 from scorebook.plans.stages import run_all_stages
+from scorebook.plans.transform import transform_match_files
 from scorebook.schemas import WAREHOUSE_TABLES
 from scorebook.sources.database import Database
 from tests.support import document, download, page, stored_rows, tuples
 
 
-def test_each_run_adds_the_newly_due_archives_to_the_reports(spark, tables, out_dir):
+def csv_lines(folder):
+    files = Path(folder).glob("*.csv")
+    return sorted(line for file in files for line in file.read_text().splitlines()[1:])
+
+
+def test_each_run_adds_the_newly_due_archives_to_the_reports(spark, tables, out_dir, monkeypatch):
     offered = [page(1, "<a href=a.zip>JSON</a> <a href=b.zip>JSON</a> <a href=c.zip>JSON</a>")]
     wanted = [{"file_name": "a.zip"}, {"file_name": "b.zip"}]
     # The broken document is made up for the test.
     first = {"1.json": document(4, 2), "m/2.json": document(1, batter='O"Dea, Jr'), "3.json": b"{"}
     downloads = [download(1, "a.zip", first), download(2, "c.zip", {"9.json": document(6)})]
+    flatten, parsed = refresh.flatten_members, []
 
-    def run():
+    def noting(members):
+        parsed.append(set(tuples(members, "archive_id")))
+        return flatten(members)
+
+    def run(**options):
         folder = tables(index_pages=offered, wanted_archives=wanted, match_archives=downloads)
-        log = {row[:2]: row[2] for row in tuples(run_all_stages(spark, folder, out_dir))}
+        log = {r[:2]: r[2] for r in tuples(run_all_stages(spark, folder, out_dir, **options))}
         assert None not in log.values()
         return log, tuples(stored_rows(f"{out_dir}/reports", "top_odi_batsmen"))
 
+    monkeypatch.setattr(refresh, "flatten_members", noting)
     log, leaders = run()
     assert leaders == [("Ann", 6), ('O"Dea, Jr', 1)]
     assert (log["acquire", "missing"], log["transform", "odi"]) == (1, 2)
 
     second = {"4.json": document(3), "5.json": document(3, season=None)}
     downloads.append(download(3, "b.zip", second))
-    log, leaders = run()
+    log, leaders = run(export_csv=True)
     assert leaders == [("Ann", 9), ('O"Dea, Jr', 1)]
     assert (log["acquire", "unpacked"], log["load", "deliveries"]) == (2, 5)
+    assert parsed == [{(1,)}, {(3,)}]
+
+    transform_match_files(spark, f"{out_dir}/acquired", f"{out_dir}/rebuilt")
+    for name in WAREHOUSE_TABLES:
+        assert csv_lines(f"{out_dir}/csv/{name}.csv") == csv_lines(f"{out_dir}/rebuilt/{name}.csv")
 
 
 def test_a_run_publishes_where_a_database_is_configured(spark, tables, tmp_path, configure):
