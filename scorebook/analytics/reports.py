@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import is_wicket, is_win
 from scorebook.functions.numbers import rounded_ratio
-from scorebook.operators.balls import sum_over_pairs
+from scorebook.operators.balls import balls_in_row, sum_over_pairs
 from scorebook.operators.joins import join_lookup
 from scorebook.operators.statistics import (
     correlation_matrix,
@@ -31,7 +31,8 @@ def top_run_scorers(deliveries: DataFrame, matches: DataFrame, k: int) -> DataFr
 
 def top_wicket_takers(deliveries: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     """The bowlers on whose balls the most wickets fell. Run-outs and retirements count too."""
-    totals = sum_over_pairs(deliveries.where(is_wicket()), matches, ["bowler"], wickets=F.lit(1))
+    fallen = deliveries.where(is_wicket())
+    totals = sum_over_pairs(fallen, matches, ["bowler"], wickets=balls_in_row(fallen))
     return top_k(totals.withColumnRenamed("bowler", "player"), "wickets", "player", k)
 
 
@@ -54,9 +55,8 @@ def most_economical_bowlers(
     deliveries: DataFrame, matches: DataFrame, k: int, more_balls_than: int
 ) -> DataFrame:
     """The bowlers who concede the fewest runs per ball (not per over), extras included."""
-    totals = sum_over_pairs(
-        deliveries, matches, ["bowler"], runs=F.col("runs_total"), deliveries=F.lit(1)
-    )
+    amounts = {"runs": F.col("runs_total"), "deliveries": balls_in_row(deliveries)}
+    totals = sum_over_pairs(deliveries, matches, ["bowler"], **amounts)
     rates = totals.where(F.col("deliveries") > more_balls_than).select(
         F.col("bowler").alias("player"),
         rounded_ratio(F.col("runs"), F.col("deliveries"), places=4).alias("economy"),
@@ -67,8 +67,8 @@ def most_economical_bowlers(
 
 def balls_by_season(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The number of balls bowled in each season."""
-    totals = sum_over_pairs(deliveries, matches, ["season"], total_deliveries=F.lit(1))
-    return totals.orderBy("season")
+    balls = balls_in_row(deliveries)
+    return sum_over_pairs(deliveries, matches, ["season"], total_deliveries=balls).orderBy("season")
 
 
 def pairing_win_percentages(matches: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Submit independent Spark actions side by side, so that small ones fill idle cores."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -55,6 +56,17 @@ def attempt_each(
     return together(spark, *(partial(attempt, name) for name in names), at_once=at_once)
 
 
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """Share an action's result among threads. The first to ask runs it, and the others wait."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def _without_stack_trace(error: Exception) -> str:
     message = str(error).partition("\n\tat ")[0]
     return f"{type(error).__name__}: {message}"

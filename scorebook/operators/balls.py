@@ -42,6 +42,25 @@ def sum_over_pairs(
     )
 
 
+def pooled_balls(deliveries: DataFrame) -> DataFrame:
+    """In one scan, merge each match's balls ``by_batter``, and also by bowler and kind of wicket.
+
+    A pooled row has the sums of the runs and the number of ``balls`` that it stands for. Either
+    half can take the place of the deliveries in an analysis that groups by nothing finer.
+    """
+    of_batter, of_bowler = ["match_id", "batter"], ["match_id", "bowler", "wicket_kind"]
+    return deliveries.groupingSets([of_batter, of_bowler], "batter", *of_bowler).agg(
+        (F.grouping("batter") == 0).alias("by_batter"),
+        F.count("*").alias("balls"),
+        *(F.sum(runs).alias(runs) for runs in ("runs_batter", "runs_total")),
+    )
+
+
+def balls_in_row(deliveries: DataFrame) -> Column:
+    """How many balls a row stands for: one, unless the rows are pooled."""
+    return F.col("balls") if "balls" in deliveries.columns else F.lit(1)
+
+
 def with_match_labels(rows: DataFrame, matches: DataFrame, *labels: str) -> DataFrame:
     """Repeat each row for every distinct value of ``labels`` among the match rows with its id.
 

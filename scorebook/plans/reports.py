@@ -1,27 +1,33 @@
 """Report: the twenty standard analyses, each returning the data behind one chart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.analytics import reports
-from scorebook.concurrency import attempt_each
+from scorebook.concurrency import attempt_each, once
+from scorebook.operators.balls import pooled_balls
 from scorebook.operators.statistics import histogram, kernel_density
 from scorebook.schemas import INT, LONG, TEXT, record
-from scorebook.sources.storage import scratch_folder
+from scorebook.sources.storage import scratch_folder, temporary_folder, write_parquet
 from scorebook.sources.tables import read_matches, read_table, status_table, write_table
 
 MARGIN_BINS = 20
 OVERS_BINS = 15
 CURVE_POINTS = 200
+LEADERS = 10
+FEW_LEADERS = 5
+REGULAR_BALLS = 50
 
 REPORT_LOG = record(report=TEXT, report_number=INT, row_count=LONG, error=TEXT)
 
 
-def top_odi_batsmen(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_odi_batsmen(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The batters with the most runs in ODIs."""
     return reports.top_run_scorers(*_balls_and(spark, data_dir, "odi_matches"), k)
 
 
-def top_t20_bowlers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_t20_bowlers(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The bowlers with the most wickets in T20 matches, run-outs included."""
     return reports.top_wicket_takers(*_balls_and(spark, data_dir, "t20_matches"), k)
 
@@ -41,7 +47,7 @@ def odi_avg_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.mean_run_margins(read_table(spark, data_dir, "odi_matches"))
 
 
-def odi_top_batsmen_trend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def odi_top_batsmen_trend(spark: SparkSession, data_dir: str, k: int = FEW_LEADERS) -> DataFrame:
     """Runs per season of the all-time leading ODI batters."""
     return reports.leading_batters_by_season(*_balls_and(spark, data_dir, "odi_matches"), k)
 
@@ -72,17 +78,17 @@ def odi_margin_density(
     return kernel_density(margins, "outcome_by", bins, points)
 
 
-def top_venues(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_venues(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The venues with the most matches over all formats."""
     return reports.most_common(read_matches(spark, data_dir), "venue", k)
 
 
-def top_t20_winners(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_t20_winners(spark: SparkSession, data_dir: str, k: int = FEW_LEADERS) -> DataFrame:
     """The teams with the most T20 wins."""
     return reports.top_winners(read_table(spark, data_dir, "t20_matches"), k)
 
 
-def odi_pom_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def odi_pom_frequency(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The players most often named player of the match in ODIs."""
     return reports.top_award_winners(read_table(spark, data_dir, "odi_matches"), k)
 
@@ -112,7 +118,7 @@ def odi_deliveries_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_best_economy(
-    spark: SparkSession, data_dir: str, k: int = 5, more_balls_than: int = 50
+    spark: SparkSession, data_dir: str, k: int = FEW_LEADERS, more_balls_than: int = REGULAR_BALLS
 ) -> DataFrame:
     """The regular Test bowlers who concede the fewest runs per ball."""
     deliveries, tests = _balls_and(spark, data_dir, "test_matches")
@@ -129,7 +135,7 @@ def t20_outcome_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.results_by(read_table(spark, data_dir, "t20_matches"), "season")
 
 
-def top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_cities(spark: SparkSession, data_dir: str, k: int = LEADERS) -> DataFrame:
     """The cities with the most matches over all formats."""
     return reports.most_common(read_matches(spark, data_dir), "city", k)
 
@@ -163,22 +169,56 @@ STANDARD_REPORTS = (
     odi_correlation_heatmap,
 )
 
+# The reports that read the balls: the half of the pooled rows and the matches that each needs.
+_FROM_POOLED_BALLS = {
+    top_odi_batsmen: ("by_batter", "odi_matches", partial(reports.top_run_scorers, k=LEADERS)),
+    top_t20_bowlers: (
+        "NOT by_batter",
+        "t20_matches",
+        partial(reports.top_wicket_takers, k=LEADERS),
+    ),
+    odi_top_batsmen_trend: (
+        "by_batter",
+        "odi_matches",
+        partial(reports.leading_batters_by_season, k=FEW_LEADERS),
+    ),
+    odi_deliveries_trend: ("by_batter", "odi_matches", reports.balls_by_season),
+    test_best_economy: (
+        "NOT by_batter",
+        "test_matches",
+        partial(reports.most_economical_bowlers, k=FEW_LEADERS, more_balls_than=REGULAR_BALLS),
+    ),
+}
+
 
 def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the twenty standard reports side by side, and save each as a table of its own name.
 
-    A report that fails does not stop the others. Returns ``report_log``, which has each report's
-    number of saved rows or its error.
+    The five reports about balls share one scan of them. A report that fails does not stop the
+    others. Returns ``report_log``, which has each report's number of saved rows or its error.
     """
     out_dir = out_dir or scratch_folder(spark, "reports")
     by_name = {report.__name__: report for report in STANDARD_REPORTS}
 
-    def save(name: str) -> int:
-        return write_table(by_name[name](spark, data_dir), out_dir, name).count()
+    with temporary_folder(spark, "pooled-balls") as folder:
+
+        @once
+        def pooled() -> DataFrame:
+            return write_parquet(pooled_balls(read_table(spark, data_dir, "deliveries")), folder)
+
+        def save(name: str) -> int:
+            if (report := by_name[name]) in _FROM_POOLED_BALLS:
+                half, table, analysis = _FROM_POOLED_BALLS[report]
+                rows = analysis(pooled().where(half), read_table(spark, data_dir, table))
+            else:
+                rows = report(spark, data_dir)
+            return write_table(rows, out_dir, name).count()
+
+        outcomes = attempt_each(spark, by_name, save)
 
     lines = (
         {"report": name, "report_number": number, "row_count": rows, "error": error}
-        for number, (name, rows, error) in enumerate(attempt_each(spark, by_name, save), start=1)
+        for number, (name, rows, error) in enumerate(outcomes, start=1)
     )
     log = status_table(spark, lines, REPORT_LOG)
     write_table(log, out_dir, "report_log")
