@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.analytics import identities, networks
+from scorebook.analytics import identities, networks, selection
 from scorebook.models.styles import PROFILE, batter_profiles, style_centres, with_style
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.sources.storage import checkpointed, scratch_folder, staged_for_now
-from scorebook.sources.tables import read_matches, read_table, read_warehouse, write_table
+from scorebook.sources.tables import (
+    read_matches,
+    read_table,
+    read_warehouse,
+    table_path,
+    write_table,
+)
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,23 @@ def identify_squad_players(
         return _write_register(identities.with_clubs_joined(careers, matches, max_break), out_dir)
 
 
+def results_with_and_without(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """How each team fared with and without each player, during that player's time in the side.
+
+    The players are those of ``identify_squad_players``, whose tables are written to ``out_dir``.
+    A player is picked if among the first eleven of a sheet, and has missed the team's other matches
+    of that gender from their first pick to their last. Matches without a gender, a date or a sheet
+    do not count. ``difference`` is the share won with the player less the share won without.
+    """
+    out_dir = out_dir or scratch_folder(spark, "identities")
+    identify_squad_players(spark, data_dir, out_dir)
+    appearances = spark.read.parquet(table_path(out_dir, "player_appearances"))
+    sheets, matches = read_table(spark, data_dir, "team_sheets"), read_matches(spark, data_dir)
+    return selection.results_with_and_without(sheets, matches, appearances)
+
+
 def partnership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of players that chains of batting partnerships join."""
     return networks.partnership_groups(read_table(spark, data_dir, "deliveries"))
