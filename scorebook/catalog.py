@@ -13,6 +13,7 @@ from scorebook.plans import (
     ratings,
     rebuild,
     records,
+    refresh,
     repair,
     reports,
     stages,
@@ -27,6 +28,7 @@ JOBS = {
         acquire.select_download_links,
         acquire.pending_downloads,
         acquire.expand_archives,
+        acquire.unpack_archive_folder,
         acquire.acquire_archives,
         transform.ingest_match_folder,
         transform.validate_match_files,
@@ -43,10 +45,13 @@ JOBS = {
         repair.dropped_matches,
         repair.repair_matches,
         rebuild.rebuild_from_archives,
+        refresh.refresh_from_archives,
         stages.run_all_stages,
         load.load_csv_tables,
+        load.load_csv_folder,
         load.scan_match_csv,
         load.export_csv_tables,
+        load.bucket_warehouse,
         load.publish_to_database,
         load.load_csv_to_database,
         corrections.preview_corrections,
@@ -106,6 +111,7 @@ JOBS = {
         people.player_name_variants,
         people.resolve_player_identities,
         people.identify_squad_players,
+        people.results_with_and_without,
         people.partnership_groups,
         people.similar_batters,
         people.batter_style_clusters,
