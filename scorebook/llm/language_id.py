@@ -8,8 +8,8 @@ the corpus. It is broadcast, and a batch of texts is scored as a sparse matrix t
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +29,6 @@ MAX_MODEL_BYTES = 256 << 20
 _WORKING_CELLS = 1 << 18
 _COUNTED_CELLS = 1 << 24
 
-# No letter lies beyond the first four planes of Unicode.
-_CODE_POINTS = 0x40000
 _GAP = ord(" ")
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -151,23 +149,25 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Of languages that tie, the least wins. Every row is judged alone. Columns with
     these two names are replaced, and all others pass through.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    predict = over_texts(lambda texts: shared.value.predict(texts), "lang string, score double")
-    verdict = predict("text")
-    return documents.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+    matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    rest = replace(model, log_probabilities=None)
 
+    def predict(texts: pa.Array) -> pa.Array:
+        return replace(rest, log_probabilities=matrix.value).predict(texts)
 
-@cache
-def _symbol_table() -> np.ndarray:
-    kept = [unicodedata.category(chr(point))[0] in "LM" for point in range(_CODE_POINTS)]
-    return np.where(kept, np.arange(_CODE_POINTS), _GAP).astype(np.uint32)
+    verdict = over_texts(predict, "lang string, score double")("text")
+    return documents.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The letters and gaps of all texts in a row, and where each text starts and the last ends."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<i4")
-    symbols = _symbol_table().take(points, mode="clip")
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<i4").astype(np.intp)
+    table = np.full(points.max(initial=0) + 1, _GAP, np.uint32)
+    for point in np.flatnonzero(np.bincount(points)).tolist():
+        if unicodedata.category(chr(point))[0] in "LM":
+            table[point] = point
+    symbols = table[points]
     offsets = offsets_of(np.array([len(text) for text in padded], np.int64))
     kept = symbols != _GAP
     kept[1:] |= kept[:-1].copy()
