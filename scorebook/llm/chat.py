@@ -23,19 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from scorebook.llm.byte_pairs import SPLIT_PATTERN, ordinary_ids
 from scorebook.llm.texts import offsets_of, whole_text
 
-# How byte-level vocabularies of the GPT-2 kind split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A conversation is shared among tasks by ranges of this many turn numbers, and a row of the
 # result ends with the turn that brings it to this many characters.
 TURNS_PER_PART = 1024
 CHARS_PER_ROW = 1 << 20
 
-# Longer texts are encoded in stretches, because merging one endless word takes quadratic time.
-_STRETCH_CHARS = 1 << 15
-
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int32(), "whole": pa.bool_()}
 _FORMATTED = pa.schema(
     {**_PLACE, "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
@@ -89,7 +84,7 @@ class ChatCodec:
     """Turns to token ids and back, under one template and one vocabulary of byte ranks."""
 
     def __init__(self, ranks: dict[bytes, int], template: ChatTemplate):
-        self.template = template
+        self.template, self._ranks = template, ranks
         self.first_reserved = max(ranks.values()) + 1
         reserved = {text: self.first_reserved + at for at, text in enumerate(template.markers)}
         self.encoding = tiktoken.Encoding(
@@ -123,10 +118,7 @@ class ChatCodec:
         return self._decode(ids[mask & (ids < self.first_reserved)])
 
     def _encode(self, text: str) -> list[int]:
-        escaped, ids = self.template.escape(text), []
-        for at in range(0, len(escaped), _STRETCH_CHARS):
-            ids += self.encoding.encode_ordinary(escaped[at : at + _STRETCH_CHARS])
-        return ids
+        return ordinary_ids(self.template.escape(text), self.encoding, self._ranks)
 
     def _decode(self, ids: np.ndarray) -> str:
         return self.template.unescape(self.encoding.decode(ids.tolist()))

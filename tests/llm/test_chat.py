@@ -4,11 +4,11 @@ import hashlib
 from collections import defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scorebook.llm import chat
+from scorebook.llm import byte_pairs, chat
 from scorebook.llm.chat import ChatCodec, ChatTemplate
 from scorebook.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashing
@@ -22,6 +22,11 @@ def ranks_file(tokenizer_dir):
     return f"{tokenizer_dir}/byte_bpe_50k.tiktoken"
 
 
+@pytest.fixture(scope="module")
+def codec(ranks_file):
+    return ChatCodec(chat.read_ranks(ranks_file), TEMPLATE)
+
+
 def plain_digests(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -54,6 +59,21 @@ def test_markers_are_reserved_ids_and_the_mask_covers_the_answer(ranks_file):
     assert codec.encoding.decode(ids[codec.assemble(turns)[1]].tolist()) == "ok</s></s>"
 
 
+def test_a_very_long_turn_gets_the_tokenizers_own_ids(codec):
+    text = f"{prose(1, 20_000)}\n\n  it's {'banana' * 4000}'ll{' ' * 20_000}x {'7' * 17_000} \n"
+    ids, mask = codec.assemble([("assistant", text)])
+    assert len(text) > 100_000 and ids[mask].tolist() == codec.encoding.encode_ordinary(text)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("aanb'ls \n\t\xa0\x1c0.=é😀", max_size=40), st.integers(0, 4))
+def test_words_that_are_merged_one_by_one_give_the_same_ids(codec, text, longest):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_pairs, "LONG_WORD_CHARS", longest)
+        ids, mask = codec.assemble([("assistant", text)])
+    assert ids[mask].tolist() == codec.encoding.encode_ordinary(text)
+
+
 def test_a_control_string_must_be_escapable():
     with pytest.raises(ValueError, match="two or more"):
         ChatTemplate(foreign_controls=("#",))
