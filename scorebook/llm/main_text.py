@@ -3,10 +3,14 @@
 Every paragraph earns points for its length and commas and passes them up to its ancestors, fewer
 with each level. An element's points are discounted by the share of its text that is links. The
 best element is the article's container, and siblings that resemble it are kept with it.
+
+An element is left out unread only if its tag, role or name plainly says that it is part of the
+page's frame. A name that merely has such a word in it, like ``side-effects``, lowers its points.
 """
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,20 +32,35 @@ FRAME_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 
+# Those of the frame's words that also name subjects, and words that say nothing about a subject.
+EVERYDAY_WORDS = frozenset("advertising discussion foot related share sharing side social".split())
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons col column container icons inner item "
+    "items left links list page panel posts right section site stories this tools top user wrap "
+    "wrapper".split()
+)
+
 # Words in a class or id that mark the article.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
+# The share of its points that a paragraph keeps in a box whose name has one of the frame's words.
+DOUBTED_SHARE = 0.1
+
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "figcaption", "caption", "address"}
 _PARTS_OF_PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "ul"}
+_TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
+_LEAD_WORDS = frozenset("abstract dek intro lead lede standfirst subtitle summary".split())
 _STATE_NAME = re.compile(r"(?:^|\s)(?:has|with|without|no|tag|category)[-_]\S*|[-_]with[-_]\S*")
+_COMMENTS = "comments|kommentare|commentaires|comentarios"
 _FRAME_HEADING = re.compile(
-    r"(?:\d+ |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    rf"(?P<bare>{_COMMENTS})|(?:\d+ |readers?'? |user )?(?:{_COMMENTS})(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|(?P<links>related (?:articles|posts|stories):?)",
     re.IGNORECASE,
 )
+_SENTENCE_END = re.compile(r"[.!?…。][\"'”’»)]?\s*\Z")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -62,8 +81,7 @@ def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") ->
 def main_text(markup: str) -> str:
     """The article of one page."""
     root = parse_page(markup)
-    _remove_frame(root)
-    scores = _Scores(root)
+    scores = _Scores(root, wrappers=_remove_frame(root))
     kept = _with_siblings(_container(scores), scores)
     return " ".join(_text(kept, scores).split())
 
@@ -71,11 +89,16 @@ def main_text(markup: str) -> str:
 class _Scores:
     """The text, link text and points of every element of a tree."""
 
-    def __init__(self, root: Element):
+    def __init__(self, root: Element, wrappers: set[Element]):
         self.elements = root.subtree()
-        self.chars, self.link_chars, self.links, self.points = (
-            dict.fromkeys(self.elements, 0) for _ in range(4)
+        self.chars, self.link_chars, self.links, self.tables, self.points = (
+            dict.fromkeys(self.elements, 0) for _ in range(5)
         )
+        self.doubted = set()
+        for element in self.elements:
+            is_named = element.tag in BLOCKS and not _name_words(element).isdisjoint(FRAME_WORDS)
+            if (is_named and element not in wrappers) or element.parent in self.doubted:
+                self.doubted.add(element)
         own_text: dict[Element, list[str]] = {}
         for element in reversed(self.elements):
             loose = [" ".join(child.split()) for child in element.children if type(child) is str]
@@ -84,8 +107,10 @@ class _Scores:
                 self.chars[element] += sum(map(len, loose))
             if element.tag == "a" and "href" in element.attributes:
                 self.link_chars[element], self.links[element] = self.chars[element], 1
+            if element.tag == "table" and self.link_density(element) < 1:
+                self.tables[element] += 1
             if element.parent:
-                for totals in (self.chars, self.link_chars, self.links):
+                for totals in (self.chars, self.link_chars, self.links, self.tables):
                     totals[element.parent] += totals[element]
         for block, parts in own_text.items():
             self._pass_up(block, "".join(parts))
@@ -93,7 +118,7 @@ class _Scores:
     def _pass_up(self, block: Element, text: str) -> None:
         commas = text.count(",") + text.count("，")
         points = min(len(text) / 25, 1) + len(text) / 100 + commas
-        points *= 1 - self.link_density(block)
+        points *= (1 - self.link_density(block)) * (DOUBTED_SHARE if block in self.doubted else 1)
         ancestor = block.parent if block.tag in _PARAGRAPHS else block
         for share in ANCESTOR_SHARES:
             self.points[ancestor] += share * points
@@ -110,53 +135,129 @@ class _Scores:
         return weight * self.points[element] * (1 - self.link_density(element))
 
     def is_menu(self, element: Element) -> bool:
-        is_box = element.tag in BLOCKS and element.tag not in _PARAGRAPHS
-        return is_box and self.links[element] > 1 and self.link_density(element) > 0.7
+        """Whether a box is mostly links. A table is data as long as one cell has other text."""
+        if element.tag in _PARAGRAPHS or not self.links[element]:
+            return False
+        density = self.link_density(element)
+        if element.tag == "table":
+            return self.links[element] > 1 and density == 1
+        if element.tag in _TABLE_PARTS:
+            return element.tag == "td" and self.links[element] > 3 and density > 0.7
+        if element in self.doubted and _name_words(element) & FRAME_WORDS:
+            return density > 0.4
+        return self.links[element] > 1 and density > 0.7 and not self.tables[element]
 
 
 def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") == "main"
 
 
+def _names(element: Element) -> Iterator[tuple[str, set[str]]]:
+    """The words of each class and of the id, after the attribute that they are from."""
+    for attribute in ("class", "id"):
+        for name in _STATE_NAME.sub(" ", element.attributes.get(attribute) or "").split():
+            yield attribute, {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = " ".join(element.attributes.get(key) or "" for key in ("class", "id"))
-    return {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub(" ", names))}
+    return {word for _, words in _names(element) for word in words} if element.attributes else set()
 
 
 def _is_frame(element: Element) -> bool:
     if element.tag in FRAME_TAGS or element.attributes.get("role") in FRAME_ROLES:
         return True
-    is_code = element.block.tag == "pre"
-    return not is_code and not _name_words(element).isdisjoint(FRAME_WORDS)
+    if not element.attributes or element.block.tag == "pre":
+        return False
+    return any(
+        words & FRAME_WORDS and not _could_name_a_subject(element, attribute, words)
+        for attribute, words in _names(element)
+    )
+
+
+def _could_name_a_subject(element: Element, attribute: str, words: set[str]) -> bool:
+    """Whether a name with one of the frame's words may just say what the text is about."""
+    is_everyday = words & FRAME_WORDS <= EVERYDAY_WORDS
+    says_more = bool(words - FRAME_WORDS - LAYOUT_WORDS - ARTICLE_WORDS)
+    first = next(_visible(element.children), None)
+    title = first.text().lower() if type(first) is Element and first.tag in HEADINGS else ""
+    is_chapter = element.tag == "section" or words <= set(_NAME_WORD.findall(title))
+    is_prose = is_chapter or element.tag == "p" or element.tag not in BLOCKS
+    if attribute == "id" and (element.block.tag in HEADINGS or (is_prose and says_more)):
+        return True
+    return is_everyday and (says_more or is_prose or element.tag in _TABLE_PARTS)
+
+
+def _visible(nodes: Iterable[Element | str]) -> Iterator[Element | str]:
+    return (node for node in nodes if type(node) is not str or node.strip())
 
 
-def _remove_frame(root: Element) -> None:
-    """Empty the frame's elements, except those that wrap the page or an article's headline."""
+def _remove_frame(root: Element) -> set[Element]:
+    """Empty the frame's elements, except those that wrap the page, which are returned."""
     elements = root.subtree()
     headings = [element for element in elements if element.tag in HEADINGS]
-    in_article, titled = set(), set(headings)
+    in_article = set()
     for element in elements:
         if _is_article(element) or element.parent in in_article:
             in_article.add(element)
-    for element in reversed(elements):
-        if element in titled:
-            titled.add(element.parent)
 
-    wrappers = _wrappers(elements, in_article)
-    for element in filter(_is_frame, elements):
+    wrappers, introducing = _wrappers(elements, in_article), None
+    for element in list(filter(_is_frame, elements)):
         names = _name_words(element)
         is_header = element.tag == "header" or "header" in names
         is_of_article = (names | _name_words(element.parent)) & ARTICLE_WORDS
         if is_header and (element in in_article or is_of_article):
-            if element.tag not in HEADINGS and not _is_article(element):
-                element.children = [child for child in element.children if child in titled]
+            if element.tag not in _PARAGRAPHS and not _is_article(element):
+                introducing = introducing or _titles_and_leads(elements)
+                element.children = [child for child in element.children if child in introducing]
         elif element not in wrappers:
             element.children = []
-    for heading in headings:
-        if _FRAME_HEADING.fullmatch(heading.text().strip()) and heading in heading.parent.children:
-            del heading.parent.children[heading.parent.children.index(heading) :]
+
+    titles = {heading: _FRAME_HEADING.fullmatch(heading.text().strip()) for heading in headings}
+    for box in {heading.parent for heading, title in titles.items() if title}:
+        box.children = list(_without_titled_frame(box, titles, box in in_article))
+    return wrappers
+
+
+def _titles_and_leads(elements: list[Element]) -> set[Element]:
+    """The headings, the paragraphs that are more than a byline or date, and all that hold one."""
+    found = {elements[0]}
+    for element in reversed(elements):
+        text = element.text() if element.tag == "p" else ""
+        is_lead = len(text) > 80 or _SENTENCE_END.search(text) or _name_words(element) & _LEAD_WORDS
+        if element.tag in HEADINGS or is_lead or element in found:
+            found.update((element, element.parent))
+    return found
+
+
+def _without_titled_frame(
+    box: Element, titles: dict[Element, re.Match | None], in_article: bool
+) -> Iterator[Element | str]:
+    """The children of a box, less what a heading announces as comments or links to other pages.
+
+    That ends with the box, or at the next heading that is as high. Links also end where the
+    article's paragraphs resume. A plain "Comments" over such paragraphs is one of its chapters.
+    """
+    dropped, has_begun = None, False
+    for at, child in enumerate(box.children):
+        if dropped:
+            resumes = titles[dropped]["links"] and has_begun and _is_prose(child)
+            dropped = None if resumes or (child in titles and child.tag <= dropped.tag) else dropped
+        if not dropped and (title := titles.get(child)):
+            following = next(_visible(box.children[at + 1 : at + 3]), "")
+            if not (title["bare"] and (in_article or has_begun) and _is_prose(following)):
+                dropped = child
+        if not dropped:
+            has_begun = has_begun or type(child) is not str or bool(child.strip())
+            yield child
+
+
+def _is_prose(node: Element | str) -> bool:
+    """Whether a node is a paragraph, a quotation or a section, with little text in links."""
+    if type(node) is str:
+        return bool(_SENTENCE_END.search(node))
+    linked = sum(len(element.text()) for element in node.subtree() if element.tag == "a")
+    is_text = node.tag in _PARAGRAPHS or node.tag in ("blockquote", "section")
+    return is_text and 4 * linked < len(node.text())
 
 
 def _wrappers(elements: list[Element], in_article: set[Element]) -> set[Element]:
@@ -210,9 +311,12 @@ def _with_siblings(container: Element, scores: _Scores) -> list[Element]:
         if has_headline:
             return False
         is_title = any(element.tag == "h1" for element in sibling.subtree())
-        return is_title or scores.score(sibling) >= max(bar, 5)
+        # Boxes under one headline are its chapters, whatever their names.
+        share = DOUBTED_SHARE if under_headline and sibling in scores.doubted else 1
+        return is_title or scores.score(sibling) >= share * max(bar, 5)
 
-    siblings = (child for child in container.parent.children if type(child) is not str)
+    siblings = [child for child in container.parent.children if type(child) is not str]
+    under_headline = any(sibling.tag == "h1" for sibling in siblings)
     return [sibling for sibling in siblings if sibling is container or continues(sibling)]
 
 

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorebook.llm import queries
-from scorebook.llm.main_text import main_text, with_main_text
+from scorebook.llm.main_text import ANCESTOR_SHARES, _Scores, main_text, with_main_text
+from scorebook.llm.page_tree import parse_page
 from tests.llm.support import prose, table, with_clashing
 from tests.support import assert_same_rows, stored_rows, tuples
 
@@ -76,6 +77,52 @@ LAYOUTS = {
     ),
     "code": ('<pre><span class="comment"># kept</span>\ncode</pre>', "# kept code"),
     "no article": ("<nav>Only</nav><div class=cookie-notice>a</div><footer>frame</footer>", ""),
+    "chapters named like the frame": (
+        f"<article><h1>T</h1><p>{A}<section id=discussion><p>{B}</section>"
+        f"<section id=side-effects><p>{C}</section><div id=cookie-recipes><h2>Cookie recipes</h2>x",
+        f"T {A} {B} {C} Cookie recipes x",
+    ),
+    "such chapters without an article element": (
+        f"<div><h1>T</h1><div id=side-effects><p>{A}</div><section id=discussion><p>{B}",
+        f"T {A} {B}",
+    ),
+    "words named like the frame": (
+        f"<article><h2 id=market-share>M</h2><p>At <span class=share-price>9 p</span> {A}"
+        f"<h2><span id=Cookies>C</span></h2><p>{B}<span class=ad>Buy</span></article>",
+        f"M At 9 p {A} C {B}",
+    ),
+    "frame with telling names inside article": (
+        f"<article><p>{A}<div class=share-buttons>Share</div><div id=top-ad-slot7>Buy</div>"
+        f"<section class=newsletter-cta><p>Join.</section><section id=comments><p>{C}</section>"
+        f"<div class=social-follow>See <a href=x>our page</a></div><p>{B}</article>",
+        f"{A} {B}",
+    ),
+    "long discussion beside the article": (
+        f"<div><h1>T</h1><p>{A}</div><section id=discussion><p>{OTHER}</section>",
+        f"T {A}",
+    ),
+    "related links between paragraphs": (
+        f"<article><p>{A}<h3>Related articles</h3><ul><li><a href=x>One</a></ul><p>{B}"
+        f"<div><h3>Related posts</h3><p>A teaser.</div><p>{C}</article>",
+        f"{A} {B} {C}",
+    ),
+    "a chapter of comments": (
+        f"<article><p>{A}<h2>Comments</h2> <p>{B}<h2>2 comments</h2><p>Nice.<h2>End</h2><p>{C}",
+        f"{A} Comments {B} End {C}",
+    ),
+    "comments in boxes": (
+        f"<article><p>{A}<h2>Comments</h2><div><p>{B}</div><div><p>{C}</div></article>",
+        A,
+    ),
+    "lead in the header": (
+        f"<article><header><h1>T</h1><p>By Jo</p><p>{A}</p><div class=lede>L</div></header><p>{B}",
+        f"T {A} L {B}",
+    ),
+    "table of linked names": (
+        f"<article><p>{A}<div><table><tr><td><a href=a>Ayr United</a><td><a href=b>Bray Town</a>"
+        f"<td>3-1</table></div><table><tr><td><a href=p>Back</a><td><a href=n>Next</a></table>",
+        f"{A} Ayr United Bray Town 3-1",
+    ),
     "no markup": ("just text < 3", "just text < 3"),
 }
 
@@ -102,6 +149,47 @@ def test_any_soup_of_tags_gives_a_trimmed_text(parts):
     assert text == " ".join(text.split())
 
 
+# A tree is a list of trees, or a paragraph's plain and linked text.
+TREES = st.recursive(
+    st.tuples(st.text("ab,", max_size=60), st.text("ab,", max_size=9)),
+    lambda inner: st.lists(inner, max_size=3),
+)
+
+
+def markup_of(tree):
+    if isinstance(tree, tuple):
+        return "<p>{}<a href=x>{}</a></p>".format(*tree)
+    return f"<div>{''.join(map(markup_of, tree))}</div>"
+
+
+def paragraphs_in(tree, depth=-1):
+    if isinstance(tree, tuple):
+        return [(depth, *tree)]
+    return [found for child in tree for found in paragraphs_in(child, depth + 1)]
+
+
+def plain_scores(tree):
+    """The score of each box in page order, worked out afresh from the paragraphs below it."""
+    if isinstance(tree, list):
+        points = unlinked = chars = 0
+        for depth, plain, linked in paragraphs_in(tree):
+            text, share = plain + linked, sum(ANCESTOR_SHARES[depth : depth + 1])
+            earned = min(len(text) / 25, 1) + len(text) / 100 + text.count(",")
+            points += share * earned * len(plain) / max(len(text), 1)
+            unlinked, chars = unlinked + len(plain), chars + len(text)
+        yield points * unlinked / max(chars, 1)
+        for child in tree:
+            yield from plain_scores(child)
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(TREES, max_size=4))
+def test_scores_equal_those_of_a_plain_scorer(tree):
+    scores = _Scores(parse_page(markup_of(tree)), wrappers=set())
+    found = [scores.score(element) for element in scores.elements if element.tag == "div"]
+    assert found == pytest.approx(list(plain_scores(tree)))
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page in stored_rows(sample_dir, "pages"):
