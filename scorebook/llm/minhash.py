@@ -90,6 +90,11 @@ class Similarity:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("The threshold and the miss probability must lie between 0 and 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as it was written, without binary rounding."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6)
+
     @property
     def bands(self) -> int:
         """The fewest bands that keep to the miss probability."""
@@ -131,8 +136,8 @@ class Similarity:
 
     def is_reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether sets with these sizes of intersection and union are linked, without rounding."""
-        ratio = Fraction(str(self.threshold)).limit_denominator(10**6)
-        return shared * ratio.denominator >= union * ratio.numerator
+        least, whole = self.ratio.as_integer_ratio()
+        return shared * whole >= union * least
 
 
 def surviving(

@@ -7,7 +7,8 @@
 3. A neighbourhood is cut into blocks of bounded size, and its most central member joins them all. A
    task compares the candidates of a block and returns a spanning forest of the links it confirms.
 4. Where there were several blocks, members outside the neighbourhood's largest component meet all
-   others, two blocks at a time. A flood of near copies is one component by then, and is spared.
+   others, two blocks at a time. A flood of near copies is one component by then, and is spared. A
+   flood that does not link is first parted by its rarest shingles, which rules most members out.
 
 Candidate pairs never become rows, and none is skipped unless its ends are already connected.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.components import least_reachable
 from scorebook.llm.minhash import ShingleSets, Similarity, surviving
+from scorebook.llm.rare_shingles import circles
 from scorebook.llm.texts import offsets_of, ranges, text_slices, whole_text
 from scorebook.operators.joins import join_lookup
 from scorebook.session import SHUFFLE_PARTITIONS
@@ -132,7 +134,13 @@ def _components(colliding: DataFrame, similarity: Similarity, block_bytes: int)
     labels = least_reachable(copies.union(_confirmed_links(blocks, similarity)))
     if divided.isEmpty():
         return labels
-    tiles = _block_pairs(_labelled(members.join(divided, "leader"), labels), block_bytes)
+    unsettled = _labelled(members.join(divided, "leader", "left_semi"), labels)
+    extents = staged(_extents(unsettled), "extents")
+    crowds = extents.where(F.col("outside") > block_bytes).select("leader")
+    if not crowds.isEmpty():
+        unsettled = _with_crowds_parted(unsettled, crowds, colliding, similarity)
+        extents = staged(_extents(unsettled), "extents")
+    tiles = _block_pairs(join_lookup(unsettled, extents, ["leader"], "inner"), block_bytes)
     return least_reachable(_confirmed_links(tiles, similarity).union(labels))
 
 
@@ -165,22 +173,38 @@ def _own_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def _extents(members: DataFrame) -> DataFrame:
+    """Per neighbourhood of several components: the ``main`` one, and the weight ``outside``."""
+    weights = members.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
+    main, outside = F.max(F.struct("weight", "component_id")), F.sum("weight") - F.max("weight")
+    extents = weights.groupBy("leader").agg(main.alias("main"), outside.alias("outside"))
+    return extents.where("outside > 0")
+
+
+def _with_crowds_parted(
+    members: DataFrame, crowds: DataFrame, colliding: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Make each circle of a crowd a neighbourhood. Members without one are linked to no other."""
+    crowded, others = (members.join(crowds, "leader", how) for how in ("left_semi", "left_anti"))
+    texts = colliding.join(crowded.select("doc_id"), "doc_id", "left_semi")
+    parted = crowded.join(circles(texts, similarity), "doc_id")
+    renamed = parted.withColumn("leader", F.xxhash64("leader", "circle")).drop("circle")
+    return others.unionByName(renamed)
+
+
 def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
     """Place members so that each one outside the largest component meets every other once.
 
     Outsiders fill the first blocks and insiders the rest. A tile pairs a block of outsiders with
     itself or with a later block.
     """
-    weights = members.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
-    largest = weights.groupBy("leader").agg(F.max(F.struct("weight", "component_id")).alias("main"))
-    outer = F.ceil((F.col("total") - F.col("main.weight")) / block_bytes)
+    outer = F.ceil(F.col("outside") / block_bytes)
     inner = F.ceil(F.col("main.weight") / block_bytes)
     is_inside = F.col("component_id") == F.col("main.component_id")
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
+    home = F.when(is_inside, outer + _block(inner)).otherwise(_block(outer))
     return (
-        join_lookup(members, largest, ["leader"])
-        .where(outer > 0)
-        .withColumn("home", F.when(is_inside, outer + _block(inner)).otherwise(_block(outer)))
+        members.withColumn("home", home)
         .withColumn("partner", F.explode(partners))
         .withColumns({"left": F.least("home", "partner"), "right": F.greatest("home", "partner")})
     )

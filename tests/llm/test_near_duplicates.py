@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from scorebook.llm.components import least_reachable
 from scorebook.llm.definitions import sql_definition
 from scorebook.llm.minhash import ShingleSets, Similarity, surviving
 from scorebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from scorebook.llm.rare_shingles import circles
 from scorebook.llm.tables import read_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -33,6 +36,35 @@ def edited(text, edits, dice):
     return " ".join(words)
 
 
+def plain_sets(texts):
+    for text in texts:
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        yield {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
+def plain_links(sets):
+    for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
+        shared = len(ours & theirs)
+        if shared and 100 * shared >= 85 * (len(ours) + len(theirs) - shared):
+            yield a, b
+
+
+def plain_classes(texts, first_id=0):
+    sets, labels = list(plain_sets(texts)), list(range(len(texts)))
+    for a, b in plain_links(sets):
+        low, high = sorted((labels[a], labels[b]))
+        if low < high:
+            labels = [low if label == high else label for label in labels]
+    return [(first_id + n, len(sets[n]), first_id + at, n == at) for n, at in enumerate(labels)]
+
+
+def templated(count):
+    """Pages of one template, with so much of their own that only one in twenty has a link."""
+    pages = [f"{numbered(0, 120)} {numbered(0, 20, f'own{page}-')}" for page in range(count)]
+    return pages + [f"{page} more" for page in pages[::20]]
+
+
 def test_required_matches_follow_from_the_posterior():
     similarity, grid = Similarity(0.8, miss_probability=1e-3), np.linspace(0, 1, 200_001)
 
@@ -80,7 +112,38 @@ def test_crowds_that_span_many_blocks_agree_with_comparing_all_pairs(spark, tmp_
     folder = write_corpus(tmp_path, documents=enumerate(texts, start=-50))
     rows = with_clashing(read_table(spark, folder, "documents"), "leader", "kept", "component_id")
     classes = near_duplicate_classes(rows, Similarity(0.85), block_bytes=50_000)
-    assert_same_rows(classes, tuples(run_sql(folder, sql_definition("near_duplicates"))))
+    found = tuples(classes)
+    assert_same_rows(found, tuples(run_sql(folder, sql_definition("near_duplicates"))))
+    assert_same_rows(found, plain_classes(texts, first_id=-50))
+
+
+def test_twice_the_templated_pages_send_about_twice_the_texts(spark, monkeypatch):
+    confirm, sent = near_duplicates._confirmed_links, []
+
+    def counting(placed, similarity):
+        sent[-1] += placed.count()
+        return confirm(placed, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    for texts in (templated(200), templated(400)):
+        sent.append(0)
+        classes = near_duplicate_classes(documents(spark, texts), Similarity(0.85), 200_000)
+        assert_same_rows(classes, plain_classes(texts))
+    assert sent[1] < 2.3 * sent[0]
+
+
+def test_linked_documents_always_share_a_circle(spark):
+    dice = random.Random(2)
+    texts = [
+        f"{numbered(dice.randint(0, 3), size, f'f{family}-')} {numbered(0, own, f'{family}-{n}-')}"
+        for family, size in enumerate([9, 21, 24, 38, 44, 64, 89, 104] * 12)
+        for n, own in enumerate(dice.choices(range(size // 5), k=3))
+    ]
+    texts += [numbered(0, 104), numbered(0, 89), numbered(0, 41, "v"), numbered(3, 44, "v")]
+    circle = dict(tuples(circles(documents(spark, texts), Similarity(0.85))))
+    links = list(plain_links(list(plain_sets(texts))))
+    assert len(links) > 30 and all(circle[a] == circle[b] for a, b in links)
+    assert len(circle) < 0.7 * len(texts)
 
 
 def test_a_flood_that_only_its_original_links_needs_no_pairs_of_blocks(spark, monkeypatch):
