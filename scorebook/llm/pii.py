@@ -19,15 +19,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.llm.bilstm_crf import Tagger, train
-from scorebook.llm.pii_examples import Labelled, training_windows
-from scorebook.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
+from scorebook.llm.pii_examples import Labelled, passages_of, training_windows
+from scorebook.llm.pii_patterns import (
+    KINDS,
+    SECRET_PATTERN,
+    Span,
+    is_plausible,
+    pattern_spans,
+    secret_spans,
+)
 from scorebook.llm.texts import offsets_of, over_texts, ranges, whole_text
+from scorebook.sources.row_batches import flat_map
 
 MAX_TRAINING_PASSAGES = 2000
 PASSAGE_CHARS = 2000
 
+# A passage with a span is this many times as likely to be learned from as one without.
+_SPAN_FAVOUR = 100
+
 # Every character of the corpus passes through the network, so it is as small as will do.
 EMBEDDING_WIDTH = 5
 HIDDEN_UNITS = 8
@@ -73,25 +85,35 @@ def fit_tagger(
 ) -> Tagger:
     """Train a tagger on rows of ``text`` and ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    It learns from at most ``max_passages`` rows, chosen by hash, and from each takes the
-    ``PASSAGE_CHARS`` around its first span. Null or empty texts, and spans that are null, of an
-    unknown kind or outside their text, are ignored. Without rows it learns from surrogates alone.
+    It learns from :func:`training_passages`. Without rows it learns from surrogates alone.
     """
-    text = whole_text("text")
-    spans = F.filter(F.coalesce("spans", F.array()), lambda span: span["kind"].isin(*KINDS))
-    skipped = F.greatest(F.array_min(spans["start"]) - PASSAGE_CHARS // 2, F.lit(0))
-    passage = F.substring(text, skipped.cast("int") + 1, F.lit(PASSAGE_CHARS))
+    return train_tagger(training_passages(labelled, max_passages), steps, seed)
+
+
+def training_passages(
+    labelled: DataFrame, max_passages: int, passage_chars: int = PASSAGE_CHARS
+) -> list[Labelled]:
+    """At most ``max_passages`` of the passages into which the whole texts are divided.
+
+    They are chosen by hash from all parts of a text alike, but one with a span is favoured. Null or
+    empty texts, and spans that are null, of an unknown kind or outside their text, are ignored.
+    """
+
+    def divide(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            given = [(span["kind"], span["start"], span["end"]) for span in row["spans"]]
+            for text, spans in passages_of(row["text"], given, passage_chars):
+                yield {"text": text, "spans": [Span(*span, False) for span in spans]}
 
-    def shifted(span: Column) -> Column:
-        start, end = span["start"] - skipped, span["end"] - skipped
-        is_inside = (start >= 0) & (start < end) & (end <= F.length(passage))
-        return F.when(is_inside, F.struct(span["kind"], start.alias("start"), end.alias("end")))
+    def is_usable(span: Column) -> Column:
+        return span["kind"].isin(*KINDS) & (span["start"] < span["end"])
 
-    passages = labelled.where(text != "").select(
-        passage.alias("text"), F.array_compact(F.transform(spans, shifted)).alias("spans")
-    )
-    sample = passages.orderBy(F.xxhash64("text"), "spans").limit(max_passages).collect()
-    return train_tagger(sample, steps, seed)
+    spans = F.coalesce(F.filter("spans", is_usable), F.array())
+    rows = labelled.select(whole_text("text").alias("text"), spans.alias("spans"))
+    passages = flat_map(rows, divide, StructType.fromDDL(f"text string, spans {_SPANS}"))
+    lot = (F.xxhash64("text") + 2.0**63) / F.when(F.size("spans") > 0, _SPAN_FAVOUR).otherwise(1)
+    sample = passages.orderBy(lot, "spans").limit(max_passages).collect()
+    return [(text, [span[:3] for span in spans]) for text, spans in sample]
 
 
 def train_tagger(labelled: Sequence[Labelled], steps: int = 300, seed: int = 0) -> Tagger:
@@ -126,7 +148,7 @@ def personal_spans(tagger: Tagger, text: Column | str = "text") -> Column:
 
 
 def redact(documents: DataFrame, tagger: Tagger) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``.
+    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``, and keys by ``[SECRET]``.
 
     Spans that overlap become one placeholder. Null texts stay null, every row is handled alone,
     and all other columns pass through.
@@ -221,6 +243,9 @@ def _redacted(tagger: Tagger, texts: pa.Array) -> pa.Array:
             at = max(at, span.end)
         return "".join(parts) + text[at:]
 
-    pairs = zip(texts, find_spans(tagger, texts))
+    found = find_spans(tagger, texts)
+    for row in np.flatnonzero(pc.match_substring_regex(texts, SECRET_PATTERN)).tolist():
+        found[row] += secret_spans(texts[row].as_py())
+    pairs = zip(texts, found)
     changed = [replaced(text.as_py(), spans) if spans else None for text, spans in pairs]
     return pa.array(changed, pa.string())

@@ -35,6 +35,9 @@ _SURROUNDINGS = (("", ""),) * 8 + (
     ("", "."), ("", ","), ("", "!!"), ("", "***"), ("<", ">"), ('"', '"'), ("W:", ""), ("", "\n"),
 )
 
+# About this share of the windows shows a labelled span as it stands in its text.
+_REAL_SHARE = 0.15
+
 Labelled = tuple[str, Sequence[tuple[str, int, int]]]
 
 
@@ -48,12 +51,27 @@ def tags_of(length: int, spans: Sequence[tuple[str, int, int]]) -> np.ndarray:
     return tags
 
 
+def passages_of(text: str, spans: Sequence[tuple[str, int, int]], size: int) -> Iterator[Labelled]:
+    """A whole text in passages of ``size`` characters, or longer where that would cut a span."""
+    inside = (span for span in spans if 0 <= span[1] < span[2] <= len(text))
+    waiting, first = sorted(inside, key=lambda span: span[1], reverse=True), 0
+    while first < len(text):
+        last, own = first + size, []
+        while waiting and waiting[-1][1] < last:
+            kind, start, end = waiting.pop()
+            own.append((kind, start - first, end - first))
+            last = max(last, end)
+        yield text[first:last], own
+        first = last
+
+
 def training_windows(
     labelled: Sequence[Labelled], length: int, rng: random.Random
 ) -> Iterator[tuple[str, np.ndarray]]:
     """Endless windows of ``length`` characters with their tags. No window cuts a span."""
     texts = [(text, tags_of(len(text), spans)) for text, spans in labelled if text]
     marked = [(text, kind, start, end) for text, spans in labelled for kind, start, end in spans]
+    span_starts = [(tagged, at) for tagged in texts for at in np.flatnonzero(tagged[1] % 2)]
 
     def prose() -> str:
         size = rng.randint(0, length // 2)
@@ -73,7 +91,17 @@ def training_windows(
         kind = rng.choice(KINDS)
         return kind, _filled(rng.choice(SURROGATES[kind]), rng)
 
+    def around_a_span() -> tuple[str, np.ndarray] | None:
+        (text, tags), start = rng.choice(span_starts)
+        first = max(start - rng.randint(0, length // 2), 0)
+        edges = np.append(tags[first : first + length + 1], [0] * length)[: length + 1]
+        cuts_a_span = any(tag and tag % 2 == 0 for tag in edges[[0, -1]])
+        window = text[first : first + length].ljust(length)
+        return None if cuts_a_span else (window, edges[:-1].astype(np.uint8))
+
     while True:
+        if span_starts and rng.random() < _REAL_SHARE and (real := around_a_span()):
+            yield real
         window, spans = "", []
         while len(window) < length:
             (kind, text), (before, after) = value(), rng.choice(_SURROUNDINGS)

@@ -20,6 +20,18 @@ _LOOSE_SHAPES = {
     "phone": re.compile(r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){7,14}"),
 }
 
+# Credentials: a long value assigned to a telling name, a bearer token, keys with well-known
+# prefixes, and the body of a private key. The one group that matches is the secret.
+SECRET_PATTERN = "|".join(
+    (
+        r"""(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)["']? ?[=:] ?"""
+        r"""["']?([A-Za-z0-9+/_-]{16,}=*)""",
+        r"\bBearer ([A-Za-z0-9._~+/-]{20,}[A-Za-z0-9=])",
+        r"\b(AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{30,}|sk[-_](?:[a-z]+[-_])?[A-Za-z0-9]{20,})",
+        r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]{64,})-----END",
+    )
+)
+
 
 class Span(NamedTuple):
     """Personal data in a text, from code point ``start`` up to but not including ``end``."""
@@ -48,6 +60,12 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def secret_spans(text: str) -> list[Span]:
+    """The credentials in a text. They are no personal data, but must not be learned either."""
+    found = re.finditer(SECRET_PATTERN, text, re.ASCII)
+    return [Span("secret", *match.span(match.lastindex), True) for match in found]
+
+
 def is_plausible(text: str, span: Span) -> bool:
     """Whether a span has the rough shape of its kind and cuts no word or number in two."""
     beside = text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]

@@ -163,6 +163,34 @@ def test_redaction_of_odd_rows(spark, tagger):
     assert pii.redact(documents(spark, []), tagger).isEmpty()
 
 
+def test_credentials_are_redacted_and_their_look_alikes_stay(spark, tagger):
+    # None of these keys is real.
+    digits = "0123456789abcdef" * 2
+    changed = {
+        f'a token = "{digits}" b@c.dd': 'a token = "[SECRET]" [EMAIL]',
+        f'{{"API_KEY": "{digits}=="}}': '{"API_KEY": "[SECRET]"}',
+        f"AKIA{'EXAMPLE0' * 2}, Bearer {digits}.": "[SECRET], Bearer [SECRET].",
+    }
+    kept = [f"commit {digits}", "a token: short", "the secret of a task-oriented life"]
+    redacted = pii.redact(documents(spark, [*changed, *kept]), tagger)
+    assert [text for (text,) in tuples(redacted, "text")] == [*changed.values(), *kept]
+
+
+def test_spans_late_in_a_long_text_reach_training_in_their_own_words(spark):
+    text = f"a@b.cc {prose(1, 20_000)} write to late@example.org or to 10.0.0.7 soon"
+    labelled = pii.label_by_patterns(documents(spark, [text]))
+    assert sum(len(part) for part, _ in pii.training_passages(labelled, 10**5, 10)) == len(text)
+    chosen = pii.training_passages(labelled, 10)
+    values = {part[start:end] for part, spans in chosen for _, start, end in spans}
+    assert len(chosen) == 10 and values == {"a@b.cc", "late@example.org", "10.0.0.7"}
+
+    windows = dict(islice(training_windows(chosen, 64, random.Random(1)), 500))
+    real = [window for window in windows if "write to late@example.org or" in window]
+    assert real and all(
+        (windows[window] == tags_of(64, list(plain_spans(window)))).all() for window in real
+    )
+
+
 ODD_SPANS = [("email", 0, 6), None, ("name", 0, 1), ("ip", 5, 99), ("ip", None, 2)]
 
 
