@@ -3,11 +3,14 @@
 import base64
 import gzip
 import hashlib
+import math
 import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.texts import whole_text
-from scorebook.sources.storage import qualified
+from scorebook.sources.folders import list_files, with_content
 from scorebook.sources.tables import stack
 
 ARCHIVE_BYTES = 4 << 20
@@ -26,8 +29,11 @@ _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + re.escape(_VERSION))
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*(.*?)\r?$", re.MULTILINE)
+_HEADER = re.compile(rb"WARC/1\.[0-9]+\r\n(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+\r\n")
 _READ_BYTES = 1 << 14
-_MAX_HEADER_BYTES = 1 << 22
+
+# Pages are dealt into series, each of so many times an archive's size before compression.
+_SERIES_ARCHIVES = 16
 
 
 class Record(NamedTuple):
@@ -44,24 +50,33 @@ def pack_archives(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTE
     """Pages as WARC files of about ``archive_bytes``: an ``archive`` name and gzip ``content``.
 
     Every row becomes one resource record of the given ISO ``date``, repeats included. A null
-    ``url`` or ``html`` is empty. Nothing is shuffled, and a file is named after its digest.
+    ``url`` or ``html`` is empty. A page's file follows from its id and URL, however the rows are
+    partitioned, and a file is named after its digest.
     """
     rows = pages.select("page_id", whole_text("url").alias("url"), whole_text("html").alias("html"))
-    return rows.mapInArrow(partial(_pack, date, archive_bytes), "archive string, content binary")
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1
+    series = math.ceil(size / (_SERIES_ARCHIVES * archive_bytes))
+    lot = F.xxhash64("page_id", "url", F.when(F.col("page_id").isNull(), F.col("html")))
+    return (
+        rows.withColumn("series", F.pmod(lot, F.lit(series)))
+        .repartition("series")
+        .sortWithinPartitions("series", "page_id", "url", "html")
+        .mapInArrow(partial(_pack, date, archive_bytes), "archive string, content binary")
+    )
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``*.warc`` and ``*.warc.gz`` files, of up to 2 GB each, below each replica's folder.
+    """All ``*.warc`` and ``*.warc.gz`` files below each replica's folder, even empty or hidden.
 
     A row has the ``replica``'s name, the path below its folder as ``archive``, and the ``content``.
+    A file of over 2 GB raises an error.
     """
-    reader = spark.read.format("binaryFile")
-    reader.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    too_large = F.raise_error(F.concat("path", F.lit(" is too large to audit")))
     return stack(
-        reader.load(folder).select(
+        with_content(list_files(spark, folder, (".warc", ".warc.gz"), hidden=True), folder).select(
             F.lit(replica).alias("replica"),
-            F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2)).alias("archive"),
-            "content",
+            F.col("path").alias("archive"),
+            F.coalesce("content", too_large).alias("content"),
         )
         for replica, folder in folders.items()
     )
@@ -85,7 +100,8 @@ def resource_record(record_name: str, url: str, date: str, block: bytes) -> byte
 def scan_records(content: bytes) -> Iterator[Record]:
     """Cut an archive into records, so that every byte lies in exactly one.
 
-    Bytes that do not read as a record are one damaged stretch, up to the next that does.
+    Bytes that do not read as a record are one damaged stretch, up to the next that does. A gzip
+    member with several records counts as one, which is intact only if all of them are.
     """
     damaged_from = offset = 0
     while offset < len(content):
@@ -112,19 +128,28 @@ def _record_at(content: bytes, offset: int) -> Record | None:
             at = min(at + _READ_BYTES, len(content))
     except zlib.error:
         return None
-    record = _parsed(b"".join(parts), 0) if inflater.eof else None
+    record = _checked_member(b"".join(parts)) if inflater.eof else None
     return record and record._replace(offset=offset, length=at - len(inflater.unused_data) - offset)
 
 
+def _checked_member(data: bytes) -> Record | None:
+    """The first record of a gzip member that is not intact or, if all are, the first of all."""
+    first = record = _parsed(data, 0)
+    while record and record.intact:
+        if record.offset + record.length == len(data):
+            return first
+        record = _parsed(data, record.offset + record.length)
+    return record or (first and Record(0, 0, False))
+
+
 def _parsed(data: bytes, offset: int) -> Record | None:
-    header_end = data.find(_BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
-    if not data.startswith(_VERSION, offset) or header_end < 0:
+    if not (header := _HEADER.match(data, offset)):
         return None
-    pairs = _FIELD.findall(data[offset:header_end])
+    pairs = _FIELD.findall(header[0])
     fields = {name.decode().lower(): value.decode(errors="replace") for name, value in pairs}
     if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    start = header_end + len(_BLANK_LINE)
+    start = header.end()
     end = start + int(fields["content-length"])
     if not data.startswith(_BLANK_LINE, end):
         return None
@@ -153,13 +178,14 @@ def _pack(
         name = f"pages-{hashlib.sha256(content).hexdigest()[:24]}.warc.gz"
         return pa.record_batch({"archive": [name], "content": [bytes(content)]})
 
-    content = bytearray()
-    for batch in batches:
-        for page_id, url, html in zip(*batch.columns):
+    pages = (page for batch in batches for page in zip(*batch.columns))
+    for _, series in groupby(pages, itemgetter(3)):
+        content = bytearray()
+        for page_id, url, html, _ in series:
             record = resource_record(f"{page_id} {url}", url.as_py(), date, html.as_py().encode())
             content += gzip.compress(record, compresslevel=3, mtime=0)
             if len(content) >= archive_bytes:
                 yield closed(content)
                 content = bytearray()
-    if content:
-        yield closed(content)
+        if content:
+            yield closed(content)

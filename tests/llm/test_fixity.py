@@ -62,7 +62,42 @@ def test_pages_are_packed_into_archives_that_gzip_can_read(spark):
         for record in warc.scan_records(content)
         if record.intact
     ]
-    assert len(archives) > 3 and blocks == [(row[2] or "").encode() for row in rows]
+    assert len(archives) > 3 and sorted(blocks) == sorted((row[2] or "").encode() for row in rows)
+
+
+def test_archives_do_not_depend_on_partitioning(spark):
+    pages = table(spark, "pages", [(n, f"http://example.org/{n}", prose(n)) for n in range(150)])
+    few, many = (warc.pack_archives(pages.repartition(count), DATE, 2000) for count in (4, 16))
+    assert_same_rows(few, tuples(many))
+
+
+def test_a_header_may_have_any_length():
+    record = warc.resource_record("1", f"http://example.org/{'a' * (5 << 20)}", DATE, b"page")
+    for content in (record, gzip.compress(record)):
+        assert [found[:3] for found in warc.scan_records(content)] == [(0, len(content), True)]
+
+
+def test_every_record_of_a_gzip_member_is_checked():
+    def verdict(content):
+        (found,) = warc.scan_records(gzip.compress(content))
+        return found.intact, found.target_uri
+
+    assert verdict(PLAIN) == (True, "http://example.org/0")
+    assert verdict(flipped(PLAIN, offset(RECORDS, 4) - 9)) == (False, "http://example.org/3")
+    assert verdict(PLAIN[:-9]) == verdict(flipped(PLAIN, offset(RECORDS, 4))) == (False, None)
+
+
+def test_underscored_hidden_and_empty_files_are_audited(spark, tmp_path):
+    rotten = flipped(RECORDS[0], len(RECORDS[0]) - 9)
+    for name, content in {"_y": rotten, "_late/x": rotten, ".z": rotten, "empty": b""}.items():
+        for replica, held in (("a", RECORDS[0]), ("b", content)):
+            (tmp_path / replica / name).parent.mkdir(exist_ok=True)
+            (tmp_path / replica / f"{name}.warc").write_bytes(held)
+    archives = warc.read_replicas(spark, {name: f"{tmp_path}/{name}" for name in "ab"})
+    findings = fixity.audit_replicas(fixity.merkle_forest(archives, 1 << 31), ["a", "b"])
+    assert sorted(tuples(findings, "archive", "replica", "finding")) == [
+        (f"{name}.warc", "b", "corrupt") for name in (".z", "_late/x", "_y", "empty")
+    ]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
