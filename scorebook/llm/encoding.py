@@ -1,7 +1,6 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -33,8 +32,8 @@ class TextEncoder:
     faster than tokenizing them. A probe text tells whether that holds; if not, texts go in whole.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer, self._ends_word = _loaded(definition)
+    def __init__(self, tokenizer: Tokenizer, ends_word: np.ndarray):
+        self._tokenizer, self._ends_word = tokenizer, ends_word
         # A word of small letters needs no normalising or splitting, which cost as much as merging.
         self._merger = Tokenizer(self._tokenizer.model)
         self._merger.pre_tokenizer = WhitespaceSplit()
@@ -91,13 +90,13 @@ class TextEncoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray]:
+def read_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and for each id whether it ends a word.
 
-    All tasks of a worker share one, because a discarded tokenizer leaves megabytes behind.
+    Broadcast them. All tasks of a worker then share one, which matters because a discarded
+    tokenizer leaves megabytes behind, and the worker lets go of it when it turns to other work.
     """
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokens = tokenizer.get_vocab()

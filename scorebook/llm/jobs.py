@@ -39,7 +39,7 @@ def training_sequences(
     tokenizer_file: str | None = None,
     capacity: int = queries.SEQUENCE_TOKENS,
     end_id: int = queries.END_OF_DOCUMENT,
-    pad_id: int = 0,
+    pad_id: int = queries.PADDING,
 ) -> DataFrame:
     """All documents as padded sequences of token ids, with the lengths of their pieces."""
     tokenizer_file = tokenizer_file or vocabulary_path(queries.PACKING_VOCABULARY)

@@ -1,15 +1,16 @@
 """Tokenize documents and pack them into training sequences by Karmarkar-Karp differencing.
 
-A document that fits into a sequence is never cut. A longer one is cut into full sequences and a
-remainder. The pieces are dealt by hash into groups of bounded size, and each group is packed on
-its own, so that packing takes one shuffle however large the corpus is.
+A long document is cut into full sequences and a remainder. The pieces are dealt by hash into groups
+of bounded size, and each group is packed on its own, so that packing takes one shuffle however
+large the corpus is. A document that fits into a sequence stays whole, unless its group's lengths
+combine so badly that the emptiest sequences have to be cut up to fill the others.
 """
 
 import heapq
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebook.llm.encoding import ID_BYTES, TextEncoder
+from scorebook.llm.encoding import ID_BYTES, TextEncoder, read_tokenizer
 from scorebook.llm.texts import offsets_of, ranges, text_slices, whole_text
 from scorebook.operators.joins import join_lookup
-from scorebook.sources.storage import staged
+from scorebook.sources.storage import scratch_folder, staged, write_parquet
 
 # The last sequence of a group is half empty on average, so larger groups waste less.
 PIECES_PER_GROUP = 4096
 
+# The share of padding that is put up with before more documents are cut.
+MAX_PADDING = 0.02
+
+# Small row groups, so that a writer holds little, and a codec that finds the ids' unused bits.
+_ID_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
+
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+class Part(NamedTuple):
+    """The ``length`` ids of an ``item`` that follow its first ``skipped``."""
+
+    item: int
+    skipped: int
+    length: int
+
+
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
 ) -> DataFrame:
@@ -39,21 +54,24 @@ def token_pieces(
     row counts as a document, whether or not its ``doc_id`` is null or repeated, and columns other
     than ``doc_id`` and ``text`` are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     return texts.mapInArrow(partial(_cut_pieces, shared, end_id, capacity), _PIECES)
 
 
 def assign_sequences(
-    pieces: DataFrame, capacity: int = 4096, pieces_per_group: int = PIECES_PER_GROUP
+    pieces: DataFrame,
+    capacity: int = 4096,
+    pieces_per_group: int = PIECES_PER_GROUP,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, and its ``offset`` there, without gaps from 0.
 
-    Other columns travel along, and ones with these two names are replaced. Pieces of equal length
-    are taken in order of ``doc_id`` and ``start``, so the result does not depend on partitioning,
-    unless so many share an id, or lack one, that they must be spread by their place in the table.
-    No pieces give no rows.
+    A piece that is cut to keep within ``max_padding`` becomes several rows, each with its own
+    ``start``, ``length`` and, if given, ``ids``. Other columns travel along, and ones with the two
+    new names are replaced. Pieces of equal length are taken in order of ``doc_id`` and ``start``,
+    so the result does not depend on partitioning, unless so many share an id, or lack one, that
+    they must be spread by their place in the table. No pieces give no rows.
     """
     pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(math.ceil(pieces.count() / pieces_per_group), 1)
@@ -61,19 +79,48 @@ def assign_sequences(
 
     def place(group: pa.Table) -> pa.Table:
         rows = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
-        lengths = rows["length"].to_numpy()
-        numbers, offsets = np.empty((2, len(rows)), np.int64)
-        for number, members in enumerate(pack_lengths(lengths.tolist(), capacity)):
-            numbers[members] = number
-            offsets[members] = offsets_of(lengths[members])[:-1]
-        sequences = numbers * groups + rows["sequence_id"].to_numpy()
-        placed = rows.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [offsets])
+        windows = fill_windows(rows["length"].to_pylist(), capacity, max_padding)
+        items, skipped, lengths = np.array([part for window in windows for part in window]).T
+        sizes, before = np.array([len(window) for window in windows]), offsets_of(lengths)[:-1]
+        numbers = np.repeat(np.arange(len(windows)), sizes)
+        columns = dict(zip(rows.column_names, rows.take(items).columns))
+        columns |= {
+            "start": columns["start"].to_numpy() + skipped,
+            "length": lengths,
+            "sequence_id": columns["sequence_id"].to_numpy() + numbers * groups,
+            "offset": before - before[offsets_of(sizes)[numbers]],
+        }
+        if "ids" in columns and len(items) > len(rows):
+            cuts = zip(columns["ids"].to_pylist(), skipped * ID_BYTES, lengths * ID_BYTES)
+            columns["ids"] = [ids[first : first + size] for ids, first, size in cuts]
+        return pa.table(columns)
 
     dealt = _dealt(pieces, groups, 2 * pieces_per_group)
     return dealt.groupBy("sequence_id").applyInArrow(place, schema)
 
 
+def plan_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Place the rows of :func:`token_pieces`, with ``ids_crc32`` instead of their ids.
+
+    The ids wait in a scratch table, and only those of pieces that get cut are needed again.
+    """
+    numbered = pieces.withColumns(
+        {"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
+    )
+    folder = scratch_folder(pieces.sparkSession, "token-ids")
+    stored = write_parquet(numbered, folder, **_ID_FILE_OPTIONS)
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    outlines = stored.select(*described, "piece", F.struct("start", "length").alias("given"))
+    placed = staged(assign_sequences(outlines, capacity), "places")
+
+    is_whole = F.col("length") == F.col("given.length")
+    first = (F.col("start") - F.col("given.start")) * ID_BYTES + 1
+    own_ids = F.substring("ids", first.cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    parts = staged(placed.where(~is_whole), "parts").join(stored.select("piece", "ids"), "piece")
+    summed = parts.withColumn("ids_crc32", F.crc32(own_ids)).drop("ids")
+    return placed.where(is_whole).unionByName(summed).select(*described, "sequence_id", "offset")
+
+
 def _dealt(pieces: DataFrame, groups: int, crowded_above: int) -> DataFrame:
     """Give each piece its group's number as ``sequence_id``, which is that of its first sequence.
 
@@ -96,22 +143,53 @@ def _dealt(pieces: DataFrame, groups: int, crowded_above: int) -> DataFrame:
     return staying.unionByName(staged(moved, "crowded-pieces"))
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``lengths`` of its pieces in order."""
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = 4096, keep_powers_of_two: bool = False
+) -> DataFrame:
+    """One row per sequence: its padded ``ids``, and the ``lengths`` of its pieces in order.
+
+    With ``keep_powers_of_two``, a sequence whose length is a power of two gets no padding.
+    """
+    stays = F.lit(keep_powers_of_two) & (F.bit_count("size") == 1)
+    size = F.when(stays, F.col("size").cast("int")).otherwise(capacity)
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         placed.groupBy("sequence_id")
-        .agg(ordered.alias("pieces"))
+        .agg(ordered.alias("pieces"), F.sum("length").alias("size"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * ID_BYTES, padding).alias("ids"),
+            F.rpad(joined, size * ID_BYTES, padding).alias("ids"),
             F.col("pieces.length").alias("lengths"),
         )
     )
 
 
+def fill_windows(
+    lengths: Sequence[int], capacity: int, max_padding: float = MAX_PADDING
+) -> list[list[Part]]:
+    """The windows of :func:`pack_lengths`, less the emptiest if they leave too much padding.
+
+    The items of those go into the widest gaps of the others, and are cut where a gap ends.
+    """
+    packed = pack_lengths(lengths, capacity)
+    packed.sort(key=lambda items: -sum(lengths[item] for item in items))
+    windows = [[Part(item, 0, lengths[item]) for item in items] for items in packed]
+    needed = sum(lengths) / capacity
+    count = max(math.ceil(needed), math.floor(needed / (1 - max_padding)))
+    windows, loose = windows[:count], [part for window in windows[count:] for part in window]
+    for window in reversed(windows):
+        gap = capacity - sum(part.length for part in window)
+        while gap and loose:
+            item, skipped, length = loose.pop()
+            window.append(Part(item, skipped, min(length, gap)))
+            if length > gap:
+                loose.append(Part(item, skipped + gap, length - gap))
+            gap -= window[-1].length
+    return windows
+
+
 def pack_lengths(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Share the positions of ``lengths`` among near-equal windows that hold ``capacity`` each.
 
@@ -161,9 +239,9 @@ def largest_differencing(lengths: Sequence[int], count: int) -> list[tuple[int,
 
 
 def _cut_pieces(
-    definition: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(definition.value)
+    encoder = TextEncoder(*tokenizer.value)
     for batch in text_slices(batches, limit=1 << 21):
         ids, bounds = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1

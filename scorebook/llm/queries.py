@@ -12,7 +12,7 @@ from scorebook.llm.line_rules import clean_lines
 from scorebook.llm.main_text import with_main_text
 from scorebook.llm.minhash import Similarity
 from scorebook.llm.near_duplicates import near_duplicate_classes
-from scorebook.llm.packing import assign_sequences, token_pieces
+from scorebook.llm.packing import plan_sequences, token_pieces
 from scorebook.llm.pii import MAX_TRAINING_PASSAGES, fit_tagger, label_by_patterns, personal_spans
 from scorebook.llm.pii_patterns import KINDS
 from scorebook.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, quality_score
@@ -21,6 +21,7 @@ from scorebook.llm.tables import read_table, read_texts, vocabulary_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+PADDING = 0
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -116,11 +117,12 @@ def corpus_tagger(documents: DataFrame, max_documents: int = MAX_TRAINING_PASSAG
     return fit_tagger(label_by_patterns(sample), max_documents)
 
 
+def corpus_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit into a sequence."""
+    tokenizer = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
+    return token_pieces(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per piece with its place in a sequence, and a checksum in place of its ids."""
-    tokenizer = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
-    pieces = token_pieces(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    summed = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return assign_sequences(summed, SEQUENCE_TOKENS)
+    return plan_sequences(corpus_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)

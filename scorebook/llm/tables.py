@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.operators.partitioning import spread
 from scorebook.sources.tables import table_path
@@ -28,6 +29,13 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spread(read_table(spark, folder, name), COLUMNS[name][0])
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> list[int | None]:
+    """Two numbers that change with the name, size or time of any file of a table. None is read."""
+    files = spark.read.load(table_path(folder, name), "binaryFile", recursiveFileLookup=True)
+    identity = F.xxhash64("path", "length", "modificationTime")
+    return list(files.agg(F.count("*"), F.bit_xor(identity)).first())
+
+
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """Where a tokenizer's file lies: in ``folder``, or else in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)

@@ -81,19 +81,58 @@ def test_sequences_hold_exactly_the_tokenizers_ids(spark, tokenizer_dir, vocabul
     assert padding == 128 * len(sequences) - sum(sequence_sizes(placed))
 
 
-def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, tokenizer_dir):
-    tokenizer, expected = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json"), []
-    for row in stored_rows(sample_dir, "documents"):
-        ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")
-        for start in range(0, len(ids), 4096):
-            piece = ids[start : start + 4096]
-            expected.append((row["doc_id"], start, len(piece), zlib.crc32(piece), len(ids)))
-    pieces = dicts(queries.packed_pieces(spark, sample_dir))
-    assert sorted(row[:5] for row in tuples(pieces)) == sorted(expected)
+def assert_packed_whole(pieces, texts, tokenizer_dir):
+    tokenizer, placed = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json"), Counter()
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        for doc_id, text in texts
+    }
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(tuples(pieces)):
+        assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))
+        assert length > 0 and checksum == zlib.crc32(ids[doc_id][start : start + length])
+        placed[doc_id] += length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
     sizes = sequence_sizes(pieces)
     assert max(sizes) <= 4096 and np.mean(sizes) > 0.97 * 4096
 
 
+def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, tokenizer_dir):
+    texts = tuples(stored_rows(sample_dir, "documents"), "doc_id", "text")
+    assert_packed_whole(dicts(queries.packed_pieces(spark, sample_dir)), texts, tokenizer_dir)
+
+
+def test_documents_of_over_half_a_sequence_are_cut_to_fill(spark, tokenizer_dir):
+    dice = random.Random(1)
+    texts = [" ".join(dice.choices(["one", "two", "six"], k=2100)) for _ in range(80)]
+    pieces = dicts(queries.packing_plan(documents(spark, texts)))
+    assert_packed_whole(pieces, enumerate(texts), tokenizer_dir)
+    assert sum(piece["length"] == piece["doc_tokens"] for piece in pieces) >= 40
+
+
+@pytest.mark.parametrize("sizes", [(1400, 1400), (2100, 2100), (1500, 3000), (4000, 4096), (1, 99)])
+def test_padding_is_small_whatever_the_lengths(sizes):
+    dice = random.Random(1)
+    lengths = [dice.randint(*sizes) for _ in range(1500)]
+    windows, placed = packing.fill_windows(lengths, 4096), [0] * len(lengths)
+    for item, skipped, length in sorted(part for window in windows for part in window):
+        assert skipped == placed[item] and length > 0
+        placed[item] += length
+    assert placed == lengths and sum(lengths) >= 0.98 * 4096 * len(windows)
+    assert max(sum(part.length for part in window) for window in windows) <= 4096
+    # Every window starts with what differencing put there.
+    differenced = {items[0]: items for items in packing.pack_lengths(lengths, 4096)}
+    for window in windows:
+        own = differenced[window[0].item]
+        assert window[: len(own)] == [(item, 0, lengths[item]) for item in own]
+
+
+def test_a_sequence_at_a_power_of_two_may_go_without_padding(spark):
+    rows = [(size, 0, size, bytes(4 * size)) for size in (1, 3, 4, 6)]
+    placed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
+    sequences = packing.assemble_sequences(placed, 0, 8, keep_powers_of_two=True)
+    assert {row[0]: len(row[1]) // 4 for row in tuples(sequences)} == {1: 1, 3: 8, 4: 4, 6: 8}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, None), (7, ""), (7, "")]])
 def test_no_rows_and_rows_with_null_or_repeated_ids(spark, tokenizer_dir, rows):
     pieces = dicts(queries.packing_plan(table(spark, "documents", rows)))
@@ -106,6 +145,10 @@ def test_equal_pieces_of_one_hot_id_are_shared_among_all_groups(spark, hot_id):
     rows = [(hot_id, 0, 9)] * 1000 + [(1000 + n, 0, 1 + n % 60) for n in range(2000)]
     pieces = spark.createDataFrame(rows, "doc_id long, start long, length long")
     placed = dicts(packing.assign_sequences(with_clashing(pieces, "count"), 64, 100))
-    assert Counter(row[:3] for row in tuples(placed)) == Counter(rows)
+
+    def tokens(parts):
+        return Counter((part[0], part[1] + at) for part in parts for at in range(part[2]))
+
+    assert tokens(tuples(placed)) == tokens(rows)
     assert max(sequence_sizes(placed)) <= 64
     assert max(Counter(piece["sequence_id"] % 30 for piece in placed).values()) <= 200
