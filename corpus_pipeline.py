@@ -7,23 +7,40 @@ Texts of any length are read whole. A null text counts as empty and stays null,
 columns pass through. Of near duplicates the least ``doc_id`` stays, and of rows that repeat an id
 the one with the least text. Rows without an id are never duplicates. No documents give no rows.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR [--with-ids]
 """
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.decontamination import drop_contaminated
 from scorebook.llm.near_duplicates import drop_near_duplicates
+from scorebook.llm.packing import assemble_sequences, assign_sequences
 from scorebook.llm.pii import redact
 from scorebook.llm.quality import drop_low_quality
-from scorebook.llm.queries import corpus_quality_model, corpus_tagger, packing_plan
-from scorebook.llm.tables import read_table
+from scorebook.llm.queries import (
+    PACKING_VOCABULARY,
+    PADDING,
+    SEQUENCE_TOKENS,
+    corpus_pieces,
+    corpus_quality_model,
+    corpus_tagger,
+    packing_plan,
+)
+from scorebook.llm.tables import read_table, table_version, vocabulary_path
 from scorebook.operators.partitioning import spread
 from scorebook.session import build_session
-from scorebook.sources.storage import is_complete, scratch_folder, write_parquet
+from scorebook.sources.storage import (
+    is_complete,
+    read_note,
+    scratch_folder,
+    write_note,
+    write_parquet,
+)
 from scorebook.sources.tables import table_path
 
 
@@ -44,10 +61,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data and keys by placeholders, and bring any ``n_chars`` up to date."""
     docs = spread(docs, "doc_id")
-    length = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return redact(docs, corpus_tagger(docs)).withColumn("n_chars", length)
+    redacted = redact(docs, corpus_tagger(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +74,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_plan(spread(docs, "doc_id"))
 
 
+def assemble_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like :func:`pack_sequences`, but give each sequence's ids, ready for a trainer."""
+    placed = assign_sequences(corpus_pieces(spread(docs, "doc_id")), SEQUENCE_TOKENS)
+    return assemble_sequences(placed, PADDING, SEQUENCE_TOKENS, keep_powers_of_two=True)
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("near_dedup", remove_near_duplicates),
@@ -64,26 +89,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Apply all stages to the folder's documents, and return what the last one gives.
 
     Each result is written to ``out_dir`` as ``<stage>.parquet`` and read back for the next stage.
-    A second run into the same folder carries on after the last stage that was written in full.
+    A second run into the same folder starts at the first stage that was not written in full, or
+    whose tables or vocabulary have changed since. With ``with_ids``, the last stage writes the
+    ``sequences`` themselves in place of the plan of their pieces.
     """
     out_dir = out_dir or scratch_folder(spark, "corpus")
-    docs, resuming = read_table(spark, sf_dir, "documents"), True
-    for name, stage in STAGES:
-        path = table_path(out_dir, name)
-        resuming = resuming and is_complete(spark, path)
-        if not resuming:
+    stages = [*STAGES[:-1], ("sequences", assemble_token_ids)] if with_ids else STAGES
+    docs, note_path = read_table(spark, sf_dir, "documents"), f"{out_dir}/_stages.json"
+    earlier, finished = read_note(spark, note_path), {}
+    for name, stage in stages:
+        path, inputs = table_path(out_dir, name), _input_versions(spark, sf_dir, name)
+        if earlier.get(name) != inputs or not is_complete(spark, path):
+            # This and all later stages are struck off before any of them is written.
+            earlier = {}
+            write_note(spark, note_path, finished)
             write_parquet(stage(spark, docs, sf_dir), path)
-        docs = spark.read.parquet(path)
+            write_note(spark, note_path, {**finished, name: inputs})
+        docs, finished[name] = spark.read.parquet(path), inputs
     return docs
 
 
+def _input_versions(spark: SparkSession, sf_dir: str, stage: str) -> list:
+    """Fingerprints of what a stage reads besides the result of the one before it."""
+    if stage in ("packing", "sequences"):
+        return [hashlib.sha256(Path(vocabulary_path(PACKING_VOCABULARY)).read_bytes()).hexdigest()]
+    tables = {"quality_classifier": ["documents", "labels"], "decontamination": ["benchmark"]}
+    return [table_version(spark, sf_dir, table) for table in tables.get(stage, [])]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("out_dir", help="folder for each stage's result")
+    parser.add_argument("--with-ids", action="store_true", help="end with the sequences' token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.out_dir)
+    run(build_session(), arguments.data_dir, arguments.out_dir, arguments.with_ids)
