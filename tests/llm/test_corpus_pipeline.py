@@ -1,11 +1,12 @@
 """The corpus here, with its junk, leak and address, is made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from scorebook.llm.tables import COLUMNS
 from scorebook.sources.storage import staged
-from tests.llm.support import ODD_TEXTS, prose, table, with_clashing, write_corpus
+from tests.llm.support import ODD_TEXTS, arrow_table, prose, table, with_clashing, write_corpus
 from tests.support import Stopped, assert_same_rows, stop_after, stored_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
@@ -25,7 +26,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, out
         labels=[(doc_id, int(doc_id not in junk)) for doc_id in texts],
         benchmark=[(1, item)],
     )
-    stop_after(monkeypatch, corpus_pipeline, "write_parquet", calls=1)
+    stop_after(monkeypatch, corpus_pipeline, "write_note", calls=2)
     with pytest.raises(Stopped):
         corpus_pipeline.run(spark, folder, out_dir)
     first_files = set(tmp_path.glob("out/*/*.parquet"))
@@ -58,3 +59,36 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+
+
+def test_a_rerun_starts_at_the_first_stage_whose_input_has_changed(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    names, ran = [name for name, _ in corpus_pipeline.STAGES], []
+    passing = [(name, lambda _, docs, __, name=name: ran.append(name) or docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", passing)
+    folder = write_corpus(tmp_path)
+
+    def run(**changed):
+        for name, rows in changed.items():
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+        ran.clear()
+        return tuples(corpus_pipeline.run(spark, folder, out_dir), "doc_id"), ran
+
+    assert run(documents=[(1, "a")]) == ([(1,)], names)
+    assert run() == ([(1,)], [])
+    assert run(benchmark=[(1, "b")]) == ([(1,)], names[2:])
+    assert run(labels=[(1, 1)]) == ([(1,)], names)
+    stop_after(monkeypatch, corpus_pipeline, "write_note", calls=2)
+    with pytest.raises(Stopped):
+        run(documents=[(5, "one two")])
+    assert run() == ([(5,)], names[1:])
+
+    ((ids, lengths),) = tuples(corpus_pipeline.run(spark, folder, out_dir, True), "ids", "lengths")
+    assert (len(ids), ids[8:16], lengths) == (4 * 4096, (2).to_bytes(8, "little"), [3])
+
+
+def test_redaction_needs_no_length_column(spark):
+    docs = table(spark, "documents", [(1, "Mail jo@example.org now")]).select("doc_id", "text")
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert tuples(redacted) == [(1, "Mail [EMAIL] now")]
