@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -72,6 +74,24 @@ def test_all_reports_are_saved_and_a_rerun_replaces_them(
         assert_same_rows(tuples(stored_rows(out_dir, name)), expected)
 
 
+def test_all_reports_share_one_scan_of_the_balls(spark, awkward_dir, out_dir, monkeypatch):
+    read, scans = reports.read_table, []
+    monkeypatch.setattr(reports, "read_table", lambda *args: scans.append(args[-1]) or read(*args))
+    definitions = sql_definitions()
+    for (name,) in tuples(reports.run_all_reports(spark, awkward_dir, out_dir), "report"):
+        expected = tuples(run_sql(awkward_dir, definitions[name]))
+        assert_same_rows(tuples(stored_rows(out_dir, name)), expected)
+    assert scans.count("deliveries") == 1
+
+
+def test_unreadable_balls_fail_only_their_own_reports(spark, tables):
+    folder = tables(odi_matches=[match("1")])
+    # The damage is made up for the test.
+    Path(folder, "deliveries.parquet").write_bytes(b"not a Parquet file")
+    log = tuples(reports.run_all_reports(spark, folder), "report_number", "error")
+    assert [number for number, error in log if error] == [1, 2, 6, 15, 16]
+
+
 def test_sql_parameters_are_only_ever_data(spark, tables):
     # An attempt at injection, made up for the test.
     name = "x' OR '1' = '1"
