@@ -25,7 +25,7 @@ from scorebook.operators.joins import join_lookup
 from scorebook.schemas import ARCHIVE_MEMBERS, BYTES, INSTANT, INT, LONG, TEXT, record
 from scorebook.sources.documents import DOCUMENT_SUFFIX
 from scorebook.sources.folders import OPENING_BYTES, list_files, location_of
-from scorebook.sources.row_batches import flat_map
+from scorebook.sources.row_batches import CHUNK_BYTES, flat_map
 from scorebook.sources.storage import (
     NO_COMPLETION_MARK,
     mark_complete,
@@ -40,8 +40,10 @@ from scorebook.sources.zip_parts import ORIGIN, cut, inflate
 
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
 
-# Small row groups, so that many tasks share the parsing of one large archive's members.
+# Small row groups, so that many tasks share the parsing of one large archive's members. The writer
+# would keep each group's least and greatest content in memory until it closes the file.
 MEMBER_FILE_OPTIONS = {
+    "parquet.column.statistics.enabled#content": "false",
     "parquet.block.size": 2 * 1024 * 1024,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 100,
@@ -50,9 +52,6 @@ MEMBER_FILE_OPTIONS = {
 # An archive is cut into parts that inflate to about this size.
 PART_BYTES = 8 * 1024 * 1024
 
-# A member larger than this is stored in chunks of this size.
-CHUNK_BYTES = 16 * 1024 * 1024
-
 # A task reads about this much of archive files. Match documents inflate to some thirty times that.
 PACKED_BYTES_PER_TASK = 16 * 1024 * 1024
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 16 * 1024 * 1024
 BATCH_ROWS = 10_000
 
+# A file or member larger than this travels in chunks of this size.
+CHUNK_BYTES = 16 * 1024 * 1024
+
 # The most that Spark holds in one value, less some room for the rest of its row.
 MAX_VALUE_BYTES = 2_000_000_000
 

@@ -180,6 +180,9 @@ def test_many_tasks_share_a_file_and_only_damage_is_written_twice(spark, tmp_pat
         ],
     )
     assert os.listdir(out_dir) == ["members"]
+    assert stored.where(stored.content == members["7.json"]).count() == 1
+    assert stored.where(stored.content.isNotNull()).count() == 90
+    assert stored.where(stored.content.isNull()).count() == 2
 
 
 def test_a_folder_is_unpacked_with_each_archive_whole_or_not_at_all(spark, tmp_path, out_dir):
