@@ -5,6 +5,8 @@ older one lacks, and by shifting the numbers in their event. Three narrow tables
 follow: the first donors of cities, those of event names, and the *numbering*, which has each
 match's event and number. Only the keys that a change touches are worked out again, and only rows
 that come out differently are returned.
+
+Sets of changed keys are staged, so that Spark sees how small they are and shuffles no stored table.
 """
 
 from collections.abc import Sequence
@@ -76,8 +78,8 @@ class Gap:
         A new match only competes with the stored donor. The matches that are ``staying`` are looked
         at only for the keys from which a donor may have been withdrawn.
         """
-        reopened, offered = self._offers(withdrawn).select(self.key), self._offers(added)
-        before = among(donors, reopened.union(offered.select(self.key)))
+        reopened, offered = self._offers(withdrawn).select(self.key).distinct(), self._offers(added)
+        before = among(donors, reopened.union(offered.select(self.key)).distinct())
         rivals = without(before, reopened).unionByName(among(self._offers(staying), reopened))
         after = self.first_donors(rivals.unionByName(offered))
         sides = before.withColumn("side", F.lit(1)).unionByName(after.withColumn("side", F.lit(2)))
@@ -121,14 +123,15 @@ def revise_numbering(numbering: DataFrame, filled: DataFrame, withdrawn: DataFra
     """
     ids = withdrawn.columns
     leaving = withdrawn.union(filled.select(*ids))
-    events = among(numbering, leaving).select(*EVENT).union(filled.select(*EVENT))
+    touched = among(numbering, leaving).select(*EVENT).union(filled.select(*EVENT))
+    events = staged(touched.distinct(), "events")
     neighbours = without(among(numbering, events), leaving).withColumn("enters", F.lit(False))
     entering = numbering_entries(filled, ids).withColumn("enters", F.lit(True))
     number = F.col("event_match_number")
     members = neighbours.unionByName(entering).withColumns(
         {"stored_number": number, "event_match_number": F.col("given_number")}
     )
-    numbered = number_matches(staged(members, "events"), ids)
+    numbered = number_matches(staged(members, "unnumbered"), ids)
     differing = numbered.where(F.col("enters") | ~number.eqNullSafe(F.col("stored_number")))
     rows = staged(differing.select(*numbering.columns), "numbers")
     return Revision(leaving.union(rows.select(*ids)), rows)

@@ -10,8 +10,9 @@ from scorebook.analytics.summaries import season_summary
 from scorebook.concurrency import together
 from scorebook.operators.repair import repair
 from scorebook.plans.acquire import store_unpacked
+from scorebook.schemas import MEMBER
 from scorebook.sources.archives import read_archives, without_superseded
-from scorebook.sources.flattened import MEMBER, flatten_members
+from scorebook.sources.flattened import flatten_members
 from scorebook.sources.storage import checkpointed, read_note, scratch_folder, write_note
 from scorebook.sources.tables import (
     read_table,

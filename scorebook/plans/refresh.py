@@ -24,12 +24,13 @@ from scorebook.schemas import (
     DELIVERIES,
     MATCH_TABLES,
     MATCHES,
+    MEMBER,
     RAW_MATCHES,
     TEXT,
     record,
 )
 from scorebook.sources.archives import INVALID_ARCHIVES, invalid_archives, read_archives, unpack
-from scorebook.sources.flattened import MEMBER, flatten_members
+from scorebook.sources.flattened import flatten_members
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
 from scorebook.sources.pruning import could_be_among
 from scorebook.sources.storage import require_separate, scratch_folder, staged, temporary_folder
@@ -152,7 +153,8 @@ class RefreshedWarehouse:
 
     def _repair(self, added: DataFrame, replaced: DataFrame) -> tuple[dict[str, Change], DataFrame]:
         read = self._target.read
-        staying, withdrawn = without(read("headers"), replaced), among(read("headers"), replaced)
+        staying = without(read("headers"), replaced)
+        withdrawn = staged(among(read("headers"), replaced), "withdrawn")
         cities, events = for_each(
             self._spark,
             _DONORS,
@@ -161,7 +163,7 @@ class RefreshedWarehouse:
 
         gaps = CITY.open_at(staying, cities.keys).union(EVENT_NAME.open_at(staying, events.keys))
         filled = staged(
-            added.unionByName(among(staying, gaps.select(*MEMBER)))
+            added.unionByName(gaps.dropDuplicates(MEMBER))
             .transform(fill_event_names, donors=events.applied_to(read("event_donors")))
             .transform(fill_cities, donors=cities.applied_to(read("city_donors")))
             .transform(fill_results)

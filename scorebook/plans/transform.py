@@ -29,6 +29,7 @@ from scorebook.sources.documents import (
     parse_for_reuse,
     read_listed,
     read_match_files,
+    read_split_files,
     rejected,
 )
 from scorebook.sources.flattened import flatten_files
@@ -117,7 +118,7 @@ def transform_match_files(
     Returns each written match with the totals of its file's balls.
     """
     out_dir = out_dir or scratch_folder(spark, "transform")
-    raw_matches, balls, rejects = flatten_files(read_match_files(spark, data_dir, in_chunks=True))
+    raw_matches, balls, rejects = flatten_files(read_split_files(spark, data_dir))
     matches, *_ = together(
         spark,
         partial(_write_matches, raw_matches, balls, out_dir, keep_unkeyed),

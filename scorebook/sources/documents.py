@@ -1,15 +1,18 @@
 """Match documents: one JSON file per match, checked against the declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.nested import evaluated_once, fits, parse_strictly
 from scorebook.functions.text import file_stem
 from scorebook.operators.partitioning import spread
-from scorebook.schemas import BYTES, DOCUMENT, LONG, TEXT, record
+from scorebook.schemas import BYTES, DOCUMENT, LONG, MEMBER, TABLES, TEXT, record
 from scorebook.sources.document_pieces import EMPTY, MALFORMED, MISFIT, NOT_AN_OBJECT, NOT_UTF8
-from scorebook.sources.folders import list_files, with_content
-from scorebook.sources.row_batches import MAX_VALUE_BYTES
+from scorebook.sources.folders import in_chunks, list_files, with_content
+from scorebook.sources.row_batches import CHUNK_BYTES, MAX_VALUE_BYTES
 from scorebook.sources.storage import staged
 from scorebook.sources.tables import has_table, read_table
 
@@ -17,48 +20,71 @@ DOCUMENT_SUFFIX = ".json"
 REJECTED_FILES = record(file_id=LONG, source_path=TEXT, content=BYTES, reason=TEXT)
 
 
-def read_match_files(spark: SparkSession, folder: str, in_chunks: bool = False) -> DataFrame:
-    """The files in the first that the folder has of three forms.
+class SplitFiles(NamedTuple):
+    """Files that are ``whole`` in one row, and the numbered ``chunks`` of any very large ones."""
+
+    whole: DataFrame
+    chunks: DataFrame | None = None
+
+
+def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in the first that the folder has of three forms, one row each.
 
     These are a ``match_files`` table, an ``archive_members`` table, and ``*.json`` files at any
-    depth. With ``in_chunks``, a very large member stays several rows that ``chunk`` numbers.
+    depth.
     """
     if has_table(spark, folder, "match_files"):
         return spread(read_table(spark, folder, "match_files"), "file_id")
     if has_table(spark, folder, "archive_members"):
-        return _member_rows(spark, folder) if in_chunks else read_members(spark, folder)
+        return read_members(spark, folder)
     # Gathered into one table, so that each file is opened once however often the result is read.
     return staged(read_listed(list_files(spark, folder, DOCUMENT_SUFFIX), folder), "files")
 
 
+def read_split_files(
+    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
+) -> SplitFiles:
+    """Like :func:`read_match_files`, for a job that reads them once and takes any size."""
+    if has_table(spark, folder, "match_files"):
+        return SplitFiles(read_match_files(spark, folder))
+    if has_table(spark, folder, "archive_members"):
+        return split_members(read_table(spark, folder, "archive_members"))
+    listing = list_files(spark, folder, DOCUMENT_SUFFIX)
+    is_large = F.col("size_bytes") > chunk_bytes
+    whole, large = read_listed(listing.where(~is_large), folder), listing.where(is_large)
+    if large.isEmpty():
+        return SplitFiles(whole)
+    return SplitFiles(whole, staged(_with_ids(in_chunks(large, folder, chunk_bytes)), "chunks"))
+
+
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     """A folder's listed files as rows of ``match_files``, each with its relative path."""
-    return with_content(listing, folder).select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("source_path"),
-        "modified_at",
-        "content",
-    )
+    return _with_ids(with_content(listing, folder)).select(*TABLES["match_files"].names)
 
 
 def read_members(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each unpacked file in ``archive_members``, dated by its archive's download."""
-    files = _member_rows(spark, folder)
-    whole = spread(files.where(F.col("chunk").isNull()).drop("chunk", "size_bytes"), "file_id")
-    chunks = files.where(F.col("chunk").isNotNull())
-    return whole if chunks.isEmpty() else whole.unionByName(_joined_up(chunks))
+    """One row for each unpacked file in ``archive_members``."""
+    whole, chunks = split_members(read_table(spark, folder, "archive_members"))
+    return whole if chunks is None else whole.unionByName(_joined_up(chunks))
 
 
-def _member_rows(spark: SparkSession, folder: str) -> DataFrame:
-    members = read_table(spark, folder, "archive_members").where(F.col("member_number") > 0)
-    return members.select(
-        F.xxhash64("archive_id", "member_number").alias("file_id"),
+def split_members(members: DataFrame, identify: Callable[..., Column] = F.xxhash64) -> SplitFiles:
+    """Unpacked files, dated by their archive's download and identified by their place in it."""
+    files = members.where(F.col("member_number") > 0).select(
+        identify(*MEMBER).alias("file_id"),
         "source_path",
         F.col("fetched_at").alias("modified_at"),
         "content",
         "chunk",
         "size_bytes",
     )
+    whole = spread(files.where(F.col("chunk").isNull()).drop("chunk", "size_bytes"), "file_id")
+    chunks = files.where(F.col("chunk").isNotNull())
+    return SplitFiles(whole, None if chunks.isEmpty() else chunks)
+
+
+def _with_ids(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_id", F.xxhash64("path")).withColumnRenamed("path", "source_path")
 
 
 def _joined_up(chunks: DataFrame) -> DataFrame:

@@ -13,22 +13,20 @@ from pyspark.sql import functions as F
 from scorebook.operators.columns import blank_to_null
 from scorebook.operators.flatten import ball_rows, match_rows
 from scorebook.operators.joins import join_lookup
-from scorebook.operators.partitioning import spread
 from scorebook.schemas import BYTES, INT, TEXT, record
 from scorebook.sources.document_pieces import PIECE_CHARS, pieces_of
 from scorebook.sources.documents import (
     DOCUMENT_SUFFIX,
+    SplitFiles,
     accepted,
     parse_documents,
     parse_for_reuse,
     rejected,
+    split_members,
 )
 from scorebook.sources.row_batches import flat_map
 from scorebook.sources.storage import staged
 
-# What names a member among those of all archives. Matches with one id are numbered in this order.
-MEMBER = ("archive_id", "member_number")
-
 # A task parses about this much of the documents that come in chunks.
 BYTES_PER_TASK = 32 << 20
 
@@ -41,31 +39,21 @@ class Flattened(NamedTuple):
     rejects: DataFrame
 
 
-def flatten_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> Flattened:
-    """Flatten files with a ``file_id``, a ``source_path`` and their ``content``.
+def flatten_files(files: SplitFiles, piece_chars: int = PIECE_CHARS) -> Flattened:
+    """Flatten files. Every row has the ``file_id`` of its own.
 
-    Files that come as several rows, numbered by ``chunk`` and the last with ``size_bytes``, are
-    never put together. They are still accepted or rejected as a whole, but the quarantine does not
-    get their content.
+    Files that come in chunks are never put together. They are still accepted or rejected as a
+    whole, but the quarantine does not get their content.
     """
-    if "chunk" not in files.columns:
-        return _of_whole_files(files)
-    whole = _of_whole_files(spread(files.where(F.col("chunk").isNull()), "file_id"))
-    is_document = F.col("source_path").endswith(DOCUMENT_SUFFIX)
-    chunks = files.where(F.col("chunk").isNotNull() & is_document)
-    size = chunks.agg(F.sum("size_bytes")).first()[0]
-    if not size:
+    whole = _of_whole_files(files.whole)
+    if files.chunks is None:
         return whole
-    in_pieces = _of_chunks(chunks, math.ceil(size / BYTES_PER_TASK), piece_chars)
-    return Flattened(*map(DataFrame.unionByName, whole, in_pieces))
+    return Flattened(*map(DataFrame.unionByName, whole, _of_chunks(files.chunks, piece_chars)))
 
 
 def flatten_members(members: DataFrame, piece_chars: int = PIECE_CHARS) -> Flattened:
     """Flatten unpacked archives. Every row has ``archive_id`` and ``member_number`` as its id."""
-    files = members.where(F.col("member_number") > 0).select(
-        F.struct(*MEMBER).alias("file_id"), "source_path", "chunk", "size_bytes", "content"
-    )
-    flat = flatten_files(files, piece_chars)
+    flat = flatten_files(split_members(members, identify=F.struct), piece_chars)
     return Flattened(*(rows.select("file_id.*", *rows.columns[1:]) for rows in flat))
 
 
@@ -75,8 +63,10 @@ def _of_whole_files(files: DataFrame) -> Flattened:
     return Flattened(match_rows(accepted(documents)), balls, rejected(documents))
 
 
-def _of_chunks(chunks: DataFrame, tasks: int, piece_chars: int) -> Flattened:
+def _of_chunks(chunks: DataFrame, piece_chars: int) -> Flattened:
     """One task streams a document into pieces, and all the tasks parse those."""
+    chunks = chunks.where(F.col("source_path").endswith(DOCUMENT_SUFFIX))
+    tasks = math.ceil((chunks.agg(F.sum("size_bytes")).first()[0] or 1) / BYTES_PER_TASK)
     schema = record(source_path=TEXT, innings_before=INT, content=BYTES, error=TEXT)
     schema.add("file_id", chunks.schema["file_id"].dataType)
     in_order = (

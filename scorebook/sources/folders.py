@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.schemas import BYTES, FLAG, INSTANT, LONG, TEXT, record
+from scorebook.schemas import BYTES, FLAG, INSTANT, INT, LONG, TEXT, record
 from scorebook.sources.file_access import file_system, list_folder
 from scorebook.sources.row_batches import MAX_VALUE_BYTES, flat_map
 from scorebook.sources.storage import staged, uri_of
@@ -24,6 +24,7 @@ OPENING_BYTES = 64 << 10
 
 _ENTRIES = record(path=TEXT, is_folder=FLAG, size_bytes=LONG, modified_at=INSTANT)
 _FILES = record(path=TEXT, size_bytes=LONG, modified_at=INSTANT, content=BYTES)
+_CHUNKS = record(path=TEXT, size_bytes=LONG, chunk=INT, content=BYTES)
 
 
 def list_files(
@@ -48,11 +49,16 @@ def list_files(
 
 def with_content(files: DataFrame, folder: str) -> DataFrame:
     """Read listed files. The ``content`` of one that is too large for a value is null."""
-    spark = files.sparkSession
-    work = files.agg(F.sum(F.col("size_bytes") + OPENING_BYTES)).first()[0] or 0
-    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    dealt = files.select("path", "size_bytes", "modified_at").repartition(tasks, "path")
-    return flat_map(dealt, partial(_with_content, uri_of(spark, folder)), _FILES)
+    dealt = files.select("path", "size_bytes", "modified_at").repartition(_tasks(files), "path")
+    return flat_map(dealt, partial(_with_content, uri_of(files.sparkSession, folder)), _FILES)
+
+
+def in_chunks(files: DataFrame, folder: str, chunk_bytes: int) -> DataFrame:
+    """Read listed files, none empty, as rows numbered by ``chunk``. The last has ``size_bytes``."""
+    numbers = F.sequence(F.lit(0), F.floor((F.col("size_bytes") - 1) / chunk_bytes))
+    ranges = files.select("path", "size_bytes", F.explode(numbers).alias("chunk"))
+    read = partial(_chunks, uri_of(files.sparkSession, folder), chunk_bytes)
+    return flat_map(ranges.repartition(_tasks(files)), read, _CHUNKS)
 
 
 def location_of(spark: SparkSession, folder: str) -> Column:
@@ -62,6 +68,11 @@ def location_of(spark: SparkSession, folder: str) -> Column:
     return F.concat(root, F.replace(escaped, F.lit("%2F"), F.lit("/")))
 
 
+def _tasks(files: DataFrame) -> int:
+    work = files.agg(F.sum(F.col("size_bytes") + OPENING_BYTES)).first()[0] or 0
+    return max(math.ceil(work / BYTES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
+
+
 def _entries(
     root: str, suffix: str | tuple[str, ...], hidden: bool, folders: Iterator[dict]
 ) -> Iterator[dict]:
@@ -78,3 +89,13 @@ def _with_content(root: str, entries: Iterator[dict]) -> Iterator[dict]:
     for entry in entries:
         with files.open_input_file(f"{base}/{entry['path']}") as file:
             yield {**entry, "content": file.read()} if file.size() <= MAX_VALUE_BYTES else entry
+
+
+def _chunks(root: str, chunk_bytes: int, ranges: Iterator[dict]) -> Iterator[dict]:
+    files, base = file_system(root)
+    for row in ranges:
+        start, size = row["chunk"] * chunk_bytes, row["size_bytes"]
+        with files.open_input_file(f"{base}/{row['path']}") as file:
+            content = file.read_at(min(chunk_bytes, size - start), start)
+        is_last = size - start <= chunk_bytes
+        yield {**row, "content": content, "size_bytes": size if is_last else None}
