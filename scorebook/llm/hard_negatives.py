@@ -2,9 +2,12 @@
 
 The search is exact. Vectors are rounded to integers and packed into bit planes once. Blocks of
 anchors then meet blocks of candidates, and each such tile returns only its best few rows for each
-anchor. A first round, within the labels, finds the positives. Their scores bound a second round
+anchor. A first search, within the labels, finds the positives. Their scores bound a second one
 over all rows, which finds the negatives. Blocks are filled by row and not by content, so a hot
 label or a flood of equal vectors is shared like any other. No vector is collected or broadcast.
+
+Every block of anchors needs a copy of the candidates. So the anchors go in *waves* of a few blocks,
+each stored before the next begins, and no shuffle is more than a few times the packed table.
 """
 
 import math
@@ -20,17 +23,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.llm.bit_planes import PlaneLayout, inner_products, subset_sums
 from scorebook.llm.texts import slice_bounds
-from scorebook.operators.joins import with_group_figures
+from scorebook.operators.joins import join_lookup
+from scorebook.schemas import INT, LONG, record
 from scorebook.session import SHUFFLE_PARTITIONS
-from scorebook.sources.storage import staged
+from scorebook.sources.batched_table import BatchedTable
+from scorebook.sources.storage import scratch_folder, staged, staged_for_now
 
 # A block holds about this much. Each row counts some more than its vector, for its id and label.
 BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 56
 
+# The blocks of anchors in one wave.
+WAVE_BLOCKS = 4
+
 # A task holds about this many scores, subset sums or unpacked components at a time.
 _WORKING_CELLS = 1 << 21
 
+TRIPLES = record(
+    anchor_id=LONG,
+    positive_id=LONG,
+    rank=INT,
+    negative_id=LONG,
+    positive_score=LONG,
+    negative_score=LONG,
+)
 _TILE = ("shard", "anchor_block", "candidate_block")
 _FOUND = pa.schema(dict.fromkeys(("row", "band", "found_id", "score"), pa.int64()))
 
@@ -76,33 +92,73 @@ def mine_hard_negatives(
     matter only to ``is_anchor``.
     """
     vectors = _rounded(embeddings, is_anchor, mining.scale)
-    count, anchor_count, layout = _survey(vectors)
+    count, anchor_count, layout = _measured(vectors)
+    spark = embeddings.sparkSession
+    share = math.ceil(count / spark.sparkContext.defaultParallelism)
+    candidates = max(min(block_bytes // (layout.vector_bytes + _ROW_BYTES), share), 1)
+    # An anchor also takes the room of what is found for it.
+    found_bytes = mining.positives * mining.negatives * 8 * len(_FOUND)
+    blocks = _Blocks(layout, max(block_bytes // (layout.vector_bytes + found_bytes), 1), candidates)
+    waves = math.ceil(anchor_count / (WAVE_BLOCKS * blocks.anchors))
+
+    triples = BatchedTable(spark, scratch_folder(spark, "triples"), TRIPLES)
     numbered = _packed(vectors, layout).withColumn("row", F.monotonically_increasing_id())
     # Row numbers may differ in a retried task, so they are stored before anything relies on them.
-    rows = staged(numbered, "bit-planes")
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    block_bytes = min(block_bytes, math.ceil(count / cores) * (layout.vector_bytes + _ROW_BYTES))
+    with staged_for_now(numbered, "bit-planes") as stored:
+        for wave in range(waves):
+            in_wave = F.pmod(F.hash("row"), F.lit(waves)) == wave
+            rows = stored.withColumn("is_anchor", F.col("is_anchor") & in_wave)
+            grid = blocks.grid(F.lit(anchor_count / waves), F.lit(count))
+            with staged_for_now(_with_positives(rows, count, blocks, mining), "pairs") as anchors:
+                triples.write(wave, _with_negatives(anchors, rows, grid, blocks, mining))
+    return triples.read()
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """How vectors are packed, and how many ``anchors`` and ``candidates`` make a block."""
+
+    layout: PlaneLayout
+    anchors: int
+    candidates: int
+
+    def grid(self, anchors: Column, candidates: Column) -> dict[str, Column]:
+        return {
+            "anchor_blocks": F.ceil(anchors / self.anchors),
+            "candidate_blocks": F.ceil(candidates / self.candidates),
+        }
+
+
+def _with_positives(rows: DataFrame, count: int, blocks: _Blocks, mining: Mining) -> DataFrame:
+    """The anchors with their ``positives``. Rare labels share a shard, and so a tile."""
+    shards = F.lit(count // blocks.candidates + 1)
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("label"), shards))
+    grid = blocks.grid(F.count_if("is_anchor"), F.count("*"))
+    grids = sharded.groupBy("shard").agg(*(size.alias(name) for name, size in grid.items()))
+    # Staged, so that Spark sees how few these are and need not shuffle a hot shard.
+    placed = join_lookup(sharded, staged(grids, "grids"), ["shard"], "inner")
 
     anything = F.array(_band(F.lit(-(2**63) + 1), F.lit(2**63 - 1)))
-    within_label = _Search(layout, block_bytes, mining.positives, bands=1, same_label=True)
-    shard = F.pmod(F.xxhash64("label"), F.lit(count // within_label.block_candidates + 1))
-    grid = within_label.grid(F.count_if("is_anchor"), F.count("*"))
-    sharded = with_group_figures(rows.withColumn("shard", shard), ["shard"], **grid)
-    nearest = within_label.best(sharded.where("is_anchor").withColumn("bands", anything), sharded)
+    search = _Search(blocks.layout, mining.positives, bands=1, same_label=True)
+    nearest = search.best(placed.where("is_anchor").withColumn("bands", anything), placed)
     listed = F.sort_array(F.collect_list(F.struct("rank", "found_id", "score"))).alias("positives")
-    paired = staged(rows.join(nearest.groupBy("row").agg(listed), "row"), "positives")
+    return rows.where("is_anchor").join(nearest.groupBy("row").agg(listed), "row")
+
 
+def _with_negatives(
+    anchors: DataFrame, rows: DataFrame, grid: dict[str, Column], blocks: _Blocks, mining: Mining
+) -> DataFrame:
     def hard_band(positive: Column) -> Column:
         percent = positive["score"].cast("decimal(19,0)") / 100
         return _band(F.ceil(percent * mining.least_percent), F.floor(percent * mining.most_percent))
 
-    across_labels = _Search(layout, block_bytes, mining.negatives, mining.positives, False)
-    grid = {"shard": F.lit(0), **across_labels.grid(F.lit(anchor_count), F.lit(count))}
-    bounded = paired.withColumns({**grid, "bands": F.transform("positives", hard_band)})
+    one_shard = {"shard": F.lit(0), **grid}
+    bounded = anchors.withColumns({**one_shard, "bands": F.transform("positives", hard_band)})
+    search = _Search(blocks.layout, mining.negatives, mining.positives, same_label=False)
     positive = F.get("positives", F.col("band").cast("int"))
     return (
-        across_labels.best(bounded, rows.withColumns(grid))
-        .join(paired.select("row", "vec_id", "positives"), "row")
+        search.best(bounded, rows.withColumns(one_shard))
+        .join(anchors.select("row", "vec_id", "positives"), "row")
         .select(
             F.col("vec_id").alias("anchor_id"),
             positive["found_id"].alias("positive_id"),
@@ -134,7 +190,7 @@ def _rounded(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFram
     )
 
 
-def _survey(vectors: DataFrame) -> tuple[int, int, PlaneLayout]:
+def _measured(vectors: DataFrame) -> tuple[int, int, PlaneLayout]:
     """The number of rows and of anchors, and a layout that holds every vector."""
     extremes = F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
     count, anchors, *figures = vectors.agg(F.count("*"), F.count_if("is_anchor"), *extremes).first()
@@ -162,28 +218,10 @@ class _Search:
     """For each anchor and each of up to ``bands`` ranges of scores, the ``keep`` first rows."""
 
     layout: PlaneLayout
-    block_bytes: int
     keep: int
     bands: int
     same_label: bool
 
-    @property
-    def block_candidates(self) -> int:
-        return max(self.block_bytes // (self.layout.vector_bytes + _ROW_BYTES), 1)
-
-    @property
-    def block_anchors(self) -> int:
-        """An anchor also takes the room of what is found for it."""
-        found_bytes = self.bands * self.keep * 8 * len(_FOUND)
-        return max(self.block_bytes // (self.layout.vector_bytes + found_bytes), 1)
-
-    def grid(self, anchors: Column, candidates: Column) -> dict[str, Column]:
-        """How many blocks so many rows make."""
-        return {
-            "anchor_blocks": F.ceil(anchors / self.block_anchors),
-            "candidate_blocks": F.ceil(candidates / self.block_candidates),
-        }
-
     def best(self, anchors: DataFrame, candidates: DataFrame) -> DataFrame:
         """By anchor ``row`` and ``band``: the ``rank``, ``found_id`` and ``score`` of each find.
 
