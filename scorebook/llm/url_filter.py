@@ -55,7 +55,7 @@ class UrlModel:
 
         def hashed(part: str, text: Column, length: int) -> Column:
             marked = F.concat(F.lit("."), text, F.lit("."))
-            grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))"))
+            grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))."))
             return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), size))
 
         size = F.lit(len(self.weights))
@@ -103,8 +103,8 @@ def fit_url_model(
 ) -> UrlModel:
     """Fit a model to a table of ``url`` and ``blocked``, by scaled gradient steps with momentum.
 
-    Each step is one aggregation, which returns at most one row per bucket. Rows without a label
-    are ignored, repeated rows count each time, and without rows ``start`` is returned.
+    Each step is one aggregation, which returns at most one row per bucket. Other columns, and rows
+    without a label, are ignored. Repeated rows count each time. Without rows ``start`` is returned.
     """
     url, size = F.col("url"), len(start.weights)
     examples = labelled.where(F.col("blocked").isNotNull()).select(

@@ -1,6 +1,10 @@
 """All URLs and their labels are made up for the tests."""
 
 import random
+import re
+
+import numpy as np
+from pyspark.sql import functions as F
 
 from scorebook.llm.url_filter import UrlModel, UrlRule, drop_blocked, fit_url_model, judge_urls
 from tests.llm.support import prose, table, with_clashing
@@ -61,6 +65,43 @@ def test_the_model_knows_unwanted_words_in_hosts_it_has_not_seen(spark):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_buckets_are_the_hashes_of_the_plain_ngrams(spark):
+    host, path, model = "a-b.example.org", "/É_x/😀/Docs/docs", UrlModel()
+    grams = {
+        (part, marked[at : at + length])
+        for part, text in (("host", host), ("path", path.lower()))
+        for marked in [f".{re.sub('[-_/]', '.', text)}."]
+        for length in (3, 4, 5)
+        for at in range(len(marked) - length + 1)
+    }
+    hashes = spark.createDataFrame(list(grams), "part string, gram string").select(F.hash("*"))
+    ((found,),) = tuples(spark.range(1).select(model.buckets(F.lit(host), F.lit(path))))
+    assert sorted(found) == sorted({value % len(model.weights) for (value,) in tuples(hashes)})
+
+
+def test_the_fit_reaches_the_loss_of_a_dense_logistic_regression(spark):
+    dice, size, ridge = random.Random(2), 16, 0.05
+    topics = dice.choices(["bets", "pills", "news", "wiki", "shop"], k=300)
+    rows = [(f"http://{t}/", int(dice.random() < (0.8 if "s" == t[-1] else 0.3))) for t in topics]
+    examples = labelled(spark, rows)
+    model = fit_url_model(examples, UrlModel((0.0,) * size), steps=40, ridge=ridge)
+    judged = judge_urls(examples, [], model)
+    features = judged.select(model.buckets(judged.host, judged.path), "blocked")
+    buckets, labels = zip(*tuples(features))
+    dense = np.array([[at in own for at in range(size)] + [True] for own in buckets], float)
+
+    def loss(weights):
+        logits = dense @ weights
+        return np.sum(np.logaddexp(0, logits) - labels * logits) + ridge * weights @ weights / 2
+
+    best = np.zeros(size + 1)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-dense @ best))
+        curvature = dense.T * (chances * (1 - chances)) @ dense + ridge * np.eye(size + 1)
+        best += np.linalg.solve(curvature, dense.T @ (labels - chances) - ridge * best)
+    assert loss(best) <= loss(np.array([*model.weights, model.bias])) < 1.01 * loss(best)
+
+
 def test_empty_tables(spark):
     model = fit_url_model(labelled(spark, []), steps=1)
     assert tuples(judge_urls(pages(spark, ["http://a.org/"]), [], model), "verdict") == [("allow",)]
