@@ -67,7 +67,8 @@ def fit_quality_model(
 
     It learns from at most ``max_rows`` labelled documents, chosen by a hash of ``doc_id``. Labels
     other than 0 and 1, and labels without a document, are ignored; several for one document are
-    averaged. With no label at all, the model gives every text one half.
+    averaged. With no label at all, the model gives every text one half. Other columns of either
+    table are ignored.
     """
     usable = (
         labels.where(F.col("quality").isin(0, 1))

@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,16 @@ def prose(seed, words=120):
     return "".join(parts).capitalize() + "end."
 
 
+def plain_counts(text, width):
+    """A text's words, how many of its lines repeat one, and how many words lie in repeated runs."""
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+    words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
+    runs = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+    times = Counter(runs)
+    covered = {at + step for at, run in enumerate(runs) if times[run] > 1 for step in range(width)}
+    return words, len(lines) - len(set(lines)), len(covered)
+
+
 def arrow_table(name, rows):
     """Tuples as a table of the named schema. Columns that a tuple leaves off are null."""
     fields = (field.split(":") for field in SCHEMAS[name].split())

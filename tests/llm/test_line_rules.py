@@ -2,10 +2,11 @@ import pytest
 
 from scorebook.llm import queries
 from scorebook.llm.definitions import sql_definition
-from scorebook.llm.line_rules import LineRules, clean_lines
+from scorebook.llm.line_rules import STATISTICS, LineRules, clean_lines
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
+    plain_counts,
     prose,
     run_sql,
     table,
@@ -15,6 +16,14 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, dicts, stored_rows, tuples
 
 ARTICLE = prose(1, 200)
+BASE_COLUMNS = ("doc_id", *STATISTICS, "base_failed")
+
+
+def plain_base(doc_id, text):
+    words, repeated_lines, repeated_words = plain_counts(text or "", width=3)
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    counts = len(words), len("".join(words)), symbols, repeated_lines, repeated_words
+    return doc_id, *counts, len(words) < 50 or 100 * repeated_words > 50 * len(words)
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +34,8 @@ def sample_verdicts(spark, sample_dir):
 def test_counts_on_the_sample_agree_with_their_definition(sample_verdicts, sample_dir):
     wanted = run_sql(sample_dir, sql_definition("line_rule_counts"))
     assert_same_rows(tuples(sample_verdicts, *wanted.column_names), tuples(wanted))
+    plain = [plain_base(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
+    assert_same_rows(tuples(sample_verdicts, *BASE_COLUMNS), plain)
 
 
 def test_verdicts_on_the_sample_agree_with_its_labels(sample_verdicts, sample_dir):
@@ -38,9 +49,9 @@ def test_counts_of_odd_texts_agree_with_their_definition(spark, tmp_path):
     texts = [*ODD_TEXTS, "a b c", "a b", "c a b c <&> a b c", prose(3, 100_000), "w " * 5000]
     folder = write_corpus(tmp_path, documents=enumerate(texts))
     wanted = run_sql(folder, sql_definition("line_rule_counts"))
-    assert_same_rows(
-        tuples(queries.line_rule_verdicts(spark, folder), *wanted.column_names), tuples(wanted)
-    )
+    found = dicts(queries.line_rule_verdicts(spark, folder))
+    assert_same_rows(tuples(found, *wanted.column_names), tuples(wanted))
+    assert_same_rows(tuples(found, *BASE_COLUMNS), map(plain_base, *zip(*enumerate(texts))))
 
 
 def test_failing_lines_go_and_the_article_stays(spark):

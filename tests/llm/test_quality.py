@@ -1,12 +1,24 @@
+import math
 import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from scorebook.llm import quality, queries
 from scorebook.llm.additive_model import Boosting, fit_additive_model
 from scorebook.llm.sampling import sample_by_id
-from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plain_counts,
+    prose,
+    table,
+    with_clashing,
+    write_corpus,
+)
 from tests.support import assert_same_rows, dicts, stored_rows, tuples
 
 # Every third text is turned into junk, for the test.
@@ -20,6 +32,80 @@ def held_out_accuracy(rule, boosting):
     return model, np.mean((model.probabilities(values[3000:]) > 0.5) == rule(values[3000:]))
 
 
+def plain_features(text):
+    words, repeated_lines, in_repeated_pairs = plain_counts(text, width=2)
+    lines = max(sum(map(bool, text.split("\n"))), 1)
+
+    def mean(measure):
+        return sum(map(measure, words)) / max(len(words), 1)
+
+    return {
+        "words": len(words),
+        "words_per_line": len(words) / lines,
+        "word_length": mean(len),
+        "short_words": mean(lambda word: len(word) <= 3),
+        "words_seen_before": (len(words) - len(set(words))) / max(len(words), 1),
+        "words_in_repeated_pairs": in_repeated_pairs / max(len(words), 1),
+        "duplicate_lines": repeated_lines / lines,
+        "words_with_symbols": mean(lambda word: not set(word).isdisjoint("#*$%&|<>{}\\^~=_")),
+        "words_with_digits": mean(lambda word: not set(word).isdisjoint("0123456789")),
+        "words_without_letters": mean(lambda word: not any(map(str.isalpha, word))),
+        "capitalised_words": mean(lambda word: word[0].isupper()),
+        "upper_case_words": mean(lambda word: word[0].isupper() and word[1:2].isupper()),
+        "sentence_ends": mean(lambda word: word[-1] in ".?。"),
+        "clause_ends": mean(lambda word: word[-1] in ",;:"),
+        "exclamations": mean(lambda word: word[-1] == "!"),
+    }
+
+
+def plain_boosting(values, labels, terms, boosting):
+    """The fitted chances, from trying every cut of every tree on the rows themselves."""
+    rows, good = range(len(labels)), sum(labels)
+    logits = [math.log((good + 1) / (len(labels) - good + 1))] * len(labels)
+
+    def sums(leaf):
+        chances = [1 / (1 + math.exp(-logits[row])) for row in leaf]
+        return sum(labels[leaf]) - sum(chances), 1 + sum(p * (1 - p) for p in chances)
+
+    def best_cut(leaf, term):
+        def parts(cuts):
+            sides = [tuple(values[row, term.features] > cuts) for row in leaf]
+            return [[row for row, own in zip(leaf, sides) if own == side] for side in set(sides)]
+
+        uncut = [math.inf] if len(term.features) == 2 else []
+        options = map(parts, product(*([*edges, *uncut] for edges in term.edges)))
+        real = [option for option in options if uncut or len(option) > 1] or [[leaf]]
+        return max(real, key=lambda option: sum(r * r / c for r, c in map(sums, option)))
+
+    mains, pairs = ([term for term in terms if len(term.features) == n] for n in (1, 2))
+    for term in mains * boosting.cycles + pairs * boosting.pair_cycles:
+        leaves = [list(rows)]
+        for _ in range(boosting.depth if len(term.features) == 1 else 1):
+            leaves = [part for leaf in leaves for part in best_cut(leaf, term)]
+        for leaf in leaves:
+            residual, curvature = sums(leaf)
+            for row in leaf:
+                logits[row] += boosting.learning_rate * residual / curvature
+    return [1 / (1 + math.exp(-logit)) for logit in logits]
+
+
+def test_features_equal_those_counted_word_by_word():
+    texts = [*ODD_TEXTS[1:], *TEXTS[:6], "BUY 2 NOW!! a_b; Why? 好。 A1 --"]
+    found = quality.text_features(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert {name: found[name][row] for name in found} == pytest.approx(plain_features(text))
+
+
+def test_boosting_on_histograms_equals_boosting_on_rows():
+    dice = np.random.default_rng(1)
+    values = dice.uniform(-1, 1, (150, 3))
+    labels = (values[:, 0] + values[:, 1] * values[:, 2] > dice.normal(0, 0.3, 150)).astype(float)
+    boosting = Boosting(bins=8, pair_bins=4, pairs=2, cycles=4, pair_cycles=3, learning_rate=0.3)
+    model = fit_additive_model(values, labels, boosting)
+    expected = plain_boosting(values, labels, model.terms, boosting)
+    assert model.probabilities(values) == pytest.approx(expected)
+
+
 def test_main_effects_learn_a_curve_that_no_line_fits():
     _, accuracy = held_out_accuracy(lambda x: np.abs(x[:, 0]) > 0.5, Boosting(pairs=0))
     assert accuracy > 0.97
