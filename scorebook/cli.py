@@ -8,16 +8,22 @@ import tomllib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.catalog import JOBS
-from scorebook.plans.load import load_csv_tables, load_csv_to_database, publish_to_database
+from scorebook.plans.load import (
+    load_csv_folder,
+    load_csv_tables,
+    load_csv_to_database,
+    publish_to_database,
+)
 from scorebook.plans.reports import run_all_reports
 from scorebook.plans.stages import run_all_stages
 from scorebook.session import build_session
 from scorebook.sources.csv_files import csv_path, write_csv
-from scorebook.sources.tables import write_table
+from scorebook.sources.storage import scratch_folder
+from scorebook.sources.tables import table_path, write_table
 
 # These carry on after a failed step, and give that step's row a null ``row_count``.
 _JOBS_WITH_STEPS = (
@@ -36,14 +42,15 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)
 
-    result = job(build_session(read_settings(config) if config else None), **options)
+    spark = build_session(read_settings(config) if config else None)
+    result, steps = _run(job, spark, options)
     if save and as_csv:
         write_csv(result, csv_path(save, f"{job.__name__}_result"))
     elif save:
         write_table(result, save, f"{job.__name__}_result")
     else:
         result.show(show, truncate=60)
-    return int(job in _JOBS_WITH_STEPS and _has_failed_step(result))
+    return int(steps is not None and _has_failed_step(steps))
 
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
@@ -74,6 +81,16 @@ def read_settings(path: str) -> dict[str, str]:
         return dict(_flattened(tomllib.load(file), prefix=""))
 
 
+def _run(job: Callable, spark: SparkSession, options: dict) -> tuple[DataFrame, DataFrame | None]:
+    """The job's result, and the log of its steps if it has any."""
+    if job is load_csv_folder:
+        out_dir = options["out_dir"] or scratch_folder(spark, "load")
+        result = job(spark, **{**options, "out_dir": out_dir})
+        return result, spark.read.parquet(table_path(out_dir, "load_log"))
+    result = job(spark, **options)
+    return result, result if job in _JOBS_WITH_STEPS else None
+
+
 def _flattened(table: dict[str, Any], prefix: str) -> Iterator[tuple[str, str]]:
     for key, value in table.items():
         if isinstance(value, dict):

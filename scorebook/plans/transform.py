@@ -35,7 +35,13 @@ from scorebook.sources.documents import (
 from scorebook.sources.flattened import flatten_files
 from scorebook.sources.folders import list_files
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
-from scorebook.sources.storage import checkpointed, scratch_folder, staged_for_now, uri_of
+from scorebook.sources.storage import (
+    checkpointed,
+    require_separate,
+    scratch_folder,
+    staged_for_now,
+    uri_of,
+)
 from scorebook.sources.tables import no_rows, of_format, write_table
 
 FILE_LISTING = record(
@@ -61,13 +67,14 @@ def ingest_match_folder(
 
     Returns every file with its size, digest, status and number of balls.
     """
-    key = ["source_path"]
+    out_dir, key = out_dir or scratch_folder(spark, "ingest"), ["source_path"]
+    require_separate(spark, data_dir, out_dir)
     tables = {
         "match_files": KeyedTable(no_rows(spark, TABLES["match_files"]), key, gathered=False),
         "rejected_files": empty_table(spark, REJECTED_FILES, key),
         "file_listing": empty_table(spark, FILE_LISTING, key),
     }
-    target = MergeTarget(spark, out_dir or scratch_folder(spark, "ingest"), tables)
+    target = MergeTarget(spark, out_dir, tables)
     with staged_for_now(_changed_files(spark, data_dir, target), "changes") as changed:
         if not changed.isEmpty():
             _ingest(changed, data_dir, target)

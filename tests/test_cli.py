@@ -32,8 +32,9 @@ def test_a_statement_with_parameters_can_be_saved(empty_dir, tmp_path):
     assert stored_rows(tmp_path, "sql_over_tables_result") == [{"n": 3}]
 
 
-def test_a_failed_step_fails_the_command(tmp_path, out_dir):
-    assert cli.main(["load_csv_tables", str(tmp_path), "--out-dir", out_dir]) == 1
+@pytest.mark.parametrize("job", ["load_csv_tables", "load_csv_folder"])
+def test_a_failed_step_fails_the_command(tmp_path, out_dir, job):
+    assert cli.main([job, str(tmp_path), "--out-dir", out_dir]) == 1
 
 
 def test_settings_are_read_from_nested_tables(tmp_path):
