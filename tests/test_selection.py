@@ -47,10 +47,10 @@ def plain_results(data_dir, appearances):
         yield player, *side, first, last, len(picked), won, len(missed), won_without, difference
 
 
-def test_results_agree_with_counting_each_fixture(spark, data_dir, out_dir):
-    found = results_with_and_without(spark, data_dir, out_dir)
-    expected = list(plain_results(data_dir, stored_rows(out_dir, "player_appearances")))
-    assert expected or not stored_rows(data_dir, "team_sheets")
+def test_results_agree_with_counting_each_fixture(spark, sample_dir, out_dir):
+    found = results_with_and_without(spark, sample_dir, out_dir)
+    expected = list(plain_results(sample_dir, stored_rows(out_dir, "player_appearances")))
+    assert len(expected) > 100
     assert_same_rows(found, expected)
 
 
