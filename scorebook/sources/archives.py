@@ -164,7 +164,7 @@ def unpacking(
         dealt = named.repartition(max(min(files, tasks), 1))
         parts = flat_map(dealt, cut_up, _PARTS).repartition(tasks)
     members = flat_map(parts, partial(inflate, chunk_bytes=chunk_bytes), ARCHIVE_MEMBERS)
-    with temporary_folder(archives.sparkSession, "_unpacking", out_dir) as folder:
+    with temporary_folder(archives.sparkSession, "unpacking", out_dir) as folder:
         yield StagedMembers(folder, write_parquet(members, folder, **MEMBER_FILE_OPTIONS))
 
 

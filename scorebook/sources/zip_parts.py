@@ -29,6 +29,9 @@ from scorebook.sources.zip_format import (
 
 ORIGIN = ("archive_id", "file_name", "fetched_at")
 
+# Asked for so many bytes, the bzip2 and LZMA readers inflate that many stored ones all at once.
+_STEP_BYTES = 1 << 18
+
 # Damage surfaces as many unrelated errors, each codec's own. Only these say nothing about the
 # archive, and have to fail the task so that Spark tries it again.
 _NOT_DAMAGE = (MemoryError, StorageError)
@@ -103,7 +106,7 @@ def _members(part: dict, chunk_bytes: int) -> Iterator[dict]:
 def _chunks(stream: ZipExtFile, chunk_bytes: int) -> Iterator[dict]:
     size, digest = 0, hashlib.sha256()
     for number in count():
-        content = stream.read(chunk_bytes)
+        content = b"".join(_in_steps(stream, chunk_bytes))
         size += len(content)
         digest.update(content)
         if not stream.peek(1):
@@ -113,5 +116,11 @@ def _chunks(stream: ZipExtFile, chunk_bytes: int) -> Iterator[dict]:
         yield {"chunk": number, "content": content}
 
 
+def _in_steps(stream: ZipExtFile, size: int) -> Iterator[bytes]:
+    while size and (step := stream.read(min(size, _STEP_BYTES))):
+        size -= len(step)
+        yield step
+
+
 def _described(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
