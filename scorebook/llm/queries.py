@@ -18,6 +18,7 @@ from scorebook.llm.pii_patterns import KINDS
 from scorebook.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, quality_score
 from scorebook.llm.sampling import is_in_fold, sample_by_id
 from scorebook.llm.tables import read_table, read_texts, vocabulary_path
+from scorebook.sources.storage import staged_for_now
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -114,7 +115,9 @@ def corpus_tagger(documents: DataFrame, max_documents: int = MAX_TRAINING_PASSAG
     """A personal-data tagger, from up to ``max_documents`` ids that the strict patterns label."""
     chosen = sample_by_id(documents.select("doc_id"), max_documents)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    return fit_tagger(label_by_patterns(sample), max_documents)
+    # Two Python steps in one task would double the workers that every executor keeps from then on.
+    with staged_for_now(label_by_patterns(sample), "labelled") as labelled:
+        return fit_tagger(labelled, max_documents)
 
 
 def corpus_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
