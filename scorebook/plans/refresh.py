@@ -34,7 +34,7 @@ from scorebook.sources.flattened import flatten_members
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget, empty_table
 from scorebook.sources.pruning import could_be_among
 from scorebook.sources.storage import require_separate, scratch_folder, staged, temporary_folder
-from scorebook.sources.tables import no_rows, stack
+from scorebook.sources.tables import known_if_empty, no_rows, stack
 from scorebook.sources.zip_parts import ORIGIN
 
 _DONORS = {"city_donors": CITY, "event_donors": EVENT_NAME}
@@ -112,7 +112,7 @@ class RefreshedWarehouse:
         """
         raw_matches, balls, rejects = flatten_members(members)
         added = staged(routed(raw_matches), "headers")
-        replaced = due.select(F.col("replaces").alias("archive_id")).dropna()
+        replaced = known_if_empty(due.select(F.col("replaces").alias("archive_id")).dropna())
         repair_state, actions = self._repair(added, replaced)
 
         def change_of(match_format: str) -> Change:
@@ -154,7 +154,9 @@ class RefreshedWarehouse:
     def _repair(self, added: DataFrame, replaced: DataFrame) -> tuple[dict[str, Change], DataFrame]:
         read = self._target.read
         staying = without(read("headers"), replaced)
-        withdrawn = staged(among(read("headers"), replaced), "withdrawn")
+        withdrawn = among(read("headers"), replaced)
+        if not replaced.isEmpty():
+            withdrawn = staged(withdrawn, "withdrawn")
         cities, events = for_each(
             self._spark,
             _DONORS,

@@ -35,7 +35,7 @@ from scorebook.sources.storage import (
     temporary_folder,
     write_parquet,
 )
-from scorebook.sources.tables import has_table, no_rows, read_table, table_path
+from scorebook.sources.tables import has_table, known_if_empty, no_rows, read_table, table_path
 from scorebook.sources.zip_parts import ORIGIN, cut, inflate
 
 INVALID_ARCHIVES = record(archive_id=LONG, file_name=TEXT, error=TEXT)
@@ -122,10 +122,11 @@ class StagedMembers:
         only when all its files are there.
         """
         spark = self.rows.sparkSession
-        damaged = _receipts(self.rows.where("member_number > 0 AND error IS NOT NULL"))
+        complaints = self.rows.where("member_number > 0 AND error IS NOT NULL")
+        damaged = _receipts(known_if_empty(complaints))
         dropped = damaged.select("archive_id")
         if left_out is not None:
-            dropped = dropped.union(left_out.select("archive_id"))
+            dropped = dropped.union(known_if_empty(left_out).select("archive_id"))
             damaged = damaged.join(left_out, "archive_id", "left_anti")
 
         mended, tainted = no_rows(spark, ARCHIVE_MEMBERS), self._files_holding(dropped)
@@ -143,7 +144,7 @@ class StagedMembers:
         """At most one name per task is collected, however many members there are."""
         places = self.rows.select("archive_id", F.col("_metadata.file_name").alias("staged_file"))
         holding = places.distinct().join(archives, "archive_id", "left_semi")
-        return set(holding.agg(F.collect_set("staged_file")).first()[0])
+        return {name for (name,) in holding.select("staged_file").distinct().collect()}
 
 
 @contextmanager

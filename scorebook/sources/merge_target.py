@@ -22,9 +22,12 @@ from pyspark.sql.types import StructField, StructType
 
 from scorebook.concurrency import for_each
 from scorebook.operators.joins import join_lookup
+from scorebook.operators.partitioning import scan_bytes
 from scorebook.schemas import INT
 from scorebook.sources.pruning import bloom_filter_on, could_be_among
 from scorebook.sources.storage import (
+    exists,
+    mark_complete,
     move_data_files,
     numbered_folders,
     read_note,
@@ -94,7 +97,11 @@ class MergeTarget:
     def _create(self, name: str) -> None:
         if numbered_folders(self._spark, self._path(name), "bucket"):
             raise ValueError(f"{self._path(name)} is kept in hash buckets; use a new folder")
-        self._write(name, self._tables[name].initial_rows, self._path(name), [], first_new=0)
+        rows = self._tables[name].initial_rows
+        if scan_bytes(rows) or exists(self._spark, self._path(name)):
+            self._write(name, rows, self._path(name), [], first_new=0)
+        else:
+            mark_complete(self._spark, self._path(name))
 
     def _stage(self, name: str, change: Change) -> list[int]:
         touched, rows = self._segments_of(name, change.keys), change.rows

@@ -101,3 +101,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the schema's columns."""
     columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
     return spark.range(0).select(*columns).limit(0)
+
+
+def known_if_empty(rows: DataFrame) -> DataFrame:
+    """Look now whether there are rows. If not, Spark can plan away every join with them."""
+    return rows.limit(0) if rows.isEmpty() else rows
