@@ -109,7 +109,9 @@ def test_documents_of_over_half_a_sequence_are_cut_to_fill(spark, tokenizer_dir)
     assert sum(piece["length"] == piece["doc_tokens"] for piece in pieces) >= 40
 
 
-@pytest.mark.parametrize("sizes", [(1400, 1400), (2100, 2100), (1500, 3000), (4000, 4096), (1, 99)])
+@pytest.mark.parametrize(
+    "sizes", [(1400, 1400), (2100, 2100), (1500, 3000), (4000, 4096), (1, 900)]
+)
 def test_padding_is_small_whatever_the_lengths(sizes):
     dice = random.Random(1)
     lengths = [dice.randint(*sizes) for _ in range(1500)]
