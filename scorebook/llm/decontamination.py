@@ -3,7 +3,8 @@
 Documents and items are joined on *seeds*, the runs of a few tokens that they share. A pair whose
 seeds could cover enough of the item is then tiled, and the share of the item under tiles decides.
 The benchmark is sent to the documents in blocks of bounded size, so no document is ever shuffled
-and a passage that a third of the corpus repeats makes no task larger.
+and a passage that a third of the corpus repeats makes no task larger. Only one block is held at a
+time: its results are stored, and its broadcast is destroyed, before the next is sent.
 """
 
 from collections.abc import Iterator
@@ -72,11 +73,12 @@ def benchmark_overlaps(
     """
     spark, schema = documents.sparkSession, from_arrow_schema(_OVERLAPS)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    search = partial(_search, Criteria(**criteria))
-    found = [
-        texts.mapInArrow(partial(search, spark.sparkContext.broadcast(block)), schema)
-        for block in _blocks(benchmark, block_chars)
-    ]
+    rules, found, shared = Criteria(**criteria), [], None
+    for block in _blocks(benchmark, block_chars):
+        if shared:
+            found[-1] = _stored_without(shared, found[-1])
+        shared = spark.sparkContext.broadcast(block)
+        found.append(texts.mapInArrow(partial(_search, rules, shared), schema))
     return stack(found) if found else no_rows(spark, schema)
 
 
@@ -109,10 +111,10 @@ def drop_contaminated(
     Every row is judged by its own text where it is read, so nothing is shuffled, and a clean row
     stays even if its id is null or shared with a contaminated one.
     """
-    rules, clean = Criteria(**criteria), documents
-    for number, block in enumerate(_blocks(benchmark, block_chars)):
-        # Without a table in between, one task would hold all blocks at once.
-        clean = staged(clean, "decontaminated") if number else clean
+    rules, clean, shared = Criteria(**criteria), documents, None
+    for block in _blocks(benchmark, block_chars):
+        if shared:
+            clean = _stored_without(shared, clean)
         shared = documents.sparkSession.sparkContext.broadcast(block)
         clean = clean.where(~_holds_an_item(rules, shared))
     return clean
@@ -141,6 +143,13 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
         yield block
 
 
+def _stored_without(block: Broadcast, rows: DataFrame) -> DataFrame:
+    """Store rows that depend on a block, so that not even a retried task needs it again."""
+    stored = staged(rows, "benchmark-block")
+    block.destroy()
+    return stored
+
+
 def _search(
     criteria: Criteria, block: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

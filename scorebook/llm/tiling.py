@@ -1,12 +1,15 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
 
-from collections import defaultdict
+The longest shared length is found by bisection, which extends all candidates at once by comparing
+their hashes. Positions are never paired, so repetitive texts take no more memory than others.
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-INITIAL_SEARCH_LENGTH = 16
-
 # The base of the rolling hash. It is odd, so it has an inverse modulo 2 ** 64.
 _BASE = 0x100000001B3
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -26,27 +29,21 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_length: int) -> list[Ti
     No token lies in two tiles, and no tile is shorter than ``min_length``. Of equally long runs,
     the one that starts earlier in the item, and then in the text, is taken.
     """
-    item_side, text_side = _Side(item), _Side(text)
-    tiles: list[Tile] = []
-    search = max(INITIAL_SEARCH_LENGTH, min_length)
-    while True:
-        matches = _maximal_matches(item_side, text_side, search)
-        if not matches and search == min_length:
-            return tiles
-        if not matches:
-            search = max(search // 2, min_length)
-        # What is left of an occluded match may be longer than the next, which calls for a rescan.
-        longest_occluded = 0
-        for match in sorted(matches, key=lambda tile: (-tile.length, tile)):
-            if match.length < longest_occluded:
-                break
-            in_item = item_side.free[match.item_start :][: match.length]
-            in_text = text_side.free[match.text_start :][: match.length]
-            if in_item.all() and in_text.all():
-                in_item[:] = in_text[:] = False
-                tiles.append(match)
-            else:
-                longest_occluded = match.length
+    sides, tiles = (_Side(item), _Side(text)), []
+    seeds, at_most = _Runs(0, np.arange(len(item)), np.arange(len(text))), len(item)
+    while at_most >= min_length and (seeds := _shared(*sides, seeds, min_length)):
+        longest = _longest(*sides, seeds, at_most)
+        tiles.extend(_marked(*sides, longest))
+        at_most = longest.length - 1
+    return tiles
+
+
+class _Runs(NamedTuple):
+    """Where runs of ``length`` free tokens start that have their hash on the other side too."""
+
+    length: int
+    in_item: np.ndarray
+    in_text: np.ndarray
 
 
 class _Side:
@@ -55,43 +52,75 @@ class _Side:
     def __init__(self, tokens: np.ndarray):
         self.tokens = tokens
         self.free = np.ones(len(tokens), bool)
+        self._walls = np.array([len(tokens)])
         powers = np.cumprod(np.full(len(tokens), _BASE, np.uint64))
         self._undo = np.cumprod(np.full(len(tokens), _INVERSE, np.uint64))
         self._running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens * powers)])
 
-    def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and Karp-Rabin hash of every run of ``length`` free tokens."""
-        covered = np.concatenate([[0], np.cumsum(~self.free)])
-        starts = np.flatnonzero(covered[length:] == covered[:-length])
-        return starts, (self._running[starts + length] - self._running[starts]) * self._undo[starts]
-
-    def token_before(self, start: int) -> int | None:
-        """The free token in front of a position, if there is one."""
-        return int(self.tokens[start - 1]) if start and self.free[start - 1] else None
-
-
-def _maximal_matches(item: _Side, text: _Side, length: int) -> list[Tile]:
-    """All shared runs of at least ``length`` free tokens that extend in neither direction."""
-    item_starts, item_hashes = item.free_windows(length)
-    text_starts, text_hashes = text.free_windows(length)
-    # Keeping starts apart by the token before them skips the insides of long runs in one step.
-    starts_by_hash = defaultdict(lambda: defaultdict(list))
-    for start, value in zip(item_starts.tolist(), item_hashes.tolist()):
-        starts_by_hash[value][item.token_before(start)].append(start)
-
-    hits = np.isin(text_hashes, item_hashes)
-    candidates = (
-        _extended(item, text, item_start, text_start)
-        for text_start, value in zip(text_starts[hits].tolist(), text_hashes[hits].tolist())
-        for before, starts in starts_by_hash[value].items()
-        if before is None or before != text.token_before(text_start)
-        for item_start in starts
-    )
-    return [match for match in candidates if match.length >= length]
-
-
-def _extended(item: _Side, text: _Side, item_start: int, text_start: int) -> Tile:
-    room = min(len(item.tokens) - item_start, len(text.tokens) - text_start)
-    ours, theirs = slice(item_start, item_start + room), slice(text_start, text_start + room)
-    agree = (item.tokens[ours] == text.tokens[theirs]) & item.free[ours] & text.free[theirs]
-    return Tile(item_start, text_start, room if agree.all() else int(agree.argmin()))
+    def with_room(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Those of the positions at which ``length`` free tokens start."""
+        room = self._walls[np.searchsorted(self._walls, starts)] - starts
+        return starts[self.free[starts] & (room >= length)]
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The Karp-Rabin hash of the ``length`` tokens at each position."""
+        return (self._running[starts + length] - self._running[starts]) * self._undo[starts]
+
+    def cover(self, start: int, length: int) -> None:
+        """Lay a tile."""
+        self.free[start : start + length] = False
+        self._walls = np.insert(self._walls, np.searchsorted(self._walls, start), start)
+
+
+def _shared(item: _Side, text: _Side, shorter: _Runs, length: int) -> _Runs | None:
+    """Those of the runs that reach ``length`` on both sides, if there are any."""
+    in_item = item.with_room(shorter.in_item, length)
+    in_text = text.with_room(shorter.in_text, length)
+    ours, theirs = item.hashes(in_item, length), text.hashes(in_text, length)
+    found = _among(theirs, ours)
+    if not found.any():
+        return None
+    return _Runs(length, in_item[_among(ours, theirs[found])], in_text[found])
+
+
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    ordered = np.sort(others)
+    return np.searchsorted(ordered, values, "left") < np.searchsorted(ordered, values, "right")
+
+
+def _longest(item: _Side, text: _Side, runs: _Runs, at_most: int) -> _Runs:
+    while runs.length < at_most:
+        length = (runs.length + at_most + 1) // 2
+        if longer := _shared(item, text, runs, length):
+            runs = longer
+        else:
+            at_most = length - 1
+    return runs
+
+
+def _marked(item: _Side, text: _Side, runs: _Runs) -> Iterator[Tile]:
+    """Give each free run of the item the first free run of the text that really has its tokens."""
+    length = runs.length
+
+    def is_free(side: _Side, start: int) -> bool:
+        # A tile of the same length cannot reach into a run without covering one of its ends.
+        return side.free[start] and side.free[start + length - 1]
+
+    def hashed(side: _Side, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        return zip(starts.tolist(), side.hashes(starts, length).tolist())
+
+    queues = defaultdict(deque)
+    for start, value in hashed(text, runs.in_text):
+        queues[value].append(start)
+    for start, value in hashed(item, runs.in_item):
+        if not is_free(item, start):
+            continue
+        queue, wanted = queues[value], item.tokens[start : start + length]
+        while queue and not is_free(text, queue[0]):
+            queue.popleft()
+        for place in queue:
+            if is_free(text, place) and np.array_equal(wanted, text.tokens[place : place + length]):
+                item.cover(start, length)
+                text.cover(place, length)
+                yield Tile(start, place, length)
+                break

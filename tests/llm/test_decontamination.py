@@ -1,12 +1,13 @@
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorebook.llm import decontamination, queries
+from scorebook.llm import decontamination, queries, tiling
 from scorebook.llm.tiling import greedy_tiles
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing
 from tests.support import assert_same_rows, stored_rows, tuples
@@ -48,6 +49,41 @@ def test_a_text_of_one_repeated_token_is_tiled_once():
     assert greedy_tiles(np.ones(300, np.uint64), np.ones(20_000, np.uint64), 4) == [(0, 0, 300)]
 
 
+def test_a_billion_equally_long_matches_are_tiled_without_being_listed():
+    item = np.tile(np.array([1, 1, 1, 1, 2], np.uint64), 5_000)
+    text = np.tile(np.array([1, 1, 1, 1, 3], np.uint64), 200_000)
+    assert greedy_tiles(item, text, 4) == [(at, at, 4) for at in range(0, len(item), 5)]
+
+
+@settings(deadline=None, max_examples=200)
+@given(tokens, tokens, st.integers(1, 5))
+def test_colliding_hashes_change_no_tile(item, text, min_length):
+    # With a base of 1, all runs with the same sum have the same hash.
+    with mock.patch.multiple(tiling, _BASE=1, _INVERSE=1):
+        found = greedy_tiles(np.array(item, np.uint64), np.array(text, np.uint64), min_length)
+    assert found == plain_tiles(item, text, min_length)
+
+
+@pytest.mark.parametrize(
+    ("search", "doc_ids"),
+    [(decontamination.benchmark_overlaps, [0, 1, 2]), (decontamination.drop_contaminated, [3])],
+)
+def test_only_one_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch, search, doc_ids):
+    broadcast, sent, held = spark.sparkContext.broadcast, [], []
+
+    def noting(block):
+        sent.append(broadcast(block))
+        held.append(sum(shared._jbroadcast.isValid() for shared in sent))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    texts = [prose(seed, 30) for seed in range(4)]
+    benchmark = table(spark, "benchmark", enumerate(texts[:3]))
+    found = search(documents(spark, texts), benchmark, block_chars=1)
+    assert sorted(doc_id for (doc_id,) in tuples(found, "doc_id")) == doc_ids
+    assert held == [1, 1, 1]
+
+
 @pytest.mark.parametrize("block_chars", [400, 10**6])
 def test_overlaps_agree_with_tiling_every_pair(spark, block_chars):
     dice = random.Random(3)
