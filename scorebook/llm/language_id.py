@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.llm.texts import offsets_of, over_texts, text_slices, whole_text
 
@@ -29,6 +30,10 @@ MAX_MODEL_BYTES = 256 << 20
 _WORKING_CELLS = 1 << 18
 _COUNTED_CELLS = 1 << 24
 
+_VERDICT = pa.schema(
+    dict(lang_pred=pa.string(), score=pa.float64(), runner_up=pa.string(), margin=pa.float64())
+)
+
 _GAP = ord(" ")
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -95,14 +100,21 @@ class LanguageModel:
         return joint
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's likeliest language as ``lang``, and its posterior chance as ``score``."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """For each text, the four values that :func:`with_language` describes."""
+        best, second = (np.full(len(texts), name, object) for name in (UNDETERMINED, None))
+        scores, margins = np.zeros((2, len(texts)))
         readable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
         if self.languages and len(readable):
-            joint = self.log_joint(texts.take(readable))
-            names[readable] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+            judged, names = texts.take(readable), np.array(self.languages, object)
+            joint = self.log_joint(judged)
+            behind = joint.max(axis=1, keepdims=True) - joint
+            ranking = behind.argsort(axis=1, kind="stable")
+            best[readable], scores[readable] = names[ranking[:, 0]], 1 / np.exp(-behind).sum(axis=1)
+            if len(names) > 1:
+                lead = behind[np.arange(len(judged)), ranking[:, 1]]
+                second[readable] = names[ranking[:, 1]]
+                margins[readable] = lead / pc.utf8_length(judged).to_numpy()
+        return pa.record_batch([best, scores, second, margins], schema=_VERDICT).to_struct_array()
 
 
 def fit_language_model(
@@ -127,14 +139,22 @@ def fit_language_model(
         raise ValueError(f"{max_model_bytes} bytes hold only {room} languages; use fewer bits")
     languages = sorted(sizes)
 
+    def as_one_row(counts: pa.Table) -> pa.Table:
+        dense = np.zeros(ngrams.buckets, np.float32)
+        dense[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+        return pa.table({"language": counts["language"][:1], "counts": [dense.tobytes()]})
+
+    # As a row per bucket, the sums would be three times the size that was checked above.
     counted = (
         rows.mapInArrow(partial(_count, ngrams, languages), "language int, bucket int, n long")
         .groupBy("language", "bucket")
         .agg(F.sum("n").cast("float").alias("n"))
-        .toArrow()
+        .groupBy("language")
+        .applyInArrow(as_one_row, "language int, counts binary")
     )
     matrix = np.zeros((ngrams.buckets + 1, len(languages)), np.float32)
-    matrix[counted["bucket"].to_numpy(), counted["language"].to_numpy()] = counted["n"].to_numpy()
+    for language, counts in counted.collect():
+        matrix[:-1, language] = np.frombuffer(counts, np.float32)
     seen = matrix.any(axis=1)
     smoothed = matrix[seen] + np.float32(smoothing)
     matrix[seen] = np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64))
@@ -145,9 +165,13 @@ def fit_language_model(
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole ``text`` and nothing else.
 
-    A text that is null or has no letter is 'und' with score 0, as is every text if the model knows
-    no language. Of languages that tie, the least wins. Every row is judged alone. Columns with
-    these two names are replaced, and all others pass through.
+    The score is a posterior chance, and so nearly 1 for any long text. To tell mixed or foreign
+    texts from clean ones, use ``margin``: the lead in log probability over the ``runner_up``, per
+    character, which does not grow with the length. Without a runner-up it is 0.
+
+    A text that is null or has no letter is 'und' with score 0 and no runner-up, as is every text if
+    the model knows no language. Of languages that tie, the least wins. Every row is judged alone.
+    Columns with these four names are replaced, and all others pass through.
     """
     matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
     rest = replace(model, log_probabilities=None)
@@ -155,8 +179,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return replace(rest, log_probabilities=matrix.value).predict(texts)
 
-    verdict = over_texts(predict, "lang string, score double")("text")
-    return documents.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+    verdict = over_texts(predict, from_arrow_schema(_VERDICT).simpleString())("text")
+    return documents.withColumns({name: verdict[name] for name in _VERDICT.names})
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -92,7 +92,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that has not seen the ``held_out`` quarter."""
     documents = read_texts(spark, data_dir).withColumn("held_out", is_in_fold(2, folds=4))
     model = fit_language_model(documents.where("NOT held_out"))
-    return with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+    judged = with_language(documents, model)
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "runner_up", "margin")
 
 
 def filter_interactions(spark: SparkSession, data_dir: str, part: str = "lang") -> DataFrame:

@@ -26,6 +26,7 @@ LABELLED = [
     ("qqq xxx qqq", None),
 ]
 UNSEEN = ["THROUGH the other town", "durch die Stadt", "старому городу", "老城", "a", "w", "qx ξ"]
+VERDICT = ("lang_pred", "score", "runner_up", "margin")
 
 
 def labelled(spark, pairs=LABELLED):
@@ -54,8 +55,9 @@ def plain_prediction(text, smoothing=0.1):
         )
         for lang, seen in counts.items()
     }
-    best = max(joint, key=joint.get)
-    return best, 1 / sum(math.exp(value - joint[best]) for value in joint.values())
+    best, second, *_ = sorted(joint, key=lambda lang: -joint[lang])
+    score = 1 / sum(math.exp(value - joint[best]) for value in joint.values())
+    return best, score, second, (joint[best] - joint[second]) / len(text)
 
 
 def counted(ngrams, texts, stretch):
@@ -68,7 +70,7 @@ def counted(ngrams, texts, stretch):
 
 def test_predictions_equal_those_of_plain_naive_bayes(spark):
     model = fit_language_model(labelled(spark), Ngrams(bits=22))
-    found = with_language(documents(spark, UNSEEN), model).select("text", "lang_pred", "score")
+    found = with_language(documents(spark, UNSEEN), model).select("text", *VERDICT)
     assert_same_rows(found, [(text, *plain_prediction(text)) for text in UNSEEN], tolerance=1e-4)
     assert [plain_prediction(text)[0] for text in UNSEEN[:4]] == ["en", "de", "ru", "zh"]
 
@@ -110,25 +112,36 @@ def test_odd_rows_and_clashing_columns(spark):
     model = fit_language_model(with_clashing(labelled(spark), "n", "bucket", "language", "count"))
     texts = [*ODD_TEXTS, "12 + 3 😀 ́", "one"]
     rows = table(spark, "documents", [(None, text, "ru") for text in texts])
-    judged = dicts(with_language(with_clashing(rows, "score", "lang_pred", "verdict"), model))
+    judged = dicts(with_language(with_clashing(rows, *VERDICT, "verdict"), model))
     assert [row["text"] for row in judged] == texts
     for row in judged:
         has_letter = any(character.isalpha() for character in row["text"] or "")
         assert (row["lang_pred"] in model.languages) == has_letter == (0 < row["score"] <= 1)
-        assert has_letter or (row["lang_pred"], row["score"]) == ("und", 0)
+        assert has_letter or [row[name] for name in VERDICT] == ["und", 0, None, 0]
     assert judged[3] == judged[-1] and judged[0]["verdict"] == "clash"
 
 
 def test_a_tie_goes_to_the_least_language(spark):
     model = fit_language_model(labelled(spark, [("same words", "zz"), ("same words", "aa")]))
     judged = with_language(documents(spark, ["same"]), model)
-    assert tuples(judged, "lang_pred", "score") == [("aa", 0.5)]
+    assert tuples(judged, *VERDICT) == [("aa", 0.5, "zz", 0.0)]
+
+
+def test_the_margin_tells_a_mixed_text_from_a_clean_one_of_any_length(spark):
+    english, german = (f"{LABELLED[at][0]} " for at in (0, 2))
+    texts = [german * 10, german * 1000, german * 600 + english * 400]
+    judged = with_language(documents(spark, texts), fit_language_model(labelled(spark)))
+    short, long, mixed = dicts(judged)
+    assert short["score"] == long["score"] == mixed["score"] == 1
+    assert short["margin"] == pytest.approx(long["margin"], rel=0.05)
+    assert (mixed["lang_pred"], mixed["runner_up"]) == ("de", "en")
+    assert mixed["margin"] < long["margin"] / 2
 
 
 def test_without_labels_no_language_is_determined(spark, tmp_path):
     assert queries.document_languages(spark, write_corpus(tmp_path)).count() == 0
     judged = queries.document_languages(spark, write_corpus(tmp_path, documents=[(None, "words")]))
-    assert tuples(judged) == [(None, False, "und", 0.0)]
+    assert tuples(judged) == [(None, False, "und", 0.0, None, 0.0)]
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
@@ -142,7 +155,7 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
 
     rows = [(n, "zzz zz", "xx") if is_held_out(n) else (n, "words", "en") for n in range(40)]
     judged = queries.document_languages(spark, write_corpus(tmp_path, documents=rows))
-    assert sorted(tuples(judged)) == [(n, is_held_out(n), "en", 1.0) for n in range(40)]
+    assert sorted(tuples(judged)) == [(n, is_held_out(n), "en", 1.0, None, 0.0) for n in range(40)]
 
 
 def test_held_out_documents_get_their_language(spark, large_dir):
