@@ -5,6 +5,7 @@ judging are both plain DataFrame expressions, and judging needs neither a shuffl
 """
 
 import json
+import logging
 import re
 import string
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from scorebook.sources.storage import cached
 
+log = logging.getLogger(__name__)
+
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -99,10 +102,17 @@ def _url_part(url: Column, group: int) -> Column:
 
 
 def fit_url_model(
-    labelled: DataFrame, start: UrlModel = UrlModel(), steps: int = 12, ridge: float = 0.05
+    labelled: DataFrame,
+    start: UrlModel = UrlModel(),
+    steps: int = 100,
+    ridge: float = 0.05,
+    tolerance: float = 1e-4,
 ) -> UrlModel:
     """Fit a model to a table of ``url`` and ``blocked``, by scaled gradient steps with momentum.
 
+    The fit ends once a further step promises to lower the mean log loss by no more than
+    ``tolerance``. If ``steps`` do not get it there, it logs a warning and returns the last model.
+
     Each step is one aggregation, which returns at most one row per bucket. Other columns, and rows
     without a label, are ignored. Repeated rows count each time. Without rows ``start`` is returned.
     """
@@ -113,14 +123,22 @@ def fit_url_model(
     )
     model, values, velocity = start, [*start.weights, start.bias], [0.0] * (size + 1)
     with cached(examples):
-        for _ in range(steps):
+        negligible = tolerance * examples.count()
+        for number in range(steps):
+            promised = 0.0
             for at, slope, curvature in _slopes(examples, model).collect():
-                step = 2 * (slope - ridge * values[at]) / (curvature + _DAMPING)
+                pull = slope - ridge * values[at]
+                step = 2 * pull / (curvature + _DAMPING)
+                promised += pull * step
                 velocity[at] = _MOMENTUM * velocity[at] + step
                 values[at] += velocity[at]
+            log.debug("Step %d promises to lower the log loss by %g", number + 1, promised)
+            if promised <= negligible:
+                return model
             # The weights become part of every plan, so they are kept short.
             *weights, bias = (round(value, 4) for value in values)
             model = replace(start, weights=tuple(weights), bias=bias)
+    log.warning("The URL model has not converged in %d steps", steps)
     return model
 
 

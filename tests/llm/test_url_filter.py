@@ -102,6 +102,16 @@ def test_the_fit_reaches_the_loss_of_a_dense_logistic_regression(spark):
     assert loss(best) <= loss(np.array([*model.weights, model.bias])) < 1.01 * loss(best)
 
 
+def test_the_fit_ends_when_it_has_converged_and_warns_if_it_has_not(spark, caplog):
+    rows = [("http://bets/", 1), ("http://news/", 0)] * 40 + [("http://bets/", 0)] * 10
+    examples, start = labelled(spark, rows), UrlModel((0.0,) * 16)
+    settled = fit_url_model(examples, start, tolerance=1e-3)
+    assert settled != start and fit_url_model(examples, settled, tolerance=1e-3) == settled
+    assert "not converged" not in caplog.text
+    assert fit_url_model(examples, start, steps=1) != settled
+    assert "not converged" in caplog.text
+
+
 def test_empty_tables(spark):
     model = fit_url_model(labelled(spark, []), steps=1)
     assert tuples(judge_urls(pages(spark, ["http://a.org/"]), [], model), "verdict") == [("allow",)]
