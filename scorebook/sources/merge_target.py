@@ -3,7 +3,11 @@
 A table is a set of ``segment`` folders, each the output of one task. A merge rewrites only the
 segments that hold a changed key, and new keys get new segments, so what it writes follows the size
 of the change and not that of the table. To find those segments, it reads only the row groups whose
-range and Bloom filter of the first key column admit a changed key.
+range and Bloom filter of the first key column admit a changed key, and shuffles only the stored
+keys that pass a sieve of the changed ones.
+
+Many small merges would leave ever more small files. So small segments of about one size are joined
+once there are enough of them, and the folders that this leaves vacant take the next new segments.
 
 The new segments are first written to a staging folder and noted as pending. A run that finds a
 pending note publishes them again, which also makes a merge into several tables all or nothing.
@@ -12,7 +16,9 @@ A target takes one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,11 +30,12 @@ from scorebook.concurrency import for_each
 from scorebook.operators.joins import join_lookup
 from scorebook.operators.partitioning import scan_bytes
 from scorebook.schemas import INT
-from scorebook.sources.pruning import bloom_filter_on, could_be_among
+from scorebook.sources.pruning import bloom_filter_on, could_be_among, sieved
 from scorebook.sources.storage import (
     exists,
     mark_complete,
     move_data_files,
+    numbered_folder_bytes,
     numbered_folders,
     read_note,
     write_note,
@@ -38,6 +45,14 @@ from scorebook.sources.tables import no_rows, table_path
 
 SEGMENT = "segment"
 
+# Once a table has so many small segments of one size class, they are joined into full ones.
+CROWD = 32
+SMALL_SEGMENT_BYTES = 16 << 20
+FULL_SEGMENT_BYTES = 64 << 20
+
+# The keys of a smaller table are shuffled sooner than a sieve is built.
+SIEVED_TABLE_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -89,8 +104,13 @@ class MergeTarget:
 
     def merge(self, changes: Mapping[str, Change]) -> None:
         """Apply all the changes, or after a crash either all or none of them."""
-        replaced = for_each(self._spark, changes, lambda name: self._stage(name, changes[name]))
-        pending = dict(zip(changes, replaced))
+        self._commit(changes, lambda name: self._stage(name, changes[name]))
+        if crowded := {name: sizes for name in changes if (sizes := self._crowded(name))}:
+            self._commit(crowded, lambda name: self._stage_joined(name, crowded[name]))
+
+    def _commit(self, names: Collection[str], stage: Callable[[str], list[int]]) -> None:
+        """Publish what ``stage`` writes for each table, in place of the segments that it names."""
+        pending = dict(zip(names, for_each(self._spark, names, stage)))
         write_note(self._spark, self._pending_note, pending)
         self._publish(pending)
 
@@ -99,7 +119,7 @@ class MergeTarget:
             raise ValueError(f"{self._path(name)} is kept in hash buckets; use a new folder")
         rows = self._tables[name].initial_rows
         if scan_bytes(rows) or exists(self._spark, self._path(name)):
-            self._write(name, rows, self._path(name), [], first_new=0)
+            self._write(name, self._dealt(name, rows), self._path(name), [], first_new=0)
         else:
             mark_complete(self._spark, self._path(name))
 
@@ -108,9 +128,29 @@ class MergeTarget:
         if touched:
             kept = self._join_keys(name, self._in_segments(name, touched), change.keys, "left_anti")
             rows = kept.unionByName(rows.select(*kept.columns))
+        return self._stage_instead(name, self._dealt(name, rows), touched)
+
+    def _stage_joined(self, name: str, sizes: Mapping[int, int]) -> list[int]:
+        small, full = sorted(sizes), math.ceil(sum(sizes.values()) / FULL_SEGMENT_BYTES)
+        return self._stage_instead(name, self._in_segments(name, small).coalesce(full), small)
+
+    def _stage_instead(self, name: str, rows: DataFrame, replaced: list[int]) -> list[int]:
         last = max(numbered_folders(self._spark, self._path(name), SEGMENT), default=-1)
-        self._write(name, rows, self._staging(name), touched, last + 1)
-        return touched
+        self._write(name, rows, self._staging(name), replaced + self._vacant(name), last + 1)
+        return replaced
+
+    def _crowded(self, name: str) -> dict[int, int]:
+        """The sizes of the segments to join. Classes lie 16 times apart, so a row moves rarely."""
+        vacant, classes = set(self._vacant(name)), defaultdict(dict)
+        for number, size in numbered_folder_bytes(self._spark, self._path(name), SEGMENT).items():
+            if size < SMALL_SEGMENT_BYTES and number not in vacant:
+                classes[size.bit_length() // 4][number] = size
+        crowds = (sizes for sizes in classes.values() if len(sizes) >= CROWD)
+        return {number: size for sizes in crowds for number, size in sizes.items()}
+
+    def _vacant(self, name: str) -> list[int]:
+        """The segments without rows. If a crash loses this note, they are merely not used again."""
+        return read_note(self._spark, self._vacancy_note(name)).get("segments", [])
 
     def _publish(self, pending: Mapping[str, list[int]]) -> None:
         if pending:
@@ -125,12 +165,16 @@ class MergeTarget:
             folder = f"{SEGMENT}={number}"
             move_data_files(self._spark, f"{staging}/{folder}", f"{path}/{folder}")
         if ready.intersection(replaced):
+            options = bloom_filter_on(self._tables[name].keys[0])
             writer = self._scan(name, staging).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(path, "overwrite", SEGMENT)
+            writer.options(**options).parquet(path, "overwrite", SEGMENT)
         # A dynamic overwrite passes over a segment that has lost its last row.
         nothing = self._tables[name].initial_rows.limit(0)
         for number in set(replaced) - ready:
             nothing.write.parquet(f"{path}/{SEGMENT}={number}", "overwrite")
+        vacant_before = self._vacant(name)
+        if (vacant := sorted({*vacant_before, *replaced} - ready)) != vacant_before:
+            write_note(self._spark, self._vacancy_note(name), {"segments": vacant})
 
     def _segments_of(self, name: str, keys: DataFrame) -> list[int]:
         """At most one number per segment is collected, however many keys there are."""
@@ -142,7 +186,8 @@ class MergeTarget:
     def _places(self, name: str, keys: DataFrame) -> DataFrame:
         """The key and segment of the stored rows that may have one of the keys."""
         columns, stored = self._tables[name].keys, self._scan(name, self._path(name))
-        return stored.where(could_be_among(keys, columns[0])).select(*columns, SEGMENT)
+        places = stored.where(could_be_among(keys, columns[0])).select(*columns, SEGMENT)
+        return sieved(places, keys, columns) if scan_bytes(stored) >= SIEVED_TABLE_BYTES else places
 
     def _is_empty(self, name: str) -> bool:
         return not numbered_folders(self._spark, self._path(name), SEGMENT)
@@ -158,6 +203,12 @@ class MergeTarget:
         schema = StructType([*self._tables[name].initial_rows.schema, StructField(SEGMENT, INT)])
         return self._spark.read.schema(schema).parquet(path)
 
+    def _dealt(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        rows = rows.select(*table.initial_rows.columns)
+        # Rebalancing makes segments of even size, and spreads only a hot key over several.
+        return rows.hint("rebalance", *table.keys) if table.gathered else rows
+
     def _write(
         self, name: str, rows: DataFrame, path: str, reused: list[int], first_new: int
     ) -> None:
@@ -165,11 +216,8 @@ class MergeTarget:
         table, task = self._tables[name], F.spark_partition_id()
         numbers = F.from_json(F.lit(json.dumps(reused)), "array<int>")
         segment = F.coalesce(F.get(numbers, task), task + first_new - len(reused))
-        rows = rows.select(*table.initial_rows.columns)
-        # Rebalancing makes segments of even size, and spreads only a hot key over several.
-        dealt = rows.hint("rebalance", *table.keys) if table.gathered else rows
         options = bloom_filter_on(table.keys[0])
-        write_parquet(dealt.withColumn(SEGMENT, segment), path, [SEGMENT], **options)
+        write_parquet(rows.withColumn(SEGMENT, segment), path, [SEGMENT], **options)
 
     def _path(self, name: str) -> str:
         return table_path(self._folder, name)
@@ -177,6 +225,9 @@ class MergeTarget:
     def _staging(self, name: str) -> str:
         return f"{self._folder}/staging/{name}"
 
+    def _vacancy_note(self, name: str) -> str:
+        return f"{self._path(name)}/_vacant.json"
+
 
 def empty_table(spark: SparkSession, schema: StructType, keys: Sequence[str]) -> KeyedTable:
     """A table that starts without rows."""

@@ -6,6 +6,7 @@ Paths may name any file system that Hadoop supports.
 import json
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -171,6 +172,15 @@ def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in names)
 
 
+def numbered_folder_bytes(spark: SparkSession, path: str, label: str) -> dict[int, int]:
+    """The size of the Parquet files in each folder ``label=n`` of ``path``, by ``n``."""
+    files, pattern = _locate(spark, f"{path}/{label}=*/*.parquet")
+    sizes = Counter()
+    for status in files.globStatus(pattern) or ():
+        sizes[int(status.getPath().getParent().getName().partition("=")[2])] += status.getLen()
+    return sizes
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Record a job's progress in a small JSON file."""
     files, location = _locate(spark, path)

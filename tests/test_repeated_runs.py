@@ -90,7 +90,9 @@ def rows_scanned(rows):
     return scan.metrics().apply("numOutputRows").value()
 
 
-@pytest.mark.parametrize(("key", "batch_rows"), [("md5(string(id))", 3), ("id", 600)])
+@pytest.mark.parametrize(
+    ("key", "batch_rows"), [("md5(string(id))", 3), ("md5(string(id))", 500), ("id", 600)]
+)
 def test_a_merge_of_new_keys_does_not_read_the_stored_ones(spark, out_dir, key, batch_rows):
     def batch(first, count):
         return spark.range(first, first + count).select(F.expr(key).alias("key"))
@@ -106,6 +108,15 @@ def test_a_merge_of_new_keys_does_not_read_the_stored_ones(spark, out_dir, key,
     assert 0 < rows_scanned(target._places("t", batch(0, 1))) <= 900 + batch_rows
 
 
+def test_a_rewritten_segment_is_still_passed_over(spark, out_dir):
+    def batch(*bounds):
+        return spark.range(*bounds).selectExpr("md5(string(id)) AS key")
+
+    target = MergeTarget(spark, out_dir, {"t": KeyedTable(batch(900), ["key"])})
+    target.merge({"t": Change(batch(1), batch(1))})
+    assert rows_scanned(target._places("t", batch(900, 910))) == 0
+
+
 @pytest.mark.parametrize("most_listed", [1, 500])
 @pytest.mark.parametrize("keys", ["'a', 'c', NULL", "NULL", "'a', string(x'ff')"])
 def test_pruning_passes_every_row_that_has_a_key(spark, monkeypatch, most_listed, keys):
