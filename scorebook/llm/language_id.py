@@ -30,6 +30,9 @@ MAX_MODEL_BYTES = 256 << 20
 _WORKING_CELLS = 1 << 18
 _COUNTED_CELLS = 1 << 24
 
+# The summed counts are collected as this many dense stripes of the matrix.
+_STRIPES = 1 << 10
+
 _VERDICT = pa.schema(
     dict(lang_pred=pa.string(), score=pa.float64(), runner_up=pa.string(), margin=pa.float64())
 )
@@ -139,22 +142,7 @@ def fit_language_model(
         raise ValueError(f"{max_model_bytes} bytes hold only {room} languages; use fewer bits")
     languages = sorted(sizes)
 
-    def as_one_row(counts: pa.Table) -> pa.Table:
-        dense = np.zeros(ngrams.buckets, np.float32)
-        dense[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-        return pa.table({"language": counts["language"][:1], "counts": [dense.tobytes()]})
-
-    # As a row per bucket, the sums would be three times the size that was checked above.
-    counted = (
-        rows.mapInArrow(partial(_count, ngrams, languages), "language int, bucket int, n long")
-        .groupBy("language", "bucket")
-        .agg(F.sum("n").cast("float").alias("n"))
-        .groupBy("language")
-        .applyInArrow(as_one_row, "language int, counts binary")
-    )
-    matrix = np.zeros((ngrams.buckets + 1, len(languages)), np.float32)
-    for language, counts in counted.collect():
-        matrix[:-1, language] = np.frombuffer(counts, np.float32)
+    matrix = _count_matrix(rows, ngrams, languages)
     seen = matrix.any(axis=1)
     smoothed = matrix[seen] + np.float32(smoothing)
     matrix[seen] = np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64))
@@ -199,6 +187,30 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
 
 
+def _count_matrix(rows: DataFrame, ngrams: Ngrams, languages: list[str]) -> np.ndarray:
+    """The counts by bucket and language. No more is collected than the matrix itself holds."""
+    stripes = min(_STRIPES, ngrams.buckets)
+
+    def dense(counts: pa.Table) -> pa.Table:
+        buckets, numbers, sums = (counts[name].to_numpy() for name in ("bucket", "language", "n"))
+        cells = np.zeros((ngrams.buckets // stripes, len(languages)), np.float32)
+        cells[buckets // stripes, numbers] = sums
+        return pa.table({"stripe": counts["stripe"][:1], "cells": [cells.tobytes()]})
+
+    striped = (
+        rows.mapInArrow(partial(_count, ngrams, languages), "language int, bucket int, n long")
+        .groupBy("language", "bucket")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("stripe", F.col("bucket") % stripes)
+        .groupBy("stripe")
+        .applyInArrow(dense, "stripe int, cells binary")
+    )
+    matrix = np.zeros((ngrams.buckets + 1, len(languages)), np.float32)
+    for stripe, cells in striped.collect():
+        matrix[stripe:-1:stripes] = np.frombuffer(cells, np.float32).reshape(-1, len(languages))
+    return matrix
+
+
 def _count(
     ngrams: Ngrams, languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
