@@ -2,8 +2,10 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,8 @@ from scorebook.functions.numbers import or_zero
 from scorebook.operators.columns import nested_as_json
 from scorebook.schemas import INT, TABLES
 from scorebook.session import runs_in_one_process
-from scorebook.sources.jdbc import transaction
-from scorebook.sources.storage import qualified, scratch_folder
+from scorebook.sources.jdbc import exact_text, quoted, transaction
+from scorebook.sources.storage import qualified, scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,11 @@ LOAD_ATTEMPTS = 3
 # A table that is shared among connections gets this column, which numbers its rows, and an index.
 ROW_ID = "row_id"
 
+# Databases refuse to group long texts, or compare only their beginnings.
+GROUPED_TEXT_LENGTH = 250
+
+_EVERY_ROW = "1 = 1"
+
 
 def is_database(location: str) -> bool:
     """Whether a location names a database rather than a folder."""
@@ -118,15 +125,54 @@ class Database:
         Each connection reads its own range of an indexed integer column, so the database reads
         every row once. A table without such a column is read through one connection.
         """
-        options = {"fetchsize": "10000", **self.options, **self._ranges(spark, name)}
-        stored = spark.read.jdbc(self.url, name, properties=options).select(*TABLES[name].names)
-        nested = [column for column in TABLES[name] if is_nested(column.dataType)]
-        return stored.withColumns({c.name: F.from_json(c.name, c.dataType) for c in nested})
+        stored = self._rows(spark, name, self._ranges(spark, name))
+        return _restored(stored.select(*TABLES[name].names), name)
+
+    def tally(self, spark: SparkSession, name: str, keys: Sequence[str], value: str) -> DataFrame:
+        """A published table's number of ``rows`` and sum of ``value``, by text or list ``keys``.
 
-    def _ranges(self, spark: SparkSession, name: str) -> dict[str, str]:
+        The database groups each connection's range, so only the groups travel, and equal keys may
+        come more than once. Keys compare exactly. Rows that the database cannot group that way,
+        as their keys are too long or its dialect is unknown, come as groups of one.
+        """
+        ranges = self._ranges(spark, name)
+
+        def singly(conditions: list[str]) -> DataFrame:
+            rows = self._rows(spark, name, conditions)
+            return rows.select(*keys, value, F.lit(1).alias("rows"))
+
+        if not (exact := exact_text(self.url)):
+            return _restored(singly(ranges), name)
+        *texts, amount = (quoted(spark, self.url, column) for column in (*keys, value))
+        is_long = " OR ".join(f"LENGTH({text}) > {GROUPED_TEXT_LENGTH}" for text in texts)
+        grouping = {
+            **{f"key_{at}": exact.format(text) for at, text in enumerate(texts)},
+            # Texts that differ only in trailing blanks are equal in SQL.
+            **{f"length_{at}": f"LENGTH({text})" for at, text in enumerate(texts)},
+        }
+        names = ", ".join(grouping)
+        columns = ", ".join(f"{expression} AS {alias}" for alias, expression in grouping.items())
+
+        def grouped(condition: str) -> DataFrame:
+            keyed = f"SELECT {columns}, {amount} AS amount FROM {name} WHERE {condition}"
+            figures = "SUM(CAST(amount AS DECIMAL(19))) AS total, COUNT(*) AS members"
+            query = f"(SELECT {names}, {figures} FROM ({keyed}) keyed GROUP BY {names}) subtotals"
+            return self._rows(spark, query).toDF(*grouping, value, "rows")
+
+        groups = staged(reduce(DataFrame.union, map(grouped, ranges)), "subtotals")
+        longest = F.greatest(F.lit(0), *(f"length_{at}" for at in range(len(keys))))
+        subtotals = groups.where(longest <= GROUPED_TEXT_LENGTH).select(
+            *(F.col(f"key_{at}").cast("string").alias(key) for at, key in enumerate(keys)),
+            *(F.col(figure).cast("long") for figure in (value, "rows")),
+        )
+        if not groups.where(longest > GROUPED_TEXT_LENGTH).isEmpty():
+            subtotals = subtotals.union(singly([f"({part}) AND ({is_long})" for part in ranges]))
+        return _restored(subtotals, name)
+
+    def _ranges(self, spark: SparkSession, name: str) -> list[str]:
         """The outer ranges are open and the first has the nulls, so every row lies in just one."""
         if self.connections == 1:
-            return {}
+            return [_EVERY_ROW]
         integers = [ROW_ID, *(column.name for column in TABLES[name] if column.dataType == INT)]
         with transaction(spark, self.url, self.options) as connection:
             indexed = connection.indexed_columns(name)
@@ -136,18 +182,35 @@ class Database:
             for column in columns
         }
         if not bounds:
-            return {}
+            return [_EVERY_ROW]
         widest = max(bounds, key=lambda column: bounds[column][1] - bounds[column][0])
-        return {
-            "partitionColumn": widest,
-            "lowerBound": str(bounds[widest][0]),
-            "upperBound": str(bounds[widest][1] + 1),
-            "numPartitions": str(self.connections),
-        }
+        return _even_ranges(widest, *bounds[widest], self.connections)
+
+    def _rows(
+        self, spark: SparkSession, table: str, conditions: list[str] | None = None
+    ) -> DataFrame:
+        options = {"fetchsize": "10000", **self.options}
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
 
     def _figure(self, spark: SparkSession, name: str, aggregate: str) -> int:
         query = f"(SELECT {aggregate} AS figure FROM {name}) figures"
-        return int(spark.read.jdbc(self.url, query, properties=self.options).first()[0] or 0)
+        return int(self._rows(spark, query).first()[0] or 0)
+
+
+def _even_ranges(column: str, least: int, greatest: int, most: int) -> list[str]:
+    width = greatest - least + 1
+    count = min(most, width)
+    cuts = [least + width * number // count for number in range(1, count)]
+    if not cuts:
+        return [_EVERY_ROW]
+    inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _restored(rows: DataFrame, name: str) -> DataFrame:
+    """Turn the JSON text of the named table's lists and maps back into values."""
+    nested = [c for c in TABLES[name] if is_nested(c.dataType) and c.name in rows.columns]
+    return rows.withColumns({c.name: F.from_json(c.name, c.dataType) for c in nested})
 
 
 def _row_numbers(rows: DataFrame) -> tuple[int, Column]:

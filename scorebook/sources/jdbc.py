@@ -11,6 +11,24 @@ from pyspark.sql import SparkSession
 # These databases say RENAME TABLE where the others say ALTER TABLE.
 _RENAME_TABLE = ("jdbc:derby", "jdbc:mysql", "jdbc:mariadb", "jdbc:db2")
 
+# How each database groups a text by its exact characters, whatever their case or accents.
+_EXACT_TEXT = {
+    "derby": "CAST({} AS VARCHAR(1000))",
+    "mariadb": "CAST({} AS BINARY)",
+    "mysql": "CAST({} AS BINARY)",
+    "postgresql": "{}",
+}
+
+
+def exact_text(url: str) -> str | None:
+    """The pattern of a key that groups short texts exactly, if the database is a known one."""
+    return _EXACT_TEXT.get(url.split(":")[1])
+
+
+def quoted(spark: SparkSession, url: str, column: str) -> str:
+    """A column's name as the database wants it in a statement. No connection is opened."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+
 
 @dataclass(frozen=True)
 class Connection:
