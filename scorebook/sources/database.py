@@ -16,7 +16,7 @@ from scorebook.functions.numbers import or_zero
 from scorebook.operators.columns import nested_as_json
 from scorebook.schemas import INT, TABLES
 from scorebook.session import runs_in_one_process
-from scorebook.sources.jdbc import exact_text, quoted, transaction
+from scorebook.sources.jdbc import habits_of, quoted, transaction
 from scorebook.sources.storage import qualified, scratch_folder, staged
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,7 @@ class Database:
         options = {
             "batchsize": str(INSERT_BATCH_ROWS),
             "numPartitions": str(self.connections),
+            **habits_of(self.url).writing,
             **self.options,
         }
         for _ in range(LOAD_ATTEMPTS):
@@ -141,7 +142,7 @@ class Database:
             rows = self._rows(spark, name, conditions)
             return rows.select(*keys, value, F.lit(1).alias("rows"))
 
-        if not (exact := exact_text(self.url)):
+        if not (exact := habits_of(self.url).exact_text):
             return _restored(singly(ranges), name)
         *texts, amount = (quoted(spark, self.url, column) for column in (*keys, value))
         is_long = " OR ".join(f"LENGTH({text}) > {GROUPED_TEXT_LENGTH}" for text in texts)
@@ -189,7 +190,7 @@ class Database:
     def _rows(
         self, spark: SparkSession, table: str, conditions: list[str] | None = None
     ) -> DataFrame:
-        options = {"fetchsize": "10000", **self.options}
+        options = {"fetchsize": "10000", **habits_of(self.url).reading, **self.options}
         return spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
 
     def _figure(self, spark: SparkSession, name: str, aggregate: str) -> int:

@@ -3,26 +3,55 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# These databases say RENAME TABLE where the others say ALTER TABLE.
-_RENAME_TABLE = ("jdbc:derby", "jdbc:mysql", "jdbc:mariadb", "jdbc:db2")
 
-# How each database groups a text by its exact characters, whatever their case or accents.
-_EXACT_TEXT = {
-    "derby": "CAST({} AS VARCHAR(1000))",
-    "mariadb": "CAST({} AS BINARY)",
-    "mysql": "CAST({} AS BINARY)",
-    "postgresql": "{}",
+@dataclass(frozen=True)
+class Habits:
+    """What differs between databases beyond that which Spark's dialects know.
+
+    ``rename`` gives a ``successor`` the name of a ``table``. ``swap`` does so for a table that
+    exists, where dropping and renaming cannot share a transaction. ``exact_text`` makes a key that
+    groups a short text by its exact characters. ``reading`` and ``writing`` are connection options.
+    """
+
+    rename: str = "ALTER TABLE {successor} RENAME TO {table}"
+    swap: tuple[str, ...] = ()
+    exact_text: str | None = None
+    reading: Mapping[str, str] = field(default_factory=dict)
+    writing: Mapping[str, str] = field(default_factory=dict)
+
+    def replacement(self, table: str, successor: str, exists: bool) -> list[str]:
+        """The statements after which ``successor`` has the place and name of ``table``."""
+        steps = (self.swap or ("DROP TABLE {table}", self.rename)) if exists else (self.rename,)
+        retired = f"{table}_{uuid.uuid4().hex[:12]}"
+        return [step.format(table=table, successor=successor, retired=retired) for step in steps]
+
+
+_RENAME_TABLE = "RENAME TABLE {successor} TO {table}"
+_MYSQL = Habits(
+    _RENAME_TABLE,
+    swap=("RENAME TABLE {table} TO {retired}, {successor} TO {table}", "DROP TABLE {retired}"),
+    exact_text="CAST({} AS BINARY)",
+    # Otherwise a task holds its whole range in memory, and sends a batch row by row.
+    reading={"useCursorFetch": "true"},
+    writing={"rewriteBatchedStatements": "true"},
+)
+_HABITS = {
+    "db2": Habits(_RENAME_TABLE),
+    "derby": Habits(_RENAME_TABLE, exact_text="CAST({} AS VARCHAR(1000))"),
+    "mariadb": _MYSQL,
+    "mysql": _MYSQL,
+    "postgresql": Habits(exact_text="{}"),
 }
 
 
-def exact_text(url: str) -> str | None:
-    """The pattern of a key that groups short texts exactly, if the database is a known one."""
-    return _EXACT_TEXT.get(url.split(":")[1])
+def habits_of(url: str) -> Habits:
+    """The habits of the database at a JDBC URL. One that is not known gets standard SQL."""
+    return _HABITS.get(url.split(":")[1], Habits())
 
 
 def quoted(spark: SparkSession, url: str, column: str) -> str:
@@ -36,7 +65,7 @@ class Connection:
 
     _java: Any
     _dialect: Any
-    _says_rename_table: bool
+    _habits: Habits
 
     def quoted(self, column: str) -> str:
         """A column's name as this database wants it in a statement."""
@@ -54,10 +83,9 @@ class Connection:
     def replace_table(self, table: str, successor: str) -> None:
         """Let the table ``successor`` take the place and name of ``table``, if there is one."""
         place = self._place(table)
-        if place[-1:] in _rows(self._java.getMetaData().getTables(*place, None), "TABLE_NAME"):
-            self._execute(f"DROP TABLE {table}")
-        rename = "RENAME TABLE {}" if self._says_rename_table else "ALTER TABLE {} RENAME"
-        self._execute(f"{rename.format(successor)} TO {table}")
+        tables = _rows(self._java.getMetaData().getTables(*place, None), "TABLE_NAME")
+        for statement in self._habits.replacement(table, successor, exists=place[-1:] in tables):
+            self._execute(statement)
 
     def _execute(self, sql: str) -> None:
         statement = self._java.createStatement()
@@ -81,7 +109,7 @@ def transaction(spark: SparkSession, url: str, options: Mapping[str, str]) -> It
     java = dialect.createConnectionFactory(source).apply(-1)
     java.setAutoCommit(False)
     try:
-        yield Connection(java, dialect, url.startswith(_RENAME_TABLE))
+        yield Connection(java, dialect, habits_of(url))
         java.commit()
     except BaseException:
         java.rollback()
