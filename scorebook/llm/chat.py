@@ -25,13 +25,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.llm.byte_pairs import SPLIT_PATTERN, ordinary_ids
 from scorebook.llm.texts import offsets_of, whole_text
+from scorebook.operators.joins import join_lookup
+from scorebook.operators.ordered import RANGE, OrderedGroups
+from scorebook.sources.storage import staged
 
 # A conversation is shared among tasks by ranges of this many turn numbers, and a row of the
 # result ends with the turn that brings it to this many characters.
 TURNS_PER_PART = 1024
 CHARS_PER_ROW = 1 << 20
 
-_PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int32(), "whole": pa.bool_()}
+# One task formats a share: a whole part, or a range of one that equal turn numbers have crowded.
+_PART = ("conv_id", "part")
+_SHARE = (*_PART, "first_piece")
+_TURN_ORDER = ("turn", "role", "text")
+_PIECES_PER_SHARE = 1 << 32
+
+_PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int64(), "whole": pa.bool_()}
 _FORMATTED = pa.schema(
     {**_PLACE, "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
 )
@@ -141,6 +150,7 @@ def format_conversations(
 
     A conversation is one row, marked ``whole``, unless it is very long. Then it is several, cut
     between turns and ordered by ``part`` and ``piece``, so that no task or row has to hold it all.
+    That holds even if all its turns have the same number, or none. Piece numbers may have gaps.
 
     Every input row is a turn, repeats included. A null role or text is empty, null turn numbers
     come last, ties go by role and then text, and rows without a ``conv_id`` are one conversation.
@@ -155,12 +165,14 @@ def format_conversations(
         whole_text("text").alias("text"),
     )
     # A row without a turn tells a conversation's first part that others follow.
-    continued = rows.where("part > 0").select("conv_id", F.lit(0).alias("part")).distinct()
+    opening = F.lit(0).alias("part"), F.lit(0).alias("first_piece")
+    continued = rows.where("part > 0").select("conv_id", *opening).distinct()
     assemble = partial(_assemble, _shared(turns.sparkSession, ranks_file), template, chars_per_row)
     return (
-        rows.unionByName(continued, allowMissingColumns=True)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        _in_shares(rows, 2 * turns_per_part)
+        .unionByName(continued, allowMissingColumns=True)
+        .repartition(*_SHARE)
+        .sortWithinPartitions(*_SHARE, *_TURN_ORDER)
         .mapInArrow(assemble, from_arrow_schema(_FORMATTED))
     )
 
@@ -188,6 +200,20 @@ def conversation_digests(
     )
 
 
+def _in_shares(rows: DataFrame, most_turns: int) -> DataFrame:
+    """Add the ``first_piece`` of each turn's share. A crowded part is cut into ordered ranges."""
+    crowded = rows.groupBy(*_PART).count().where(F.col("count") > most_turns).select(*_PART)
+    if crowded.isEmpty():
+        return rows.withColumn("first_piece", F.lit(0))
+    # Staged, so that Spark sees how few these are and need not shuffle a crowd to find it.
+    crowded = staged(crowded, "crowded-parts")
+    ordinary, crowds = (join_lookup(rows, crowded, _PART, how) for how in ("anti", "semi"))
+    ranged = OrderedGroups(_PART, _TURN_ORDER).split(crowds)
+    return ordinary.withColumn("first_piece", F.lit(0)).unionByName(
+        ranged.withColumn("first_piece", (F.col(RANGE) + 1) * _PIECES_PER_SHARE).drop(RANGE)
+    )
+
+
 def _shared(spark: SparkSession, ranks_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(ranks_file))
 
@@ -197,12 +223,13 @@ def _assemble(
 ) -> Iterator[pa.RecordBatch]:
     def formatted() -> Iterator[tuple[tuple, int]]:
         codec = None
-        for (conv_id, part), rows in groupby(_rows(batches), itemgetter("conv_id", "part")):
+        for (conv_id, part, first_piece), rows in groupby(_rows(batches), itemgetter(*_SHARE)):
             codec = codec or ChatCodec(ranks.value, template)
             first = next(rows)
             continued = first["turn"] is None
             pieces = _pieces(rows if continued else chain([first], rows), chars_per_row)
-            for piece, (turns, following) in enumerate(pairwise(chain(pieces, [None]))):
+            with_next = pairwise(chain(pieces, [None]))
+            for piece, (turns, following) in enumerate(with_next, first_piece):
                 whole = not (part or piece or continued or following)
                 ids, mask = codec.assemble(turns)
                 yield (conv_id, part, piece, whole, ids, mask), len(ids)

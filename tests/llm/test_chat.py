@@ -107,6 +107,26 @@ def test_odd_and_very_long_conversations_read_back_exactly(spark, ranks_file):
     assert len({task for conv_id, _, task in placed if conv_id == 3}) > 3
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_turns_with_equal_null_or_negative_numbers_are_shared_among_tasks(spark, ranks_file):
+    roles = ("user", "assistant")
+    rows = [
+        *((1, 7, roles[n % 2], prose(n, 5)) for n in range(300)),
+        *((None, None, roles[n % 2], prose(n % 3, 5)) for n in range(300)),
+        *((2, -n, roles[n % 2], prose(n, 5)) for n in range(300)),
+        *[(1, 90, "user", "later"), (None, 0, "user", "first"), (3, 0, "user", "alone")],
+    ]
+    turns = with_clashing(table(spark, "conversations", rows), "first_piece", "count", "_range")
+    formatted = chat.format_conversations(turns, ranks_file, turns_per_part=16)
+    digests = chat.conversation_digests(formatted, ranks_file)
+    assert_same_rows(digests.drop("formatted_chars"), plain_digests(rows))
+
+    markers = F.size(F.filter("token_ids", lambda token: token == 50_256))
+    placed = tuples(formatted.select("conv_id", "whole", markers))
+    assert [conv_id for conv_id, whole, _ in placed if whole] == [3]
+    assert max(turn_count for *_, turn_count in placed) <= 200
+
+
 def test_no_turns_give_no_rows(spark, ranks_file):
     formatted = chat.format_conversations(table(spark, "conversations", []), ranks_file)
     assert tuples(chat.conversation_digests(formatted, ranks_file)) == []
