@@ -6,7 +6,6 @@ per archive and replica. Archives are read once; after that only digests move. T
 roots, and looks at a node only if the replicas disagree about its parent.
 """
 
-import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -18,10 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.llm.warc import Record, scan_records
 from scorebook.operators.joins import join_lookup, with_group_figures
+from scorebook.sources.file_access import open_file
 from scorebook.sources.storage import staged
 
-# The most that one binary value can hold.
-_MAX_ARCHIVE_BYTES = 1 << 31
+# All trees are as high as one over this many bytes. The root of a larger archive has more children.
+_FULL_TREE_BYTES = 1 << 31
+_ROOT_WIDTH = 1 << 62
 
 _LEAVES = pa.schema(
     {
@@ -35,6 +36,7 @@ _LEAVES = pa.schema(
         "digest": pa.string(),
     }
 )
+_BATCH_LEAVES = 10_000
 _NODE = ["archive", "position"]
 _DESCRIBED = ("length", "record_id", "target_uri")
 
@@ -59,7 +61,7 @@ class MerkleForest:
 def merkle_forest(
     archives: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 32
 ) -> MerkleForest:
-    """Hash rows of ``replica``, ``archive`` and ``content`` into trees.
+    """Hash rows of ``replica``, ``archive`` and ``content``, or else ``location``, into trees.
 
     Null names are empty, and null or empty content is one damaged leaf of no bytes. Repeated rows
     count once; different contents under one name all enter its tree, which then matches no other.
@@ -68,12 +70,14 @@ def merkle_forest(
     if range_bytes < 1 or fan_out < 2:
         raise ValueError("A range needs at least one byte, and a node at least two children")
     widths, reach = [range_bytes], range_bytes
-    while reach < _MAX_ARCHIVE_BYTES:
+    while reach < _FULL_TREE_BYTES:
         widths.append(fan_out)
         reach *= fan_out
+    widths[-1] = _ROOT_WIDTH
 
     names = (F.coalesce(name, F.lit("")).alias(name) for name in ("replica", "archive"))
-    leaves = archives.select(*names, "content").mapInArrow(_leaves, from_arrow_schema(_LEAVES))
+    source = "content" if "content" in archives.columns else "location"
+    leaves = archives.select(*names, source).mapInArrow(_leaves, from_arrow_schema(_LEAVES))
     levels = [staged(leaves, "merkle-leaves")]
     for height, width in enumerate(widths, start=1):
         children = F.sort_array(F.collect_set(F.struct("position", "digest")))
@@ -199,12 +203,10 @@ def _parent(width: int) -> Column:
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for replica, archive, cell in zip(*batch.columns):
-            content, names = cell.as_py() or b"", (replica.as_py(), archive.as_py())
-            records = scan_records(content) if content else iter([Record(0, 0, False)])
-            while chunk := list(islice(records, 10_000)):
-                rows = [(*names, *record, _digest(content, record)) for record in chunk]
+            source, names = cell.as_py() or b"", (replica.as_py(), archive.as_py())
+            records = scan_records(open_file(source) if isinstance(source, str) else source)
+            chunk = list(islice(records, _BATCH_LEAVES)) or [Record(0, 0, False)]
+            while chunk:
+                rows = [(*names, *record) for record in chunk]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=_LEAVES)
-
-
-def _digest(content: bytes, record: Record) -> str:
-    return hashlib.sha256(memoryview(content)[record.offset :][: record.length]).hexdigest()
+                chunk = list(islice(records, _BATCH_LEAVES))

@@ -3,23 +3,25 @@
 import base64
 import gzip
 import hashlib
+import io
 import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.numbers import total
 from scorebook.llm.texts import whole_text
-from scorebook.sources.folders import list_files, with_content
+from scorebook.sources.folders import BYTES_PER_TASK, OPENING_BYTES, list_files, location_of
 from scorebook.sources.tables import stack
 
 ARCHIVE_BYTES = 4 << 20
@@ -29,7 +31,9 @@ _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + re.escape(_VERSION))
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*(.*?)\r?$", re.MULTILINE)
-_HEADER = re.compile(rb"WARC/1\.[0-9]+\r\n(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[0-9]+\r\n")
+_HEADER_LINE = re.compile(rb"(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n")
+_DIGEST_KINDS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
 
 # Pages are dealt into series, each of so many times an archive's size before compression.
@@ -37,13 +41,17 @@ _SERIES_ARCHIVES = 16
 
 
 class Record(NamedTuple):
-    """A stretch of an archive. It is ``intact`` if it is a record whose own checks all hold."""
+    """A stretch of an archive. It is ``intact`` if it is a record whose own checks all hold.
+
+    ``digest`` is the SHA-256 of its bytes as they are stored.
+    """
 
     offset: int
     length: int
     intact: bool
     record_id: str | None = None
     target_uri: str | None = None
+    digest: str = hashlib.sha256().hexdigest()
 
 
 def pack_archives(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -68,18 +76,21 @@ def pack_archives(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTE
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """All ``*.warc`` and ``*.warc.gz`` files below each replica's folder, even empty or hidden.
 
-    A row has the ``replica``'s name, the path below its folder as ``archive``, and the ``content``.
-    A file of over 2 GB raises an error.
+    A row has the ``replica``'s name, the path below its folder as ``archive``, and the ``location``
+    from which a task streams it. No file is opened here, and a file may have any size.
     """
-    too_large = F.raise_error(F.concat("path", F.lit(" is too large to audit")))
-    return stack(
-        with_content(list_files(spark, folder, (".warc", ".warc.gz"), hidden=True), folder).select(
+    files = stack(
+        list_files(spark, folder, (".warc", ".warc.gz"), hidden=True).select(
             F.lit(replica).alias("replica"),
             F.col("path").alias("archive"),
-            F.coalesce("content", too_large).alias("content"),
+            location_of(spark, folder).alias("location"),
+            "size_bytes",
         )
         for replica, folder in folders.items()
     )
+    count, work = files.agg(F.count("*"), total(F.col("size_bytes") + OPENING_BYTES)).first()
+    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return files.drop("size_bytes").repartition(max(min(count, tasks), 1))
 
 
 def resource_record(record_name: str, url: str, date: str, block: bytes) -> bytes:
@@ -97,74 +108,137 @@ def resource_record(record_name: str, url: str, date: str, block: bytes) -> byte
     return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def scan_records(content: bytes) -> Iterator[Record]:
-    """Cut an archive into records, so that every byte lies in exactly one.
+def scan_records(archive: bytes | BinaryIO) -> Iterator[Record]:
+    """Cut an archive, or a seekable file of one, into records. Every byte lies in exactly one.
 
     Bytes that do not read as a record are one damaged stretch, up to the next that does. A gzip
-    member with several records counts as one, which is intact only if all of them are.
+    member with several records counts as one, which is intact only if all of them are. Of a record
+    only the header is held in memory, and a sound file is read once from start to end.
     """
-    damaged_from = offset = 0
-    while offset < len(content):
-        record = _record_at(content, offset)
-        if record is None:
-            following = _RECORD_START.search(content, offset + 1)
-            offset = following.start() if following else len(content)
-            continue
+    source = io.BytesIO(archive) if isinstance(archive, bytes) else archive
+    with io.BufferedReader(source, _READ_BYTES) as file:
+        size = file.seek(0, io.SEEK_END)
+        damaged_from = offset = 0
+        while offset < size:
+            record = _record_at(file, offset)
+            if record is None:
+                offset = _next_start(file, offset + 1, size)
+                continue
+            if damaged_from < offset:
+                yield _damaged(file, damaged_from, offset)
+            yield record
+            damaged_from = offset = offset + record.length
         if damaged_from < offset:
-            yield Record(damaged_from, offset - damaged_from, False)
-        yield record
-        damaged_from = offset = offset + record.length
-    if damaged_from < offset:
-        yield Record(damaged_from, offset - damaged_from, False)
-
-
-def _record_at(content: bytes, offset: int) -> Record | None:
-    if not content.startswith(_GZIP_MAGIC, offset):
-        return _parsed(content, offset)
-    inflater, parts, at = zlib.decompressobj(wbits=31), [], offset
-    try:
-        while not inflater.eof and at < len(content):
-            parts.append(inflater.decompress(content[at : at + _READ_BYTES]))
-            at = min(at + _READ_BYTES, len(content))
-    except zlib.error:
-        return None
-    record = _checked_member(b"".join(parts)) if inflater.eof else None
-    return record and record._replace(offset=offset, length=at - len(inflater.unused_data) - offset)
+            yield _damaged(file, damaged_from, offset)
 
 
-def _checked_member(data: bytes) -> Record | None:
-    """The first record of a gzip member that is not intact or, if all are, the first of all."""
-    first = record = _parsed(data, 0)
-    while record and record.intact:
-        if record.offset + record.length == len(data):
-            return first
-        record = _parsed(data, record.offset + record.length)
-    return record or (first and Record(0, 0, False))
+def _next_start(file: BinaryIO, offset: int, size: int) -> int:
+    for at in range(offset, size, _READ_BYTES):
+        file.seek(at)
+        if found := _RECORD_START.search(file.read(_READ_BYTES + len(_VERSION) - 1)):
+            return at + found.start()
+    return size
+
+
+def _damaged(file: BinaryIO, start: int, end: int) -> Record:
+    file.seek(start)
+    stored = hashlib.sha256()
+    for chunk in _chunks(file, end - start):
+        stored.update(chunk)
+    return Record(start, end - start, False, digest=stored.hexdigest())
+
+
+def _record_at(file: io.BufferedReader, offset: int) -> Record | None:
+    file.seek(offset)
+    stored = hashlib.sha256()
+    if file.peek()[0] == _GZIP_MAGIC[0]:
+        try:
+            verdict = _checked_member(io.BufferedReader(_Member(file, stored.update), _READ_BYTES))
+        except zlib.error:
+            return None
+    else:
+        verdict = _checked_record(file, stored.update)
+    return verdict and Record(offset, file.tell() - offset, *verdict, stored.hexdigest())
+
+
+class _Verdict(NamedTuple):
+    intact: bool
+    record_id: str | None = None
+    target_uri: str | None = None
 
 
-def _parsed(data: bytes, offset: int) -> Record | None:
-    if not (header := _HEADER.match(data, offset)):
+class _Member(io.RawIOBase):
+    """Inflates the gzip member at which a file stands. It takes no more, and tells what it took."""
+
+    def __init__(self, file: io.BufferedReader, took: Callable[[bytes], None]):
+        self._file, self._took, self._inflater = file, took, zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, data = self._inflater, b""
+        while not data and not inflater.eof:
+            if not (packed := self._file.peek()):
+                raise zlib.error("The member is cut off")
+            data = inflater.decompress(packed, len(buffer))
+            left = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self._took(self._file.read(len(packed) - len(left)))
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _checked_member(data: io.BufferedReader) -> _Verdict | None:
+    """The first record of a gzip member that is not intact or, if all are, the first of all."""
+    first = verdict = _checked_record(data)
+    if not first:
         return None
-    pairs = _FIELD.findall(header[0])
+    while verdict and verdict.intact:
+        if not data.peek():
+            return first
+        verdict = _checked_record(data)
+    while data.read(_READ_BYTES):
+        pass
+    return verdict or _Verdict(False)
+
+
+def _checked_record(
+    data: BinaryIO, took: Callable[[bytes], None] = lambda _: None
+) -> _Verdict | None:
+    """Read one record. Its block must match its digest in hex or Base32, if that kind is known."""
+    lines = [data.readline(_READ_BYTES)]
+    if not _VERSION_LINE.fullmatch(lines[0]):
+        return None
+    while _HEADER_LINE.fullmatch(line := data.readline()):
+        lines.append(line)
+    header = b"".join([*lines, line])
+    pairs = _FIELD.findall(header) if line == b"\r\n" else ()
     fields = {name.decode().lower(): value.decode(errors="replace") for name, value in pairs}
     if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    start = header.end()
-    end = start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, end):
+
+    took(header)
+    kind, _, declared = fields.get("warc-block-digest", "").lower().partition(":")
+    block = hashlib.new(kind) if kind in _DIGEST_KINDS else None
+    for chunk in _chunks(data, int(fields["content-length"])):
+        took(chunk)
+        if block:
+            block.update(chunk)
+    if data.read(len(_BLANK_LINE)) != _BLANK_LINE:
         return None
-    intact = _has_digest(memoryview(data)[start:end], fields.get("warc-block-digest", ""))
-    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return Record(offset, end + len(_BLANK_LINE) - offset, intact, *names)
+    took(_BLANK_LINE)
+    intact = not block or _is_written_as(block.digest(), declared)
+    return _Verdict(intact, fields.get("warc-record-id"), fields.get("warc-target-uri"))
 
 
-def _has_digest(block: memoryview, declared: str) -> bool:
-    """Whether the block matches its digest in hex or Base32, if it has one of a known kind."""
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value == digest.hex() or value.rstrip("=") == _base32(digest)
+def _chunks(data: BinaryIO, size: int) -> Iterator[bytes]:
+    while size and (chunk := data.read(min(size, _READ_BYTES))):
+        size -= len(chunk)
+        yield chunk
+
+
+def _is_written_as(digest: bytes, declared: str) -> bool:
+    return declared == digest.hex() or declared.rstrip("=") == _base32(digest)
 
 
 def _base32(digest: bytes) -> str:

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -46,6 +48,45 @@ def test_damage_stays_within_its_record_and_every_byte_is_accounted_for(parts, n
     assert all(record.intact for n, record in enumerate(records) if n != number)
 
 
+@settings(deadline=None)
+@given(st.sampled_from([PLAIN, PACKED]), st.integers(0, 9000), st.integers(12, 700))
+def test_records_and_their_digests_do_not_depend_on_the_size_of_reads(content, at, read_bytes):
+    content = flipped(content, at)[:-5]
+    expected = list(warc.scan_records(content))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc, "_READ_BYTES", read_bytes)
+        assert list(warc.scan_records(io.BytesIO(content))) == expected
+    for record in expected:
+        stored = content[record.offset :][: record.length]
+        assert record.digest == hashlib.sha256(stored).hexdigest()
+
+
+def test_a_large_record_is_checked_in_little_memory():
+    record = warc.resource_record("1", "http://example.org/", DATE, bytes(32 << 20))
+    for content in (record, gzip.compress(record, 1)):
+        tracemalloc.start()
+        found = [found[:3] for found in warc.scan_records(content)]
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert found == [(0, len(content), True)] and peak < 1 << 20
+
+
+def test_damage_is_located_beyond_two_gigabytes(spark, tmp_path):
+    header, hole = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 2**31, 2**31
+    for replica, last in (("a", MEMBERS[0]), ("b", flipped(MEMBERS[0], 99))):
+        (tmp_path / replica).mkdir()
+        # The first record's block is a hole in the file, and takes no room on disk.
+        with open(tmp_path / replica / "x.warc", "wb") as file:
+            file.write(header)
+            file.seek(hole, io.SEEK_CUR)
+            file.write(b"\r\n\r\n" + last)
+    archives = warc.read_replicas(spark, {name: f"{tmp_path}/{name}" for name in "ab"})
+    forest = fixity.merkle_forest(archives, fan_out=1 << 15)
+    assert forest.roots.count() == 2
+    findings = tuples(fixity.audit_replicas(forest, ["a", "b"]), "replica", "offset", "finding")
+    assert findings == [("b", len(header) + hole + 4, "corrupt")]
+
+
 def test_records_of_other_writers_are_checked_by_their_own_digest():
     digest = base64.b32encode(hashlib.sha1(b"WARC/1.0\r\n").digest())
     record = b"WARC/1.0\r\ncontent-length:10\r\nWARC-Block-Digest: sha1:%b\r\n\r\n%b\r\n\r\n"
