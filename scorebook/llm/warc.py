@@ -36,7 +36,7 @@ _HEADER_LINE = re.compile(rb"(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n")
 _DIGEST_KINDS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
 
-# Pages are dealt into series, each of so many times an archive's size before compression.
+# A task packs one series of pages, of so many times an archive's size before compression.
 _SERIES_ARCHIVES = 16
 
 
@@ -67,7 +67,7 @@ def pack_archives(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTE
     lot = F.xxhash64("page_id", "url", F.when(F.col("page_id").isNull(), F.col("html")))
     return (
         rows.withColumn("series", F.pmod(lot, F.lit(series)))
-        .repartition("series")
+        .repartitionById(series, F.col("series").cast("int"))
         .sortWithinPartitions("series", "page_id", "url", "html")
         .mapInArrow(partial(_pack, date, archive_bytes), "archive string, content binary")
     )
