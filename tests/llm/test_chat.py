@@ -108,7 +108,11 @@ def test_odd_and_very_long_conversations_read_back_exactly(spark, ranks_file):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_turns_with_equal_null_or_negative_numbers_are_shared_among_tasks(spark, ranks_file):
+def test_turns_with_equal_null_or_negative_numbers_are_shared_among_tasks(
+    spark, ranks_file, configure
+):
+    # With every row in the sample, the ranges do not depend on chance.
+    configure({"spark.sql.execution.rangeExchange.sampleSizePerPartition": "10000"})
     roles = ("user", "assistant")
     rows = [
         *((1, 7, roles[n % 2], prose(n, 5)) for n in range(300)),
