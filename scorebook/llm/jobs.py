@@ -9,6 +9,7 @@ from scorebook.llm import queries
 from scorebook.llm.chat import ChatTemplate, format_conversations
 from scorebook.llm.fixity import audit_replicas, merkle_forest
 from scorebook.llm.hard_negatives import Mining, mine_hard_negatives
+from scorebook.llm.language_id import fit_language_model, with_language
 from scorebook.llm.line_rules import clean_lines
 from scorebook.llm.packing import assemble_sequences, assign_sequences, token_pieces
 from scorebook.llm.pii import redact
@@ -27,6 +28,30 @@ def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", F.explode(kept).alias("text"))
 
 
+def documents_in_languages(
+    spark: SparkSession,
+    data_dir: str,
+    languages: str = "en",
+    labelled_dir: str | None = None,
+    min_margin: float = 0.0,
+) -> DataFrame:
+    """The documents written in one of the comma-separated ``languages``, with that as ``lang``.
+
+    The model learns from the documents of ``labelled_dir``, by default these, so a crawl needs no
+    labels of its own. ``min_margin`` drops mixed texts, and a null or letterless text never stays.
+    A language that no labelled document has raises an error.
+    """
+    model = fit_language_model(read_texts(spark, labelled_dir or data_dir))
+    wanted = languages.split(",")
+    if unknown := sorted(set(wanted) - set(model.languages)):
+        raise ValueError(f"No labelled document is in {', '.join(unknown)}")
+    documents = read_texts(spark, data_dir)
+    stays = F.col("lang_pred").isin(wanted) & (F.col("margin") >= min_margin)
+    # A filter would be pushed below the model and have every text scored twice.
+    found = F.explode(F.when(stays, F.array("lang_pred")))
+    return with_language(documents, model).withColumn("lang", found).select(*documents.columns)
+
+
 def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with placeholders in place of their personal data."""
     documents = read_texts(spark, data_dir).drop("n_chars")
@@ -98,6 +123,7 @@ JOBS = {
         judged_urls,
         queries.page_articles,
         queries.document_languages,
+        documents_in_languages,
         queries.filter_interactions,
         queries.line_rule_verdicts,
         cleaned_documents,

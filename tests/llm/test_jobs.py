@@ -35,6 +35,26 @@ def test_documents_are_cleaned_and_redacted(run):
     assert texts[1].endswith("Mail [EMAIL] today.") and texts[2] == "Too short."
 
 
+def test_a_crawl_without_labels_is_filtered_by_the_languages_of_another_corpus(
+    spark, tmp_path_factory
+):
+    english, german = "They walked through the old town. ", "Sie gingen durch die alte Stadt. "
+    examples = [(1, english, "en"), (2, german, "de")]
+    labelled = write_corpus(tmp_path_factory.mktemp("labelled"), documents=examples)
+    texts = [german * 9, english * 9, german * 6 + english * 4, None, "12"]
+    crawl = write_corpus(tmp_path_factory.mktemp("crawl"), documents=enumerate(texts))
+
+    def kept(languages, min_margin=0.0):
+        return jobs.documents_in_languages(spark, crawl, languages, labelled, min_margin)
+
+    both = kept("de,en")
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(tuples(both, "doc_id", "lang")) == [(0, "de"), (1, "en"), (2, "de")]
+    assert tuples(kept("de", min_margin=3)) == [(0, texts[0], "de", None, None)]
+    with pytest.raises(ValueError, match="is in fr"):
+        kept("de,fr")
+
+
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_documents_and_conversations_become_token_ids(run):
     sequences = run("training_sequences", "--capacity", "64")
