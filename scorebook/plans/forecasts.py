@@ -75,8 +75,8 @@ def predict_match_winner(
     out_dir = out_dir or scratch_folder(spark, "forecast")
     games = decided_games(in_play.loaded_once(read_matches(spark, data_dir)))
     earlier, later = _split(games, first_scored_season)
-    # Odds depend on the ratios of strengths, which settle long before their scale does.
-    model = write_table(team_strengths(earlier, loss_tolerance=1e-5), out_dir, "winner_model")
+    # An unseen team has strength 1, so the scale of the strengths matters as well as their ratios.
+    model = write_table(team_strengths(earlier), out_dir, "winner_model")
     return with_win_probability(later.select("match_id", "team_a", "team_b", "a_won"), model)
 
 
