@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import uuid
 import zipfile
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -181,3 +182,22 @@ def stop_after(monkeypatch, owner, name, calls):
         return result
 
     monkeypatch.setattr(owner, name, stopping)
+
+
+def cost_of(spark, action):
+    """The rows that an action shuffles, and the bytes that its tasks take to sort and group."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    assert stages
+    return (
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.peakExecutionMemory() for stage in stages),
+    )

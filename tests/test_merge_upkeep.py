@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.sources import merge_target, pruning
 from scorebook.sources.merge_target import Change, KeyedTable, MergeTarget
-from tests.support import Stopped, assert_same_rows, stored_rows, tuples
+from tests.support import Stopped, assert_same_rows, cost_of, stored_rows, tuples
 
 
 def scattered(spark, first, count):
@@ -98,6 +98,19 @@ def test_many_scattered_keys_bring_few_stored_ones_into_the_shuffle(spark, out_d
     assert len(passed) < 100 + 50_000 / 250
 
 
+@pytest.mark.usefixtures("always_sieved", "like_a_cluster")
+def test_the_unchanged_rows_of_a_rewritten_segment_are_not_shuffled(spark, out_dir):
+    target = opened(spark, out_dir, initial_rows=50_000)
+    changed = scattered(spark, -100, 200).withColumn("value", F.col("value") * 2)
+    shuffled, _ = cost_of(spark, lambda: upsert(target, changed))
+    assert shuffled < 5000
+    assert_same_rows(target.read("t"), tuples(scattered(spark, -50_000, 49_900).union(changed)))
+
+
+def test_segments_are_written_without_sorting_their_rows(spark, out_dir):
+    assert cost_of(spark, lambda: opened(spark, out_dir, initial_rows=1000)) == (1000, 0)
+
+
 @pytest.mark.parametrize("most_words", [1, 1000])
 def test_a_sieve_passes_every_match_even_when_it_is_full(spark, monkeypatch, most_words):
     monkeypatch.setattr(pruning, "MAX_SIEVE_WORDS", most_words)
