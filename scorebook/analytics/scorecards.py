@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import total
-from scorebook.operators.balls import INNINGS
+from scorebook.operators.balls import INNINGS, by_role
+from scorebook.operators.gathering import distinct_balls
 from scorebook.operators.joins import join_lookup
 
 WICKETS_PER_INNINGS = 10
@@ -23,7 +24,7 @@ def scorecards(deliveries: DataFrame) -> DataFrame:
     position = F.struct(*_nulls_last("over_number"), "delivery_in_over")
     dismissal = F.struct(position, "wicket_kind", *_nulls_last("bowler"))
     encounters = (
-        deliveries.distinct()
+        distinct_balls(deliveries)
         .groupBy(*INNINGS, *roles, "wicket_kind")
         .agg(
             F.min(position).alias("first"),
@@ -34,7 +35,7 @@ def scorecards(deliveries: DataFrame) -> DataFrame:
             F.count_if(F.col("runs_batter") == 6).alias("sixes"),
         )
     )
-    named = encounters.unpivot(encounters.drop(*roles).columns, list(roles), "role", "player")
+    named = by_role(encounters, *roles)
 
     bats, _, is_out, bowls = (F.col("role") == role for role in roles)
     out = F.min(F.when(is_out, F.col("dismissal")))

@@ -61,6 +61,15 @@ def balls_in_row(deliveries: DataFrame) -> Column:
     return F.col("balls") if "balls" in deliveries.columns else F.lit(1)
 
 
+def by_role(rows: DataFrame, *roles: str) -> DataFrame:
+    """Repeat each row for every named column, as its ``role`` and the ``player`` in it.
+
+    Unlike after ``unpivot``, Spark still knows how the rows are partitioned.
+    """
+    named = (F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in roles)
+    return rows.select(*rows.drop(*roles).columns, F.inline(F.array(*named)))
+
+
 def with_match_labels(rows: DataFrame, matches: DataFrame, *labels: str) -> DataFrame:
     """Repeat each row for every distinct value of ``labels`` among the match rows with its id.
 

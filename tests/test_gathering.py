@@ -68,6 +68,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
     ("name", "is_only_shuffle"),
     [
         ("quarantine_deliveries", True),
+        ("match_scorecards", True),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
