@@ -1,7 +1,7 @@
 """How innings unfold: scores by over, stands, milestones and typical totals.
 
-A ball that was loaded twice counts once. Windows only ever see one row per over, wicket or
-position of an innings, however many rows share that innings' match id.
+A ball that was loaded twice counts once. Of a match too large for one task, windows only ever see
+one row per over, wicket or position of an innings, however many rows share its id.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import or_zero, total
 from scorebook.operators.balls import INNINGS, with_match_date, with_match_labels
-from scorebook.operators.joins import join_lookup
+from scorebook.operators.gathering import merged_balls
 from scorebook.operators.ordered import OrderedGroups
 from scorebook.sources.storage import staged
 
@@ -41,9 +41,8 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("balls", "runs", "wickets")]
     piece = (*INNINGS, "phase", "piece")
     names = F.array_union(F.collect_set("batter"), F.collect_set("non_striker"))
-    placed = _in_an_over(deliveries)
     pieces = (
-        _with_piece(placed.distinct(), placed.where(is_wicket()))
+        _with_piece(_in_an_over(deliveries))
         .groupBy(*piece, "batter", "non_striker")
         .agg(*ball_totals("balls", "runs"))
         .groupBy(*piece)
@@ -65,14 +64,14 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _with_piece(balls: DataFrame, wickets: DataFrame) -> DataFrame:
-    """Add each ball's ``phase``, and its ``piece``: its rank among the phase's falls of wickets."""
+def _with_piece(balls: DataFrame) -> DataFrame:
+    """Each distinct ball with its ``phase``, and its ``piece``: its rank among the falls there."""
     phase = F.floor(F.col("over_number") / OVERS_PER_PHASE).alias("phase")
     position = F.col("over_number").cast("long") * 2**31 + F.col("delivery_in_over")
-    falls = wickets.groupBy(*INNINGS, phase).agg(F.collect_set(position).alias("falls"))
+    falls = F.collect_set(F.when(is_wicket(), position))
     rank = F.array_position(F.sort_array(F.array_append("falls", position)), position)
-    placed = join_lookup(balls.select("*", phase), falls, [*INNINGS, "phase"])
-    return placed.withColumn("piece", rank).drop("falls")
+    placed = merged_balls(balls.select("*", phase), [*INNINGS, "phase"], falls=falls)
+    return placed.withColumn("piece", rank).drop("falls", "copies")
 
 
 def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> DataFrame:

@@ -69,6 +69,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
     [
         ("quarantine_deliveries", True),
         ("match_scorecards", True),
+        ("partnerships", True),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
@@ -81,6 +82,7 @@ def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffl
     "name",
     [
         "quarantine_deliveries",
+        "partnerships",
     ],
 )
 def test_a_crowded_match_changes_no_result(spark, season_dir, configure, name):
