@@ -10,9 +10,10 @@ from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import total
 from scorebook.functions.text import is_blank
 from scorebook.operators.balls import INNINGS, with_match_date, with_match_labels
+from scorebook.operators.gathering import distinct_balls
 from scorebook.operators.joins import with_group_figures
 from scorebook.operators.ordered import OrderedGroups, with_moving_mean
-from scorebook.sources.storage import checkpointed
+from scorebook.sources.storage import staged
 
 
 def batting_scores(deliveries: DataFrame) -> DataFrame:
@@ -109,20 +110,22 @@ def fielding_dismissals(deliveries: DataFrame) -> DataFrame:
 
 def matchups(deliveries: DataFrame) -> DataFrame:
     """Each batter's record against each bowler they met, beside their rate against all."""
+    sums = [F.sum(name).alias(name) for name in ("balls", "runs", "dismissals")]
     pairs = (
-        deliveries.distinct()
+        distinct_balls(deliveries)
         .dropna(subset=["batter", "bowler"])
-        .groupBy("batter", "bowler")
+        .groupBy("match_id", "batter", "bowler")
         .agg(
-            F.count_distinct("match_id").alias("matches"),
             F.count("*").alias("balls"),
             total("runs_batter").alias("runs"),
             F.count_if(F.col("wicket_player_out") == F.col("batter")).alias("dismissals"),
         )
+        .groupBy("batter", "bowler")
+        .agg(F.count("match_id").alias("matches"), *sums)
         .withColumn("strike_rate", _strike_rate(F.col("runs"), F.col("balls")))
     )
     usual = _strike_rate(F.sum("runs"), F.sum("balls"))
-    return with_group_figures(checkpointed(pairs), ["batter"], usual_strike_rate=usual)
+    return with_group_figures(staged(pairs, "matchups"), ["batter"], usual_strike_rate=usual)
 
 
 def batting_form(deliveries: DataFrame, matches: DataFrame, recent: int) -> DataFrame:

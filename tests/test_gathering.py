@@ -70,6 +70,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("quarantine_deliveries", True),
         ("match_scorecards", True),
         ("partnerships", True),
+        ("batter_bowler_matchups", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
