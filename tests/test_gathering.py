@@ -71,6 +71,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("match_scorecards", True),
         ("partnerships", True),
         ("batter_bowler_matchups", False),
+        ("verify_match_results", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
