@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.gathering import distinct_balls
 from scorebook.operators.graph import connected_components, page_rank
 from scorebook.operators.joins import join_lookup, with_group_figures
 from scorebook.sources.storage import checkpointed, staged
@@ -11,8 +12,7 @@ from scorebook.sources.storage import checkpointed, staged
 def dismissal_rank(deliveries: DataFrame, damping: float) -> DataFrame:
     """PageRank over links from each dismissed player to the bowler, with each one's wickets."""
     links = staged(
-        deliveries.where(F.col("wicket_player_out") != F.col("bowler"))
-        .distinct()
+        distinct_balls(deliveries.where(F.col("wicket_player_out") != F.col("bowler")))
         .groupBy(F.col("wicket_player_out").alias("source"), F.col("bowler").alias("target"))
         .agg(F.count("*").alias("weight")),
         "dismissals",

@@ -66,7 +66,7 @@ def bowling_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     The best innings is the one with the most wickets and, among those, the fewest runs.
     """
     sums = [F.sum(name).alias(name) for name in ("balls", "runs", "wickets")]
-    spells = deliveries.distinct().where(F.col("bowler").isNotNull())
+    spells = distinct_balls(deliveries).where(F.col("bowler").isNotNull())
     by_match = (
         spells.groupBy(*INNINGS, F.col("bowler").alias("player"))
         .agg(*ball_totals("balls", "runs"))
@@ -93,8 +93,7 @@ def fielding_dismissals(deliveries: DataFrame) -> DataFrame:
     """The dismissals each fielder had a hand in. Several fielders on a ball all get credit."""
     kind = F.col("wicket_kind")
     return (
-        deliveries.where(F.size("wicket_fielders") > 0)
-        .distinct()
+        distinct_balls(deliveries.where(F.size("wicket_fielders") > 0))
         .withColumn("player", F.explode(F.array_distinct("wicket_fielders")))
         .where(~is_blank("player"))
         .groupBy("player")

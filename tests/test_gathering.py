@@ -72,6 +72,8 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("partnerships", True),
         ("batter_bowler_matchups", False),
         ("verify_match_results", False),
+        ("bowling_careers", False),
+        ("fielding_dismissals", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
