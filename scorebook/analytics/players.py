@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import total
 from scorebook.functions.text import is_blank
-from scorebook.operators.balls import INNINGS, with_match_date, with_match_labels
+from scorebook.operators.balls import INNINGS, by_role, with_match_date, with_match_labels
 from scorebook.operators.gathering import distinct_balls
 from scorebook.operators.joins import with_group_figures
 from scorebook.operators.ordered import OrderedGroups, with_moving_mean
@@ -30,13 +30,11 @@ def batting_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Innings, runs, best score, hundreds, average and strike rate per format and batter."""
     # A ball concerns its batter and whoever is out, who may be the non-striker.
     by_ball = (
-        deliveries.distinct()
+        distinct_balls(deliveries)
         .groupBy(*INNINGS, "batter", "wicket_player_out")
         .agg(F.count("*").alias("balls"), total("runs_batter").alias("runs"))
     )
-    roles = by_ball.unpivot(
-        [*INNINGS, "balls", "runs"], ["batter", "wicket_player_out"], "role", "player"
-    ).where(F.col("player").isNotNull())
+    roles = by_role(by_ball, "batter", "wicket_player_out").where(F.col("player").isNotNull())
     batting = F.col("role") == "batter"
     by_innings = roles.groupBy(*INNINGS, "player").agg(
         F.sum(F.when(batting, F.col("runs"))).alias("score"),

@@ -75,6 +75,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("bowling_careers", False),
         ("fielding_dismissals", False),
         ("approx_innings_quantiles", False),
+        ("batting_careers", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
