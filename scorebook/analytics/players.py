@@ -128,7 +128,9 @@ def matchups(deliveries: DataFrame) -> DataFrame:
 def batting_form(deliveries: DataFrame, matches: DataFrame, recent: int) -> DataFrame:
     """Every score in order of play, with the career total and the mean of the last ``recent``."""
     careers = OrderedGroups(["format", "player"], ["match_date", *INNINGS])
-    scores = careers.split(with_match_date(batting_scores(deliveries), matches, "format"))
+    dated = with_match_date(batting_scores(deliveries), matches, "format")
+    # Splitting samples its input first, which must not reduce the balls a second time.
+    scores = careers.split(staged(dated, "scores"))
     numbered = careers.running_sums(scores, number=F.lit(1), career_runs=F.col("runs"))
     return with_moving_mean(numbered, careers.keys, "number", "runs", recent, "form").select(
         "format", "player", *INNINGS, "match_date", "runs", "career_runs", "form"

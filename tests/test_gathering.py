@@ -76,6 +76,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("fielding_dismissals", False),
         ("approx_innings_quantiles", False),
         ("batting_careers", False),
+        ("batter_form", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
