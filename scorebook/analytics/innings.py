@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import ball_totals, is_wicket
 from scorebook.functions.numbers import or_zero, total
 from scorebook.operators.balls import INNINGS, with_match_date, with_match_labels
-from scorebook.operators.gathering import merged_balls
+from scorebook.operators.gathering import distinct_balls, merged_balls
 from scorebook.operators.ordered import OrderedGroups
 from scorebook.sources.storage import staged
 
@@ -77,31 +77,32 @@ def _with_piece(balls: DataFrame) -> DataFrame:
 def run_milestones(deliveries: DataFrame, matches: DataFrame, step: int) -> DataFrame:
     """The ball on which each team's all-time runs reached each multiple of ``step``.
 
-    The running total is taken over whole overs. Only the few overs in which it passes a
-    milestone are then opened up ball by ball.
+    The running total is taken over whole innings. Only those in which it passes a milestone are
+    then opened up ball by ball. A ball that adds no runs can never be the one that passes it.
     """
-    over = ("batting_team", *INNINGS, "over_number")
-    runs = F.sum(F.greatest("runs_total", F.lit(0))).alias("runs")
+    side, in_order = ("batting_team", *INNINGS), ("over_number", "delivery_in_over")
     steps_after = F.floor(F.col("running_total") / step)
     steps_before = F.floor((F.col("running_total") - F.col("runs")) / step)
     counted = _in_an_over(deliveries).where(F.col("batting_team").isNotNull())
+    scoring = distinct_balls(counted.where(F.col("runs_total") > 0))
+    positions = staged(
+        scoring.groupBy(*side, *in_order).agg(F.sum("runs_total").alias("runs")), "scoring-balls"
+    )
 
-    history = OrderedGroups(["batting_team"], ["match_date", *INNINGS, "over_number"])
-    overs = with_match_date(counted.distinct().groupBy(*over).agg(runs), matches)
-    decisive_overs = (
-        history.running_sums(history.split(overs), running_total=F.col("runs"))
+    history = OrderedGroups(["batting_team"], ["match_date", *INNINGS])
+    totals = with_match_date(positions.groupBy(*side).agg(F.sum("runs").alias("runs")), matches)
+    decisive = (
+        history.running_sums(history.split(totals), running_total=F.col("runs"))
         .where(steps_after > steps_before)
-        .select(*over, "match_date", (F.col("running_total") - F.col("runs")).alias("at_start"))
+        .select(*side, "match_date", (F.col("running_total") - F.col("runs")).alias("at_start"))
     )
 
-    in_over = Window.partitionBy(*over).orderBy("delivery_in_over")
+    in_innings = Window.partitionBy(*side).orderBy(*in_order)
     milestones = F.sequence((steps_before + 1) * step, steps_after * step, F.lit(step))
+    # A hash join holds only the decisive innings, where a merge join would sort all the balls.
     return (
-        counted.join(staged(decisive_overs, "milestone-overs"), list(over))
-        .distinct()
-        .groupBy(*over, "match_date", "at_start", "delivery_in_over")
-        .agg(runs)
-        .withColumn("running_total", F.col("at_start") + F.sum("runs").over(in_over))
+        positions.join(staged(decisive, "milestone-innings").hint("shuffle_hash"), list(side))
+        .withColumn("running_total", F.col("at_start") + F.sum("runs").over(in_innings))
         .select(
             F.col("batting_team").alias("team"),
             F.explode(F.when(steps_after > steps_before, milestones)).alias("milestone"),

@@ -77,6 +77,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("approx_innings_quantiles", False),
         ("batting_careers", False),
         ("batter_form", False),
+        ("team_run_milestones", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
@@ -90,6 +91,7 @@ def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffl
     [
         "quarantine_deliveries",
         "partnerships",
+        "team_run_milestones",
     ],
 )
 def test_a_crowded_match_changes_no_result(spark, season_dir, configure, name):
