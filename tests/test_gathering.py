@@ -78,6 +78,8 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("batting_careers", False),
         ("batter_form", False),
         ("team_run_milestones", False),
+        ("innings_progress", True),
+        ("venue_scoring", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
