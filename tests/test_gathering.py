@@ -80,6 +80,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("team_run_milestones", False),
         ("innings_progress", True),
         ("venue_scoring", False),
+        ("season_leaders", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
