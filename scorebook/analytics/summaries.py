@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_win
+from scorebook.operators.gathering import gather_matches
 from scorebook.operators.joins import join_all_partners, join_lookup
+from scorebook.sources.tables import stack
 
 DASHBOARD_FILTERS = ("format", "season", "gender", "team_type")
 
@@ -66,7 +68,10 @@ def filter_cube(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def labelled_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each ball with the format, season, venue and gender of each match row that has its id."""
     labels = ("format", "season", "venue", "gender")
-    return join_all_partners(deliveries, matches.select("match_id", *labels), "match_id").select(
+    partners = matches.select("match_id", *labels)
+    # Both the join and a partitioned write sort a task's balls, so no task may get too many.
+    parts = (balls for balls in gather_matches(deliveries) if balls is not None)
+    return stack(join_all_partners(balls, partners, "match_id") for balls in parts).select(
         *labels,
         "match_id",
         "innings",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.analytics.scorecards import scorecards
 from scorebook.analytics.summaries import filter_cube, labelled_balls
-from scorebook.operators.partitioning import spread_balls
 from scorebook.sources.storage import scratch_folder
 from scorebook.sources.tables import read_matches, read_table, read_warehouse, write_table
 
@@ -30,8 +29,7 @@ def union_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def format_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``format_deliveries``: balls with their match's labels, partitioned by format."""
     out_dir = out_dir or scratch_folder(spark, "dashboard")
-    deliveries, matches = read_warehouse(spark, data_dir)
-    balls = labelled_balls(spread_balls(deliveries), matches)
+    balls = labelled_balls(*read_warehouse(spark, data_dir))
     return write_table(balls, out_dir, "format_deliveries", partition_by=["format"])
 
 

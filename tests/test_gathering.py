@@ -95,6 +95,7 @@ def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffl
         "quarantine_deliveries",
         "partnerships",
         "team_run_milestones",
+        "format_deliveries",
     ],
 )
 def test_a_crowded_match_changes_no_result(spark, season_dir, configure, name):
@@ -123,3 +124,13 @@ def test_bucketed_balls_stay_where_they_are(spark, season_dir, out_dir):
     bucket_warehouse(spark, season_dir, out_dir, namespace="gathered", buckets=2)
     balls = read_table(spark, "catalog:gathered", "deliveries")
     assert "Exchange" not in plan_of(gathering.distinct_balls(balls))
+
+
+def test_labelled_balls_are_written_by_tasks_of_bounded_size(spark, tables, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr(gathering, "BALLS_PER_TASK", 100)
+    ids = [str(number) for number in range(1000)]
+    folder = tables(deliveries=map(ball, ids), odi_matches=map(match, ids))
+    sizes = tuples(JOBS["format_deliveries"](spark, folder).groupBy(F.input_file_name()).count())
+    assert sum(size for _, size in sizes) == 1000
+    assert max(size for _, size in sizes) < 150
