@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.innings import over_totals, with_running_score
 from scorebook.operators.joins import join_lookup
+from scorebook.sources.pruning import sieved
 
 T20_OVERS = 20
 ODI_OVERS = 50
@@ -90,7 +91,9 @@ def _overs(deliveries: DataFrame, matches: DataFrame, usual_overs: int) -> DataF
     known = loaded_once(matches).where(F.col("season").isNotNull())
     bowled = F.greatest(F.col("over_number") + 1.0, F.lit(1.0))
     scheduled = F.coalesce("overs", F.lit(usual_overs))
-    overs = over_totals(deliveries).join(known.select("match_id", "season", "overs"), "match_id")
+    # Most balls belong to other formats, and the sieve keeps those out of the shuffle.
+    balls = sieved(deliveries, known, ["match_id"])
+    overs = over_totals(balls).join(known.select("match_id", "season", "overs"), "match_id")
     return with_running_score(overs).withColumns(
         {
             "overs_bowled": bowled,

@@ -81,6 +81,7 @@ def shuffle_keys(spark, season_dir, monkeypatch):
         ("innings_progress", True),
         ("venue_scoring", False),
         ("season_leaders", False),
+        ("chase_win_probability", False),
     ],
 )
 def test_balls_are_shuffled_once_and_by_match(shuffle_keys, name, is_only_shuffle):
