@@ -23,6 +23,7 @@ from scorebook.functions.numbers import total
 from scorebook.functions.text import last_segment, without_extension
 from scorebook.operators.joins import join_lookup
 from scorebook.schemas import ARCHIVE_MEMBERS, BYTES, INSTANT, INT, LONG, TEXT, record
+from scorebook.session import session_settings
 from scorebook.sources.documents import DOCUMENT_SUFFIX
 from scorebook.sources.folders import OPENING_BYTES, list_files, location_of
 from scorebook.sources.row_batches import CHUNK_BYTES, flat_map
@@ -55,6 +56,9 @@ PART_BYTES = 8 * 1024 * 1024
 # A task reads about this much of archive files. Match documents inflate to some thirty times that.
 PACKED_BYTES_PER_TASK = 16 * 1024 * 1024
 
+# A Python worker holds several copies of the batch that it is sent, so batches are kept small.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _PARTS = record(
     archive_id=LONG,
     file_name=TEXT,
@@ -166,7 +170,9 @@ def unpacking(
         parts = flat_map(dealt, cut_up, _PARTS).repartition(tasks)
     members = flat_map(parts, partial(inflate, chunk_bytes=chunk_bytes), ARCHIVE_MEMBERS)
     with temporary_folder(archives.sparkSession, "unpacking", out_dir) as folder:
-        yield StagedMembers(folder, write_parquet(members, folder, **MEMBER_FILE_OPTIONS))
+        with session_settings(archives.sparkSession, SMALL_BATCHES):
+            stored = write_parquet(members, folder, **MEMBER_FILE_OPTIONS)
+        yield StagedMembers(folder, stored)
 
 
 def unpack(
