@@ -10,6 +10,17 @@ from scorebook.sources.storage import checkpointed
 # A row meets about this many partners at most before its key is salted.
 PARTNERS_PER_SALT = 256
 
+# So many short keys take a few tens of megabytes on each executor.
+BROADCAST_KEYS = 200_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored short keys, marked for broadcast if they are few, whatever the session's threshold.
+
+    The rows that they filter then stay in the tasks that read them.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"

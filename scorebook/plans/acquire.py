@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import together
+from scorebook.operators.joins import broadcast_if_few
 from scorebook.operators.links import download_offers, due_downloads, mark_wanted, page_links
 from scorebook.operators.ordered import OrderedGroups
 from scorebook.operators.partitioning import range_number, spread
@@ -102,7 +103,8 @@ def unpack_archive_folder(
         with unpacking(batch, out_dir) as members:
             members.commit(store.next_folder())
 
-    listed = member_listing(store.read()).join(files, "archive_id", "left_semi")
+    present = broadcast_if_few(files.select("archive_id"))
+    listed = member_listing(store.read()).join(present, "archive_id", "left_semi")
     write_table(invalid_archives(listed), out_dir, "invalid_archives")
     return listed.select(
         F.col("file_name").alias("archive"), "source_path", "valid", "size_bytes", "sha256"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import total
 from scorebook.functions.text import last_segment, without_extension
-from scorebook.operators.joins import join_lookup
+from scorebook.operators.joins import broadcast_if_few, join_lookup
 from scorebook.schemas import ARCHIVE_MEMBERS, BYTES, INSTANT, INT, LONG, TEXT, record
 from scorebook.session import session_settings
 from scorebook.sources.documents import DOCUMENT_SUFFIX
@@ -59,6 +59,8 @@ PACKED_BYTES_PER_TASK = 16 * 1024 * 1024
 # A Python worker holds several copies of the batch that it is sent, so batches are kept small.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
+_PLACE = ("archive_id", "staged_file")
+
 _PARTS = record(
     archive_id=LONG,
     file_name=TEXT,
@@ -133,22 +135,29 @@ class StagedMembers:
             dropped = dropped.union(known_if_empty(left_out).select("archive_id"))
             damaged = damaged.join(left_out, "archive_id", "left_anti")
 
-        mended, tainted = no_rows(spark, ARCHIVE_MEMBERS), self._files_holding(dropped)
+        places = _with_staged_file(self.rows).select(*_PLACE).distinct()
+        unwanted = places.join(dropped, "archive_id", "left_semi")
+        # At most one name per task is collected, however many members there are.
+        tainted = {name for (name,) in unwanted.select("staged_file").distinct().collect()}
+        mended = no_rows(spark, ARCHIVE_MEMBERS)
         if tainted:
-            paths = (f"{self.folder}/{name}" for name in tainted)
-            mixed = spark.read.schema(ARCHIVE_MEMBERS).parquet(*paths)
-            sound = join_lookup(mixed, staged(dropped, "dropped"), ["archive_id"], "left_anti")
+            sound = self._rest_of(tainted, staged(unwanted, "dropped"))
             mended = sound.unionByName(damaged, allowMissingColumns=True)
         write_parquet(mended, path, **MEMBER_FILE_OPTIONS, **NO_COMPLETION_MARK)
         move_data_files(spark, self.folder, path, leave=tainted)
         mark_complete(spark, path)
         return spark.read.schema(ARCHIVE_MEMBERS).parquet(path)
 
-    def _files_holding(self, archives: DataFrame) -> set[str]:
-        """At most one name per task is collected, however many members there are."""
-        places = self.rows.select("archive_id", F.col("_metadata.file_name").alias("staged_file"))
-        holding = places.distinct().join(archives, "archive_id", "left_semi")
-        return {name for (name,) in holding.select("staged_file").distinct().collect()}
+    def _rest_of(self, names: set[str], unwanted: DataFrame) -> DataFrame:
+        """The rows of the named files, without the archives that are ``unwanted`` in each.
+
+        Content is shuffled only if very many are unwanted. It then goes by file as well as by
+        archive, or else one task would have to sort all that a large archive holds.
+        """
+        paths = (f"{self.folder}/{name}" for name in names)
+        mixed = self.rows.sparkSession.read.schema(ARCHIVE_MEMBERS).parquet(*paths)
+        keys = broadcast_if_few(unwanted)
+        return join_lookup(_with_staged_file(mixed), keys, _PLACE, "left_anti").drop("staged_file")
 
 
 @contextmanager
@@ -213,6 +222,10 @@ def archive_totals(unpacked: DataFrame) -> DataFrame:
     )
 
 
+def _with_staged_file(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("staged_file", F.col("_metadata.file_name"))
+
+
 def _receipts(reports: DataFrame) -> DataFrame:
     first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("member_number")))
     return reports.groupBy(*ORIGIN).agg(F.lit(0).alias("member_number"), first_error.alias("error"))

@@ -1,11 +1,28 @@
-"""What a Python worker holds while it unpacks does not grow with the number of archives."""
+"""What a task holds while it unpacks does not grow with the number or size of the archives."""
 
 import random
 
+import pytest
+
+from scorebook.operators import joins
+from scorebook.plans.acquire import unpack_archive_folder
 from scorebook.sources import archives
 from scorebook.sources.row_batches import flat_map
 from scorebook.sources.tables import read_table
-from tests.support import download
+from tests.support import assert_same_rows, cost_of, download, tuples, zipped
+from tests.test_archives import noise, with_wrong_checksum
+
+MEMBERS = {f"{number}.json": noise(number, 100) for number in range(1200)}
+
+
+@pytest.fixture
+def download_dir(tmp_path):
+    """A sound archive, and one whose damage is made up for the tests."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "sound.zip").write_bytes(zipped(MEMBERS))
+    (folder / "bad.zip").write_bytes(with_wrong_checksum(MEMBERS, "1199.json"))
+    return str(folder)
 
 
 def test_archives_reach_python_in_small_batches(spark, tables, monkeypatch):
@@ -25,3 +42,35 @@ def test_archives_reach_python_in_small_batches(spark, tables, monkeypatch):
     members = archives.unpack(read_table(spark, tables(match_archives=downloads), "match_archives"))
     assert members.where(members["size_bytes"] == 1 << 18).count() == 48
     assert small.value > 0 and large.value == 0
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_members_are_stored_and_listed_without_a_shuffle(spark, download_dir, out_dir):
+    found = []
+
+    def unpack():
+        listing = unpack_archive_folder(spark, download_dir, out_dir)
+        found.extend(tuples(listing, "archive", "source_path"))
+
+    shuffled, _ = cost_of(spark, unpack)
+    sound = [("sound.zip", f"sound/{name}") for name in MEMBERS]
+    assert_same_rows(found, [*sound, ("bad.zip", None)])
+    assert shuffled < len(MEMBERS) / 10
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_tasks_share_an_archive_when_too_many_are_dropped_to_broadcast(
+    spark, download_dir, out_dir, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(archives, "PACKED_BYTES_PER_TASK", 50_000)
+    files = archives.list_archives(spark, download_dir)
+    stored = archives.unpack(files, part_bytes=1000, out_dir=out_dir)
+    sound = [("sound.zip", f"sound/{name}", content) for name, content in MEMBERS.items()]
+    assert_same_rows(
+        stored.select("file_name", "source_path", "content"),
+        [*sound, ("sound.zip", None, None), ("bad.zip", None, None)],
+    )
+    sizes = tuples(stored.groupBy("_metadata.file_name").count(), "count")
+    assert max(sizes) < (len(MEMBERS) * 2 / 3,)
