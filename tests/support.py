@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -195,7 +196,14 @@ def cost_of(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    stages = []
+    for number in {n for job in jobs for n in job.stageIds}:
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError as error:
+            # Once its history is full, Spark forgets skipped stages first. They cost nothing.
+            if "NoSuchElementException" not in str(error.java_exception):
+                raise
     assert stages
     return (
         sum(stage.shuffleWriteRecords() for stage in stages),
