match_scorecards: sum up innings without repeats before the shuffle

Symptom: Scorecards shuffled about seven times the bytes that they read.
Evidence: On 0.04 GB one exchange of all 11.9 million balls wrote the whole 295 MB, only to drop identical balls, which few innings have.
Fix: Find the innings in which a position repeats, and gather only those, through a sieve of at most 4 MB. Sum up the others per player where they are read. If most innings repeat or are scattered over tasks, all balls are still gathered.
Effect: at 1 GB of input CPU 941 -> 892 s, shuffle 2.95 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.06 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 823 -> 386 MB; at 6 GB of input CPU 4548 -> 2871 s, shuffle 17.60 -> 8.54 GB, spill 17.06 -> 0.00 GB, read 3.37 -> 6.41 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1510 -> 487 MB; with hot keys, at 1 GB of input CPU 1911 -> 1181 s, shuffle 11.37 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.78 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 520 MB.

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import ball_totals, is_wicket
-from scorebook.functions.numbers import total
+from scorebook.functions.numbers import or_zero, total
 from scorebook.operators.balls import INNINGS, by_role
-from scorebook.operators.gathering import distinct_balls
+from scorebook.operators.gathering import distinct_balls, distinct_balls_in_place
 from scorebook.operators.joins import join_lookup
 
 WICKETS_PER_INNINGS = 10
@@ -17,44 +17,69 @@ WICKETS_PER_INNINGS = 10
 # In limited-overs cricket, any later innings is a tie-breaker.
 LIMITED_OVERS_INNINGS = (1, 2)
 
+_CARD = (*INNINGS, "card")
+_FIGURES = ("balls", "runs", "fours", "sixes", "wickets")
+
 
 def scorecards(deliveries: DataFrame) -> DataFrame:
     """Every innings' batting and bowling ``card``, with each player's ``place`` and figures."""
-    roles = ("batter", "non_striker", "wicket_player_out", "bowler")
-    position = F.struct(*_nulls_last("over_number"), "delivery_in_over")
-    dismissal = F.struct(position, "wicket_kind", *_nulls_last("bowler"))
-    encounters = (
-        distinct_balls(deliveries)
-        .groupBy(*INNINGS, *roles, "wicket_kind")
+    card = Window.partitionBy(*_CARD)
+    first = F.col("first")
+    # By over with nulls last, then by delivery with nulls first, and then the batter first.
+    order = ("no_over", F.shiftright(first, 32), F.desc("no_delivery"), first, F.desc("on_strike"))
+    dismissal = F.struct("turn", "how_out", *_nulls_last("out_bowler"))
+    out = F.min(F.when(F.col("how_out").isNotNull(), dismissal))
+    lines = (
+        _subtotals(distinct_balls_in_place(deliveries))
+        .withColumn("turn", F.rank().over(card.orderBy(*order)))
+        .groupBy(*_CARD, "player")
         .agg(
-            F.min(position).alias("first"),
-            F.min(F.when(is_wicket(), dismissal)).alias("dismissal"),
-            *ball_totals("balls", "conceded"),
-            total("runs_batter").alias("scored"),
-            F.count_if(F.col("runs_batter") == 4).alias("fours"),
-            F.count_if(F.col("runs_batter") == 6).alias("sixes"),
+            F.min("turn").alias("place"),
+            *(total(figure).alias(figure) for figure in _FIGURES),
+            out["how_out"].alias("how_out"),
+            out["out_bowler"].alias("out_bowler"),
         )
     )
-    named = by_role(encounters, *roles)
+    return lines.withColumn("place", F.row_number().over(card.orderBy("place", "player")))
+
 
+def _subtotals(balls: DataFrame) -> DataFrame:
+    """Each player's figures on a card and ``first`` position, with any dismissals kept apart.
+
+    Spark sorts all the balls to aggregate anything but numbers. So texts and nulls are part of the
+    key, and a position is one number: the over times 2^32, plus the delivery counted from -2^31.
+    """
+    roles = ("batter", "non_striker", "wicket_player_out", "bowler")
     bats, _, is_out, bowls = (F.col("role") == role for role in roles)
-    out = F.min(F.when(is_out, F.col("dismissal")))
-    lines = (
-        named.where(F.col("player").isNotNull())
-        .groupBy(*INNINGS, F.when(bowls, "bowling").otherwise("batting").alias("card"), "player")
+    over, delivery, scored = F.col("over_number"), F.col("delivery_in_over"), F.col("runs_batter")
+    # A sum could overflow, as Spark reorders its terms.
+    position = (or_zero(over) * 2**32).bitwiseOR(or_zero(delivery) + 2**31)
+    credited = {
+        "runs_total": F.when(bats, scored).when(bowls, F.col("runs_total")),
+        "wicket_kind": F.when(is_out | bowls, F.col("wicket_kind")),
+    }
+    return (
+        by_role(balls.withColumn("out_bowler", F.when(is_wicket(), F.col("bowler"))), *roles)
+        .where(F.col("player").isNotNull())
+        .withColumns(credited)
+        .groupBy(
+            *INNINGS,
+            F.when(bowls, "bowling").otherwise("batting").alias("card"),
+            "player",
+            F.when(is_out, F.col("wicket_kind")).alias("how_out"),
+            F.when(is_out, F.col("out_bowler")).alias("out_bowler"),
+            over.isNull().alias("no_over"),
+            delivery.isNull().alias("no_delivery"),
+        )
         .agg(
-            F.min(F.struct("first", ~bats)).alias("place"),
-            total(F.when(bats | bowls, F.col("balls"))).alias("balls"),
-            total(F.when(bats, F.col("scored")).when(bowls, F.col("conceded"))).alias("runs"),
-            total(F.when(bats | bowls, F.col("fours"))).alias("fours"),
-            total(F.when(bats | bowls, F.col("sixes"))).alias("sixes"),
-            total(F.when(is_out | bowls, F.col("wickets"))).alias("wickets"),
-            out["wicket_kind"].alias("how_out"),
-            out["bowler"].alias("out_bowler"),
+            F.min(position).alias("first"),
+            F.min(F.when(bats, position)).eqNullSafe(F.min(position)).alias("on_strike"),
+            *ball_totals("mentions", "runs"),
+            F.count_if(bats | bowls).alias("balls"),
+            F.count_if((bats | bowls) & (scored == 4)).alias("fours"),
+            F.count_if((bats | bowls) & (scored == 6)).alias("sixes"),
         )
     )
-    entering = Window.partitionBy(*INNINGS, "card").orderBy("place", "player")
-    return lines.withColumn("place", F.row_number().over(entering))
 
 
 def verified_results(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

@@ -13,8 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorebook.functions.numbers import total
+from scorebook.operators.balls import INNINGS, bitmap_place
 from scorebook.operators.joins import join_lookup, with_group_figures
 from scorebook.sources.buckets import is_bucketed
+from scorebook.sources.pruning import passes_sieve
+from scorebook.sources.storage import cached, staged
 
 BALLS_PER_TASK = 750_000
 BALL_BYTES_IN_MEMORY = 256
@@ -70,6 +74,38 @@ def distinct_balls(balls: DataFrame) -> DataFrame:
     return merged_balls(balls).drop("copies")
 
 
+def distinct_balls_in_place(balls: DataFrame) -> DataFrame:
+    """The rows of :func:`distinct_balls`, for a job that sums them up before it shuffles them.
+
+    Identical balls share a position, so an innings in which none repeats can stay where it is read.
+    That saves nothing if the balls are bucketed, or if most innings repeat or are scattered.
+    """
+    if is_bucketed(balls):
+        return distinct_balls(balls)
+    untidy = total(F.when(F.col("repeats") | F.col("scattered"), F.col("balls")))
+    with cached(_innings_layout(balls)) as innings:
+        if innings.agg(2 * untidy >= total("balls")).first()[0]:
+            return distinct_balls(balls)
+        repeating = staged(innings.where("repeats").select(*INNINGS), "repeats")
+    in_doubt = passes_sieve(balls, repeating, INNINGS)
+    return balls.where(~in_doubt).unionByName(distinct_balls(balls.where(in_doubt)))
+
+
+def _innings_layout(balls: DataFrame) -> DataFrame:
+    """Each innings' ``balls``, and if it ``repeats`` a position or is ``scattered`` over tasks."""
+    word, mask = bitmap_place(F.col("over_number"))
+    # Balls without an over have no bit and are a group of their own, with one position.
+    positions = F.coalesce(F.bit_count(F.bit_or(mask)), F.lit(1))
+    flags = {"repeats": F.count("*") > positions, "scattered": F.min("task") != F.max("task")}
+    return (
+        balls.withColumn("task", F.spark_partition_id())
+        .groupBy(*INNINGS, "delivery_in_over", word)
+        .agg(F.count("*").alias("balls"), *(flag.alias(name) for name, flag in flags.items()))
+        .groupBy(*INNINGS)
+        .agg(F.sum("balls").alias("balls"), *(F.bool_or(name).alias(name) for name in flags))
+    )
+
+
 def _most_balls_of_a_match(spark: SparkSession) -> int:
     """As many as fill a partition that the session would call skewed: by default a million."""
     sizes = spark._jvm.org.apache.spark.network.util.JavaUtils
